@@ -1,0 +1,23 @@
+"""Choosing the current row of each key."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **merged: Column) -> DataFrame:
+    """Each key's row that is highest in the ``order`` columns, where null is lowest.
+
+    Columns named in ``merged`` take that aggregate over all the key's rows instead. Every task
+    sends on one row per key, however often the key occurs.
+    """
+    taken = [name for name in rows.columns if name not in keys and name not in merged]
+    latest = F.max_by(F.struct(*taken), F.struct(*order))
+    return (
+        rows.groupBy(*keys)
+        .agg(latest.alias("_latest"), *(aggregate.alias(name) for name, aggregate in merged.items()))
+        .select(*(f"_latest.{name}" if name in taken else name for name in rows.columns))
+    )

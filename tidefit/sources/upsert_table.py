@@ -1,0 +1,65 @@
+"""A Parquet table with one current row per key, for a stream to keep up to date."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidefit.operators.latest import latest_per_key
+from tidefit.sources.local import local_table
+from tidefit.sources.storage import Location
+from tidefit.sources.versions import committed_versions, new_version
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A snapshot and the batches of changes written since.
+
+    An upsert writes only its own rows, so its cost doesn't grow with the table; readers pick each
+    key's current row. That is the one highest in the ``order`` columns, or else the one written
+    last. Every ``compact_every`` upserts the result is written as a new snapshot. Repeating an
+    upsert changes nothing, so a stream may safely redo its last batch.
+
+    Without ``order``, a batch must hold each key at most once.
+    """
+
+    output: Location
+    schema: StructType
+    keys: Sequence[str]
+    order: Sequence[str] = ()
+    compact_every: int = 16
+
+    def exists(self) -> bool:
+        return bool(self._layers())
+
+    def upsert(self, rows: DataFrame) -> None:
+        layers = self._layers()
+        compact = len(layers) >= self.compact_every
+        with new_version(self.output) as version:
+            version.write_table(self._current([*layers, rows]) if compact else rows)
+            version.notes["snapshot"] = compact
+
+    def read(self) -> DataFrame:
+        layers = self._layers()
+        return self._current(layers) if layers else local_table(self.output.spark, [], self.schema)
+
+    def _layers(self) -> list[DataFrame]:
+        """The last snapshot and all later changes, oldest first."""
+        layers = []
+        for version in committed_versions(self.output):
+            layers.append(version.read_table())
+            if version.notes["snapshot"]:
+                break
+        return layers[::-1]
+
+    def _current(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) == 1 and not self.order:
+            return layers[0]
+        numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
+        rows = reduce(DataFrame.unionByName, numbered)
+        return latest_per_key(rows, self.keys, [*self.order, "_layer"]).select(*self.schema.names)

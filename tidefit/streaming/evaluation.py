@@ -1,0 +1,44 @@
+"""Judging models while their scores arrive. The state is a few counters per model and day or threshold."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidefit.operators.confusion import class_metrics_of, confusion_counts
+from tidefit.operators.curve_summaries import histogram_roc, score_histogram
+from tidefit.passengers.records import usable_scores
+from tidefit.passengers.tables import stream_table
+from tidefit.sources.storage import output_folder
+from tidefit.streaming.runner import StreamJob
+
+__all__ = ["stream_daily_metrics", "stream_roc_curve"]
+
+ROC_STEPS = 128
+
+
+def stream_daily_metrics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep each model's accuracy, weighted precision and weighted F1 per day current in ``daily_metrics``.
+
+    A late row corrects the day on which it was scored.
+    """
+    by = ["scorer", "scored_day"]
+    pairs = usable_scores(stream_table(spark, data_dir, "score_log", files_per_batch))
+    counts = confusion_counts(pairs.withColumn("scored_day", F.to_date("scored_at")), by)
+    job = StreamJob(output_folder(spark, output_dir))
+    table = job.upsert("daily_metrics", class_metrics_of(counts, by), keys=by)
+    job.catch_up()
+    return table.read()
+
+
+def stream_roc_curve(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep each model's ROC curve current at 129 fixed thresholds, through the table ``score_histogram``."""
+    pairs = usable_scores(stream_table(spark, data_dir, "score_log", files_per_batch))
+    job = StreamJob(output_folder(spark, output_dir))
+    table = job.upsert("score_histogram", score_histogram(pairs, ["scorer"], ROC_STEPS), keys=["scorer", "cell"])
+    job.catch_up()
+    return histogram_roc(table.read(), ["scorer"], ROC_STEPS)

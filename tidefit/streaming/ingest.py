@@ -1,0 +1,42 @@
+"""Loading manifests as they arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidefit.functions.missing import is_missing
+from tidefit.passengers.tables import LABEL, manifest_format, stream_table
+from tidefit.sources.storage import output_folder
+from tidefit.streaming.runner import StreamJob
+
+__all__ = ["stream_manifest_load"]
+
+
+def stream_manifest_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Load arriving manifest lines into ``records`` and ``rejected_lines``, and account for each file.
+
+    Lines are judged one by one, so the job keeps no state.
+    """
+    lines, job = stream_table(spark, data_dir, "manifest_lines", files_per_batch), StreamJob(output_folder(spark, output_dir))
+    job.append("records", manifest_format().accepted(lines))
+    job.append("rejected_lines", manifest_format().rejected(lines))
+    job.catch_up()
+
+    records = job.appended("records")
+    accepted = records.select(
+        "file_name", LABEL, is_missing(records.schema["age"]).alias("lacks_age"), F.lit(True).alias("accepted")
+    )
+    rejected = job.appended("rejected_lines").select("file_name", F.lit(False).alias("accepted"))
+    return (
+        accepted.unionByName(rejected, allowMissingColumns=True)
+        .groupBy("file_name")
+        .agg(
+            F.expr("count_if(accepted) AS n_accepted"),
+            F.expr("count_if(NOT accepted) AS n_rejected"),
+            F.expr(f"count_if({LABEL} = 1) AS n_survived"),
+            F.expr("count_if(lacks_age) AS n_missing_age"),
+        )
+    )

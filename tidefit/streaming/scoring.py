@@ -1,0 +1,106 @@
+"""Scoring the passenger feed as it arrives, with the newest saved model."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidefit.operators.hot_keys import HotKeys, find_hot_keys
+from tidefit.functions.scores import is_label
+from tidefit.passengers import saved_models
+from tidefit.passengers.records import RECORD_ORDER, before_any_record, first_deliveries, is_placeable
+from tidefit.passengers.tables import KEY, LABEL, read_table, stream_table
+from tidefit.session import shuffle_width
+from tidefit.sources.storage import Location, output_folder
+from tidefit.streaming.runner import StreamJob
+
+__all__ = ["stream_scoring", "stream_prediction_upsert", "stream_outcome_match"]
+
+MATCH_DAYS = 7
+
+
+def stream_scoring(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Score each message of the feed exactly once, however often it is delivered. Appends to ``scores``."""
+    feed = stream_table(spark, data_dir, "passenger_feed", files_per_batch)
+    scored = saved_models.score(feed, saved_models.newest_model(spark, data_dir))
+    job = StreamJob(output_folder(spark, output_dir))
+    job.append("scores", first_deliveries(scored.select("record_id", KEY, "probability", "prediction")))
+    job.catch_up()
+    return job.appended("scores")
+
+
+def stream_prediction_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Keep one current prediction per passenger while new, corrected and late records arrive.
+
+    The table ``predictions`` starts with the scores of ``new_passengers``. It remembers the record
+    behind each row, so repeats and older records lose without the stream keeping any state.
+    Records without an id or a time go to ``unplaceable_records``.
+    """
+    model = saved_models.newest_model(spark, data_dir)
+
+    def predictions(people: DataFrame) -> DataFrame:
+        return saved_models.score(people, model).select(KEY, *RECORD_ORDER, "probability", "prediction")
+
+    feed = stream_table(spark, data_dir, "passenger_feed", files_per_batch)
+    job = StreamJob(output_folder(spark, output_dir))
+    job.append("unplaceable_records", feed.where(~is_placeable()))
+    table = job.upsert("predictions", predictions(feed.where(is_placeable())), [KEY], RECORD_ORDER)
+    if not table.exists():
+        table.upsert(predictions(before_any_record(read_table(spark, data_dir, "new_passengers"))))
+    job.catch_up()
+    return table.read().drop("recorded_at")
+
+
+def stream_outcome_match(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Pair each record's prediction with the outcomes confirmed within a week of it. Appends to ``matches``.
+
+    Either side may come first, and however late. The join key holds the week as well as the
+    passenger, so rows far apart in time never meet, and a salt for passengers with very many records.
+    """
+    job = StreamJob(output_folder(spark, output_dir))
+    hot, ways = _lasting_hot_passengers(spark, data_dir, job.output / "hot_passengers.json")
+
+    feed = stream_table(spark, data_dir, "passenger_feed", files_per_batch).where(is_placeable())
+    scored = saved_models.score(feed, saved_models.newest_model(spark, data_dir))
+    predictions = first_deliveries(scored.select("record_id", KEY, "recorded_at", "prediction")).withColumns(
+        {"week": _week(F.col("recorded_at")), "salt": hot.salt("record_id", ways)}
+    )
+    week_confirmed = _week(F.col("confirmed_at"))
+    outcomes = (
+        stream_table(spark, data_dir, "outcomes", files_per_batch)
+        .where(is_label(F.col(LABEL)))
+        .dropDuplicates()
+        .withColumn("week", F.explode(F.array(week_confirmed, week_confirmed - 1)))
+        .withColumn("salt", hot.every_salt(ways))
+    )
+    matches = (
+        predictions.join(outcomes, [KEY, "week", "salt"])
+        .where(f"confirmed_at BETWEEN recorded_at AND recorded_at + INTERVAL {MATCH_DAYS} DAYS")
+        .selectExpr("record_id", "confirmed_at", LABEL, KEY, "prediction", f"prediction = {LABEL} AS correct")
+    )
+    job.append("matches", matches)
+    job.catch_up()
+    return job.appended("matches")
+
+
+def _week(moment: Column) -> Column:
+    """Spans as long as the match window, so that a record lies in its outcome's span or the one before."""
+    return F.floor(F.unix_date(moment.cast("date")) / MATCH_DAYS)
+
+
+def _lasting_hot_passengers(spark: SparkSession, data_dir: str, memo: Location) -> tuple[HotKeys, int]:
+    """The passengers to salt and into how many parts, as chosen on the job's first run.
+
+    The salt is part of the join's stored keys, so the choice has to last as long as the checkpoint.
+    """
+    if not memo.exists():
+        (hot,) = find_hot_keys(read_table(spark, data_dir, "passenger_feed"), [KEY])
+        memo.write_json({"hashes": hot.hashes, "ways": 4 * shuffle_width(spark)})
+    chosen = memo.read_json()
+    return HotKeys([KEY], chosen["hashes"]), chosen["ways"]
