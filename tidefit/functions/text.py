@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tidefit.functions.literals import literal
+from tidefit.functions.values import recode
+
 # The look-behind and the possessive quantifier keep the search linear on very long words.
 _WORD_BEFORE_FULL_STOP = r"(?<![A-Za-z])([A-Za-z]++)\."
 
 
-def word_before_full_stop(text: Column, usual: Sequence[str] = ()) -> Column:
-    """The first run of ASCII letters directly before a full stop: '' if there is none, null for null.
+def word_before_full_stop(text: Column, recoding: Mapping[str, str]) -> Column:
+    """The first run of ASCII letters directly before a full stop, recoded: '' if there is none, null for null.
 
-    ``usual`` names the words that most rows are expected to hold. They are recognised without the
-    regular expression, which is several times faster and gives the same result.
+    Words in ``recoding`` are mostly recognised without the regular expression, which is several
+    times faster. So list the usual words in it, most frequent first, even if they stay as they are.
     """
-    searched = F.regexp_extract(text, _WORD_BEFORE_FULL_STOP, 1)
-    usual = [word for word in usual if word.isascii() and word.isalpha()]
-    if not usual:
-        return searched
+    if not all(word.isascii() and word.isalpha() for word in recoding):
+        raise ValueError("only words of ASCII letters can be recoded")
     last_word = F.substring_index(F.substring_index(text, ".", 1), " ", -1)
-    return F.when(last_word.isin(usual) & text.contains("."), last_word).otherwise(searched)
+    recognised = F.try_element_at(literal(dict(recoding), "map<string,string>"), last_word)
+    searched = recode(F.regexp_extract(text, _WORD_BEFORE_FULL_STOP, 1), recoding)
+    return F.coalesce(F.when(text.contains("."), recognised), searched)
 
 
 def text_before(text: Column, separator: str) -> Column:

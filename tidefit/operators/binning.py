@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tidefit.functions.literals import literal, named
 from tidefit.functions.missing import is_finite
 from tidefit.functions.values import bin_number
-from tidefit.operators.ordering import range_boundaries, running_totals, with_range
+from tidefit.operators.ordering import in_ranges, running_totals
 from tidefit.operators.sketches import approx_quantiles
 from tidefit.operators.stages import Learner, Stage
 
@@ -19,9 +19,8 @@ from tidefit.operators.stages import Learner, Stage
 def exact_quantiles(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """For each column, the distinct values at the positions ceil(k n / bins) among its n finite values."""
     values = rows.unpivot([], [named(name).cast("double").alias(name) for name in columns], "name", "value")
-    values = values.where(is_finite(F.col("value")))
-    counts = values.groupBy("name", "value").agg(F.count("*").alias("n"))
-    ranked = running_totals(with_range(counts, "value", range_boundaries(values, "value")), ["name"], "value", ["n"])
+    counts = values.where(is_finite(F.col("value"))).groupBy("name", "value").agg(F.count("*").alias("n"))
+    ranked = running_totals(in_ranges(counts, "value"), ["name"], "value", ["n"])
     # The copies of a value cover position k exactly when first_k <= k <= last_k.
     first_k = f"(running_n - n) * {bins} div total_n + 1"
     last_k = f"least(running_n * {bins} div total_n, {bins - 1})"

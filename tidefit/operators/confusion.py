@@ -7,27 +7,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidefit.functions.scores import DECISION_THRESHOLD, accuracy, weighted_f1, weighted_precision
+from tidefit.functions.scores import accuracy, predicted_class, weighted_f1, weighted_precision
 from tidefit.functions.values import bin_number
 
 # The cells of the confusion matrix, by label and prediction.
 CELLS = {(1, 1): "tp", (0, 1): "fp", (1, 0): "fn", (0, 0): "tn"}
 
 
-def confusion_cells(score: str = "score") -> dict[str, Column]:
-    """The aggregates ``tp``, ``fp``, ``fn`` and ``tn``."""
-    return {
-        name: F.expr(f"count_if(label = {label} AND {score} {'>' if called else '<='} {DECISION_THRESHOLD}D)")
-        for (label, called), name in CELLS.items()
-    }
-
-
-def confusion_counts(pairs: DataFrame, by: Sequence[str | Column]) -> DataFrame:
+def confusion_counts(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """``tp``, ``fp``, ``fn`` and ``tn`` per group. Works on streams too."""
-    return pairs.groupBy(*by).agg(*(cell.alias(name) for name, cell in confusion_cells().items()))
+    cells = [F.expr(f"count_if(label = {label} AND called = {called}) AS {n}") for (label, called), n in CELLS.items()]
+    return pairs.withColumn("called", predicted_class(F.col("score"))).groupBy(*by).agg(*cells)
 
 
 def class_metrics_of(counts: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidefit.functions.literals import literal
-from tidefit.operators.curves import fold_pairs_won, rates, share_of_pairs_won
+from tidefit.operators.curves import fold_pairs_won, label_counts, pairs_won_in_tie, rates, share_of_pairs_won
 
 
 def approx_areas(pairs: DataFrame, by: Sequence[str], quantiles: int = 2000) -> DataFrame:
@@ -26,14 +26,12 @@ def approx_areas(pairs: DataFrame, by: Sequence[str], quantiles: int = 2000) ->
         .select(*by, "label", "n", F.explode("scores").alias("score"))
     )
     pieces = stand_ins.groupBy(*by, "score").agg(
-        F.expr("count_if(label = 1) AS pos"),
-        F.expr("count_if(label = 0) AS neg"),
-        F.expr("count_if(label = 1) * count_if(label = 0) / 2 AS won"),
+        *label_counts(),
         F.expr("max(if(label = 1, n, 0)) AS positives"),
         F.expr("max(if(label = 0, n, 0)) AS negatives"),
     )
     totals = [F.max(name).alias(name) for name in ("positives", "negatives")]
-    return fold_pairs_won(pieces, by, "score", *totals).select(
+    return fold_pairs_won(pieces.withColumn("won", pairs_won_in_tie()), by, "score", *totals).select(
         *by, "positives", "negatives", share_of_pairs_won().alias("approx_auc")
     )
 
@@ -45,9 +43,7 @@ def score_histogram(pairs: DataFrame, by: Sequence[str], steps: int) -> DataFram
     """
     if steps.bit_count() != 1:
         raise ValueError(f"steps must be a power of two, not {steps}")
-    return pairs.groupBy(*by, F.expr(f"int(floor(score * {steps})) AS cell")).agg(
-        F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg")
-    )
+    return pairs.groupBy(*by, F.expr(f"int(floor(score * {steps})) AS cell")).agg(*label_counts())
 
 
 def histogram_roc(histogram: DataFrame, by: Sequence[str], steps: int) -> DataFrame:

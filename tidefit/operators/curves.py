@@ -7,13 +7,13 @@ Products of counts are taken as doubles, since they outgrow 64 bits at a few bil
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidefit.functions.scores import DECISION_THRESHOLD, weighted_f1
-from tidefit.operators.ordering import RANGE, range_boundaries, running_totals, with_range
+from tidefit.operators.ordering import RANGE, ROWS_PER_RANGE, in_ranges, running_totals
 
 # The positive-negative pairs in which one of a point's negatives is outscored; ties count half.
 _PAIRS_WON = "neg * (tp - pos / 2)"
@@ -26,28 +26,13 @@ class Ranking:
     A row is called positive at a threshold when its score is at least the threshold. Scores need
     not be probabilities.
 
-    Creating a ranking reads the scores once, to balance the work; pass ``boundaries`` from
-    ``range_boundaries`` if they can be had more cheaply than from ``pairs``. ``tallies`` are further
-    counting aggregates that ``areas`` reports per group without another scan.
+    Creating a ranking reads the rows once and stores their counts per score, from which every
+    curve and area is then computed.
     """
 
-    def __init__(
-        self,
-        pairs: DataFrame,
-        by: Sequence[str] = (),
-        boundaries: Sequence[float] | None = None,
-        tallies: Mapping[str, Column] | None = None,
-    ) -> None:
+    def __init__(self, pairs: DataFrame, by: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE) -> None:
         self.by = list(by)
-        self._tallies = dict(tallies or {})
-        counts = pairs.groupBy(*by, "score").agg(
-            F.expr("count_if(label = 1) AS pos"),
-            F.expr("count_if(label = 0) AS neg"),
-            *(tally.alias(name) for name, tally in self._tallies.items()),
-        )
-        if boundaries is None:
-            boundaries = range_boundaries(pairs, "score")
-        self._counts = with_range(counts, "score", boundaries)
+        self._counts = in_ranges(pairs.groupBy(*by, "score").agg(*label_counts()), "score", rows_per_range)
 
     def points(self) -> DataFrame:
         """One row per group and distinct score, which is its ``threshold``.
@@ -58,16 +43,24 @@ class Ranking:
         """
         return _points(self._counts, self.by).drop(RANGE)
 
-    def areas(self) -> DataFrame:
-        """``positives``, ``negatives`` and the exact ROC area ``auc``, which is null if a class is absent."""
-        sums = [F.sum(name).alias(name) for name in self._tallies]
-        within_ranges = fold_pairs_won(self._counts.withColumn("won", F.expr("neg * (pos / 2)")), [RANGE, *self.by], "score", *sums)
-        return fold_pairs_won(within_ranges, self.by, RANGE, *sums).select(
+    def areas(self, predicts_one: Column | None = None) -> DataFrame:
+        """``positives``, ``negatives`` and the exact ROC area ``auc``, which is null if a class is absent.
+
+        Given the condition on ``score`` that predicts 1, it also counts ``tp``, ``fp``, ``fn`` and ``tn``.
+        """
+        cells = {}
+        if predicts_one is not None:
+            tp, fp = (F.when(predicts_one, F.col(count)).otherwise(0) for count in ("pos", "neg"))
+            cells = {"tp": tp, "fp": fp, "fn": F.col("pos") - tp, "tn": F.col("neg") - fp}
+        sums = [F.sum(name).alias(name) for name in cells]
+        scores = self._counts.withColumns({"won": pairs_won_in_tie(), **cells})
+        ranges = fold_pairs_won(scores, [RANGE, *self.by], "score", *sums)
+        return fold_pairs_won(ranges, self.by, RANGE, *sums).select(
             *self.by,
             F.zeroifnull("pos").alias("positives"),
             F.zeroifnull("neg").alias("negatives"),
             share_of_pairs_won().alias("auc"),
-            *self._tallies,
+            *cells,
         )
 
     def roc_curve(self, thinned: bool = False) -> DataFrame:
@@ -128,6 +121,11 @@ class Ranking:
         return _with_f1(at_default, "default_f1").select(*self.by, "best.*", "default_f1")
 
 
+def label_counts() -> list[Column]:
+    """The aggregates ``pos`` and ``neg``: the rows labelled 1 and 0."""
+    return [F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg")]
+
+
 def rates() -> list[Column]:
     """``tpr`` and ``fpr``; null for a class without rows."""
     return [F.try_divide("tp", "positives").alias("tpr"), F.try_divide("fp", "negatives").alias("fpr")]
@@ -159,6 +157,11 @@ def fold_pairs_won(pieces: DataFrame, by: Sequence[str], order: str, *others: Co
     )
 
 
+def pairs_won_in_tie() -> Column:
+    """``won`` for a piece whose rows all have one score."""
+    return F.expr("neg * (pos / 2)")
+
+
 def share_of_pairs_won() -> Column:
     """The ROC area of a piece from ``fold_pairs_won``; null if a class is absent."""
     return F.expr("try_divide(won, double(pos) * neg)")

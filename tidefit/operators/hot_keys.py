@@ -1,8 +1,8 @@
 """Joins and group sizes that stay balanced when one key holds a large share of the rows.
 
-One pass with a frequent-items sketch finds the keys that would overload a task. There can only be
-a few of them, at most two per shuffle partition, so whatever is known about them can be broadcast.
-All other keys take the ordinary shuffle. The sketch only chooses the route; results are exact.
+A small sample finds the keys that would overload a task. There can only be a few of them per
+shuffle partition, so whatever is known about them can be broadcast. All other keys take the
+ordinary shuffle. The sample only chooses each row's route; results are exact and whole.
 """
 
 from __future__ import annotations
@@ -10,14 +10,17 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidefit.session import shuffle_width
+from tidefit.sources.local import sample_columns
 
 # Fewer rows than this are no burden to a task, whatever their share.
 MIN_HOT_ROWS = 10_000
-_MAX_HOT_KEYS = 100_000
+# How often a key that is just hot is expected in the sample. Half as often is taken as proof.
+_EXPECTED_SIGHTINGS = 40
 
 
 @dataclass(frozen=True)
@@ -43,18 +46,17 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
-    """For each set of key columns, the values that alone would fill half a shuffle partition."""
-    most = min(2 * shuffle_width(rows.sparkSession), _MAX_HOT_KEYS)
-    tracked = max(10 * most, 1000)
-    sketches = [
-        F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(most), F.lit(tracked)) for keys in key_sets
-    ]
-    n, *frequent = rows.agg(F.count("*"), *sketches).first()
-    at_least = max(n / most, MIN_HOT_ROWS)
-    return [
-        HotKeys(keys, sorted(item for item, count in items if count >= at_least))
-        for keys, items in zip(key_sets, frequent)
-    ]
+    """For each set of key columns, the values that alone would fill half a shuffle partition.
+
+    The sample holds at most 80 rows per shuffle partition, whatever the size of the table.
+    """
+    hot_rows = max(rows.count() / (2 * shuffle_width(rows.sparkSession)), MIN_HOT_ROWS)
+    samples = sample_columns(rows, _EXPECTED_SIGHTINGS / hot_rows, *(F.xxhash64(*keys) for keys in key_sets))
+    found = []
+    for keys, sample in zip(key_sets, samples):
+        hashes, sightings = np.unique(sample, return_counts=True)
+        found.append(HotKeys(keys, hashes[sightings >= _EXPECTED_SIGHTINGS / 2].tolist()))
+    return found
 
 
 def left_join_unique(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -22,16 +22,16 @@ def linear_margin(
 
 
 def with_scores(rows: DataFrame, margin: Column) -> DataFrame:
-    """Add the ``margin``, the ``probability`` of class 1 and the ``prediction``."""
+    """Add the ``margin``, the ``probability`` of class 1 and the ``prediction``; all null if the margin is NaN."""
     probability = probability_of(F.col("margin"))
-    return rows.withColumn("margin", margin).withColumns(
+    return rows.withColumn("margin", F.nanvl(margin, F.lit(None))).withColumns(
         {"probability": probability, "prediction": predicted_class(probability)}
     )
 
 
 @dataclass(eq=False)
 class LogisticModel(Stage):
-    """Scores batches and streams alike. A row with a null feature gets null scores."""
+    """Scores batches and streams alike. A row with a missing feature gets null scores."""
 
     features: Sequence[str]
     intercept: float

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, Inte
 from tidefit.functions.literals import literal
 from tidefit.operators.hot_keys import left_join_unique
 from tidefit.sources.local import collect_if_few, local_table
-from tidefit.sources.storage import checkpointed
+from tidefit.sources.storage import materialized
 
 # Spark searches a map constant entry by entry, so a longer table is better joined.
 INLINE_LIMIT = 256
@@ -77,7 +77,7 @@ def inline_records(table: DataFrame, limit: int) -> list[dict[str, Any]] | None:
 def learn_lookup(table: DataFrame, most_used_first: Column, inline_limit: int = INLINE_LIMIT) -> Lookup:
     """Compute the table now, and keep it in the form that suits its size."""
     records = inline_records(table.orderBy(most_used_first), inline_limit)
-    return StoredLookup(checkpointed(table)) if records is None else InlineLookup(records, table.schema)
+    return StoredLookup(materialized(table)) if records is None else InlineLookup(records, table.schema)
 
 
 def _survives_json(data_type: DataType) -> bool:

@@ -3,7 +3,8 @@
 What earlier batches had to say is kept as a quadratic: their loss, gradient and Hessian at the
 current coefficients. Each new batch is fitted together with that quadratic ("renewable
 estimation", Luo and Song, 2020). On batches drawn alike, the result is as good as one fit on all
-rows, and there is no learning rate to choose.
+rows, and there is no learning rate to choose. Batches that come before both labels have been seen
+are counted, but have next to no weight in later models.
 """
 
 from __future__ import annotations
@@ -56,11 +57,9 @@ class OnlineLogistic:
                     evaluated[point] = LossTerms(*newton.add_sums(fresh, self._past_at(point, moments.mean)))
                 return evaluated[point]
 
-            coefficients = self.model.coefficients
-            if moments.both_labels:
-                settings = Settings(_RIDGE_ROWS / moments.n, 0.0, _MAX_ITER, _TOL)
-                start = coefficients if self.moments.n else None
-                coefficients = newton.complete(newton.search(moments, settings, start=start), terms_at).coefficients
+            settings = Settings(_RIDGE_ROWS / moments.n, 0.0, _MAX_ITER, _TOL)
+            start = self.model.coefficients if self.moments.both_labels else None
+            coefficients = newton.complete(newton.search(moments, settings, start=start), terms_at).coefficients
             model = LogisticModel(self.model.features, coefficients[0], coefficients[1:])
             return OnlineLogistic(model, moments, terms_at(coefficients))
 

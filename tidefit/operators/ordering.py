@@ -10,23 +10,27 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidefit.functions.literals import literal
-from tidefit.session import shuffle_width
-from tidefit.sources.storage import checkpointed
+from tidefit.sources.local import sample_columns
+from tidefit.sources.storage import materialized
 
 RANGE = "_range"
-_RANGES_PER_TASK = 4
+# Many short ranges spread evenly over tasks and sort fastest. Their boundaries are a constant in the plan.
+ROWS_PER_RANGE = 2048
+_MAX_RANGES = 65_536
+_SAMPLES_PER_RANGE = 8
 # monotonically_increasing_id() keeps the partition above the lowest 33 bits and the row below.
 _ROW_BITS = 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0 in the given order. Returns them, on shared storage, and their count."""
-    placed = checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    placed = materialized(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = list(accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0) + 1)), initial=0))
@@ -34,21 +38,21 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> tu
     return placed.withColumn(name, F.get(literal(starts, "array<bigint>"), partition) + in_partition), starts[-1]
 
 
-def range_boundaries(rows: DataFrame, column: str) -> list[float]:
-    """Numbers that cut the column into ranges of about equal size, however its values are spread.
+def in_ranges(rows: DataFrame, column: str, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Store the rows, and add the number of the range of a numeric column that each lies in.
 
-    The boundaries only balance the work. Any others would give the same results.
+    The number rises with the value. Boundaries come from a sample, so ranges are about equal
+    however the values are spread. They only balance the work: any others give the same results.
     """
-    ranges = _RANGES_PER_TASK * shuffle_width(rows.sparkSession)
-    shares = literal([step / ranges for step in range(1, ranges)], "array<double>")
-    quantiles = rows.agg(F.percentile_approx(column, shares, 4 * ranges)).first()[0]
-    return [float(value) for value in quantiles or [] if math.isfinite(value)]
-
-
-def with_range(rows: DataFrame, column: str, boundaries: Sequence[float]) -> DataFrame:
-    """Add the number of the range that the column's value lies in, which rises with the value."""
+    stored = materialized(rows)
+    n = stored.count()
+    ranges = min(n // rows_per_range, _MAX_RANGES)
+    boundaries = []
+    if ranges > 1:
+        (sample,) = sample_columns(stored, _SAMPLES_PER_RANGE * ranges / n, F.col(column).cast("double"))
+        boundaries = np.sort(sample[np.isfinite(sample)])[:: max(len(sample) // ranges, 1)].tolist()
     splits = sorted({-math.inf, 0.0, *boundaries, math.inf})
-    ranged = Bucketizer(splits=splits, inputCol=column, outputCol=RANGE, handleInvalid="keep").transform(rows)
+    ranged = Bucketizer(splits=splits, inputCol=column, outputCol=RANGE, handleInvalid="keep").transform(stored)
     return ranged.withColumn(RANGE, F.col(RANGE).cast("int"))
 
 
@@ -57,7 +61,7 @@ def running_totals(
 ) -> DataFrame:
     """Sum up the amounts within each group, in the order of a numeric column.
 
-    The rows come from ``with_range`` and hold each group and non-null value of ``order`` once.
+    The rows come from ``in_ranges`` and hold each group and non-null value of ``order`` once.
     For every amount ``x`` three columns are added: ``running_x``, up to and including the row;
     ``total_x``, of the whole group; and ``next_x``, the amount of the group's following row.
 

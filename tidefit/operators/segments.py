@@ -18,7 +18,7 @@ from tidefit.operators.newton import Settings
 from tidefit.operators.training import FitRequest, fit_together
 from tidefit.operators.training_set import TrainingSet
 from tidefit.sources.local import local_table
-from tidefit.sources.storage import checkpointed
+from tidefit.sources.storage import materialized
 
 TASK_ROWS = 20_000
 SEGMENTS_PER_WAVE = 512
@@ -52,7 +52,7 @@ def fit_per_segment(
     for first in range(0, n_large, segments_per_wave):
         wave = range(first, min(first + segments_per_wave, n_large))
         fitted = _fit_across_cluster(numbered, wave, features, label, settings, schema)
-        models = models.unionByName(checkpointed(fitted) if wave.stop < n_large else fitted)
+        models = models.unionByName(materialized(fitted) if wave.stop < n_large else fitted)
     return segments.join(models, "idx").select("value.*", "n", *schema.names[1:])
 
 

@@ -67,14 +67,14 @@ class KeyedSplit(_NestedSplit):
 
 
 def require_each_key_once(expected: DataFrame, written: DataFrame, key: str) -> None:
-    """Raise an error unless ``written`` holds every key of ``expected`` exactly once, and no other."""
-    tallies = expected.select(key, F.lit(1).alias("expected"), F.lit(0).alias("written"))
-    tallies = tallies.union(written.select(key, F.lit(0), F.lit(1)))
-    wrong = (
-        tallies.groupBy(key)
-        .agg(F.sum("expected").alias("expected"), F.sum("written").alias("written"))
-        .where("expected = 0 OR written != 1")
-        .take(5)
-    )
-    if wrong:
-        raise ValueError(f"keys were lost, repeated or invented, among them {wrong}")
+    """Raise an error unless ``written`` holds each of the distinct keys of ``expected`` once, and no other.
+
+    It compares the counts and the sums of the keys' 64-bit hashes, which needs no shuffle.
+    """
+
+    def tallies(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select(F.lit(sign).alias("n"), (F.xxhash64(key).cast("decimal(20,0)") * sign).alias("checksum"))
+
+    surplus, checksum = tallies(written, 1).union(tallies(expected, -1)).agg(F.sum("n"), F.sum("checksum")).first()
+    if surplus or checksum:
+        raise ValueError(f"values of {key} were lost, repeated or invented; the row count is off by {surplus}")

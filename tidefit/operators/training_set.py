@@ -38,8 +38,8 @@ class TrainingSet:
 
     def __init__(self, examples: DataFrame, features: Sequence[str], label: str, part: Column | int = 0) -> None:
         self.features = list(features)
-        values = [named(name).cast("double").alias(f"x{k}") for k, name in enumerate([label, *features])]
-        self._blocks = _pack(examples.select(F.lit(part).cast("int").alias("part"), *values))
+        values = F.array(*map(named, [label, *features])).cast("array<double>")
+        self._blocks = _pack(examples.select(F.lit(part).cast("int").alias("part"), values.alias("values")))
 
     def __enter__(self) -> TrainingSet:
         self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
@@ -101,12 +101,12 @@ def _pack(rows: DataFrame) -> DataFrame:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
-            if not (np.isin(columns[0], (0, 1)).all() and all(np.isfinite(x).all() for x in (parts, *columns))):
+            parts = batch["part"].to_numpy(zero_copy_only=False)
+            values = batch["values"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+            if batch["part"].null_count or not (np.isin(values[:, 0], (0, 1)).all() and np.isfinite(values).all()):
                 raise ValueError("every example needs a part, a label of 0 or 1 and finite features")
             for part in np.unique(parts):
-                members = np.flatnonzero(parts == part)
-                block = pickle.dumps([narrowest(column[members]) for column in columns])
+                block = pickle.dumps([narrowest(column) for column in values[parts == part].T.copy()])
                 yield pa.record_batch({"part": pa.array([part], pa.int32()), "block": [block]})
 
     return rows.mapInArrow(pack, "part int, block binary")

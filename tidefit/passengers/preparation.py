@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import operator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from tidefit.functions.missing import is_finite
 from tidefit.functions.scores import is_label
 from tidefit.functions.text import word_before_full_stop
-from tidefit.functions.values import fill_by_group, flag, recode, row_sum
+from tidefit.functions.values import fill_by_group, flag, row_sum
 from tidefit.operators.impute import GroupMeanImputer, ModeImputer, NonFiniteToNull
 from tidefit.operators.indexing import CategoryIndexer
+from tidefit.operators.rows import where_derived
 from tidefit.operators.stages import Chain, Stage
 from tidefit.operators.tuning import settings_grid
 from tidefit.passengers.tables import LABEL
+from tidefit.session import side_by_side
 
 NUMBERS = ["pclass", "age", "sibsp", "parch", "fare"]
 CATEGORIES = ["sex", "embarked", "title"]
@@ -48,18 +50,20 @@ TITLE_RECODING = {
 AGE_BY_TITLE = {"Master": 5, "Miss": 22, "Mr": 33, "Mrs": 36, "Other": 46}
 USUAL_PORT = "S"
 
+_USUAL_TITLES = {word: word for word in ("Mr", "Miss", "Mrs", "Master")}
+
 # The sixteen candidates among which tuning chooses.
 GRID = settings_grid(strength=(0.01, 0.1), max_iter=(5, 10), tol=(1e-4, 1e-5), l1_share=(0.25, 0.75))
 
 
 def raw_title() -> Column:
     """The title as the name spells it: ``Mlle`` in ``Roe, Mlle. Ada``."""
-    return word_before_full_stop(F.col("name"), usual=list(AGE_BY_TITLE))
+    return word_before_full_stop(F.col("name"), _USUAL_TITLES)
 
 
 def title() -> Column:
     """The title with the rare ones recoded."""
-    return recode(raw_title(), TITLE_RECODING)
+    return word_before_full_stop(F.col("name"), _USUAL_TITLES | TITLE_RECODING)
 
 
 def filled_age() -> Column:
@@ -129,35 +133,39 @@ class FixedRecipe:
 
     def __init__(self, people: DataFrame) -> None:
         cleaning = fixed_cleaning()
-        self.cleaned = cleaning.transform(people)
-        index = CategoryIndexer(CATEGORIES).fit(self.cleaned)
+        self._cleaned = cleaning.transform(people)
+        index = CategoryIndexer(CATEGORIES).fit(self._cleaned)
         self.encoder = Chain([*cleaning.stages, index])
-        self._encoded = index.transform(self.cleaned)
+        self._encoded = index.transform(self._cleaned)
         self._is_complete = reduce(operator.and_, soundness().values())
 
     def complete_rows(self) -> DataFrame:
         """The encoded rows that have all ten features."""
-        return self._encoded.where(self._is_complete)
+        return where_derived(self._encoded, self._is_complete)
 
     def incomplete_rows(self) -> DataFrame:
-        return self.cleaned.where(flag(self._is_complete) == 0)
+        return where_derived(self._cleaned, flag(self._is_complete) == 0)
 
     def examples(self) -> DataFrame:
         """The complete rows that also have a label of 0 or 1."""
         return self.complete_rows().where(is_label(F.col(LABEL)))
 
     def non_examples(self) -> DataFrame:
-        return self.cleaned.where(flag(self._is_complete & is_label(F.col(LABEL))) == 0)
+        return where_derived(self._cleaned, flag(self._is_complete & is_label(F.col(LABEL))) == 0)
 
 
 def fit_learned_recipe(people: DataFrame) -> Chain:
-    """Learn all fills and dictionaries. The result encodes any row, and never looks at labels."""
-    steps = [
-        AddTitle(),
-        NonFiniteToNull(["age", "fare"]),
+    """Learn all fills and dictionaries. The result encodes any row, and never looks at labels.
+
+    The three learners run at the same time, each on its own columns. The port dictionary needn't
+    wait for the fill, which only adds to the port that is first anyway.
+    """
+    first = Chain([AddTitle(), NonFiniteToNull(["age", "fare"])])
+    rows = first.transform(people)
+    learners = [
         GroupMeanImputer("age", by="title", decimals=0),
         ModeImputer(["pclass", "sibsp", "parch", "fare", "embarked"]),
-        AddFamily(),
         CategoryIndexer(CATEGORIES),
     ]
-    return Chain.fit(steps, people)
+    learned = side_by_side(people.sparkSession, *(partial(learner.fit, rows) for learner in learners))
+    return Chain([*first.stages, *learned, AddFamily()])

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidefit.functions.scores import is_label
 from tidefit.functions.values import flag
+from tidefit.operators.rows import first_copies
 from tidefit.passengers.tables import KEY, LABEL
 
 # A passenger's current record is the highest in these columns, however late it arrived.
@@ -20,9 +19,9 @@ def is_placeable() -> Column:
     return F.isnotnull(KEY) & F.isnotnull("recorded_at")
 
 
-def first_deliveries(records: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Each message once, or once ``per`` those columns. A stream remembers only the ids it has seen."""
-    return records.dropDuplicates(["record_id", *per])
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Each message of a stream once. Narrow the rows first, since they are shuffled."""
+    return first_copies(feed, ["record_id"])
 
 
 def before_any_record(people: DataFrame) -> DataFrame:

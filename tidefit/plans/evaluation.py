@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidefit.functions.scores import accuracy
+from tidefit.functions.scores import accuracy, predicted_class
 from tidefit.operators.bootstrap import bootstrap_areas
-from tidefit.operators.confusion import calibration, class_metrics_of, confusion_cells, confusion_counts, matrix_cells
+from tidefit.operators.confusion import calibration, class_metrics_of, confusion_counts, matrix_cells
 from tidefit.operators.curve_summaries import approx_areas
 from tidefit.operators.curves import Ranking, precision_recall_area, roc_area, roc_plot
 from tidefit.operators.hot_keys import left_join_unique
-from tidefit.operators.ordering import range_boundaries
 from tidefit.passengers.records import usable_scores
 from tidefit.passengers.tables import KEY, read_table
 
@@ -94,11 +93,8 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each model's accuracy and ROC area down by class and sex, to find groups it serves badly."""
     pairs, by = score_label_pairs(spark, data_dir), ["scorer", "pclass", "sex"]
     segments = read_table(spark, data_dir, "passengers").select(KEY, "pclass", "sex")
-    # The boundaries come from the scores before the join, so that the join runs only once.
-    ranking = Ranking(left_join_unique(pairs, segments, KEY), by, range_boundaries(pairs, "score"), confusion_cells())
-    return ranking.areas().select(
-        *by, F.expr("positives + negatives AS n"), "positives", accuracy().alias("accuracy"), "auc"
-    )
+    areas = Ranking(left_join_unique(pairs, segments, KEY), by).areas(predicted_class(F.col("score")) == 1)
+    return areas.select(*by, F.expr("positives + negatives AS n"), "positives", accuracy().alias("accuracy"), "auc")
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

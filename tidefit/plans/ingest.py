@@ -6,23 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidefit.passengers.tables import MANIFEST_HEADER, manifest_format, read_manifest_lines, read_table
 from tidefit.sources.csv_files import publish_csv
-from tidefit.sources.csv_records import infer_file_schemas
+from tidefit.sources.csv_records import STATUS, infer_file_schemas
 from tidefit.sources.storage import Location, output_folder
-from tidefit.sources.versions import publish, publish_all
+from tidefit.sources.versions import publish
 
 __all__ = ["manifest_csv_load", "manifest_rejects", "manifest_schema_inference", "passenger_csv_export"]
 
 
 def load_manifests(source: str, output: Location) -> DataFrame:
-    """Write the sound records as ``records`` and the others as ``rejected_lines``; return the former."""
-    lines, records = read_manifest_lines(output.spark, source), manifest_format()
-    return publish_all(output, records=records.accepted(lines), rejected_lines=records.rejected(lines))["records"]
+    """Write all records as ``manifests``, in a folder for each status, and return the accepted ones."""
+    records = manifest_format()
+    judged = records.judge(read_manifest_lines(output.spark, source))
+    return records.accepted(publish(judged, output / "manifests", partition_by=[STATUS]))
 
 
 def manifest_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the CSV manifests into a typed table, and quarantine the lines that don't fit it.
 
-    Every record ends up in ``records`` or in ``rejected_lines``. Repeated records are kept.
+    The table and the quarantine are the folders ``status=accepted`` and ``status=rejected`` of
+    ``manifests``. They are committed together, so they always add up. Repeated records are kept.
     """
     return load_manifests(data_dir, output_folder(spark, output_dir)).drop("line_no")
 
@@ -32,7 +34,8 @@ def manifest_rejects(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Writes ``rejected_lines``.
     """
-    rejected = manifest_format().rejected(read_manifest_lines(spark, data_dir))
+    records = manifest_format()
+    rejected = records.rejected(records.judge(read_manifest_lines(spark, data_dir)))
     return publish(rejected, output_folder(spark, output_dir) / "rejected_lines")
 
 

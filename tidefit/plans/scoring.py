@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidefit.functions.scores import is_label, predicted_class, probability_of, weighted_f1
-from tidefit.operators.confusion import confusion_cells
 from tidefit.operators.curves import Ranking
-from tidefit.operators.latest import latest_per_key
+from tidefit.operators.rows import latest_per_key, where_derived
 from tidefit.passengers import saved_models
 from tidefit.passengers.records import RECORD_ORDER, before_any_record, is_placeable
 from tidefit.passengers.tables import ATTRIBUTES, KEY, LABEL, read_table
@@ -43,21 +42,25 @@ def saved_model_scores(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def saved_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every saved model on the labelled passengers, and mark the one that gets most right."""
+    models = read_table(spark, data_dir, "saved_models")
     labelled = read_table(spark, data_dir, "passengers").where(is_label(F.col(LABEL)))
-    scored = saved_models.score_with_each(labelled, read_table(spark, data_dir, "saved_models"))
-    pairs = scored.selectExpr("model_id", "margin AS score", "probability", f"{LABEL} AS label")
-    best_first = Window.orderBy(F.desc("n_correct"), F.desc("model_id"))
+    scored = saved_models.score_with_each(labelled, models)
+    pairs = scored.selectExpr("model_id", "margin AS score", f"{LABEL} AS label")
+    n_correct = F.col("tp") + F.col("tn")
+    # From here on there is one row per model, so a window over all rows is small.
     return (
-        Ranking(pairs, ["model_id"], tallies=confusion_cells("probability"))
-        .areas()
+        Ranking(pairs, ["model_id"])
+        .areas(predicted_class(probability_of(F.col("score"))) == 1)
+        .join(models.select("model_id"), "model_id", "right")
+        .fillna(0, ["tp", "fp", "fn", "tn"])
         .select(
             "model_id",
-            F.expr("positives + negatives AS n"),
-            F.expr("tp + tn AS n_correct"),
-            weighted_f1().alias("weighted_f1"),
+            F.expr("tp + fp + fn + tn AS n"),
+            n_correct.alias("n_correct"),
+            F.zeroifnull(weighted_f1()).alias("weighted_f1"),
             "auc",
+            (F.row_number().over(Window.orderBy(n_correct.desc(), F.desc("model_id"))) == 1).alias("best"),
         )
-        .withColumn("best", F.row_number().over(best_first) == 1)
     )
 
 
@@ -67,12 +70,12 @@ def model_change_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     new = old = F.expr("double(NULL)")
     if len(models) == 2:
         new, old = (probability_of(saved_models.margin(saved_models.as_column(model))) for model in models)
-    return (
+    scored = (
         saved_models.ready_to_score(read_table(spark, data_dir, "new_passengers"))
         .select(KEY, old.alias("old_probability"), new.alias("new_probability"))
         .withColumn("new_prediction", predicted_class(F.col("new_probability")))
-        .where(F.col("new_prediction") != predicted_class(F.col("old_probability")))
     )
+    return where_derived(scored, F.col("new_prediction") != predicted_class(F.col("old_probability")))
 
 
 def top_scored_passengers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,13 @@ from tidefit.sources.local import log_preview
 from tidefit.sources.storage import Location, output_folder
 from tidefit.sources.versions import publish, publish_all
 
-__all__ = ["feature_table_job", "model_training_job", "roc_evaluation_job", "prediction_export_job"]
+__all__ = [
+    "feature_table_job",
+    "model_training_job",
+    "roc_evaluation_job",
+    "prediction_export_job",
+    "model_scoring_job",
+]
 
 log = logging.getLogger(__name__)
 
@@ -47,9 +53,9 @@ class _Training(NamedTuple):
 def feature_table_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn the CSV manifests into labelled rows of ten features.
 
-    Writes the typed ``records``, the vectors as ``features`` and the stage ``encoder`` that made
-    them; the quarantines ``rejected_lines`` and ``incomplete_rows``; and the reports
-    ``missing_values``, ``age_by_title`` and ``port_counts``.
+    Writes ``manifests``, which holds the typed records and the quarantined lines; the vectors as
+    ``features`` and the stage ``encoder`` that made them; the quarantine ``incomplete_rows``; and
+    the reports ``missing_values``, ``age_by_title`` and ``port_counts``.
     """
     output = output_folder(spark, output_dir)
     records = load_manifests(data_dir, output)
@@ -73,8 +79,8 @@ def model_training_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Tune a model on four fifths of the CSV manifests, and judge it on the rest.
 
     Returns every example with its side, the scores of the test rows, and their accuracy and
-    weighted precision. Writes ``records``, ``model`` and ``test_scores``, and the quarantines
-    ``rejected_lines`` and ``unusable_rows``.
+    weighted precision. Writes ``manifests``, which holds the typed records and the quarantined
+    lines, the quarantine ``unusable_rows``, the stage ``model`` and ``test_scores``.
     """
     training = _train_on_manifests(data_dir, output_folder(spark, output_dir))
     train = training.training_rows.select(KEY, LABEL, F.lit("train").alias("side"))
@@ -106,19 +112,22 @@ def prediction_export_job(spark: SparkSession, data_dir: str, output_dir: str |
     tuning = tune_on_validation_rows(examples, FEATURES, LABEL, GRID, RandomSplit([KEY]).is_fit())
     publish_stage(Chain([encoder, tuning.refit.model]), output / "model")
 
-    people = read_table(spark, data_dir, "new_passengers")
-    predictions = (
-        read_published_stage(output / "model")
-        .transform(people)
-        .select(
-            KEY,
-            F.col("prediction").alias(LABEL),
-            "probability",
-            F.lit(tuning.winner.settings.strength).alias("strength"),
-            F.lit(tuning.winner.settings.l1_share).alias("l1_share"),
-        )
+    chosen = tuning.winner.settings
+    return model_scoring_job(spark, data_dir, (output / "model").path, output.path).withColumns(
+        {"strength": F.lit(chosen.strength), "l1_share": F.lit(chosen.l1_share)}
     )
-    publish_predictions(predictions, people, output / "predictions_csv")
+
+
+def model_scoring_job(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the prediction file for the unlabelled passengers with a model that a training job saved.
+
+    The file is ``predictions_csv``. Only the model of ``prediction_export_job`` fills every gap;
+    the others leave the class empty for a passenger who lacks a feature.
+    """
+    people = read_table(spark, data_dir, "new_passengers")
+    scored = read_published_stage(Location(spark, model_dir)).transform(people)
+    predictions = scored.select(KEY, F.col("prediction").alias(LABEL), "probability")
+    publish_predictions(predictions, people, output_folder(spark, output_dir) / "predictions_csv")
     return predictions
 
 

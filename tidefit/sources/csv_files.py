@@ -12,7 +12,12 @@ from tidefit.sources.storage import Location
 from tidefit.sources.versions import new_version
 
 # Spark's defaults escape quotes with a backslash and trim text on the way out.
-DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_csv(

@@ -10,9 +10,7 @@ The input is always ``(file_name, line_no, line)``, with the header as line 1 of
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,13 +19,32 @@ from pyspark.sql.types import StructType
 from tidefit.functions.literals import literal
 from tidefit.sources.csv_files import DIALECT
 
-# Field types from the narrowest to the widest: whatever fits one also fits all later ones.
-TYPES = ["int", "bigint", "double", "string"]
+STATUS = "status"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_DECIMAL = r"(?:[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN)"
-_NEVER_OUT_OF_RANGE = {"int": "[+-]?+[0-9]{1,9}+", "bigint": "[+-]?+[0-9]{1,18}+", "double": _DECIMAL}
-_EMPTY_FIRST_FIELD = r'(?:"")?+(?:,|\z)'
+
+def _whole_number(bits: int) -> str:
+    """The pattern of optionally signed digits within the range of an integer of that many bits."""
+    most = str(2 ** (bits - 1) - 1)
+    shorter = f"[0-9]{{1,{len(most) - 1}}}+"
+    smaller = [
+        f"{most[:place]}[0-{int(digit) - 1}][0-9]{{{len(most) - place - 1}}}"
+        for place, digit in enumerate(most)
+        if digit != "0"
+    ]
+    return f"[+-]?+0*(?:{'|'.join([shorter, *smaller, most])})|-0*+{2 ** (bits - 1)}"
+
+
+# The number types from the narrowest to the widest: whatever fits one also fits the later ones.
+_NUMBERS = {
+    "int": _whole_number(32),
+    "bigint": _whole_number(64),
+    "double": r"[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN",
+}
+TYPES = [*_NUMBERS, "string"]
+_ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_EMPTY_FIELD = r'(?:"")?+(?:,|\z)'
+# from_csv takes this character for the end of a line, and then misreads the next line as well.
+_PARSER_LINE_END = "￿"
 
 
 @dataclass(frozen=True)
@@ -37,54 +54,56 @@ class RecordFormat:
     schema: StructType
 
     def __post_init__(self) -> None:
-        if unknown := set(self._types) - set(TYPES):
+        if unknown := set(self._types.values()) - set(TYPES):
             raise ValueError(f"CSV fields must be one of {TYPES}, not {sorted(unknown)}")
 
-    def accepted(self, lines: DataFrame) -> DataFrame:
-        """The sound records as typed columns, after ``file_name`` and ``line_no``."""
-        record = F.from_csv("line", self.schema.toDDL(), DIALECT)
-        return (
-            _records(lines)
-            .where(F.isnull(self._reason()))
-            .select("file_name", "line_no", record.alias("record"))
-            .select("file_name", "line_no", "record.*")
+    def judge(self, lines: DataFrame) -> DataFrame:
+        """Every record with its place and its ``status``, accepted or rejected, in one pass.
+
+        An accepted record has its typed fields. A rejected one has its ``line`` and the first
+        ``reason`` that applies: malformed, missing_id or bad_number.
+        """
+        line, sound = F.col("line"), F.col("sound")
+        reason = (
+            F.when(~_has_fields(line, len(self.schema)), "malformed")
+            .when(line.rlike(rf"\A{_EMPTY_FIELD}"), "missing_id")
+            .otherwise("bad_number")
         )
-
-    def rejected(self, lines: DataFrame) -> DataFrame:
-        """All other records, unchanged, with a ``reason``: malformed, missing_id or bad_number."""
+        fields = [
+            (_restored(F.col(f"record.{name}"), line) if kind == "string" else F.col(f"record.{name}")).alias(name)
+            for name, kind in self._types.items()
+        ]
         return (
             _records(lines)
-            .select("file_name", "line_no", "line", self._reason().alias("reason"))
-            .where(F.isnotnull("reason"))
+            .withColumn("sound", line.rlike(self._pattern()))
+            .withColumn("record", F.when(sound, _parsed(line, self.schema.toDDL())))
+            .select(
+                "file_name",
+                "line_no",
+                *fields,
+                F.when(~sound, line).alias("line"),
+                F.when(~sound, reason).alias("reason"),
+                F.when(sound, "accepted").otherwise("rejected").alias(STATUS),
+            )
         )
 
+    def accepted(self, judged: DataFrame) -> DataFrame:
+        return judged.where(F.col(STATUS) == "accepted").select("file_name", "line_no", *self.schema.names)
+
+    def rejected(self, judged: DataFrame) -> DataFrame:
+        return judged.where(F.col(STATUS) == "rejected").select("file_name", "line_no", "line", "reason")
+
     @property
-    def _types(self) -> list[str]:
-        return [field.dataType.simpleString() for field in self.schema]
-
-    def _reason(self) -> Column:
-        """Why a line is rejected, or null. One pattern clears nearly all lines; only the rest are split."""
-        line, width = F.col("line"), len(self.schema)
-        texts = _texts(line, width)
-        too_wide = [
-            _narrowest_type(texts[f"field_{position}"]) > TYPES.index(name)
-            for position, name in enumerate(self._types)
-            if name != "string"
-        ]
-        return (
-            F.when(line.rlike(self._plainly_sound()), F.lit(None))
-            .when(~_has_fields(line, width), "malformed")
-            .when(line.rlike(rf"\A{_EMPTY_FIRST_FIELD}"), "missing_id")
-            .when(reduce(operator.or_, too_wide, F.lit(False)), "bad_number")
+    def _types(self) -> dict[str, str]:
+        return {field.name: field.dataType.simpleString() for field in self.schema}
+
+    def _pattern(self) -> str:
+        """A sound record. Each field is an atomic group, so a fault never sends the search back."""
+        *leading, last = (
+            '(?:{0}|"(?:{0})?"|)'.format(_NUMBERS[kind]) if kind in _NUMBERS else _ANY_FIELD
+            for kind in self._types.values()
         )
-
-    def _plainly_sound(self) -> str:
-        """The pattern of a sound record whose whole numbers are too short to be out of range."""
-        fields = [
-            _FIELD if name == "string" else '(?:{0}|"(?:{0})?+")?+'.format(_NEVER_OUT_OF_RANGE[name])
-            for name in self._types
-        ]
-        return rf"\A(?!{_EMPTY_FIRST_FIELD}){','.join(fields)}\z"
+        return rf"\A(?!{_EMPTY_FIELD})" + "".join(f"(?>{field},)" for field in leading) + last + r"\z"
 
 
 def infer_file_schemas(lines: DataFrame, width: int) -> DataFrame:
@@ -92,30 +111,35 @@ def infer_file_schemas(lines: DataFrame, width: int) -> DataFrame:
 
     Returns ``(file_name, position, column_name, data_type, n_values)``. Malformed lines are
     ignored, and a column without values is text. Each task reduces its share of a file to one row
-    before the shuffle, so a huge file costs no more than many small ones.
+    per column before the shuffle, so a huge file costs no more than many small ones.
     """
-    line = F.col("line")
+    line, text = F.col("line"), F.col("text")
     names = [f"field_{position}" for position in range(width)]
+
+    def fields(rows: DataFrame) -> DataFrame:
+        record = _parsed(line, ", ".join(f"{name} string" for name in names))
+        return rows.select("file_name", record.alias("record")).select(
+            "file_name", F.posexplode(F.array(*(f"record.{name}" for name in names))).alias("pos", "text")
+        )
+
+    narrowest = F.when(~_is(text, "double"), TYPES.index("string"))
+    for kind in ("int", "bigint"):
+        narrowest = narrowest.when(_is(text, kind), TYPES.index(kind))
     widest = (
-        _records(lines)
-        .where(_has_fields(line, width))
-        .select("file_name", _texts(line, width).alias("texts"))
-        .select("file_name", *(_narrowest_type(F.col(f"texts.{name}")).alias(name) for name in names))
-        .groupBy("file_name")
-        .agg(*(F.expr(f"struct(max({name}) AS type, count({name}) AS n) AS {name}") for name in names))
+        fields(_records(lines).where(_has_fields(line, width)))
+        .where(F.isnotnull(text))
+        .groupBy("file_name", "pos")
+        .agg(F.max(narrowest.otherwise(TYPES.index("double"))).alias("type"), F.count("*").alias("n"))
     )
-    headers = lines.where("line_no = 1").select("file_name", _texts(line, width).alias("header"))
-    columns = ", ".join(f"struct(header.{name} AS name, {name}.type, {name}.n)" for name in names)
-    data_type = F.get(literal(TYPES, "array<string>"), F.col("col.type"))
     return (
-        headers.join(widest, "file_name", "left")
-        .selectExpr("file_name", f"posexplode(array({columns}))")
+        fields(lines.where("line_no = 1"))
+        .join(widest, ["file_name", "pos"], "left")
         .select(
             "file_name",
             (F.col("pos") + 1).alias("position"),
-            F.col("col.name").alias("column_name"),
-            F.coalesce(data_type, F.lit("string")).alias("data_type"),
-            F.zeroifnull("col.n").alias("n_values"),
+            text.alias("column_name"),
+            F.coalesce(F.get(literal(TYPES, "array<string>"), "type"), F.lit("string")).alias("data_type"),
+            F.zeroifnull("n").alias("n_values"),
         )
     )
 
@@ -126,21 +150,17 @@ def _records(lines: DataFrame) -> DataFrame:
 
 def _has_fields(line: Column, width: int) -> Column:
     """Whether the line has exactly ``width`` fields, each free of quotes or wholly quoted."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+    return line.rlike(rf"\A{_ANY_FIELD}(?:,{_ANY_FIELD}){{{width - 1}}}\z")
 
 
-def _texts(line: Column, width: int) -> Column:
-    return F.from_csv(line, ", ".join(f"field_{position} string" for position in range(width)), DIALECT)
+def _is(text: Column, kind: str) -> Column:
+    return text.rlike(rf"\A(?:{_NUMBERS[kind]})\z")
 
 
-def _narrowest_type(text: Column) -> Column:
-    """The position in ``TYPES`` of the first type that fits the text; null for null."""
-    whole = text.try_cast("decimal(38,0)")
-    return (
-        F.when(F.isnull(text), F.lit(None))
-        .when(~text.rlike(rf"\A{_DECIMAL}\z"), TYPES.index("string"))
-        .when(text.rlike("[.eEN]"), TYPES.index("double"))
-        .when((F.octet_length(text) <= 9) | whole.between(-(2**31), 2**31 - 1), TYPES.index("int"))
-        .when(whole.between(-(2**63), 2**63 - 1), TYPES.index("bigint"))
-        .otherwise(TYPES.index("double"))
-    )
+def _parsed(line: Column, schema: str) -> Column:
+    """The line's fields. The one character the parser can't take stands in as a line feed, which no line holds."""
+    return F.from_csv(F.replace(line, F.lit(_PARSER_LINE_END), F.lit("\n")), schema, DIALECT)
+
+
+def _restored(text: Column, line: Column) -> Column:
+    return F.when(line.contains(_PARSER_LINE_END), F.translate(text, "\n", _PARSER_LINE_END)).otherwise(text)

@@ -8,11 +8,12 @@ import logging
 from collections.abc import Iterable, Mapping
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,6 +37,12 @@ def collect_if_few(rows: DataFrame, limit: int) -> list[dict[str, Any]] | None:
     return [row.asDict(recursive=True) for row in head] if len(head) <= limit else None
 
 
+def sample_columns(rows: DataFrame, share: float, *columns: Column) -> list[np.ndarray]:
+    """The values of a random share of the rows, for deciding how to spread work. Keep the share small."""
+    sample = rows.sample(min(share, 1.0), seed=0).select(*columns)
+    return [values.to_numpy() for values in sample.toArrow().columns]
+
+
 class Preview:
     """The first rows of a table, fetched once and offered as rows, text or a pandas frame.
 

@@ -81,10 +81,9 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
     return shared_folder(spark) / f"tidefit-{uuid.uuid4().hex}"
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    folder = shared_folder(rows.sparkSession)
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder.path)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a Parquet table in the shared folder that outlives any executor."""
+    spark = rows.sparkSession
+    path = (shared_folder(spark) / f"tidefit-scratch-{uuid.uuid4().hex}").path
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidefit.operators.latest import latest_per_key
+from tidefit.operators.rows import latest_per_key
 from tidefit.sources.local import local_table
 from tidefit.sources.storage import Location
 from tidefit.sources.versions import committed_versions, new_version

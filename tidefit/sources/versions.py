@@ -9,7 +9,7 @@ Each output has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -32,8 +32,8 @@ class Version:
     folder: Location
     notes: dict[str, Any] = field(default_factory=dict)
 
-    def write_table(self, rows: DataFrame) -> None:
-        rows.write.parquet(self.folder.path)
+    def write_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        rows.write.parquet(self.folder.path, partitionBy=list(partition_by))
         self.notes["schema"] = rows.schema.jsonValue()
 
     def read_table(self) -> DataFrame:
@@ -70,10 +70,10 @@ def require_version(output: Location) -> Version:
     return version
 
 
-def publish(rows: DataFrame, output: Location) -> DataFrame:
+def publish(rows: DataFrame, output: Location, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the output by these rows, as Parquet, and return the written table."""
     with new_version(output) as version:
-        version.write_table(rows)
+        version.write_table(rows, partition_by)
     return version.read_table()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidefit.functions.missing import is_missing
 from tidefit.operators.impute import MAX_MISSING_SHARE
 from tidefit.operators.profile import as_named_values, group_means, missing_counts
+from tidefit.operators.rows import where_derived
 from tidefit.passengers import saved_models
 from tidefit.passengers.preparation import CATEGORIES, title
 from tidefit.passengers.records import first_deliveries
@@ -71,9 +72,10 @@ def stream_unseen_categories(
     model = saved_models.as_column(saved_models.newest_model(spark, data_dir))
     feed = saved_models.ready_to_score(stream_table(spark, data_dir, "passenger_feed", files_per_batch))
     unseen = [F.when(~F.array_contains(model[f"{c}_labels"], F.col(c)), F.col(c)).alias(c) for c in CATEGORIES]
-    sightings = as_named_values(feed.select("record_id", "received_at", *unseen), CATEGORIES, ["record_id", "received_at"])
+    sightings = where_derived(feed.select("record_id", "received_at", *unseen), F.isnotnull(F.coalesce(*CATEGORIES)))
     report = (
-        first_deliveries(sightings.where(F.isnotnull("value")), per=["column_name"])
+        as_named_values(first_deliveries(sightings), CATEGORIES, keep=["received_at"])
+        .where(F.isnotnull("value"))
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("n"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
     )

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidefit.operators.hot_keys import HotKeys, find_hot_keys
 from tidefit.functions.scores import is_label
+from tidefit.operators.hot_keys import HotKeys, find_hot_keys
+from tidefit.operators.rows import first_copies
 from tidefit.passengers import saved_models
 from tidefit.passengers.records import RECORD_ORDER, before_any_record, first_deliveries, is_placeable
 from tidefit.passengers.tables import KEY, LABEL, read_table, stream_table
@@ -16,7 +17,7 @@ from tidefit.streaming.runner import StreamJob
 
 __all__ = ["stream_scoring", "stream_prediction_upsert", "stream_outcome_match"]
 
-MATCH_DAYS = 7
+MATCH_HOURS = 168
 
 
 def stream_scoring(
@@ -60,28 +61,21 @@ def stream_outcome_match(
 ) -> DataFrame:
     """Pair each record's prediction with the outcomes confirmed within a week of it. Appends to ``matches``.
 
-    Either side may come first, and however late. The join key holds the week as well as the
-    passenger, so rows far apart in time never meet, and a salt for passengers with very many records.
+    Either side may come first, and however late. The records of a passenger who has very many are
+    dealt out over several tasks, and that passenger's outcomes are sent to each of them.
     """
     job = StreamJob(output_folder(spark, output_dir))
     hot, ways = _lasting_hot_passengers(spark, data_dir, job.output / "hot_passengers.json")
 
     feed = stream_table(spark, data_dir, "passenger_feed", files_per_batch).where(is_placeable())
     scored = saved_models.score(feed, saved_models.newest_model(spark, data_dir))
-    predictions = first_deliveries(scored.select("record_id", KEY, "recorded_at", "prediction")).withColumns(
-        {"week": _week(F.col("recorded_at")), "salt": hot.salt("record_id", ways)}
-    )
-    week_confirmed = _week(F.col("confirmed_at"))
-    outcomes = (
-        stream_table(spark, data_dir, "outcomes", files_per_batch)
-        .where(is_label(F.col(LABEL)))
-        .dropDuplicates()
-        .withColumn("week", F.explode(F.array(week_confirmed, week_confirmed - 1)))
-        .withColumn("salt", hot.every_salt(ways))
-    )
+    predictions = first_deliveries(scored.select("record_id", KEY, "recorded_at", "prediction"))
+    reports = stream_table(spark, data_dir, "outcomes", files_per_batch).where(is_label(F.col(LABEL)))
+    outcomes = first_copies(reports, reports.columns)
     matches = (
-        predictions.join(outcomes, [KEY, "week", "salt"])
-        .where(f"confirmed_at BETWEEN recorded_at AND recorded_at + INTERVAL {MATCH_DAYS} DAYS")
+        predictions.withColumn("salt", hot.salt("record_id", ways))
+        .join(outcomes.withColumn("salt", hot.every_salt(ways)), [KEY, "salt"])
+        .where(f"confirmed_at BETWEEN recorded_at AND recorded_at + INTERVAL {MATCH_HOURS} HOURS")
         .selectExpr("record_id", "confirmed_at", LABEL, KEY, "prediction", f"prediction = {LABEL} AS correct")
     )
     job.append("matches", matches)
@@ -89,11 +83,6 @@ def stream_outcome_match(
     return job.appended("matches")
 
 
-def _week(moment: Column) -> Column:
-    """Spans as long as the match window, so that a record lies in its outcome's span or the one before."""
-    return F.floor(F.unix_date(moment.cast("date")) / MATCH_DAYS)
-
-
 def _lasting_hot_passengers(spark: SparkSession, data_dir: str, memo: Location) -> tuple[HotKeys, int]:
     """The passengers to salt and into how many parts, as chosen on the job's first run.
 

@@ -30,9 +30,10 @@ class StreamJob:
         self._writers: dict[str, DataStreamWriter] = {}
         self._schemas: dict[str, StructType] = {}
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Append the rows to a Parquet table. Spark's file sink commits each batch exactly once."""
-        self._writers[name] = rows.writeStream.format("parquet").option("path", (self.output / name).path)
+        path = (self.output / name).path
+        self._writers[name] = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
         self._schemas[name] = rows.schema
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> UpsertTable:
