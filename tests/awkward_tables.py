@@ -29,6 +29,10 @@ ATTRIBUTE_VALUES = {
     "embarked": ["S", "S", "C", "C", "C", "C", "Q", "s", " S", "", None],
 }
 SOUND_FIELDS = ["7", "1", "3", '"Roe, Mr. Al"', "male", "22", "1", "0", "A 1", "7.25", "", "S"]
+VARIED_FIELDS = [
+    *[["0", "0", "1", "9"], ["1", "2", "3"], ['"Roe, Mr. Al"', '"Roe, Ms. Bo"', '"Roe, Sgt. Cy"'], ["male", "female"]],
+    *[["", "9", "41.5", "60"], ["0"], ["0", "1"], ["T"], ["0", "7.25", "13", "80"], [""], ["C", "Q", ""]],
+]
 ODD_FIELDS = [
     *["", '""', '"1"', "+1", "-0", "007", "1.", ".5", "1e3", "-2.5E-2", "NaN", "nan", "-NaN", "Inf", "1d", "0x1"],
     *[" 1", "1 ", "one", "1_0", "1e", "+", ".", "٣", "2147483647", "2147483648", "-2147483648"],
@@ -78,11 +82,7 @@ def _manifest_lines(draw):
     files = {
         "header only.csv": [],
         "damaged.csv": ["", " ", header, sound + ",", sound[:-2], sound[:12], "," * 11, sound, sound],
-        "varied.csv": [
-            f'{k % 90},{draw.choice("0019")},{draw.choice("123")},"Roe, {draw.choice(["Mr", "Ms", "Sgt"])}. Al",'
-            f"{draw.choice(['male', 'female'])},{draw.choice(['', '9', '41.5', '60'])},0,{k % 2},T,{k % 13},,{'CQ'[k % 3 :][:1]}"
-            for k in range(200)
-        ],
+        "varied.csv": [",".join([str(k % 90), *map(draw.choice, VARIED_FIELDS)]) for k in range(200)],
     }
     for number, field in enumerate(ODD_FIELDS):
         lines = [",".join([*SOUND_FIELDS[:position], field, *SOUND_FIELDS[position + 1 :]]) for position in range(12)]
@@ -151,8 +151,6 @@ def _score_log(draw):
     entries += [("ones only", [0.0, k / 9, 7.0], 1) for k in range(9)]
     entries += [("zeros only", [0.0, k / 9], 0) for k in range(9)]
     entries += [("one row", [0.3, 0.7], 1), ("unusable", None, 1), ("unusable", [], 0), ("unusable", [0.5], 1)]
-    log = [
-        {"scorer": name, "passenger_id": draw.randrange(90), "probability": pair, "survived": label, "scored_at": _moment(draw)}
-        for name, pair, label in entries
-    ]
+    columns = ["scorer", "probability", "survived", "passenger_id", "scored_at"]
+    log = [dict(zip(columns, (*entry, draw.randrange(90), _moment(draw)))) for entry in entries]
     return log + log[::9]

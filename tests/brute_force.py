@@ -18,6 +18,13 @@ def examples_of(folder, examples=None):
     return query(folder, statement).df()
 
 
+def learned_features(folder):
+    """The labelled examples and the unlabelled passengers, as the learned recipe encodes them."""
+    labelled = f"SELECT * FROM {sql.encoded('passengers', 'passengers')} WHERE survived IN (0, 1)"
+    new = f"SELECT *, 0 AS survived FROM {sql.encoded('new_passengers', 'passengers')}"
+    return query(folder, labelled).df(), query(folder, new).df()
+
+
 def coefficients_in(row):
     return np.array([row["intercept"], *(row[f"w_{name}"] for name in FEATURES)])
 

@@ -37,3 +37,14 @@ def awkward(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory):
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Keep Spark from rescuing small tables by broadcasting them or merging their partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

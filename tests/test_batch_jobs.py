@@ -10,15 +10,35 @@ import pyarrow.compute as pc
 import pytest
 
 from tests.brute_force import FEATURES
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, data_folder, frame, query, write_tables
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    data_folder,
+    frame,
+    query,
+    stop_at_commit,
+    write_tables,
+)
 from tidefit.operators.splits import RandomSplit, require_each_key_once
 from tidefit.operators.stages import read_published_stage
 from tidefit.operators.vectors import disassemble
 from tidefit.passengers.tables import read_table
-from tidefit.plans import cleaning, cleaning_sql, features, features_sql, ingest, ingest_sql, profiling, scoring, scoring_sql, splits
+from tidefit.plans import (
+    cleaning,
+    cleaning_sql,
+    features,
+    features_sql,
+    ingest,
+    ingest_sql,
+    profiling,
+    scoring,
+    scoring_sql,
+    splits,
+)
 from tidefit.sources.daily_table import DailyTable
 from tidefit.sources.storage import Location
-from tidefit.sources.versions import COMMIT_FILE, read_published, require_version
+from tidefit.sources.versions import read_published, require_version
 
 
 @pytest.fixture(params=["sf0.1", "awkward", "empty"])
@@ -26,23 +46,12 @@ def any_size(request):
     return data_folder(request.param) if request.param.startswith("sf") else request.getfixturevalue(request.param)
 
 
-def stop_at_commit(monkeypatch, after=0):
-    """Let that many versions be committed, and stop every later one after its data is written."""
-    write_json, commits = Location.write_json, []
-
-    def write_or_stop(location, value):
-        if location.path.endswith(COMMIT_FILE):
-            if len(commits) >= after:
-                raise InterruptedError
-            commits.append(location)
-        write_json(location, value)
-
-    monkeypatch.setattr(Location, "write_json", write_or_stop)
-
-
 @pytest.mark.parametrize(
     ("job", "statement"),
-    [(ingest.manifest_csv_load, ingest_sql.ACCEPTED_RECORDS), (ingest.passenger_csv_export, ingest_sql.EXPORTED_PASSENGERS)],
+    [
+        (ingest.manifest_csv_load, ingest_sql.ACCEPTED_RECORDS),
+        (ingest.passenger_csv_export, ingest_sql.EXPORTED_PASSENGERS),
+    ],
     ids=["load", "export"],
 )
 def test_a_rerun_replaces_the_output(spark, small, awkward, tmp_path, job, statement):
@@ -53,7 +62,8 @@ def test_a_rerun_replaces_the_output(spark, small, awkward, tmp_path, job, state
 def test_sparse_columns_are_gone_from_both_written_tables(spark, small, tmp_path):
     cleaning.drop_sparse_columns(spark, small, str(tmp_path))
     for name in ("passengers", "new_passengers"):
-        assert_matches_sql(read_published(Location(spark, tmp_path) / name), small, f"SELECT * EXCLUDE (cabin) FROM {name}")
+        written = read_published(Location(spark, tmp_path) / name)
+        assert_matches_sql(written, small, f"SELECT * EXCLUDE (cabin) FROM {name}")
 
 
 def test_unusable_rows_are_quarantined_and_counted(spark, awkward, tmp_path):
@@ -70,7 +80,8 @@ def test_dictionaries_and_vectors_are_saved_as_returned(spark, awkward, tmp_path
     saved = read_published_stage(output / "dictionaries").table(spark)
     assert_same_rows(saved.collect(), query(awkward, features_sql.CATEGORY_DICTIONARIES).fetchall())
     features.fitted_features(spark, awkward, output.path)
-    assert_matches_sql(disassemble(read_published(output / "features"), FEATURES), awkward, features_sql.FITTED_FEATURES)
+    vectors = read_published(output / "features")
+    assert_matches_sql(disassemble(vectors, FEATURES), awkward, features_sql.FITTED_FEATURES)
 
 
 @pytest.mark.parametrize(
@@ -156,13 +167,18 @@ def test_backfill_redoes_only_unfinished_and_changed_days(spark, awkward, tmp_pa
         stop_at_commit(patch, after=1)
         scoring.daily_scoring_backfill(spark, earlier, output, days_per_commit=8)
 
-    monkeypatch.setattr(DailyTable, "write_days", lambda table, rows, days: written.extend(days) or write_days(table, rows, days))
+    def note_and_write(table, rows, days):
+        written.extend(days)
+        write_days(table, rows, days)
+
+    monkeypatch.setattr(DailyTable, "write_days", note_and_write)
     all_days = sorted(row[0] for row in query(awkward, scoring_sql.SCORES_BY_DAY).fetchall())
     for folder, redone in [(earlier, all_days[8:]), (earlier, []), (awkward, [thin_day])]:
         written.clear()
         assert_matches_sql(scoring.daily_scoring_backfill(spark, folder, output), folder, scoring_sql.SCORES_BY_DAY)
         assert written == redone
-    assert {path.name for path in Path(output).glob("predictions/*/received_day=*")} == {f"received_day={day}" for day in all_days}
+    folders = Path(output).glob("predictions/*/received_day=*")
+    assert {path.name for path in folders} == {f"received_day={day}" for day in all_days}
 
 
 def test_distinct_estimates_are_close(spark, any_size):

@@ -4,7 +4,6 @@ import math
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
-from pyspark.sql import functions as F
 
 from tests.brute_force import pair_wins
 from tests.support import assert_matches_sql, assert_same_rows, frame
@@ -53,10 +52,10 @@ def test_metrics_agree_with_mllib(spark, typical):
     pairs = pairs.selectExpr("score AS rawPrediction", "double(score > 0.5) AS prediction", "label")
     classes = evaluation.class_metrics(spark, typical).where("scorer = 'run_02'").first()
     areas = evaluation.binary_metrics(spark, typical).where("scorer = 'run_02'").first()
-    names = ["accuracy", "weightedPrecision", "f1"]
-    assert classes[2:] == pytest.approx([MulticlassClassificationEvaluator(metricName=n).evaluate(pairs) for n in names])
-    names = ["areaUnderROC", "areaUnderPR"]
-    assert areas[1:] == pytest.approx([BinaryClassificationEvaluator(metricName=n, numBins=0).evaluate(pairs) for n in names])
+    for ours, name in zip(classes[2:], ["accuracy", "weightedPrecision", "f1"], strict=True):
+        assert ours == pytest.approx(MulticlassClassificationEvaluator(metricName=name).evaluate(pairs))
+    for ours, name in zip(areas[1:], ["areaUnderROC", "areaUnderPR"], strict=True):
+        assert ours == pytest.approx(BinaryClassificationEvaluator(metricName=name, numBins=0).evaluate(pairs))
 
 
 def test_pairs_of_trillions_of_rows_do_not_overflow(spark):
@@ -68,7 +67,8 @@ def test_pairs_of_trillions_of_rows_do_not_overflow(spark):
 @pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
 def test_approximate_areas_are_within_their_error(spark, request, tables):
     folder = request.getfixturevalue(tables)
-    exact, approximate = (sorted(job(spark, folder).collect()) for job in (evaluation.roc_auc, evaluation.approx_roc_auc))
+    exact = sorted(evaluation.roc_auc(spark, folder).collect())
+    approximate = sorted(evaluation.approx_roc_auc(spark, folder).collect())
     assert approximate == [pytest.approx(tuple(row), abs=0.001) for row in exact]
 
 
@@ -91,7 +91,7 @@ def test_bootstrap_error_is_near_the_analytic_one(spark, request, tables):
         analytic = math.sqrt(won.mean(axis=1).var() / won.shape[0] + won.mean(axis=0).var() / won.shape[1])
         assert row.auc == pytest.approx(won.mean())
         assert row.std_error == pytest.approx(analytic, rel=0.3, abs=1e-9)
-        assert (row.ci_low, row.ci_high) == pytest.approx((row.auc - 1.96 * row.std_error, row.auc + 1.96 * row.std_error))
+        assert [row.auc - row.ci_low, row.ci_high - row.auc] == pytest.approx([1.96 * row.std_error] * 2)
 
 
 def test_bootstrap_is_repeatable_however_rows_are_stored(spark, typical):

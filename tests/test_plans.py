@@ -49,7 +49,8 @@ def test_results_need_few_shuffles_no_python_and_no_cross_join(spark, small, job
 
 
 def test_only_needed_columns_are_read_and_filters_reach_the_scan(spark, small):
-    assert columns_read(plan_of(profiling.title_survival_summary(spark, small))) == {"survived", "name", "age", "sibsp", "parch"}
+    plan = plan_of(profiling.title_survival_summary(spark, small))
+    assert columns_read(plan) == {"survived", "name", "age", "sibsp", "parch"}
     plan = plan_of(evaluation.class_metrics(spark, small))
     assert columns_read(plan) == {"scorer", "probability", "survived"}
     assert "In(survived, [0,1])" in plan

@@ -8,21 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, frame
-from tidefit.operators.hot_keys import find_hot_keys, left_join_unique, with_group_sizes
+from tidefit.operators.hot_keys import find_hot_keys, join_salted, left_join_unique, with_group_sizes
 from tidefit.operators.ordering import RANGE, in_ranges, number_rows, running_totals
 
 N = 90_000
 
-
-@pytest.fixture(autouse=True)
-def as_if_large(spark):
-    """Keep Spark from rescuing these small tables by broadcasting them or merging their partitions."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+pytestmark = pytest.mark.usefixtures("as_if_large")
 
 
 @pytest.fixture
@@ -50,6 +41,14 @@ def test_a_join_on_hot_keys_is_whole_and_even(spark, lopsided):
     assert largest_task_share(joined) < 0.15
 
 
+def test_a_salted_join_gives_every_pair_once_and_is_even(spark, lopsided):
+    partners = [(key, copy) for key in ["hot", None, *map(str, range(5000))] for copy in (1, 2)]
+    joined = join_salted(lopsided, frame(spark, "key string, copy int", *partners), "key", unique_id="id")
+    expected = [(k, copy) for k in range(N) if k % 3 != 1 for copy in (1, 2)]
+    assert sorted(joined.select("id", "copy").collect()) == expected
+    assert largest_task_share(joined) < 0.2
+
+
 def test_group_sizes_with_hot_groups_are_exact_and_even(lopsided):
     sized = with_group_sizes(lopsided, {"n": ["key"], "n_sub": ["key", "sub"]}, unique_id="id")
     rows = lopsided.collect()
@@ -85,7 +84,7 @@ def test_running_totals_carry_over_range_edges(spark, descending):
     ranged = in_ranges(frame(spark, "g string, x double, n bigint", *rows), "x", rows_per_range=10)
     totals = running_totals(ranged, ["g"], "x", ["n"], descending)
     assert len(set(column(ranged, RANGE))) > 20
-    assert Counter(map(tuple, totals.select("g", "x", "n", "running_n", "total_n", "next_n").collect())) == Counter(expected)
+    assert_same_rows(totals.select("g", "x", "n", "running_n", "total_n", "next_n").collect(), expected)
 
 
 def test_one_group_of_tightly_packed_values_is_spread_over_tasks(spark):

@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from datetime import date
+from functools import partial
 from types import SimpleNamespace
 
 import pytest
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import column, frame
+from tidefit.operators.rows import latest_per_key
 from tidefit.operators.vectors import assemble
 from tidefit.sources.csv_files import publish_csv, read_csv, read_lines
 from tidefit.sources.csv_records import RecordFormat
 from tidefit.sources.daily_table import DailyTable
 from tidefit.sources.local import Preview, collect_if_few
 from tidefit.sources.storage import SHARED_FOLDER_SETTING, Location, materialized, shared_folder
-from tidefit.sources.upsert_table import UpsertTable
+from tidefit.sources.stream_tables import ArrivalLog, MergedTable
 from tidefit.sources.versions import current_version, new_version, publish, read_published
 
 LINES = "file_name string, line_no bigint, line string"
@@ -100,17 +102,45 @@ def test_files_that_fail_their_check_are_not_published(spark, tmp_path):
 
 def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path):
     schema, draw, expected = "key int, time int, value int", random.Random(2), {}
-    table = UpsertTable(Location(spark, tmp_path), StructType.fromDDL(schema), ["key"], ["time"], compact_every=3)
+    latest = partial(latest_per_key, keys=["key"], order=["time", "value"])
+    table = MergedTable(Location(spark, tmp_path), StructType.fromDDL(schema), latest, compact_every=3)
     assert table.read().isEmpty()
     for batch in range(7):
         rows = [(key, draw.randrange(4), batch) for key in draw.sample([None, *range(8)], 4)]
-        table.upsert(frame(spark, schema, *rows))
+        table.merge_in(frame(spark, schema, *rows), batch)
         for key, *rest in rows:
             expected[key] = max(expected.get(key, rest), rest)
         assert {row.key: [row.time, row.value] for row in table.read().collect()} == expected
     assert len({file.split("/")[-2] for file in table.read().inputFiles()}) <= 3
 
 
+def test_totals_count_a_repeated_batch_once(spark, tmp_path):
+    def add_up(rows):
+        return rows.agg(F.sum("n").alias("n"))
+
+    table = MergedTable(Location(spark, tmp_path), StructType.fromDDL("n bigint"), add_up, compact_every=2)
+    for batch in (0, 0, 1, 2, 2, 3):
+        table.merge_in(frame(spark, "n bigint", (10**batch,)), batch)
+    assert column(table.read(), "n") == [1111]
+    with pytest.raises(ValueError, match="ahead of the stream's checkpoint"):
+        table.merge_in(frame(spark, "n bigint", (1,)), 0)
+
+
+def test_an_arrival_log_admits_each_key_once_and_opens_only_the_days_it_needs(spark, tmp_path):
+    schema = "id int, day date"
+    log = ArrivalLog(Location(spark, tmp_path), StructType.fromDDL(schema), ["id"], "day")
+    days = {1: date(1969, 12, 30), 2: date(1970, 1, 3), 3: date(1970, 1, 3), 4: date(2025, 3, 1)}
+
+    def admit(batch, *ids):
+        new, _ = log.admit(frame(spark, schema, *[(k, days[k]) for k in ids]), batch)
+        return sorted(column(new, "id"))
+
+    assert [admit(0, 1, 1), admit(1, 2), admit(2), admit(3, 4), admit(3, 4)] == [[1], [2], [], [4], [4]]
+    assert {file.split("/")[-2] for file in log.read_days(range(2, 3), before=4).inputFiles()} == {"v000002"}
+    assert [admit(4, 2, 3), admit(5, 1), admit(6, 1, 2, 3, 4)] == [[3], [], []]
+    assert sorted(column(log.read(), "id")) == [1, 2, 3, 4]
+
+
 def test_a_rewritten_day_replaces_only_that_day(spark, tmp_path):
     schema, first, second = "value int, day date", date(2025, 3, 1), date(2025, 3, 2)
     table = DailyTable(Location(spark, tmp_path), StructType.fromDDL(schema), "day")
@@ -128,7 +158,8 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(cluster_session({SHARED_FOLDER_SETTING: "/mnt/shared"})).path == "/mnt/shared"
     with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):

@@ -110,7 +110,8 @@ def test_cleaning_twice_changes_nothing(spark, awkward):
 
 @either_size
 def test_a_chain_on_another_table_scores_the_same_after_reloading(spark, tmp_path, inline_limit):
-    documents, labels = (spark.read.parquet(f"{data_folder('sf0.01')}/{name}.parquet") for name in ("documents", "labels"))
+    folder = data_folder("sf0.01")
+    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
     steps = [
         GroupMeanImputer("n_chars", "source", inline_limit=inline_limit),
         ModeImputer(["lang"]),

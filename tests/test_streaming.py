@@ -6,10 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import Problem, coefficients_in
 from tests.job_statements import STREAMING
-from tests.support import arrow_table, assert_matches_sql, query, write_tables
+from tests.support import arrow_table, assert_matches_sql, query, stop_at_commit, write_tables
 from tidefit.operators import hot_keys
 from tidefit.passengers import sql
 from tidefit.passengers.tables import manifest_format
@@ -17,7 +18,6 @@ from tidefit.plans import ingest_sql
 from tidefit.sources.storage import Location
 from tidefit.sources.versions import committed_versions
 from tidefit.streaming import learning, manifests, monitoring, predictions, results_sql
-from tidefit.streaming.runner import STATE_SETTINGS
 
 STREAMED = ["manifest_lines", "passenger_feed", "outcomes", "score_log"]
 
@@ -76,15 +76,15 @@ def test_result_survives_disorder_and_a_stop(spark, awkward, tmp_path, job):
         unplaceable = "SELECT * FROM passenger_feed WHERE passenger_id IS NULL OR recorded_at IS NULL"
         assert_matches_sql(side_table("unplaceable_records"), awkward, unplaceable)
     if job is monitoring.stream_missing_profile:
-        late = f"SELECT * FROM {sql.MESSAGES} WHERE (received_at <= recorded_at + INTERVAL 24 HOUR) IS NOT TRUE"
-        assert_matches_sql(side_table("late_records"), awkward, late)
+        late = f"""SELECT *, received_at::DATE AS received_day FROM {sql.MESSAGES}
+                   WHERE (received_at <= recorded_at + INTERVAL 24 HOUR) IS NOT TRUE"""
+        assert_matches_sql(side_table("late_records/*"), awkward, late)
 
 
-def test_a_run_without_new_files_changes_nothing_and_leaves_the_session_as_it_was(spark, small, tmp_path):
+def test_a_run_without_new_files_changes_nothing(spark, small, tmp_path):
     for _ in range(2):
         scores = predictions.stream_scoring(spark, small, str(tmp_path))
     assert_matches_sql(scores, small, results_sql.MESSAGE_SCORES)
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
 @pytest.mark.parametrize("job", [predictions.stream_scoring, monitoring.stream_title_age_means])
@@ -92,13 +92,31 @@ def test_a_job_can_start_before_anything_has_arrived(spark, awkward, tmp_path, j
     assert job(spark, Deliveries(awkward, tmp_path / "in").deliver(0)).isEmpty()
 
 
-def test_salting_a_passenger_with_many_records_loses_no_match(spark, awkward, tmp_path, monkeypatch):
-    monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 40)
+def test_salting_a_passenger_with_many_records_loses_no_match(spark, awkward, tmp_path, monkeypatch, as_if_large):
+    salted, salt = [], hot_keys.HotKeys.salt
+    monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 20)
+    monkeypatch.setattr(hot_keys.HotKeys, "salt", lambda *arguments: salted.append(1) or salt(*arguments))
     matches = run_with_a_stop(spark, predictions.stream_outcome_match, awkward, tmp_path)
-    assert Location(spark, tmp_path / "out/hot_passengers.json").read_json()["hashes"]
+    assert salted
     assert_matches_sql(matches, awkward, results_sql.OUTCOME_MATCHES)
 
 
+@pytest.mark.parametrize(
+    ("job", "commits"),
+    [
+        (predictions.stream_outcome_match, 4),
+        (predictions.stream_outcome_match, 5),
+        (monitoring.stream_title_age_means, 3),
+    ],
+)
+def test_a_stop_between_the_tables_of_one_batch_loses_nothing(spark, awkward, tmp_path, monkeypatch, job, commits):
+    folder, output = Deliveries(awkward, tmp_path / "in").deliver(3), str(tmp_path / "out")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_at_commit(patch, after=commits)
+        job(spark, folder, output, files_per_batch=1)
+    assert_matches_sql(job(spark, folder, output, files_per_batch=1), awkward, STREAMING[job])
+
+
 def examples_by_the_saved_model(folder):
     indexes = ", ".join(f"{sql.label_position(name)} AS {name}_index" for name in ("sex", "embarked", "title"))
     statement = f"""

@@ -4,7 +4,15 @@ import numpy as np
 import pyarrow.compute as pc
 import pytest
 
-from tests.brute_force import FEATURES, Problem, coefficients_in, examples_of, pair_wins, weighted_metric
+from tests.brute_force import (
+    FEATURES,
+    Problem,
+    coefficients_in,
+    examples_of,
+    learned_features,
+    pair_wins,
+    weighted_metric,
+)
 from tests.support import arrow_table, assert_same_rows, query, write_tables
 from tidefit.operators import training as training_operators
 from tidefit.operators.stages import read_published_stage
@@ -87,15 +95,17 @@ def test_tuning_resumes_without_refitting_finished_candidates(spark, small, tmp_
         recorded.extend(finished)
         raise InterruptedError
 
+    def note_and_search(examples, requests):
+        searched.extend(requests)
+        return search(examples, requests)
+
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(training_operators.FitLog, "record", record_then_stop)
         training.tuning_report(spark, small, str(tmp_path))
     assert 0 < len(recorded) < 16
 
     uninterrupted = training.tuning_report(spark, small).collect()
-    monkeypatch.setattr(
-        training_operators, "_search_together", lambda rows, requests: searched.extend(requests) or search(rows, requests)
-    )
+    monkeypatch.setattr(training_operators, "_search_together", note_and_search)
     assert_same_rows(training.tuning_report(spark, small, str(tmp_path)).collect(), uninterrupted)
     assert not set(recorded) & set(searched)
     assert len(recorded) + len(searched) == 17
@@ -199,7 +209,8 @@ def test_a_saved_model_scores_raw_rows_with_its_own_dictionaries(spark, small, t
     scored = model.transform(read_table(spark, small, "passengers")).select("passenger_id", "probability")
     examples = examples_of(small)
     probabilities = scored.toPandas().set_index("passenger_id").probability[examples.passenger_id]
-    assert probabilities.to_numpy() == pytest.approx(Problem(examples).probabilities(saved_coefficients(spark, tmp_path)))
+    expected = Problem(examples).probabilities(saved_coefficients(spark, tmp_path))
+    assert probabilities.to_numpy() == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("job", [training.logistic_fit, training.penalty_path, training.training_loss_history])
@@ -245,8 +256,7 @@ def test_mllib_tuning_finds_an_equally_good_model(spark, typical):
 
 
 def test_a_fresh_model_scores_every_unlabelled_passenger(spark, folder):
-    labelled = examples_of(folder, f"(SELECT * FROM {sql.encoded('passengers', 'passengers')} WHERE survived IN (0, 1))")
-    new = query(folder, f"SELECT *, 0 AS survived FROM {sql.encoded('new_passengers', 'passengers')}").df()
+    labelled, new = learned_features(folder)
     scores = steps.fresh_model_scores(spark, folder).toPandas().set_index("passenger_id").loc[new.passenger_id]
     expected = Problem(new).probabilities(Problem(labelled).minimiser())
     assert scores.probability_1.to_numpy() == pytest.approx(expected, abs=2e-3)

@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from tests.brute_force import FEATURES, Problem, examples_of, pair_wins, weighted_metric
+from tests.brute_force import FEATURES, Problem, examples_of, learned_features, pair_wins, weighted_metric
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, query, write_tables
 from tidefit import cli
 from tidefit.operators.vectors import disassemble
@@ -107,8 +107,7 @@ def test_export_job_writes_one_prediction_per_passenger(spark, request, tables,
         written += [tuple(map(int, record)) for record in records]
     assert sorted(written) == sorted(rows.survived.items())
 
-    labelled = examples_of(folder, f"(SELECT * FROM {sql.encoded('passengers', 'passengers')} WHERE survived IN (0, 1))")
-    new = query(folder, f"SELECT *, 0 AS survived FROM {sql.encoded('new_passengers', 'passengers')}").df()
+    labelled, new = learned_features(folder)
     ((strength, l1_share),) = set(zip(rows.strength, rows.l1_share))
     expected = Problem(new).probabilities(Problem(labelled, strength, l1_share).minimiser())
     assert len(rows) == len(new)

@@ -181,7 +181,8 @@ def roc_plot(points: DataFrame, by: Sequence[str], steps: int = 100) -> DataFram
         .agg(F.max("tp").alias("tp"), F.expr(f"sum({_PAIRS_WON}) AS won"), *totals)
         .groupBy(*by)
         .agg(F.collect_list(F.struct("step", "tp")).alias("reached"), F.sum("won").alias("won"), *totals)
-        .selectExpr("*", f"explode(sequence(0, {steps})) AS step", "try_divide(won, double(positives) * negatives) AS auc")
+        .withColumn("auc", F.expr("try_divide(won, double(positives) * negatives)"))
+        .withColumn("step", F.expr(f"explode(sequence(0, {steps}))"))
         .select(
             *by,
             "step",
@@ -196,9 +197,9 @@ def roc_plot(points: DataFrame, by: Sequence[str], steps: int = 100) -> DataFram
 
 
 def _points(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    totals = running_totals(counts.select(*by, RANGE, "score", "pos", "neg"), by, "score", ["pos", "neg"], descending=True)
-    return totals.withColumnsRenamed(
-        {"score": "threshold", "running_pos": "tp", "running_neg": "fp", "total_pos": "positives", "total_neg": "negatives"}
+    counts = counts.select(*by, RANGE, F.col("score").alias("threshold"), "pos", "neg")
+    return running_totals(counts, by, "threshold", ["pos", "neg"], descending=True).withColumnsRenamed(
+        {"running_pos": "tp", "running_neg": "fp", "total_pos": "positives", "total_neg": "negatives"}
     )
 
 

@@ -18,9 +18,10 @@ from tidefit.session import shuffle_width
 from tidefit.sources.local import sample_columns
 
 # Fewer rows than this are no burden to a task, whatever their share.
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 1000
 # How often a key that is just hot is expected in the sample. Half as often is taken as proof.
 _EXPECTED_SIGHTINGS = 40
+_SALTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -62,14 +63,15 @@ def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
 def left_join_unique(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Add the columns of a table of any size that has one row per key. Null matches null.
 
-    Rows with a hot key stay where they are and meet a broadcast of those few keys.
+    A table within Spark's broadcast threshold is left to Spark. With a larger one, rows with a hot
+    key stay where they are and meet a broadcast of just those few keys, and the rest are shuffled.
     """
 
     def join(left: DataFrame, right: DataFrame) -> DataFrame:
         right = right.withColumnRenamed(key, "_table_key")
         return left.join(right, F.equal_null(F.col(key), F.col("_table_key")), "left").drop("_table_key")
 
-    hot = None if rows.isStreaming else find_hot_keys(rows, [key])[0]
+    hot = None if rows.isStreaming or _within_broadcast_threshold(table) else find_hot_keys(rows, [key])[0]
     if not hot:
         return join(rows, table)
     is_hot = hot.holds_row()
@@ -78,13 +80,27 @@ def left_join_unique(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     )
 
 
+def join_salted(rows: DataFrame, partners: DataFrame, key: str, unique_id: str) -> DataFrame:
+    """An inner join in which a key may have very many ``rows`` and any number of ``partners``.
+
+    A hot key's rows are dealt out over many tasks by ``unique_id``, and its partners go to each.
+    """
+    small = _within_broadcast_threshold(rows) or _within_broadcast_threshold(partners)
+    hot = None if small else find_hot_keys(rows, [key])[0]
+    if not hot:
+        return rows.join(partners, key)
+    ways = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    salted = rows.withColumn("_salt", hot.salt(unique_id, ways))
+    return salted.join(partners.withColumn("_salt", hot.every_salt(ways)), [key, "_salt"]).drop("_salt")
+
+
 def with_group_sizes(rows: DataFrame, groups: Mapping[str, Sequence[str]], unique_id: str) -> DataFrame:
     """Add, under each name in ``groups``, how many rows share the row's values in those columns.
 
     Ordinary groups are counted by a window. A hot group is counted beforehand by an aggregate,
     and its rows are scattered over the window's partitions by ``unique_id``.
     """
-    ways = 4 * shuffle_width(rows.sparkSession)
+    ways = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
     sized = rows
     for name, hot in zip(groups, find_hot_keys(rows, *groups.values())):
         if not hot:
@@ -102,3 +118,8 @@ def with_group_sizes(rows: DataFrame, groups: Mapping[str, Sequence[str]], uniqu
             .drop("_hot_group", "_hot_size")
         )
     return sized
+
+
+def _within_broadcast_threshold(table: DataFrame) -> bool:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

@@ -40,7 +40,8 @@ class OnlineLogistic:
     def at_zero(cls, features: Sequence[str]) -> OnlineLogistic:
         size = len(features) + 1
         model = LogisticModel(list(features), 0.0, [0.0] * len(features))
-        return cls(model, newton.moments_of(np.empty((size, 0))), LossTerms(0.0, np.zeros(size), np.zeros((size, size))))
+        no_loss = LossTerms(0.0, np.zeros(size), np.zeros((size, size)))
+        return cls(model, newton.moments_of(np.empty((size, 0))), no_loss)
 
     def learn(self, batch: DataFrame, label: str) -> OnlineLogistic:
         """The state after one more batch of examples."""

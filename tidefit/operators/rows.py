@@ -1,11 +1,9 @@
-"""Choosing rows: by a costly condition, the latest of each key, or one of each group of copies."""
+"""Choosing rows: by a costly condition, or the latest of each key."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +30,3 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
         .agg(latest.alias("_latest"), *(aggregate.alias(name) for name, aggregate in merged.items()))
         .select(*(f"_latest.{name}" if name in taken else name for name in rows.columns))
     )
-
-
-def first_copies(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The first row of each key in a stream, however late the others come. Only the keys are remembered.
-
-    On a stream ``dropDuplicates`` shuffles every copy, so a row that is resent without end would
-    flood one task. Copies that arrive near each other are therefore dropped before the shuffle.
-    """
-    keys = list(keys)
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            positions = pa.table(batch.select(keys)).append_column("_at", pa.array(np.arange(len(batch))))
-            firsts = positions.group_by(keys, use_threads=False).aggregate([("_at", "min")])
-            yield batch.take(firsts["_at_min"].combine_chunks())
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidefit.functions.scores import is_label
 from tidefit.functions.values import flag
-from tidefit.operators.rows import first_copies
 from tidefit.passengers.tables import KEY, LABEL
 
 # A passenger's current record is the highest in these columns, however late it arrived.
@@ -19,9 +18,9 @@ def is_placeable() -> Column:
     return F.isnotnull(KEY) & F.isnotnull("recorded_at")
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each message of a stream once. Narrow the rows first, since they are shuffled."""
-    return first_copies(feed, ["record_id"])
+def received_day() -> Column:
+    """The day on which a message first arrived, which is the same in every copy of it."""
+    return F.to_date("received_at").alias("received_day")
 
 
 def before_any_record(people: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tidefit.functions.scores import is_label, predicted_class, probability_of,
 from tidefit.operators.curves import Ranking
 from tidefit.operators.rows import latest_per_key, where_derived
 from tidefit.passengers import saved_models
-from tidefit.passengers.records import RECORD_ORDER, before_any_record, is_placeable
+from tidefit.passengers.records import RECORD_ORDER, before_any_record, is_placeable, received_day
 from tidefit.passengers.tables import ATTRIBUTES, KEY, LABEL, read_table
 from tidefit.session import side_by_side
 from tidefit.sources.daily_table import DailyTable
@@ -119,7 +119,7 @@ def daily_scoring_backfill(
     Days are committed a few at a time. A rerun skips the finished ones, unless a day has since
     had more deliveries or there is a newer model.
     """
-    feed = read_table(spark, data_dir, "passenger_feed").withColumn("received_day", F.to_date("received_at"))
+    feed = read_table(spark, data_dir, "passenger_feed").select("*", received_day())
     model, deliveries = side_by_side(
         spark, lambda: saved_models.newest_model(spark, data_dir), feed.groupBy("received_day").count().collect
     )

@@ -194,7 +194,8 @@ def feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score just the ten unlabelled passengers with the smallest ids, as a quick look at the newest model."""
     first = _new_passengers(spark, data_dir).orderBy(KEY).limit(10)
-    return saved_models.score(first, saved_models.newest_model(spark, data_dir)).select(KEY, "probability", "prediction")
+    scored = saved_models.score(first, saved_models.newest_model(spark, data_dir))
+    return scored.select(KEY, "probability", "prediction")
 
 
 def grid_axis_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

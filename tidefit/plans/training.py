@@ -216,7 +216,8 @@ def retrain_with_outcomes(spark: SparkSession, data_dir: str, output_dir: str |
     old, added = 0, 1
     outcomes = confirmed_outcomes(read_table(spark, data_dir, "outcomes"))
     confirmed = read_table(spark, data_dir, "new_passengers").join(outcomes, KEY).withColumn("part", F.lit(added))
-    recipe = FixedRecipe(read_table(spark, data_dir, "passengers").withColumn("part", F.lit(old)).unionByName(confirmed))
+    labelled = read_table(spark, data_dir, "passengers").withColumn("part", F.lit(old))
+    recipe = FixedRecipe(labelled.unionByName(confirmed))
     with TrainingSet(recipe.examples(), FEATURES, LABEL, F.col("part")) as examples:
         (fit,) = fit_together(examples, [FitRequest(parts=(old, added))])
         counts = {"n_old": examples.moments([old]).n, "n_added": examples.moments([added]).n}

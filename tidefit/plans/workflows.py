@@ -15,13 +15,22 @@ from pyspark.sql import functions as F
 from tidefit.functions.scores import is_label
 from tidefit.operators.confusion import class_metrics_of, confusion_counts
 from tidefit.operators.curves import Ranking, rates, roc_plot
+from tidefit.operators.impute import ConstantFill
 from tidefit.operators.profile import group_means, missing_counts
 from tidefit.operators.splits import RandomSplit
 from tidefit.operators.stages import Chain, publish_stage, read_published_stage
 from tidefit.operators.tuning import tune_on_validation_rows
 from tidefit.operators.vectors import assemble
 from tidefit.passengers.prediction_file import publish_predictions
-from tidefit.passengers.preparation import FEATURES, GRID, AddTitle, FixedRecipe, feature_columns, fit_learned_recipe
+from tidefit.passengers.preparation import (
+    FEATURES,
+    GRID,
+    NUMBERS,
+    AddTitle,
+    FixedRecipe,
+    feature_columns,
+    fit_learned_recipe,
+)
 from tidefit.passengers.tables import KEY, LABEL, read_table
 from tidefit.plans.cleaning import port_counts
 from tidefit.plans.ingest import load_manifests
@@ -107,7 +116,8 @@ def prediction_export_job(spark: SparkSession, data_dir: str, output_dir: str |
     it loads back. The file, ``predictions_csv``, is published only if it holds each id once.
     """
     output, passengers = output_folder(spark, output_dir), read_table(spark, data_dir, "passengers")
-    encoder = fit_learned_recipe(passengers)
+    # A column without any value to learn from becomes a constant, which the fit then ignores.
+    encoder = Chain([fit_learned_recipe(passengers), ConstantFill(dict.fromkeys([*NUMBERS, "family_size"], 0))])
     examples = encoder.transform(passengers.where(is_label(F.col(LABEL))))
     tuning = tune_on_validation_rows(examples, FEATURES, LABEL, GRID, RandomSplit([KEY]).is_fit())
     publish_stage(Chain([encoder, tuning.refit.model]), output / "model")

@@ -1,0 +1,142 @@
+"""Parquet tables that a stream adds to batch by batch.
+
+Each addition is committed together with its batch number, so a batch that Spark delivers again
+after a stop is recognised and not added twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from itertools import takewhile
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tidefit.sources.local import local_table
+from tidefit.sources.storage import Location
+from tidefit.sources.versions import Version, committed_versions, current_version, new_version
+
+
+@dataclass(frozen=True)
+class AppendTable:
+    """A table that only grows."""
+
+    output: Location
+    schema: StructType
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        if not holds_batch(current_version(self.output), batch):
+            _commit(self.output, rows, batch=batch)
+
+    def read(self) -> DataFrame:
+        return _read(self.output, self.schema, committed_versions(self.output))
+
+
+@dataclass(frozen=True)
+class ArrivalLog:
+    """A table that takes in each key once, however often and however late it is delivered.
+
+    Spark's own deduplication must either remember every key for ever or drop late rows. Here,
+    copies of a row agree in the date column ``day``, which is never null, so a batch is only
+    compared with the stored rows of the days it spans. Its cost doesn't grow with the history.
+
+    Spans of days are ranges of day numbers, counted from 1970.
+    """
+
+    output: Location
+    schema: StructType
+    keys: Sequence[str]
+    day: str
+
+    def admit(self, rows: DataFrame, batch: int) -> tuple[DataFrame, range]:
+        """Store the rows that are new. Returns them and their days, also if the batch was stored before."""
+        version = newest = current_version(self.output)
+        if not holds_batch(newest, batch):
+            # Removing copies first lets each task shrink a row that is resent without end.
+            new = rows.distinct()
+            if newest:
+                new = new.join(self.read_days(self._span(rows), before=batch), list(self.keys), "anti")
+            with new_version(self.output) as version:
+                version.write_table(new.select(*self.schema.names).sortWithinPartitions(self.day))
+                days = self._span(version.read_table())
+                end_of_log = max(days.stop, newest.notes["end_of_log"]) if newest else days.stop
+                version.notes.update(batch=batch, days=[days.start, days.stop], end_of_log=end_of_log)
+        return version.read_table(), range(*version.notes["days"])
+
+    def read_days(self, days: range, before: int) -> DataFrame:
+        """The rows of those days that came before a batch. Batches of other days aren't opened."""
+
+        def overlaps(version: Version) -> bool:
+            start, stop = version.notes["days"]
+            return version.notes["batch"] < before and max(start, days.start) < min(stop, days.stop)
+
+        recent = takewhile(lambda version: version.notes["end_of_log"] > days.start, committed_versions(self.output))
+        first, last = (F.date_from_unix_date(F.lit(number)) for number in (days.start, days.stop - 1))
+        return _read(self.output, self.schema, filter(overlaps, recent)).where(F.col(self.day).between(first, last))
+
+    def read(self) -> DataFrame:
+        return _read(self.output, self.schema, committed_versions(self.output))
+
+    def _span(self, rows: DataFrame) -> range:
+        first, last = rows.agg(F.unix_date(F.min(self.day)), F.unix_date(F.max(self.day))).first()
+        return range(0) if first is None else range(first, last + 1)
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A table with one row per key, such as its latest record or its running totals.
+
+    ``merge`` reduces any rows of the schema to one per key. A batch writes only its own rows, so
+    its cost doesn't grow with the table, and readers merge them with the last snapshot. After
+    every ``compact_every`` batches the result is written as a new snapshot.
+    """
+
+    output: Location
+    schema: StructType
+    merge: Callable[[DataFrame], DataFrame]
+    compact_every: int = 16
+
+    def exists(self) -> bool:
+        return current_version(self.output) is not None
+
+    def merge_in(self, rows: DataFrame, batch: int) -> None:
+        layers = self._layers()
+        if layers and holds_batch(layers[0], batch):
+            return
+        compact = len(layers) >= self.compact_every
+        if compact:
+            rows = self.merge(_read(self.output, self.schema, layers).unionByName(rows))
+        _commit(self.output, rows, batch=batch, snapshot=compact)
+
+    def read(self) -> DataFrame:
+        return self.merge(_read(self.output, self.schema, self._layers()))
+
+    def _layers(self) -> list[Version]:
+        """The last snapshot and all later batches, newest first."""
+        layers = []
+        for version in committed_versions(self.output):
+            layers.append(version)
+            if version.notes["snapshot"]:
+                break
+        return layers
+
+
+def holds_batch(newest: Version | None, batch: int) -> bool:
+    """Whether an output's newest version is that batch. Spark never repeats any but the last."""
+    if newest is not None and newest.notes["batch"] > batch:
+        raise ValueError(f"{newest.folder} is ahead of the stream's checkpoint; start over in a new output folder")
+    return newest is not None and newest.notes["batch"] == batch
+
+
+def _commit(output: Location, rows: DataFrame, **notes: object) -> Version:
+    with new_version(output) as version:
+        version.write_table(rows)
+        version.notes.update(notes)
+    return version
+
+
+def _read(output: Location, schema: StructType, versions: Iterable[Version]) -> DataFrame:
+    paths = [version.folder.path for version in versions]
+    return output.spark.read.schema(schema).parquet(*paths) if paths else local_table(output.spark, [], schema)

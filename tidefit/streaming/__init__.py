@@ -4,6 +4,7 @@ Each job processes whatever has arrived in its input folder, stops, and returns
 Run again with the same ``output_dir``, it goes on from its checkpoint without losing or doubling a
 row, whether the last run ended or was killed.
 
-No job sets a watermark: the feed puts no limit on how late a record or a repeat can come, and a
-watermark would drop such rows silently. State is kept narrow and on disk instead.
+The feed puts no limit on how late a record or a repeat can come, so no job sets a watermark, which
+would drop such rows. Spark's state store holds only small aggregates. What grows with the feed is
+kept in an ``ArrivalLog``, of which a batch reads just the days that concern it.
 """

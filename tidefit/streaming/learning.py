@@ -17,6 +17,7 @@ from tidefit.passengers.tables import KEY, LABEL, read_table
 from tidefit.session import shuffle_width
 from tidefit.sources.local import local_table
 from tidefit.sources.storage import Location, output_folder
+from tidefit.sources.stream_tables import holds_batch
 from tidefit.sources.versions import current_version, new_version, publish, require_version
 from tidefit.streaming.runner import StreamJob
 
@@ -33,21 +34,19 @@ def learn_from_stream(examples: DataFrame, features: Sequence[str], label: str,
     """
     versions = output / "online_model"
 
-    def last_saved() -> tuple[int, OnlineLogistic]:
-        if saved := current_version(versions):
-            return saved.notes["batch"], OnlineLogistic.from_json(saved.notes["learner"])
-        return -1, OnlineLogistic.at_zero(features)
+    def last_saved() -> OnlineLogistic:
+        saved = current_version(versions)
+        return OnlineLogistic.from_json(saved.notes["learner"]) if saved else OnlineLogistic.at_zero(features)
 
     def learn(batch: DataFrame, number: int) -> None:
-        last_number, learner = last_saved()
-        if number > last_number:
+        if not holds_batch(current_version(versions), number):
             with new_version(versions) as version:
-                version.notes.update(batch=number, learner=learner.learn(batch, label).to_json())
+                version.notes.update(batch=number, learner=last_saved().learn(batch, label).to_json())
 
     job = StreamJob(output)
     job.for_each_batch("online_model", examples, learn)
     job.catch_up()
-    return last_saved()[1]
+    return last_saved()
 
 
 def replay_shuffled(table: DataFrame, key: str, batches: int, output: Location) -> DataFrame:

@@ -24,10 +24,10 @@ def stream_manifest_load(
     """
     judged = manifest_format().judge(stream_table(spark, data_dir, "manifest_lines", files_per_batch))
     job = StreamJob(output_folder(spark, output_dir))
-    job.append("manifests", judged, partition_by=[STATUS])
+    read_manifests = job.append("manifests", judged, partition_by=[STATUS])
     job.catch_up()
     return (
-        job.appended("manifests")
+        read_manifests()
         .groupBy("file_name")
         .agg(
             F.count_if(F.col(STATUS) == "accepted").alias("n_accepted"),

@@ -28,9 +28,9 @@ def stream_daily_metrics(
     pairs = usable_scores(stream_table(spark, data_dir, "score_log", files_per_batch))
     counts = confusion_counts(pairs.withColumn("scored_day", F.to_date("scored_at")), by)
     job = StreamJob(output_folder(spark, output_dir))
-    table = job.upsert("daily_metrics", class_metrics_of(counts, by), keys=by)
+    read_metrics = job.keep_current("daily_metrics", class_metrics_of(counts, by))
     job.catch_up()
-    return table.read()
+    return read_metrics()
 
 
 def stream_roc_curve(
@@ -39,6 +39,6 @@ def stream_roc_curve(
     """Keep each model's ROC curve current at 129 fixed thresholds, through the table ``score_histogram``."""
     pairs = usable_scores(stream_table(spark, data_dir, "score_log", files_per_batch))
     job = StreamJob(output_folder(spark, output_dir))
-    table = job.upsert("score_histogram", score_histogram(pairs, ["scorer"], ROC_STEPS), keys=["scorer", "cell"])
+    read_histogram = job.keep_current("score_histogram", score_histogram(pairs, ["scorer"], ROC_STEPS))
     job.catch_up()
-    return histogram_roc(table.read(), ["scorer"], ROC_STEPS)
+    return histogram_roc(read_histogram(), ["scorer"], ROC_STEPS)

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidefit.functions.scores import is_label
-from tidefit.operators.hot_keys import HotKeys, find_hot_keys
-from tidefit.operators.rows import first_copies
+from tidefit.operators.hot_keys import join_salted
+from tidefit.operators.rows import latest_per_key
 from tidefit.passengers import saved_models
-from tidefit.passengers.records import RECORD_ORDER, before_any_record, first_deliveries, is_placeable
+from tidefit.passengers.records import RECORD_ORDER, before_any_record, is_placeable, received_day
 from tidefit.passengers.tables import KEY, LABEL, read_table, stream_table
-from tidefit.session import shuffle_width
-from tidefit.sources.storage import Location, output_folder
+from tidefit.session import side_by_side
+from tidefit.sources.storage import output_folder
+from tidefit.sources.stream_tables import AppendTable, ArrivalLog, MergedTable
 from tidefit.streaming.runner import StreamJob
 
 __all__ = ["stream_scoring", "stream_prediction_upsert", "stream_outcome_match"]
 
-MATCH_HOURS = 168
+MATCH_DAYS = 7
+_BEFORE_FIRST_BATCH = -1
 
 
 def stream_scoring(
@@ -26,10 +30,11 @@ def stream_scoring(
     """Score each message of the feed exactly once, however often it is delivered. Appends to ``scores``."""
     feed = stream_table(spark, data_dir, "passenger_feed", files_per_batch)
     scored = saved_models.score(feed, saved_models.newest_model(spark, data_dir))
+    scores = scored.select("record_id", KEY, "probability", "prediction", received_day())
     job = StreamJob(output_folder(spark, output_dir))
-    job.append("scores", first_deliveries(scored.select("record_id", KEY, "probability", "prediction")))
+    read_scores = job.append_once("scores", scores, ["record_id"], "received_day")
     job.catch_up()
-    return job.appended("scores")
+    return read_scores().drop("received_day")
 
 
 def stream_prediction_upsert(
@@ -41,17 +46,20 @@ def stream_prediction_upsert(
     behind each row, so repeats and older records lose without the stream keeping any state.
     Records without an id or a time go to ``unplaceable_records``.
     """
-    model = saved_models.newest_model(spark, data_dir)
+    job, model = StreamJob(output_folder(spark, output_dir)), saved_models.newest_model(spark, data_dir)
 
     def predictions(people: DataFrame) -> DataFrame:
         return saved_models.score(people, model).select(KEY, *RECORD_ORDER, "probability", "prediction")
 
+    first = predictions(before_any_record(read_table(spark, data_dir, "new_passengers")))
+    latest = partial(latest_per_key, keys=[KEY], order=RECORD_ORDER)
+    table = MergedTable(job.output / "predictions", first.schema, latest)
+    if not table.exists():
+        table.merge_in(first, _BEFORE_FIRST_BATCH)
+
     feed = stream_table(spark, data_dir, "passenger_feed", files_per_batch)
-    job = StreamJob(output_folder(spark, output_dir))
+    job.for_each_batch("predictions", predictions(feed.where(is_placeable())), table.merge_in)
     job.append("unplaceable_records", feed.where(~is_placeable()))
-    table = job.upsert("predictions", predictions(feed.where(is_placeable())), [KEY], RECORD_ORDER)
-    if not table.exists():
-        table.upsert(predictions(before_any_record(read_table(spark, data_dir, "new_passengers"))))
     job.catch_up()
     return table.read().drop("recorded_at")
 
@@ -61,35 +69,40 @@ def stream_outcome_match(
 ) -> DataFrame:
     """Pair each record's prediction with the outcomes confirmed within a week of it. Appends to ``matches``.
 
-    Either side may come first, and however late. The records of a passenger who has very many are
-    dealt out over several tasks, and that passenger's outcomes are sent to each of them.
+    Either side may come first, and however late. Both streams are kept, as ``predictions`` and
+    ``outcomes``, and a pair is written by the batch that brings the later of its two rows. That
+    batch reads only the days of the other side that lie within a week of its own.
     """
-    job = StreamJob(output_folder(spark, output_dir))
-    hot, ways = _lasting_hot_passengers(spark, data_dir, job.output / "hot_passengers.json")
-
     feed = stream_table(spark, data_dir, "passenger_feed", files_per_batch).where(is_placeable())
     scored = saved_models.score(feed, saved_models.newest_model(spark, data_dir))
-    predictions = first_deliveries(scored.select("record_id", KEY, "recorded_at", "prediction"))
+    predictions = scored.selectExpr("record_id", KEY, "recorded_at", "prediction", "date(recorded_at) AS day")
     reports = stream_table(spark, data_dir, "outcomes", files_per_batch).where(is_label(F.col(LABEL)))
-    outcomes = first_copies(reports, reports.columns)
-    matches = (
-        predictions.withColumn("salt", hot.salt("record_id", ways))
-        .join(outcomes.withColumn("salt", hot.every_salt(ways)), [KEY, "salt"])
-        .where(f"confirmed_at BETWEEN recorded_at AND recorded_at + INTERVAL {MATCH_HOURS} HOURS")
-        .selectExpr("record_id", "confirmed_at", LABEL, KEY, "prediction", f"prediction = {LABEL} AS correct")
-    )
-    job.append("matches", matches)
-    job.catch_up()
-    return job.appended("matches")
+    outcomes = reports.selectExpr("*", "date(confirmed_at) AS day")
 
+    job = StreamJob(output_folder(spark, output_dir))
+    prediction_log = ArrivalLog(job.output / "predictions", predictions.schema, ["record_id"], "day")
+    outcome_log = ArrivalLog(job.output / "outcomes", outcomes.schema, reports.columns, "day")
+    matches = AppendTable(job.output / "matches", _matches(predictions.join(outcomes, KEY)).schema)
+
+    def match(batch: DataFrame, number: int) -> None:
+        is_outcome = F.isnull("record_id")
+        (new_predictions, recorded), (new_outcomes, confirmed) = side_by_side(
+            spark,
+            partial(prediction_log.admit, batch.where(~is_outcome).select(predictions.columns), number),
+            partial(outcome_log.admit, batch.where(is_outcome).select(outcomes.columns), number),
+        )
+        all_outcomes = outcome_log.read_days(range(recorded.start, recorded.stop + MATCH_DAYS), before=number + 1)
+        old_predictions = prediction_log.read_days(range(confirmed.start - MATCH_DAYS, confirmed.stop), before=number)
+        of_new_predictions = _matches(join_salted(new_predictions, all_outcomes, KEY, unique_id="record_id"))
+        of_new_outcomes = _matches(join_salted(old_predictions, new_outcomes, KEY, unique_id="record_id"))
+        matches.append(of_new_predictions.union(of_new_outcomes), number)
+
+    job.for_each_batch("matches", predictions.unionByName(outcomes, allowMissingColumns=True), match)
+    job.catch_up()
+    return matches.read()
 
-def _lasting_hot_passengers(spark: SparkSession, data_dir: str, memo: Location) -> tuple[HotKeys, int]:
-    """The passengers to salt and into how many parts, as chosen on the job's first run.
 
-    The salt is part of the join's stored keys, so the choice has to last as long as the checkpoint.
-    """
-    if not memo.exists():
-        (hot,) = find_hot_keys(read_table(spark, data_dir, "passenger_feed"), [KEY])
-        memo.write_json({"hashes": hot.hashes, "ways": 4 * shuffle_width(spark)})
-    chosen = memo.read_json()
-    return HotKeys([KEY], chosen["hashes"]), chosen["ways"]
+def _matches(same_passenger: DataFrame) -> DataFrame:
+    return same_passenger.where(
+        f"confirmed_at BETWEEN recorded_at AND recorded_at + INTERVAL {MATCH_DAYS} DAYS"
+    ).selectExpr("record_id", "confirmed_at", LABEL, KEY, "prediction", f"prediction = {LABEL} AS correct")

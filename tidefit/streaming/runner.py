@@ -2,24 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
+from tidefit.sources.local import local_table
 from tidefit.sources.storage import Location
-from tidefit.sources.upsert_table import UpsertTable
+from tidefit.sources.stream_tables import ArrivalLog
+from tidefit.sources.versions import current_version, publish
 
-# State that grows with the input belongs on disk, with only its changes copied to the checkpoint.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Reads one of a job's outputs as it stands when called.
+Reader = Callable[[], DataFrame]
+BatchAction = Callable[[DataFrame, int], object]
 
 
 class StreamJob:
@@ -28,51 +23,52 @@ class StreamJob:
     def __init__(self, output: Location) -> None:
         self.output = output
         self._writers: dict[str, DataStreamWriter] = {}
-        self._schemas: dict[str, StructType] = {}
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Append the rows to a Parquet table. Spark's file sink commits each batch exactly once."""
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Reader:
+        """Append all rows to a Parquet table. Spark's file sink commits each batch exactly once."""
         path = (self.output / name).path
         self._writers[name] = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
-        self._schemas[name] = rows.schema
+        return lambda: self.output.spark.read.schema(rows.schema).parquet(path)
 
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> UpsertTable:
-        """Keep a keyed table current. Of an aggregate, only the groups that changed are written."""
-        table = UpsertTable(self.output / name, rows.schema, keys, order)
-        self.for_each_batch(name, rows, lambda batch, _: table.upsert(batch))
-        return table
+    def append_once(
+        self, name: str, rows: DataFrame, keys: Sequence[str], day: str, then: BatchAction | None = None
+    ) -> Reader:
+        """Append the first copy of each row to an ``ArrivalLog``, and ``then`` act on each batch's new rows."""
+        log = ArrivalLog(self.output / name, rows.schema, keys, day)
 
-    def for_each_batch(self, name: str, rows: DataFrame, action: Callable[[DataFrame, int], None]) -> None:
+        def admit(batch: DataFrame, number: int) -> None:
+            new, _ = log.admit(batch, number)
+            if then is not None:
+                then(new, number)
+
+        self.for_each_batch(name, rows, admit)
+        return log.read
+
+    def keep_current(self, name: str, aggregate: DataFrame) -> Reader:
+        """Publish a small aggregate whole after every batch."""
+        output = self.output / name
+        writer = aggregate.writeStream.outputMode("complete")
+        self._writers[name] = writer.foreachBatch(lambda batch, _: publish(batch, output))
+
+        def read() -> DataFrame:
+            version = current_version(output)
+            return version.read_table() if version else local_table(output.spark, [], aggregate.schema)
+
+        return read
+
+    def for_each_batch(self, name: str, rows: DataFrame, action: BatchAction) -> None:
         """Call the action with each batch and its number. After a stop, the last batch may come again."""
-        self._writers[name] = rows.writeStream.outputMode("update").foreachBatch(action)
+        self._writers[name] = rows.writeStream.foreachBatch(action)
 
     def catch_up(self) -> None:
         """Run all queries side by side until they have processed what has arrived."""
         queries = []
         try:
-            with _defaults(self.output.spark, STATE_SETTINGS):
-                for name, writer in self._writers.items():
-                    writer.option("checkpointLocation", (self.output / "checkpoints" / name).path)
-                    queries.append(writer.trigger(availableNow=True).start())
+            for name, writer in self._writers.items():
+                checkpoint = self.output / "checkpoints" / name
+                queries.append(writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start())
             for query in queries:
                 query.awaitTermination()
         finally:
             for query in queries:
                 query.stop()
-
-    def appended(self, name: str) -> DataFrame:
-        """All committed rows of a table that the job appends to."""
-        return self.output.spark.read.schema(self._schemas[name]).parquet((self.output / name).path)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that the session hasn't chosen itself. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
