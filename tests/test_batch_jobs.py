@@ -165,7 +165,7 @@ def test_backfill_redoes_only_unfinished_and_changed_days(spark, awkward, tmp_pa
     earlier = write_tables(tmp_path / "in", awkward, passenger_feed=feed.filter(~is_held_back))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         stop_at_commit(patch, after=1)
-        scoring.daily_scoring_backfill(spark, earlier, output, days_per_commit=8)
+        scoring.daily_scoring_backfill(spark, earlier, output, commits=2)
 
     def note_and_write(table, rows, days):
         written.extend(days)
@@ -173,7 +173,7 @@ def test_backfill_redoes_only_unfinished_and_changed_days(spark, awkward, tmp_pa
 
     monkeypatch.setattr(DailyTable, "write_days", note_and_write)
     all_days = sorted(row[0] for row in query(awkward, scoring_sql.SCORES_BY_DAY).fetchall())
-    for folder, redone in [(earlier, all_days[8:]), (earlier, []), (awkward, [thin_day])]:
+    for folder, redone in [(earlier, all_days[math.ceil(len(all_days) / 2) :]), (earlier, []), (awkward, [thin_day])]:
         written.clear()
         assert_matches_sql(scoring.daily_scoring_backfill(spark, folder, output), folder, scoring_sql.SCORES_BY_DAY)
         assert written == redone

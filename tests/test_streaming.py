@@ -19,7 +19,7 @@ from tidefit.sources.storage import Location
 from tidefit.sources.versions import committed_versions
 from tidefit.streaming import learning, manifests, monitoring, predictions, results_sql
 
-STREAMED = ["manifest_lines", "passenger_feed", "outcomes", "score_log"]
+STREAMED = ["manifest_lines", "passenger_feed", "outcomes", "score_log", "passengers"]
 
 
 class Deliveries:
@@ -137,11 +137,15 @@ def test_learning_by_batches_is_nearly_as_good_as_one_fit_even_on_a_sorted_table
 
 
 def test_the_model_is_saved_after_each_batch_and_learns_none_twice(spark, small, tmp_path):
-    first = learning.stream_model_updates(spark, small, str(tmp_path), batches=4).collect()
-    stop_before_last_commit(tmp_path)
-    assert learning.stream_model_updates(spark, small, str(tmp_path), batches=4).collect() == first
-    saved = committed_versions(Location(spark, tmp_path) / "online_model")
+    deliveries, output = Deliveries(small, tmp_path / "in", files=2), str(tmp_path / "out")
+    first = learning.stream_model_updates(spark, deliveries.deliver(), output, batches=2).collect()
+    stop_before_last_commit(output)
+    assert learning.stream_model_updates(spark, deliveries.deliver(0), output, batches=2).collect() == first
+
+    (last,) = learning.stream_model_updates(spark, deliveries.deliver(), output, batches=2).collect()
+    saved = committed_versions(Location(spark, output) / "online_model")
     assert [version.notes["batch"] for version in saved] == [3, 2, 1, 0]
+    assert last.n == len(examples_by_the_saved_model(small).y)
 
 
 def test_no_model_is_learned_from_one_label(spark, small, empty, tmp_path):

@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.brute_force import FEATURES, Problem, examples_of, learned_features, pair_wins, weighted_metric
@@ -72,7 +73,7 @@ def test_roc_job_plots_the_curve_of_its_test_scores(spark, typical, tmp_path):
     output = Location(spark, tmp_path)
     test = read_published(output / "test_scores").toPandas()
     positive, negative = (test.probability[test.survived == label].to_numpy() for label in (1, 0))
-    points = {((negative >= t).sum(), (positive >= t).sum()) for t in test.probability}
+    points = {((negative >= t).sum(), (positive >= t).sum()) for t in [math.inf, *test.probability]}
     assert {(row.fp, row.tp) for row in read_published(output / "roc_curve").collect()} == points
 
     area = pair_wins(test.survived, test.probability).mean()
@@ -114,8 +115,16 @@ def test_export_job_writes_one_prediction_per_passenger(spark, request, tables,
     assert np.abs(rows.probability[new.passenger_id].to_numpy() - expected).mean() < 0.005
 
 
+def test_export_job_copes_with_a_column_that_has_no_values(spark, small, tmp_path):
+    passengers = arrow_table(small, "passengers")
+    no_ages = passengers.set_column(5, "age", pa.nulls(len(passengers), pa.float64()))
+    predictions = workflows.prediction_export_job(spark, write_tables(tmp_path, small, passengers=no_ages))
+    assert predictions.dropna().count() == len(arrow_table(small, "new_passengers"))
+
+
 def test_export_job_runs_on_two_plain_csv_files(spark, small, tmp_path):
-    for name, header in [("passengers", MANIFEST_HEADER), ("new_passengers", MANIFEST_HEADER[:1] + MANIFEST_HEADER[2:])]:
+    unlabelled_header = [name for name in MANIFEST_HEADER if name != "Survived"]
+    for name, header in [("passengers", MANIFEST_HEADER), ("new_passengers", unlabelled_header)]:
         one_line_each = read_table(spark, small, name).where("name NOT RLIKE '[\\r\\n]'")
         write_csv(one_line_each.toDF(*header), str(tmp_path / f"{name}.csv"))
     assert workflows.prediction_export_job(spark, str(tmp_path)).dropna().count() == one_line_each.count()

@@ -38,9 +38,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 # Options that only some jobs have, by the name of the job's parameter.
 _JOB_OPTIONS = {
     "model_dir": {"required": True, "help": "the model folder that a training job wrote"},
-    "days_per_commit": {"type": int, "help": "how many days to write at a time"},
+    "commits": {"type": int, "help": "how many steps to commit the days in; each reads the feed once"},
     "files_per_batch": {"type": int, "help": "the most input files to take into one batch"},
-    "batches": {"type": int, "help": "how many batches to replay the table in"},
+    "batches": {"type": int, "help": "how many batches to learn the newly arrived rows in"},
 }
 
 

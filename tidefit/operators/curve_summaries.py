@@ -9,30 +9,32 @@ from pyspark.sql import functions as F
 
 from tidefit.functions.literals import literal
 from tidefit.operators.curves import fold_pairs_won, label_counts, pairs_won_in_tie, rates, share_of_pairs_won
+from tidefit.operators.sketches import lane
 
 
 def approx_areas(pairs: DataFrame, by: Sequence[str], quantiles: int = 2000) -> DataFrame:
     """Exact ``positives`` and ``negatives``, and an ``approx_auc`` that is within 2 / quantiles of the area.
 
-    Each class is stood in for by that many of its own quantiles, whose distribution is nowhere
-    further than 1 / quantiles from the real one. Unlike bins of equal width, this holds however
-    closely the scores are packed or tied.
+    The rows of each class and lane are stood in for by that many of their own quantiles, whose
+    distribution is nowhere further than 1 / quantiles from the real one. Unlike bins of equal
+    width, this holds however closely the scores are packed or tied.
     """
     shares = literal([(k + 0.5) / quantiles for k in range(quantiles)], "array<double>")
-    stand_ins = (
-        pairs.groupBy(*by, "label")
+    # Each stand-in counts for all n rows of its lane, so the counts come out too high by a fixed factor.
+    pieces = (
+        pairs.groupBy(*by, "label", lane())
         .agg(F.count("*").alias("n"), F.percentile_approx("score", shares, 4 * quantiles).alias("scores"))
-        .repartition(*by or [1])
+        .repartition(*(by or [1]))
         .select(*by, "label", "n", F.explode("scores").alias("score"))
+        .groupBy(*by, "score")
+        .agg(F.expr("sum(if(label = 1, n, 0)) AS pos"), F.expr("sum(if(label = 0, n, 0)) AS neg"))
+        .withColumn("won", pairs_won_in_tie())
     )
-    pieces = stand_ins.groupBy(*by, "score").agg(
-        *label_counts(),
-        F.expr("max(if(label = 1, n, 0)) AS positives"),
-        F.expr("max(if(label = 0, n, 0)) AS negatives"),
-    )
-    totals = [F.max(name).alias(name) for name in ("positives", "negatives")]
-    return fold_pairs_won(pieces.withColumn("won", pairs_won_in_tie()), by, "score", *totals).select(
-        *by, "positives", "negatives", share_of_pairs_won().alias("approx_auc")
+    return fold_pairs_won(pieces, by, "score").select(
+        *by,
+        F.expr(f"pos div {quantiles} AS positives"),
+        F.expr(f"neg div {quantiles} AS negatives"),
+        share_of_pairs_won().alias("approx_auc"),
     )
 
 

@@ -17,6 +17,7 @@ from tidefit.operators.ordering import RANGE, ROWS_PER_RANGE, in_ranges, running
 
 # The positive-negative pairs in which one of a point's negatives is outscored; ties count half.
 _PAIRS_WON = "neg * (tp - pos / 2)"
+_IS_FIRST_POINT = "tp = pos AND fp = neg"
 _F1_TIE = 1e-12
 
 
@@ -68,15 +69,10 @@ class Ranking:
 
         Thinning removes each inner point whose step in equals its step out, which keeps the area.
         """
-        is_first = "tp = pos AND fp = neg"
         points = self.points()
         if thinned:
-            points = points.where(f"({is_first}) OR NOT (next_pos <=> pos AND next_neg <=> neg)")
-        point, origin = "struct(threshold, tp, fp)", "struct(double(NULL) AS threshold, 0L AS tp, 0L AS fp)"
-        with_origin = F.expr(f"inline(if({is_first}, array({origin}, {point}), array({point})))")
-        return points.select(*self.by, with_origin, "positives", "negatives").select(
-            *self.by, "threshold", "tp", "fp", *rates()
-        )
+            points = points.where(f"({_IS_FIRST_POINT}) OR NOT (next_pos <=> pos AND next_neg <=> neg)")
+        return from_origin(points, self.by).select(*self.by, "threshold", "tp", "fp", *rates())
 
     def precision_recall_curve(self) -> DataFrame:
         """``(threshold, n_called, tp, precision, recall)`` for every point, and on each the area ``pr_auc``."""
@@ -126,6 +122,14 @@ def label_counts() -> list[Column]:
     return [F.expr("count_if(label = 1) AS pos"), F.expr("count_if(label = 0) AS neg")]
 
 
+def from_origin(points: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``Ranking.points`` and each group's origin, where the threshold is null and nothing is called positive."""
+    point = "struct(threshold, pos, neg, tp, fp)"
+    origin = "struct(double(NULL) AS threshold, 0L AS pos, 0L AS neg, 0L AS tp, 0L AS fp)"
+    rows = F.expr(f"inline(if({_IS_FIRST_POINT}, array({origin}, {point}), array({point})))")
+    return points.select(*by, rows, "positives", "negatives")
+
+
 def rates() -> list[Column]:
     """``tpr`` and ``fpr``; null for a class without rows."""
     return [F.try_divide("tp", "positives").alias("tpr"), F.try_divide("fp", "negatives").alias("fpr")]
@@ -164,7 +168,7 @@ def pairs_won_in_tie() -> Column:
 
 def share_of_pairs_won() -> Column:
     """The ROC area of a piece from ``fold_pairs_won``; null if a class is absent."""
-    return F.expr("try_divide(won, double(pos) * neg)")
+    return F.expr("try_divide(least(won, double(pos) * neg), double(pos) * neg)")
 
 
 def roc_plot(points: DataFrame, by: Sequence[str], steps: int = 100) -> DataFrame:

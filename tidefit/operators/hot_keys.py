@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidefit.session import shuffle_width
+from tidefit.session import shuffle_width, within_broadcast_threshold
 from tidefit.sources.local import sample_columns
 
 # Fewer rows than this are no burden to a task, whatever their share.
@@ -49,7 +49,7 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     """For each set of key columns, the values that alone would fill half a shuffle partition.
 
-    The sample holds at most 80 rows per shuffle partition, whatever the size of the table.
+    The sample holds about 80 rows per shuffle partition, whatever the size of the table.
     """
     hot_rows = max(rows.count() / (2 * shuffle_width(rows.sparkSession)), MIN_HOT_ROWS)
     samples = sample_columns(rows, _EXPECTED_SIGHTINGS / hot_rows, *(F.xxhash64(*keys) for keys in key_sets))
@@ -71,7 +71,7 @@ def left_join_unique(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
         right = right.withColumnRenamed(key, "_table_key")
         return left.join(right, F.equal_null(F.col(key), F.col("_table_key")), "left").drop("_table_key")
 
-    hot = None if rows.isStreaming or _within_broadcast_threshold(table) else find_hot_keys(rows, [key])[0]
+    hot = None if rows.isStreaming or within_broadcast_threshold(table) else find_hot_keys(rows, [key])[0]
     if not hot:
         return join(rows, table)
     is_hot = hot.holds_row()
@@ -85,7 +85,7 @@ def join_salted(rows: DataFrame, partners: DataFrame, key: str, unique_id: str)
 
     A hot key's rows are dealt out over many tasks by ``unique_id``, and its partners go to each.
     """
-    small = _within_broadcast_threshold(rows) or _within_broadcast_threshold(partners)
+    small = within_broadcast_threshold(rows) or within_broadcast_threshold(partners)
     hot = None if small else find_hot_keys(rows, [key])[0]
     if not hot:
         return rows.join(partners, key)
@@ -118,8 +118,3 @@ def with_group_sizes(rows: DataFrame, groups: Mapping[str, Sequence[str]], uniqu
             .drop("_hot_group", "_hot_size")
         )
     return sized
-
-
-def _within_broadcast_threshold(table: DataFrame) -> bool:
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()

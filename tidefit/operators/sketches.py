@@ -1,56 +1,70 @@
-"""Approximate summaries whose memory doesn't grow with the table, and which shuffle no rows."""
+"""Approximate summaries whose memory doesn't grow with the table, and which shuffle no rows.
+
+Each task makes one sketch. A large table has too many tasks for one to merge all their sketches,
+so they are merged in two steps, the first in parallel lanes.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidefit.functions.literals import literal, named
+from tidefit.functions.literals import named
 from tidefit.functions.missing import finite_or_null, is_missing
 
-# 2^15 HyperLogLog registers give a standard error of 0.6%.
-_HLL_BITS = 15
+LANES = 256
+# 2^14 HyperLogLog registers give a standard error of 0.8%.
+_HLL_BITS = 14
+
+
+def lane() -> Column:
+    """A grouping column that sends each task's sketch down one of the lanes."""
+    return (F.spark_partition_id() % LANES).alias("_lane")
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """``(column_name, n_present, approx_distinct)`` for every column. Missing values don't count."""
-    per_column = []
-    for field in rows.schema:
+    per_lane, per_column = [], []
+    for k, field in enumerate(rows.schema):
         # The sketch takes few types and skips empty text, so it is given the value's hash.
         present = F.when(~is_missing(field), F.xxhash64(named(field.name)))
-        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(present, _HLL_BITS))
-        per_column.append(F.struct(F.lit(field.name), F.count(present), F.least(estimate, F.count(present))))
-    return rows.agg(F.array(*per_column).alias("_columns")).select(
-        F.inline("_columns").alias("column_name", "n_present", "approx_distinct")
+        per_lane += [F.count(present).alias(f"n_{k}"), F.hll_sketch_agg(present, _HLL_BITS).alias(f"sketch_{k}")]
+        n, estimate = F.zeroifnull(F.sum(f"n_{k}")), F.hll_sketch_estimate(F.hll_union_agg(f"sketch_{k}"))
+        per_column.append(F.struct(F.lit(field.name), n, F.least(estimate, n)))
+    return (
+        rows.groupBy(lane())
+        .agg(*per_lane)
+        .agg(F.array(*per_column).alias("_columns"))
+        .select(F.inline("_columns").alias("column_name", "n_present", "approx_distinct"))
     )
 
 
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The values on at least ``share`` of the ``n`` non-null rows, with their ``approx_count``.
 
-    No value on less than half that share is reported. The sketch's counts are off by at most
-    3.5 n / tracked, which is well inside the quarter share on either side of the cut.
+    No value on less than half that share is reported. A count is off by at most an eighth of the
+    share for the lanes that don't list the value, and by less than that for the sketch's own error,
+    which together stay inside the quarter share on either side of the cut.
     """
-    most, tracked = math.ceil(2 / share), math.ceil(32 / share)
-    top = F.call_function("approx_top_k", named(column), F.lit(most), F.lit(tracked))
+    listed, tracked = math.ceil(8 / share), math.ceil(32 / share)
+    present = rows.where(F.isnotnull(named(column)))
     return (
-        rows.where(F.isnotnull(named(column)))
-        .agg(top.alias("_top"), F.count("*").alias("n"))
-        .select(F.inline("_top").alias(column, "approx_count"), "n")
+        present.groupBy(lane())
+        .agg(F.call_function("approx_top_k", named(column), F.lit(listed), F.lit(tracked)).alias("_top"))
+        .select(F.inline("_top").alias(column, "_count"))
+        .groupBy(named(column))
+        .agg(F.sum("_count").alias("approx_count"))
+        .withColumn("n", present.agg(F.count("*")).scalar())
         .where(F.col("approx_count") >= 0.75 * share * F.col("n"))
     )
 
 
 def approx_quantiles(
-    rows: DataFrame, columns: Sequence[str], bins: int, rank_error: float = 1e-4
+    rows: DataFrame, columns: Sequence[str], bins: int, rank_error: float = 2e-4
 ) -> dict[str, list[float]]:
     """For each column, finite values near the ranks 1/bins, 2/bins and so on; none if it has none."""
-    shares = literal([k / bins for k in range(1, bins)], "array<double>")
-    sketches = [
-        F.percentile_approx(finite_or_null(named(name).cast("double")), shares, math.ceil(1 / rank_error))
-        for name in columns
-    ]
-    return {name: quantiles or [] for name, quantiles in zip(columns, rows.agg(*sketches).first())}
+    finite = rows.select(*(finite_or_null(named(name).cast("double")).alias(f"x{k}") for k, name in enumerate(columns)))
+    return dict(zip(columns, finite.approxQuantile(finite.columns, [k / bins for k in range(1, bins)], rank_error)))

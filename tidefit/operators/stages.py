@@ -63,10 +63,11 @@ class Chain(Stage):
         return rows
 
 
-def publish_stage(stage: Stage, output: Location) -> None:
-    """Save the stage as the output's newest version. Earlier versions stay."""
+def publish_stage(stage: Stage, output: Location, **notes: Any) -> None:
+    """Save the stage as the output's newest version, with notes on how it came about. Earlier versions stay."""
     with new_version(output) as version:
         stage.write().session(output.spark).save(version.folder.path)
+        version.notes.update(notes)
 
 
 def read_published_stage(output: Location) -> Stage:

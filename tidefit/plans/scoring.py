@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+import math
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ __all__ = [
 ]
 
 TOP_PER_CLASS = 10
-DAYS_PER_COMMIT = 14
+BACKFILL_COMMITS = 3
 
 
 def saved_model_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -112,12 +113,13 @@ def passenger_merge(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def daily_scoring_backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days_per_commit: int = DAYS_PER_COMMIT
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, commits: int = BACKFILL_COMMITS
 ) -> DataFrame:
     """Score the feed's whole history into ``predictions``, one folder per day of arrival, and summarise it.
 
-    Days are committed a few at a time. A rerun skips the finished ones, unless a day has since
-    had more deliveries or there is a newer model.
+    The days are committed in a few steps, oldest first. More steps lose less to a stop, but each
+    reads the feed. A rerun skips the finished days, unless one has since had more deliveries or
+    there is a newer model.
     """
     feed = read_table(spark, data_dir, "passenger_feed").select("*", received_day())
     model, deliveries = side_by_side(
@@ -129,9 +131,9 @@ def daily_scoring_backfill(
 
     wanted = {day: {"deliveries": n, "model_id": model["model_id"]} for day, n in deliveries}
     finished = table.finished_days()
-    pending: list[date] = sorted(day for day, note in wanted.items() if finished.get(day) != note)
-    for first in range(0, len(pending), days_per_commit):
-        table.write_days(scores.distinct(), {day: wanted[day] for day in pending[first : first + days_per_commit]})
+    pending = sorted(day for day, note in wanted.items() if finished.get(day) != note)
+    for days in batched(pending, math.ceil(len(pending) / commits) or 1):
+        table.write_days(scores.distinct(), {day: wanted[day] for day in days})
 
     return (
         table.read()

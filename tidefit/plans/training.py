@@ -64,7 +64,7 @@ def tuning_report(spark: SparkSession, data_dir: str, output_dir: str | None = N
     training_rows = recipe.examples().where(split.is_train())
     log = FitLog(output / "finished_fits")
     tuning = tune_on_validation_rows(training_rows, FEATURES, LABEL, GRID, split.is_fit(), log)
-    publish_stage(Chain([recipe.encoder, tuning.refit.model]), output / "model")
+    publish_stage(Chain([recipe.encoder, tuning.refit.model]), output / "model", chosen=tuning.winner.as_record())
     records = [
         {
             **candidate.as_record(),
@@ -89,7 +89,7 @@ def cross_validation_report(spark: SparkSession, data_dir: str, output_dir: str
     output, recipe, split = output_folder(spark, output_dir), _prepared(spark, data_dir), KeyedSplit(KEY)
     with TrainingSet(recipe.examples().where(split.is_train()), FEATURES, LABEL, split.fold()) as examples:
         tuning = tune(examples, GRID, k_folds(split.folds), FitLog(output / "finished_fits"))
-    publish_stage(Chain([recipe.encoder, tuning.refit.model]), output / "model")
+    publish_stage(Chain([recipe.encoder, tuning.refit.model]), output / "model", chosen=tuning.winner.as_record())
     records = [
         {
             **candidate.as_record(),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidefit.functions.scores import is_label
 from tidefit.operators.confusion import class_metrics_of, confusion_counts
-from tidefit.operators.curves import Ranking, rates, roc_plot
+from tidefit.operators.curves import Ranking, from_origin, rates, roc_plot
 from tidefit.operators.impute import ConstantFill
 from tidefit.operators.profile import group_means, missing_counts
 from tidefit.operators.splits import RandomSplit
@@ -105,7 +105,7 @@ def roc_evaluation_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     output = output_folder(spark, output_dir)
     points = Ranking(_as_pairs(_train_on_manifests(data_dir, output).test_scores)).points()
-    curve = publish(points.drop("next_pos", "next_neg").select("*", *rates()), output / "roc_curve")
+    curve = publish(from_origin(points, by=[]).select("*", *rates()), output / "roc_curve")
     return roc_plot(curve, by=[])
 
 
@@ -120,7 +120,7 @@ def prediction_export_job(spark: SparkSession, data_dir: str, output_dir: str |
     encoder = Chain([fit_learned_recipe(passengers), ConstantFill(dict.fromkeys([*NUMBERS, "family_size"], 0))])
     examples = encoder.transform(passengers.where(is_label(F.col(LABEL))))
     tuning = tune_on_validation_rows(examples, FEATURES, LABEL, GRID, RandomSplit([KEY]).is_fit())
-    publish_stage(Chain([encoder, tuning.refit.model]), output / "model")
+    publish_stage(Chain([encoder, tuning.refit.model]), output / "model", chosen=tuning.winner.as_record())
 
     chosen = tuning.winner.settings
     return model_scoring_job(spark, data_dir, (output / "model").path, output.path).withColumns(
@@ -150,12 +150,13 @@ def _train_on_manifests(source: str, output: Location) -> _Training:
         lambda: tune_on_validation_rows(training_rows, FEATURES, LABEL, GRID, split.is_fit()),
         lambda: publish(recipe.non_examples(), output / "unusable_rows"),
     )
-    publish_stage(Chain([recipe.encoder, tuning.refit.model]), output / "model")
 
     scored = tuning.refit.model.transform(examples.where(~is_train))
     scored = publish(scored.select(KEY, LABEL, "probability", "prediction"), output / "test_scores")
     metrics = class_metrics_of(confusion_counts(_as_pairs(scored), by=[]), by=[]).first()
-    log.info("Chose %s. On the test rows: %s", tuning.winner.settings, metrics.asDict())
+    chosen = tuning.winner.as_record()
+    publish_stage(Chain([recipe.encoder, tuning.refit.model]), output / "model", chosen=chosen, test=metrics.asDict())
+    log.info("Chose %s. On the test rows: %s", chosen, metrics.asDict())
     log_preview(log, "Scored test rows", scored, n=10)
     return _Training(training_rows, scored, metrics)
 

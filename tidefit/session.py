@@ -1,4 +1,4 @@
-"""Building a session, and reading how much parallelism it offers."""
+"""Building a session, and asking it about parallelism and sizes."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -31,6 +31,16 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(partitions), spark.sparkContext.defaultParallelism)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark's optimizer plans for these rows. Nothing is read to get it."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def within_broadcast_threshold(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast these rows in a join of its own accord."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:

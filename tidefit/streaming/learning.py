@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,17 +12,18 @@ from tidefit.operators.logistic import coefficient_schema
 from tidefit.operators.online import OnlineLogistic
 from tidefit.passengers import saved_models
 from tidefit.passengers.preparation import FEATURES
-from tidefit.passengers.tables import KEY, LABEL, read_table
-from tidefit.session import shuffle_width
+from tidefit.passengers.tables import KEY, LABEL, read_table, stream_table
+from tidefit.session import estimated_bytes, shuffle_width
 from tidefit.sources.local import local_table
 from tidefit.sources.storage import Location, output_folder
 from tidefit.sources.stream_tables import holds_batch
-from tidefit.sources.versions import current_version, new_version, publish, require_version
+from tidefit.sources.versions import current_version, new_version
 from tidefit.streaming.runner import StreamJob
 
 __all__ = ["stream_model_updates"]
 
-REPLAY_BATCHES = 3
+BATCHES_PER_RUN = 3
+_MIN_FILE_BYTES = 2**21
 
 
 def learn_from_stream(examples: DataFrame, features: Sequence[str], label: str, output: Location) -> OnlineLogistic:
@@ -49,33 +49,33 @@ def learn_from_stream(examples: DataFrame, features: Sequence[str], label: str,
     return last_saved()
 
 
-def replay_shuffled(table: DataFrame, key: str, batches: int, output: Location) -> DataFrame:
-    """A stored table as a stream of about that many batches, each a fair sample of it.
+def in_mixed_batches(rows: DataFrame, key: str, batches: int, files_per_batch: int, output: Location) -> DataFrame:
+    """What has arrived on a stream, dealt out by ``key`` into that many batches, each a fair sample of it.
 
-    Tables are often sorted, and a learner that meets one kind of row after another ends up biased.
-    The shuffled copy is written once, so that a resumed job sees the same batches.
+    Deliveries are often sorted, and a learner that meets one kind of row after another ends up
+    biased. The rows pass through the table ``mixed_rows``, so a resumed job sees the same batches.
     """
-    spark = table.sparkSession
-    if current_version(output) is None:
-        publish(table.repartition(batches * shuffle_width(spark), key), output)
-    copy = require_version(output)
-    files_per_batch = max(math.ceil(len(copy.read_table().inputFiles()) / batches), 1)
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(copy.folder.path)
+    job = StreamJob(output)
+    job.append("mixed_rows", rows.repartition(batches * files_per_batch, key))
+    job.catch_up()
+    reader = output.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet((output / "mixed_rows").path)
 
 
 def stream_model_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES_PER_RUN
 ) -> DataFrame:
     """Learn a model from zero, batch by batch, without ever reading an earlier batch again.
 
-    The labelled passengers are replayed as a stream and encoded with the fills and labels of the
-    newest saved model. The learner is saved in ``online_model`` after every batch.
+    The labelled passengers who have arrived since the last run are encoded with the fills and labels
+    of the newest saved model. The learner is saved in ``online_model`` after every batch.
     """
     output = output_folder(spark, output_dir)
-    labelled = read_table(spark, data_dir, "passengers").where(is_label(F.col(LABEL))).drop("ticket", "cabin")
-    arriving = saved_models.ready_to_score(replay_shuffled(labelled, KEY, batches, output / "replay"))
+    labelled = stream_table(spark, data_dir, "passengers").where(is_label(F.col(LABEL)))
     features = saved_models.features(saved_models.as_column(saved_models.newest_model(spark, data_dir)))
-    examples = arriving.select(LABEL, *features).toDF(LABEL, *FEATURES)
+    arrived = saved_models.ready_to_score(labelled).select(KEY, LABEL, *features).toDF(KEY, LABEL, *FEATURES)
+    files = 1 + estimated_bytes(read_table(spark, data_dir, "passengers")) // (batches * _MIN_FILE_BYTES)
+    examples = in_mixed_batches(arrived, KEY, batches, min(files, shuffle_width(spark)), output)
 
     learner = learn_from_stream(examples, FEATURES, LABEL, output)
     seen = learner.moments
