@@ -66,7 +66,8 @@ def test_whole_numbers_are_accepted_exactly_within_their_range(spark):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    files = {name: [f"{name} {k}" if k % 7 else "" for k in range(size)] for name, size in [("a", 3000), ("b", 2)]}
+    sizes = {"a": 3000, "b +%20.csv": 2}
+    files = {name: [f"{name} {k}" if k % 7 else "" for k in range(size)] for name, size in sizes.items()}
     for name, lines in files.items():
         (tmp_path / name).write_text("\n".join(lines))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
@@ -75,7 +76,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = [(name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, 1)]
-    assert [(row.file_name[-1], row.line_no, row.line) for row in read] == expected
+    assert read == expected
 
 
 def test_a_stopped_write_leaves_the_earlier_version_and_a_rerun_replaces_it(spark, tmp_path):

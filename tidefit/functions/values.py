@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -27,6 +27,11 @@ def flag(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
+def all_hold(conditions: Iterable[Column]) -> Column:
+    """Whether every condition is true; false, not null, if one is unknown."""
+    return F.coalesce(reduce(operator.and_, conditions), F.lit(False))
+
+
 def row_sum(*numbers: Column) -> Column:
     """The sum of the columns, from left to right; null if any is null."""
     return reduce(operator.add, numbers)

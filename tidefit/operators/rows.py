@@ -1,12 +1,14 @@
-"""Choosing rows: by a costly condition, or the latest of each key."""
+"""Choosing rows: by a costly condition, those that fail checks, or the latest of each key."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidefit.functions.values import all_hold
+
 
 def where_derived(rows: DataFrame, condition: Column) -> DataFrame:
     """Filter on columns that were costly to derive, without deriving them again.
@@ -17,6 +19,12 @@ def where_derived(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.withColumn("_keep", F.explode(F.array(condition))).where("_keep").drop("_keep")
 
 
+def failing_rows(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """The rows for which some check isn't true, with the names of those checks as ``problems``."""
+    problems = F.array(*(F.when(holds, None).otherwise(name) for name, holds in checks.items()))
+    return where_derived(rows, ~all_hold(checks.values())).withColumn("problems", F.array_compact(problems))
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **merged: Column) -> DataFrame:
     """Each key's row that is highest in the ``order`` columns, where null is lowest.
 

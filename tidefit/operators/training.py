@@ -2,7 +2,7 @@
 
 MLlib fits one model at a time, so a grid of 16 candidates over 3 folds reads the data about five
 hundred times. Here every unfinished model takes its next step in each pass, and the same work
-takes five or six.
+takes fewer than ten.
 """
 
 from __future__ import annotations

@@ -7,9 +7,8 @@ which is what scoring needs.
 
 from __future__ import annotations
 
-import operator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +16,10 @@ from pyspark.sql import functions as F
 from tidefit.functions.missing import is_finite
 from tidefit.functions.scores import is_label
 from tidefit.functions.text import word_before_full_stop
-from tidefit.functions.values import fill_by_group, flag, row_sum
+from tidefit.functions.values import all_hold, fill_by_group, flag, row_sum
 from tidefit.operators.impute import GroupMeanImputer, ModeImputer, NonFiniteToNull
 from tidefit.operators.indexing import CategoryIndexer
-from tidefit.operators.rows import where_derived
+from tidefit.operators.rows import failing_rows, where_derived
 from tidefit.operators.stages import Chain, Stage
 from tidefit.operators.tuning import settings_grid
 from tidefit.passengers.tables import LABEL
@@ -120,12 +119,13 @@ def feature_columns() -> list[Column]:
     return [F.expr(f"double({name}) AS {name}") for name in FEATURES]
 
 
-def soundness() -> dict[str, Column]:
+def soundness(with_label: bool = False) -> dict[str, Column]:
     """For each column of a cleaned row that features are made from, whether its value will do."""
-    return {
-        **{name: is_finite(F.col(name)) for name in ("age", "fare")},
-        **{name: F.isnotnull(name) for name in ("pclass", "sibsp", "parch", "sex", "name")},
-    }
+    checks = {name: is_finite(F.col(name)) for name in ("age", "fare")}
+    checks |= {name: F.isnotnull(name) for name in ("pclass", "sibsp", "parch", "sex", "name")}
+    if with_label:
+        checks[LABEL] = is_label(F.col(LABEL))
+    return checks
 
 
 class FixedRecipe:
@@ -134,24 +134,24 @@ class FixedRecipe:
     def __init__(self, people: DataFrame) -> None:
         cleaning = fixed_cleaning()
         self._cleaned = cleaning.transform(people)
-        index = CategoryIndexer(CATEGORIES).fit(self._cleaned)
-        self.encoder = Chain([*cleaning.stages, index])
-        self._encoded = index.transform(self._cleaned)
-        self._is_complete = reduce(operator.and_, soundness().values())
+        self._index = CategoryIndexer(CATEGORIES).fit(self._cleaned)
+        self.encoder = Chain([*cleaning.stages, self._index])
 
     def complete_rows(self) -> DataFrame:
         """The encoded rows that have all ten features."""
-        return where_derived(self._encoded, self._is_complete)
+        return self._index.transform(where_derived(self._cleaned, all_hold(soundness().values())))
 
     def incomplete_rows(self) -> DataFrame:
-        return where_derived(self._cleaned, flag(self._is_complete) == 0)
+        """The other rows, cleaned, with their ``problems``."""
+        return failing_rows(self._cleaned, soundness())
 
     def examples(self) -> DataFrame:
         """The complete rows that also have a label of 0 or 1."""
         return self.complete_rows().where(is_label(F.col(LABEL)))
 
     def non_examples(self) -> DataFrame:
-        return where_derived(self._cleaned, flag(self._is_complete & is_label(F.col(LABEL))) == 0)
+        """The other rows, cleaned, with their ``problems``."""
+        return failing_rows(self._cleaned, soundness(with_label=True))
 
 
 def fit_learned_recipe(people: DataFrame) -> Chain:

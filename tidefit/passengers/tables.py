@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tidefit.sources.csv_files import read_csv, read_lines
 from tidefit.sources.csv_records import RecordFormat
-from tidefit.sources.storage import Location, materialized
+from tidefit.sources.storage import Location
 
 KEY = "passenger_id"
 LABEL = "survived"
@@ -77,7 +77,7 @@ def read_manifest_lines(spark: SparkSession, source: str) -> DataFrame:
     """The numbered lines of the manifests: a data folder's ``manifest_lines``, or else raw CSV files."""
     if (Location(spark, source) / "manifest_lines.parquet").exists():
         return read_table(spark, source, "manifest_lines")
-    return materialized(read_lines(spark, source))
+    return read_lines(spark, source)
 
 
 def manifest_format() -> RecordFormat:

@@ -6,21 +6,17 @@ Whatever is learned comes from the labelled table alone, and is applied to both
 from __future__ import annotations
 
 import logging
-import operator
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidefit.functions.missing import is_finite, is_missing
-from tidefit.functions.scores import is_label
-from tidefit.functions.values import flag
 from tidefit.operators.hot_keys import left_join_unique
 from tidefit.operators.impute import GroupMeanImputer, ModeImputer, SparseColumnDropper
 from tidefit.operators.profile import count_values
-from tidefit.operators.rows import where_derived
+from tidefit.operators.rows import failing_rows
 from tidefit.passengers.preparation import AddTitle, filled_port, fixed_cleaning, soundness
-from tidefit.passengers.tables import KEY, LABEL, read_everyone, read_table
+from tidefit.passengers.tables import KEY, read_everyone, read_table
 from tidefit.plans.profiling import missing_by_table
 from tidefit.sources.local import local_table, log_preview
 from tidefit.sources.storage import output_folder
@@ -125,11 +121,7 @@ def unusable_training_rows(spark: SparkSession, data_dir: str, output_dir: str |
     Writes the affected rows, cleaned, as ``unusable_rows``, and the report ``problem_counts``.
     """
     output, passengers = output_folder(spark, output_dir), read_table(spark, data_dir, "passengers")
-    checks = {LABEL: is_label(F.col(LABEL)), **soundness()}
-    failures = F.array(*(F.when(sound, None).otherwise(name) for name, sound in checks.items()))
-    cleaned = fixed_cleaning().transform(passengers)
-    unusable = where_derived(cleaned, flag(reduce(operator.and_, checks.values())) == 0)
-    unusable = unusable.withColumn("problems", F.array_compact(failures))
+    unusable = failing_rows(fixed_cleaning().transform(passengers), soundness(with_label=True))
     problems = publish(unusable, output / "unusable_rows").select(KEY, F.explode("problems").alias("problem"))
     counts = publish(problems.groupBy("problem").agg(F.count("*").alias("n")), output / "problem_counts")
     log_preview(log, "Unusable values by column", counts)

@@ -55,6 +55,8 @@ def submission_grading(spark: SparkSession, data_dir: str) -> DataFrame:
     graded = people.join(outcomes, KEY)
     totals = graded.selectExpr("struct(count(*) AS n_graded, count_if(baseline = outcome) AS baseline_correct)")
 
+    # The ranking is over one row per submission, however long the files are.
+    place = F.rank().over(Window.orderBy(F.desc("n_correct")))
     guess = F.when(is_label(F.col(LABEL)), F.col(LABEL))
     return (
         read_table(spark, data_dir, "submissions")
@@ -70,7 +72,7 @@ def submission_grading(spark: SparkSession, data_dir: str) -> DataFrame:
             "n_answered",
             "n_correct",
             F.try_divide("n_correct", "totals.n_graded").alias("accuracy"),
-            F.rank().over(Window.orderBy(F.desc("n_correct"))).alias("place"),
+            place.alias("place"),
             F.expr("n_correct > totals.baseline_correct AS beats_baseline"),
         )
     )

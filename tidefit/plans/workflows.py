@@ -93,9 +93,8 @@ def model_training_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     training = _train_on_manifests(data_dir, output_folder(spark, output_dir))
     train = training.training_rows.select(KEY, LABEL, F.lit("train").alias("side"))
-    test = training.test_scores.withColumn("side", F.lit("test"))
     metrics = {name: F.lit(training.test_metrics[name]).cast("double") for name in ("accuracy", "weighted_precision")}
-    return train.unionByName(test, allowMissingColumns=True).withColumns(metrics)
+    return train.unionByName(training.test_scores, allowMissingColumns=True).withColumns(metrics)
 
 
 def roc_evaluation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -104,7 +103,7 @@ def roc_evaluation_job(spark: SparkSession, data_dir: str, output_dir: str | Non
     Writes all that ``model_training_job`` does, and every point of the curve as ``roc_curve``.
     """
     output = output_folder(spark, output_dir)
-    points = Ranking(_as_pairs(_train_on_manifests(data_dir, output).test_scores)).points()
+    points = Ranking(_as_pairs(_train_on_manifests(data_dir, output).test_scores), by=["side"]).points()
     curve = publish(from_origin(points, by=[]).select("*", *rates()), output / "roc_curve")
     return roc_plot(curve, by=[])
 
@@ -151,8 +150,8 @@ def _train_on_manifests(source: str, output: Location) -> _Training:
         lambda: publish(recipe.non_examples(), output / "unusable_rows"),
     )
 
-    scored = tuning.refit.model.transform(examples.where(~is_train))
-    scored = publish(scored.select(KEY, LABEL, "probability", "prediction"), output / "test_scores")
+    scored = tuning.refit.model.transform(examples.where(~is_train)).withColumn("side", F.lit("test"))
+    scored = publish(scored.select(KEY, LABEL, "side", "probability", "prediction"), output / "test_scores")
     metrics = class_metrics_of(confusion_counts(_as_pairs(scored), by=[]), by=[]).first()
     chosen = tuning.winner.as_record()
     publish_stage(Chain([recipe.encoder, tuning.refit.model]), output / "model", chosen=chosen, test=metrics.asDict())
@@ -162,4 +161,4 @@ def _train_on_manifests(source: str, output: Location) -> _Training:
 
 
 def _as_pairs(scored: DataFrame) -> DataFrame:
-    return scored.selectExpr("probability AS score", f"{LABEL} AS label")
+    return scored.selectExpr("side", "probability AS score", f"{LABEL} AS label")

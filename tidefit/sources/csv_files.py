@@ -60,27 +60,25 @@ def publish_csv(
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as ``(file_name, line_no, line)``, with lines counted from 1 within each file.
+    """A text file or folder as ``(file_name, line_no, line)``, with lines counted from 1 in each file.
 
     A large file is read by many tasks. Each split numbers its own lines, and adds the line
     counts of the splits before it, so no task ever handles a whole file.
     """
-    split = ["file_name", "split_start"]
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line"),
-    )
-    up_to_split = Window.partitionBy("file_name").orderBy("split_start")
+    split = ["file_path", "file_block_start"]
+    lines = spark.read.text(path).select(*(f"_metadata.{name}" for name in split), F.col("value").alias("line"))
+    up_to_split = Window.partitionBy("file_path").orderBy("file_block_start")
     offsets = (
         lines.groupBy(*split)
         .count()
         .select(*split, (F.sum("count").over(up_to_split) - F.col("count")).alias("lines_before"))
     )
     in_split = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
+    # The path is a URI, in which a plus sign is not a space.
+    file_name = F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name")
     return (
         lines.withColumn("read_order", F.monotonically_increasing_id())
         .withColumn("in_split", in_split)
         .join(offsets, split)
-        .select("file_name", (F.col("lines_before") + F.col("in_split")).alias("line_no"), "line")
+        .select(file_name, (F.col("lines_before") + F.col("in_split")).alias("line_no"), "line")
     )
