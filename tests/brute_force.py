@@ -72,11 +72,6 @@ class Problem:
         weights = point[1:] / scale
         return np.array([point[0] - weights @ mean, *weights])
 
-    def gap_closed(self, coefficients):
-        """The share of the way from the intercept-only model's objective to the minimum."""
-        start = self.objective(self.intercept_only())
-        return (start - self.objective(coefficients)) / (start - self.objective(self.minimiser()))
-
 
 def weighted_metric(labels, predictions, f1=True):
     """The weighted F1, or else the weighted precision."""

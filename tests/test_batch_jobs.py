@@ -111,9 +111,11 @@ def test_preview_is_also_logged_as_a_text_table(spark, small, caplog):
     assert f"|{first.passenger_id}" in caplog.text
 
 
-def test_split_is_fair_in_every_group_and_written_as_two_tables(spark, typical, tmp_path):
-    sides = splits.train_test_split(spark, typical, str(tmp_path)).drop("survived").toPandas()
-    people = arrow_table(typical, "passengers").to_pandas().merge(sides, how="outer", validate="1:1")
+@pytest.mark.parametrize("tables", ["typical", "awkward"])
+def test_split_is_fair_in_every_group_and_written_as_two_tables(spark, request, tables, tmp_path):
+    source = request.getfixturevalue(tables)
+    sides = splits.train_test_split(spark, source, str(tmp_path)).drop("survived").toPandas()
+    people = arrow_table(source, "passengers").to_pandas().merge(sides, how="outer", validate="1:1")
     people["late_id"] = people.passenger_id > people.passenger_id.median()
     assert set(people.side) == {"train", "test"}
     for name in ("survived", "pclass", "sex", "ticket", "late_id"):

@@ -41,9 +41,11 @@ def test_a_join_on_hot_keys_is_whole_and_even(spark, lopsided):
     assert largest_task_share(joined) < 0.15
 
 
-def test_a_salted_join_gives_every_pair_once_and_is_even(spark, lopsided):
-    partners = [(key, copy) for key in ["hot", None, *map(str, range(5000))] for copy in (1, 2)]
-    joined = join_salted(lopsided, frame(spark, "key string, copy int", *partners), "key", unique_id="id")
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_a_salted_join_gives_every_pair_once_and_is_even(spark, lopsided, hot_side):
+    keys = ["hot", None, *map(str, range(5000))]
+    partners = frame(spark, "key string, copy int", *[(key, copy) for key in keys for copy in (1, 2)])
+    joined = join_salted(lopsided, partners, "key") if hot_side == "left" else join_salted(partners, lopsided, "key")
     expected = [(k, copy) for k in range(N) if k % 3 != 1 for copy in (1, 2)]
     assert sorted(joined.select("id", "copy").collect()) == expected
     assert largest_task_share(joined) < 0.2

@@ -15,7 +15,10 @@ from tests.brute_force import (
 )
 from tests.support import arrow_table, assert_same_rows, query, write_tables
 from tidefit.operators import training as training_operators
+from tidefit.operators.mllib_tuning import mllib_tuner
 from tidefit.operators.stages import read_published_stage
+from tidefit.operators.tuning import settings_grid
+from tidefit.operators.vectors import assemble
 from tidefit.passengers import sql
 from tidefit.passengers.tables import read_table
 from tidefit.plans import steps, training
@@ -33,6 +36,12 @@ def assert_minimises(row, problem):
     assert row.objective == pytest.approx(problem.objective(problem.minimiser()), rel=1e-6)
 
 
+def assert_within_tolerance(coefficients, rows, settings):
+    problem = Problem(rows, settings.strength, settings.l1_share)
+    minimum = problem.objective(problem.minimiser())
+    assert problem.objective(coefficients) == pytest.approx(minimum, rel=2 * settings.tol)
+
+
 def f1_on(rows, row):
     return weighted_metric(rows.survived, Problem(rows).probabilities(coefficients_in(row)) > 0.5)
 
@@ -76,14 +85,12 @@ def test_tuning_judges_all_candidates_and_refits_the_first_best(spark, folder, t
         problem = Problem(fit, row.strength, row.l1_share)
         assert (row.n_fit, row.n_validation) == (len(fit), len(validation))
         assert row.objective == pytest.approx(problem.objective(coefficients_in(row)), rel=1e-10)
-        assert problem.objective(problem.minimiser()) == pytest.approx(row.objective, rel=2 * row.tol)
+        assert_within_tolerance(coefficients_in(row), fit, row)
         assert row.validation_f1 == pytest.approx(f1_on(validation, row))
 
     winner = max(rows, key=lambda row: row.validation_f1)
     assert [row for row in rows if row.chosen] == [winner]
-    both = Problem(examples[examples.role != "test"], winner.strength, winner.l1_share)
-    refitted = saved_coefficients(spark, tmp_path)
-    assert both.objective(refitted) == pytest.approx(both.objective(both.minimiser()), rel=2 * winner.tol)
+    assert_within_tolerance(saved_coefficients(spark, tmp_path), examples[examples.role != "test"], winner)
 
 
 def test_tuning_resumes_without_refitting_finished_candidates(spark, small, tmp_path, monkeypatch):
@@ -120,19 +127,19 @@ def test_fits_recorded_for_other_rows_are_not_reused(spark, small, tmp_path):
     assert_same_rows(rerun.collect(), training.tuning_report(spark, other).collect())
 
 
-def test_cross_validation_holds_out_each_fold(spark, small, tmp_path):
-    examples = examples_of(small).query("role != 'test'")
-    rows = sorted(training.cross_validation_report(spark, small, str(tmp_path)).collect())
+def test_cross_validation_holds_out_each_fold(spark, folder, tmp_path):
+    examples = examples_of(folder).query("role != 'test'")
+    rows = sorted(training.cross_validation_report(spark, folder, str(tmp_path)).collect())
     assert [(row.candidate, row.fold) for row in rows] == [(c, fold) for c in range(16) for fold in range(3)]
     for row in rows:
         held_out, others = examples[examples.fold == row.fold], examples[examples.fold != row.fold]
-        assert Problem(others, row.strength, row.l1_share).gap_closed(coefficients_in(row)) > 0.99
+        assert_within_tolerance(coefficients_in(row), others, row)
         assert (row.n_held_out, row.fold_f1) == (len(held_out), pytest.approx(f1_on(held_out, row)))
         assert row.mean_f1 == pytest.approx(np.mean([r.fold_f1 for r in rows if r.candidate == row.candidate]))
 
     winner = max(rows, key=lambda row: row.mean_f1)
     assert [row.candidate for row in rows if row.chosen] == [winner.candidate] * 3
-    assert Problem(examples, winner.strength, winner.l1_share).gap_closed(saved_coefficients(spark, tmp_path)) > 0.99
+    assert_within_tolerance(saved_coefficients(spark, tmp_path), examples, winner)
 
 
 def test_out_of_fold_scores_come_from_the_other_folds(spark, folder):
@@ -236,16 +243,16 @@ def test_reports_on_no_examples_keep_their_shape(spark, empty, job, n_rows):
     assert job(spark, empty).count() == n_rows
 
 
-def test_grid_summaries_agree_with_the_full_reports(spark, small):
-    report = training.tuning_report(spark, small).toPandas()
-    effects = steps.grid_axis_effects(spark, small).collect()
+def test_grid_summaries_agree_with_the_full_reports(spark, folder):
+    report = training.tuning_report(spark, folder).toPandas()
+    effects = steps.grid_axis_effects(spark, folder).collect()
     assert len(effects) == 8
     for row in effects:
         f1s = report.validation_f1[report[row.axis] == row.value]
         assert (row.n_candidates, row.mean_f1, row.best_f1) == (8, pytest.approx(f1s.mean()), f1s.max())
 
-    folds = training.cross_validation_report(spark, small).toPandas().groupby("candidate").fold_f1
-    summary = steps.cross_validation_summary(spark, small).select("candidate", "mean_f1", "f1_stddev")
+    folds = training.cross_validation_report(spark, folder).toPandas().groupby("candidate").fold_f1
+    summary = steps.cross_validation_summary(spark, folder).select("candidate", "mean_f1", "f1_stddev")
     assert_same_rows(summary.collect(), folds.agg(["mean", "std"]).itertuples())
 
 
@@ -255,6 +262,16 @@ def test_mllib_tuning_finds_an_equally_good_model(spark, typical):
     assert chosen.validation_f1 == pytest.approx(ours.validation_f1, abs=0.03)
 
 
+def test_mllib_tuning_refits_the_first_best_candidate_on_all_rows(spark, awkward):
+    vectors = assemble(steps.assembled_features(spark, awkward), FEATURES)
+    grid = settings_grid(strength=(0.001, 0.1), l1_share=(0.75,), max_iter=(10,))
+    tuned = mllib_tuner("survived", grid).fit(vectors)
+    winner, refitted = grid[np.argmax(tuned.validationMetrics)], tuned.bestModel
+    problem = Problem(examples_of(awkward), winner.strength, winner.l1_share)
+    reached = problem.objective(np.array([refitted.intercept, *refitted.coefficients]))
+    assert reached == pytest.approx(problem.objective(problem.minimiser()), rel=1e-3)
+
+
 def test_a_fresh_model_scores_every_unlabelled_passenger(spark, folder):
     labelled, new = learned_features(folder)
     scores = steps.fresh_model_scores(spark, folder).toPandas().set_index("passenger_id").loc[new.passenger_id]

@@ -23,6 +23,11 @@ from tidefit.sources.versions import read_published, require_version
 MANIFEST_EXAMPLES = sql.examples(f"({ingest_sql.ACCEPTED_RECORDS})")
 
 
+@pytest.fixture(params=["typical", "awkward"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def write_manifest_files(folder, target):
     """Lay the folder's manifest lines out as the CSV files they came from."""
     target.mkdir()
@@ -48,10 +53,10 @@ def test_feature_job_accounts_for_every_record(spark, small, tmp_path, caplog):
     assert all(report in caplog.text for report in ("missing_values", "age_by_title", "port_counts"))
 
 
-def test_training_job_is_as_accurate_on_test_rows_as_the_best_fit(spark, typical, tmp_path, caplog):
+def test_training_job_returns_every_example_and_judges_the_test_rows(spark, folder, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "tidefit"):
-        rows = workflows.model_training_job(spark, typical, str(tmp_path)).toPandas()
-    examples, test = examples_of(typical, MANIFEST_EXAMPLES), rows[rows.side == "test"]
+        rows = workflows.model_training_job(spark, folder, str(tmp_path)).toPandas()
+    examples, test = examples_of(folder, MANIFEST_EXAMPLES), rows[rows.side == "test"]
     assert_same_rows(zip(rows.passenger_id, rows.survived), zip(examples.passenger_id, examples.survived))
     assert len(test) / len(rows) == pytest.approx(0.2, abs=2 / math.sqrt(len(rows)))
     assert rows[rows.side == "train"][["probability", "prediction"]].isna().all(axis=None)
@@ -60,16 +65,14 @@ def test_training_job_is_as_accurate_on_test_rows_as_the_best_fit(spark, typical
     (accuracy,), (precision,) = set(rows.accuracy), set(rows.weighted_precision)
     assert accuracy == pytest.approx(np.mean(test.prediction == test.survived))
     assert precision == pytest.approx(weighted_metric(test.survived, test.prediction, f1=False))
-    best = Problem(examples)
-    assert accuracy == pytest.approx(np.mean((best.margins(best.minimiser()) > 0) == best.y), abs=0.03)
 
     unusable = read_published(Location(spark, tmp_path) / "unusable_rows").count()
-    assert len(rows) + unusable == len(query(typical, ingest_sql.ACCEPTED_RECORDS))
+    assert len(rows) + unusable == len(query(folder, ingest_sql.ACCEPTED_RECORDS))
     assert "Scored test rows" in caplog.text
 
 
-def test_roc_job_plots_the_curve_of_its_test_scores(spark, typical, tmp_path):
-    rows = sorted(workflows.roc_evaluation_job(spark, typical, str(tmp_path)).collect())
+def test_roc_job_plots_the_curve_of_its_test_scores(spark, folder, tmp_path):
+    rows = sorted(workflows.roc_evaluation_job(spark, folder, str(tmp_path)).collect())
     output = Location(spark, tmp_path)
     test = read_published(output / "test_scores").toPandas()
     positive, negative = (test.probability[test.survived == label].to_numpy() for label in (1, 0))
@@ -82,8 +85,15 @@ def test_roc_job_plots_the_curve_of_its_test_scores(spark, typical, tmp_path):
         tp = max((tp for fp, tp in points if 100 * fp <= step * len(negative)), default=0)
         expected.append((step, step / 100, tp / len(positive), step / 100, area, len(positive), len(negative)))
     assert_same_rows(rows, expected)
+
+
+def test_the_tuned_model_is_as_good_on_test_rows_as_the_best_fit(spark, typical):
     best = Problem(examples_of(typical, MANIFEST_EXAMPLES))
-    assert area == pytest.approx(pair_wins(best.y, best.margins(best.minimiser())).mean(), abs=0.03)
+    margins = best.margins(best.minimiser())
+    accuracy = workflows.model_training_job(spark, typical).first().accuracy
+    assert accuracy == pytest.approx(np.mean((margins > 0) == best.y), abs=0.03)
+    area = workflows.roc_evaluation_job(spark, typical).first().auc
+    assert area == pytest.approx(pair_wins(best.y, margins).mean(), abs=0.03)
 
 
 def test_roc_job_has_no_rates_without_both_classes(spark, small, empty, tmp_path):
@@ -95,9 +105,7 @@ def test_roc_job_has_no_rates_without_both_classes(spark, small, empty, tmp_path
         assert {(row.tpr, row.auc, row.negatives) for row in rows} == {(None, None, 0)}
 
 
-@pytest.mark.parametrize("tables", ["small", "awkward"])
-def test_export_job_writes_one_prediction_per_passenger(spark, request, tables, tmp_path):
-    folder = request.getfixturevalue(tables)
+def test_export_job_writes_one_prediction_per_passenger(spark, folder, tmp_path):
     workflows.prediction_export_job(spark, folder, str(tmp_path))
     rows = workflows.prediction_export_job(spark, folder, str(tmp_path)).toPandas().set_index("passenger_id")
 

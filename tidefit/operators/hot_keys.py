@@ -37,9 +37,9 @@ class HotKeys:
     def holds_row(self) -> Column:
         return F.xxhash64(*self.keys).isin(self.hashes)
 
-    def salt(self, unique_id: str, ways: int) -> Column:
-        """Deals the rows of a hot key out ``ways`` ways; 0 for all other rows."""
-        return F.when(self.holds_row(), F.pmod(F.hash(unique_id), F.lit(ways))).otherwise(0)
+    def salt(self, row_id: Sequence[str], ways: int) -> Column:
+        """Deals a hot key's rows out ``ways`` ways by the columns that tell them apart; 0 for other rows."""
+        return F.when(self.holds_row(), F.pmod(F.hash(*row_id), F.lit(ways))).otherwise(0)
 
     def every_salt(self, ways: int) -> Column:
         """Repeats a row once for each salt that its key can have."""
@@ -80,18 +80,22 @@ def left_join_unique(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     )
 
 
-def join_salted(rows: DataFrame, partners: DataFrame, key: str, unique_id: str) -> DataFrame:
-    """An inner join in which a key may have very many ``rows`` and any number of ``partners``.
+def join_salted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join of two tables of distinct rows, in either of which a key may be hot.
 
-    A hot key's rows are dealt out over many tasks by ``unique_id``, and its partners go to each.
+    A hot key's rows are dealt out over many tasks, and its partners on the other side go to each.
     """
-    small = within_broadcast_threshold(rows) or within_broadcast_threshold(partners)
-    hot = None if small else find_hot_keys(rows, [key])[0]
-    if not hot:
-        return rows.join(partners, key)
-    ways = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
-    salted = rows.withColumn("_salt", hot.salt(unique_id, ways))
-    return salted.join(partners.withColumn("_salt", hot.every_salt(ways)), [key, "_salt"]).drop("_salt")
+    if within_broadcast_threshold(left) or within_broadcast_threshold(right):
+        return left.join(right, key)
+    ways = _SALTS_PER_TASK * shuffle_width(left.sparkSession)
+    (hot_left,), (hot_right,) = find_hot_keys(left, [key]), find_hot_keys(right, [key])
+    left = left.withColumn("_left_salt", hot_left.salt(left.columns, ways))
+    right = right.withColumn("_right_salt", hot_right.salt(right.columns, ways))
+    return (
+        left.withColumn("_right_salt", hot_right.every_salt(ways))
+        .join(right.withColumn("_left_salt", hot_left.every_salt(ways)), [key, "_left_salt", "_right_salt"])
+        .drop("_left_salt", "_right_salt")
+    )
 
 
 def with_group_sizes(rows: DataFrame, groups: Mapping[str, Sequence[str]], unique_id: str) -> DataFrame:
@@ -111,7 +115,7 @@ def with_group_sizes(rows: DataFrame, groups: Mapping[str, Sequence[str]], uniqu
             .groupBy(F.struct(*hot.keys).alias("_hot_group"))
             .agg(F.count("*").alias("_hot_size"))
         )
-        scattered = Window.partitionBy(*hot.keys, hot.salt(unique_id, ways))
+        scattered = Window.partitionBy(*hot.keys, hot.salt([unique_id], ways))
         sized = (
             sized.join(F.broadcast(hot_sizes), F.struct(*hot.keys) == F.col("_hot_group"), "left")
             .withColumn(name, F.coalesce("_hot_size", F.count("*").over(scattered)))

@@ -26,7 +26,7 @@ from tidefit.passengers.preparation import FEATURES, GRID, FixedRecipe
 from tidefit.passengers.records import confirmed_outcomes
 from tidefit.passengers.tables import KEY, LABEL, read_table
 from tidefit.sources.local import local_table
-from tidefit.sources.storage import output_folder
+from tidefit.sources.storage import materialized, output_folder
 
 __all__ = [
     "logistic_fit",
@@ -217,7 +217,8 @@ def retrain_with_outcomes(spark: SparkSession, data_dir: str, output_dir: str |
     outcomes = confirmed_outcomes(read_table(spark, data_dir, "outcomes"))
     confirmed = read_table(spark, data_dir, "new_passengers").join(outcomes, KEY).withColumn("part", F.lit(added))
     labelled = read_table(spark, data_dir, "passengers").withColumn("part", F.lit(old))
-    recipe = FixedRecipe(labelled.unionByName(confirmed))
+    # The dictionaries and the fit each read the rows, so the join is stored rather than run twice.
+    recipe = FixedRecipe(labelled.unionByName(materialized(confirmed)))
     with TrainingSet(recipe.examples(), FEATURES, LABEL, F.col("part")) as examples:
         (fit,) = fit_together(examples, [FitRequest(parts=(old, added))])
         counts = {"n_old": examples.moments([old]).n, "n_added": examples.moments([added]).n}

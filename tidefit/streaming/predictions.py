@@ -93,8 +93,8 @@ def stream_outcome_match(
         )
         all_outcomes = outcome_log.read_days(range(recorded.start, recorded.stop + MATCH_DAYS), before=number + 1)
         old_predictions = prediction_log.read_days(range(confirmed.start - MATCH_DAYS, confirmed.stop), before=number)
-        of_new_predictions = _matches(join_salted(new_predictions, all_outcomes, KEY, unique_id="record_id"))
-        of_new_outcomes = _matches(join_salted(old_predictions, new_outcomes, KEY, unique_id="record_id"))
+        of_new_predictions = _matches(join_salted(new_predictions, all_outcomes, KEY))
+        of_new_outcomes = _matches(join_salted(old_predictions, new_outcomes, KEY))
         matches.append(of_new_predictions.union(of_new_outcomes), number)
 
     job.for_each_batch("matches", predictions.unionByName(outcomes, allowMissingColumns=True), match)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidefit.sources.local import local_table
 from tidefit.sources.storage import Location
@@ -16,12 +16,16 @@ from tidefit.sources.versions import current_version, publish
 Reader = Callable[[], DataFrame]
 BatchAction = Callable[[DataFrame, int], object]
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 8
+
 
 class StreamJob:
     """The queries of one job. Each writes an output of its name, with a checkpoint in ``checkpoints``."""
 
     def __init__(self, output: Location) -> None:
         self.output = output
+        self._with_small_state: set[str] = set()
         self._writers: dict[str, DataStreamWriter] = {}
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Reader:
@@ -47,6 +51,7 @@ class StreamJob:
     def keep_current(self, name: str, aggregate: DataFrame) -> Reader:
         """Publish a small aggregate whole after every batch."""
         output = self.output / name
+        self._with_small_state.add(name)
         writer = aggregate.writeStream.outputMode("complete")
         self._writers[name] = writer.foreachBatch(lambda batch, _: publish(batch, output))
 
@@ -64,11 +69,24 @@ class StreamJob:
         """Run all queries side by side until they have processed what has arrived."""
         queries = []
         try:
-            for name, writer in self._writers.items():
-                checkpoint = self.output / "checkpoints" / name
-                queries.append(writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start())
+            for name in self._writers:
+                queries.append(self._start(name))
             for query in queries:
                 query.awaitTermination()
         finally:
             for query in queries:
                 query.stop()
+
+    def _start(self, name: str) -> StreamingQuery:
+        checkpoint = self.output / "checkpoints" / name
+        writer = self._writers[name].option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
+        if name not in self._with_small_state:
+            return writer.start()
+        # A query copies this setting when it starts, and then commits that many state stores in every batch.
+        settings = self.output.spark.conf
+        usual = settings.get(_PARTITIONS_SETTING)
+        settings.set(_PARTITIONS_SETTING, min(int(usual), _SMALL_STATE_PARTITIONS))
+        try:
+            return writer.start()
+        finally:
+            settings.set(_PARTITIONS_SETTING, usual)
