@@ -38,11 +38,12 @@ def write_tables(folder, base, **replaced):
 
 def query(folder, statement):
     """The statement as a DuckDB relation over the folder's tables."""
+    connection = duckdb.connect()
     for name in SCHEMAS:
         path = Path(folder) / f"{name}.parquet"
         files = path / "*.parquet" if path.is_dir() else path
-        duckdb.execute(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM '{files}'")
-    return duckdb.sql(statement)
+        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+    return connection.sql(statement)
 
 
 def frame(spark, schema, *rows):

@@ -1,15 +1,19 @@
 """Every job with an exact result returns what its SQL statement does, on typical, awkward and no rows."""
 
+from functools import partial
+
 import pytest
 
 from tests.job_statements import BATCH, STREAMING
 from tests.support import assert_matches_sql
+from tidefit.session import side_by_side
 
 STATEMENTS = BATCH | STREAMING
 
 
-@pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, request, job, tables):
-    folder = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
+def test_job_matches_its_statement(spark, job, typical, awkward, empty):
+    def check(folder):
+        assert_matches_sql(job(spark, folder), folder, STATEMENTS[job])
+
+    side_by_side(spark, *(partial(check, folder) for folder in (typical, awkward, empty)))

@@ -1,7 +1,9 @@
 """Imputers, dictionaries and bins: what they learn, at either size of table, and that they can be saved."""
 
 import math
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -141,3 +143,17 @@ def test_stages_mix_with_mllib_stages_in_a_saved_pipeline(spark, small, tmp_path
     model.save(str(tmp_path / "model"))
     reloaded = PipelineModel.load(str(tmp_path / "model"))
     assert column(reloaded.transform(passengers), "probability") == column(model.transform(passengers), "probability")
+
+
+def test_the_example_in_the_readme_runs(spark, capsys):
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    (example,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "customers" in code)
+    customers = spark.range(2000).selectExpr(
+        "id AS customer_id",
+        "string(id % 7) AS region",
+        "if(id % 11 = 0, NULL, string(id % 3)) AS plan",
+        "if(id % 13 = 0, NULL, id % 100) AS income",
+        "int(id % 100 < 30) AS churned",
+    )
+    exec(example, {"customers": customers})
+    assert re.search(r"\|\s*0\.9\d*\|", capsys.readouterr().out)

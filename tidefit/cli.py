@@ -45,15 +45,21 @@ _JOB_OPTIONS = {
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tidefit", description="Run one job, and publish its result.")
+    parser = argparse.ArgumentParser(prog="tidefit", description="Run one job, and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--input", required=True, help="the folder of the input tables")
+        command.add_argument("--input", required=True, help="the folder of the input tables, or the CSV manifests")
         command.add_argument("--output", required=True, help="the folder to write in; reuse it to resume or rerun")
         command.add_argument("--show", type=int, default=PREVIEW_ROWS, help="how many rows of the result to print")
+        command.add_argument(
+            "--result",
+            action=argparse.BooleanOptionalAction,
+            default=inspect.getmodule(job) in _BATCH,
+            help="also publish a copy of what the job returns; the default for batch jobs",
+        )
         for parameter, details in _JOB_OPTIONS.items():
             if parameter in inspect.signature(job).parameters:
                 command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **details)
@@ -69,7 +75,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     offered = {**vars(arguments), "output_dir": arguments.output}
     options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     spark = build_session(f"tidefit {arguments.job}")
-    output = Location(spark, arguments.output) / "result"
-    result = publish(job(spark, arguments.input, **options), output)
+    result = job(spark, arguments.input, **options)
+    if arguments.result:
+        output = Location(spark, arguments.output) / "result"
+        result = publish(result, output)
+        print(f"The result is in {require_version(output).folder}")
     print(Preview(result, arguments.show).text())
-    print(f"The result is in {require_version(output).folder}")

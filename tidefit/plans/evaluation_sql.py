@@ -4,8 +4,8 @@ from tidefit.passengers import sql
 
 _POINTS = f"""(
 SELECT DISTINCT scorer, score AS threshold,
-       count(*) FILTER (label = 1) OVER falling AS tp, count(*) FILTER (label = 0) OVER falling AS fp,
-       count(*) FILTER (label = 1) OVER whole AS positives, count(*) FILTER (label = 0) OVER whole AS negatives
+       (sum(label) OVER falling)::BIGINT AS tp, (sum(1 - label) OVER falling)::BIGINT AS fp,
+       (sum(label) OVER whole)::BIGINT AS positives, (sum(1 - label) OVER whole)::BIGINT AS negatives
 FROM {sql.USABLE_SCORES}
 WINDOW falling AS (PARTITION BY scorer ORDER BY score DESC), whole AS (PARTITION BY scorer))"""
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import logging
 from collections.abc import Iterable, Mapping
 from typing import Any
@@ -65,9 +63,7 @@ class Preview:
 
     def text(self) -> str:
         """A table drawn in characters, with no value cut short."""
-        with contextlib.redirect_stdout(io.StringIO()) as drawn:
-            self.table.show(self._n, truncate=False)
-        return drawn.getvalue().rstrip("\n")
+        return self.table._jdf.showString(self._n, 0, False).rstrip("\n")
 
 
 def log_preview(log: logging.Logger, heading: str, table: DataFrame, n: int = PREVIEW_ROWS) -> None:
