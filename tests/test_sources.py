@@ -167,6 +167,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one():
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session).path == shared_folder(session).path == chosen[1]
+
+
 def test_local_results_are_bounded(spark):
     assert collect_if_few(spark.range(3), 3) == [{"id": 0}, {"id": 1}, {"id": 2}]
     assert collect_if_few(spark.range(10**12), 3) is None

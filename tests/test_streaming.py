@@ -10,14 +10,16 @@ from pyspark.errors import StreamingQueryException
 
 from tests.brute_force import Problem, coefficients_in
 from tests.job_statements import STREAMING
-from tests.support import arrow_table, assert_matches_sql, query, stop_at_commit, write_tables
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, query, stop_at_commit, write_tables
 from tidefit.operators import hot_keys
 from tidefit.passengers import sql
-from tidefit.passengers.tables import manifest_format
+from tidefit.passengers.preparation import fit_learned_recipe
+from tidefit.passengers.tables import manifest_format, read_table, stream_table
 from tidefit.plans import ingest_sql
 from tidefit.sources.storage import Location
 from tidefit.sources.versions import committed_versions
 from tidefit.streaming import learning, manifests, monitoring, predictions, results_sql
+from tidefit.streaming.runner import StreamJob
 
 STREAMED = ["manifest_lines", "passenger_feed", "outcomes", "score_log", "passengers"]
 
@@ -117,6 +119,15 @@ def test_a_stop_between_the_tables_of_one_batch_loses_nothing(spark, awkward, tm
     assert_matches_sql(job(spark, folder, output, files_per_batch=1), awkward, STREAMING[job])
 
 
+def test_a_fitted_encoder_treats_a_stream_like_a_table(spark, awkward, tmp_path):
+    encoder = fit_learned_recipe(read_table(spark, awkward, "passengers"))
+    job = StreamJob(Location(spark, tmp_path))
+    read_encoded = job.append("encoded", encoder.transform(stream_table(spark, awkward, "new_passengers")))
+    job.catch_up()
+    as_batch = encoder.transform(read_table(spark, awkward, "new_passengers"))
+    assert_same_rows(read_encoded().collect(), as_batch.collect())
+
+
 def examples_by_the_saved_model(folder):
     indexes = ", ".join(f"{sql.label_position(name)} AS {name}_index" for name in ("sex", "embarked", "title"))
     statement = f"""

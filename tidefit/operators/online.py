@@ -22,8 +22,9 @@ from tidefit.operators.newton import LossTerms, Moments, Settings
 from tidefit.operators.training import Probe, evaluate_probes
 from tidefit.operators.training_set import TrainingSet
 
-# A ridge worth a hundredth of a row keeps the weights finite while the rows are still separable.
-_RIDGE_ROWS = 0.01
+# A ridge keeps the first few rows, which are often separable, from making the model overconfident.
+# Its strength is this power of the number of rows, so it soon stops mattering.
+_RIDGE_POWER = -1.5
 _MAX_ITER = 25
 _TOL = 1e-5
 
@@ -58,7 +59,7 @@ class OnlineLogistic:
                     evaluated[point] = LossTerms(*newton.add_sums(fresh, self._past_at(point, moments.mean)))
                 return evaluated[point]
 
-            settings = Settings(_RIDGE_ROWS / moments.n, 0.0, _MAX_ITER, _TOL)
+            settings = Settings(moments.n**_RIDGE_POWER, 0.0, _MAX_ITER, _TOL)
             start = self.model.coefficients if self.moments.both_labels else None
             coefficients = newton.complete(newton.search(moments, settings, start=start), terms_at).coefficients
             model = LogisticModel(self.model.features, coefficients[0], coefficients[1:])

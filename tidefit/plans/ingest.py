@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidefit.passengers.tables import MANIFEST_HEADER, manifest_format, read_manifest_lines, read_table
 from tidefit.sources.csv_files import publish_csv
 from tidefit.sources.csv_records import STATUS, infer_file_schemas
+from tidefit.sources.local import log_preview
 from tidefit.sources.storage import Location, output_folder
 from tidefit.sources.versions import publish
 
 __all__ = ["manifest_csv_load", "manifest_rejects", "manifest_schema_inference", "passenger_csv_export"]
 
+log = logging.getLogger(__name__)
+
 
 def load_manifests(source: str, output: Location) -> DataFrame:
     """Write all records as ``manifests``, in a folder for each status, and return the accepted ones."""
     records = manifest_format()
     judged = records.judge(read_manifest_lines(output.spark, source))
-    return records.accepted(publish(judged, output / "manifests", partition_by=[STATUS]))
+    written = publish(judged, output / "manifests", partition_by=[STATUS])
+    log_preview(log, "Manifest records", written.groupBy(STATUS, "reason").count())
+    return records.accepted(written)
 
 
 def manifest_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
