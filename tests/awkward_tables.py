@@ -19,11 +19,15 @@ ATTRIBUTE_VALUES = {
         *["St. Jo, Mr. Kit", "Roe, MR. Lu", "Roe, Mr", "Roe,Mr.Mo", "Mr.", "1. Roe, Ms. Ny", "Roe, éMr. Oz"],
         *['Doe, Mrs. "Pia" \\"', "  Roe , Mr. Q  ", "\tRoe, Mr.\nRu", "Roe, Mr. A\r\nB\rC", ", Mr. Su", "#", "", None],
     ],
-    "sex": [*["male", "female"] * 5, "Female", "female ", "", None, "～", "\U0001f600"],
+    "sex": [*["male", "female"] * 5, "Female", "female ", "", None, "\uff5e", "\U0001f600"],
     "age": [0.5, 4.0, 21.5, 22.0, 30.0, 30.0, 47.0, 64.5, -1.0, 0.0, 140.0, None, None, *NOT_FINITE],
     "sibsp": [0, 0, 0, 0, 0, 1, 1, 3, -1, None],
     "parch": [0, 0, 0, 0, 0, 0, 1, 1, 2, None],
-    "ticket": [*["BLOCK"] * 8, "007", "7", " 7", "a 1", "A 1", "", None, "～", "\U0001f600", *map(str, range(100, 112))],
+    "ticket": [
+        *["BLOCK"] * 8,
+        *["007", "7", " 7", "a 1", "A 1", "", None, "\uff5e", "\U0001f600"],
+        *map(str, range(100, 112)),
+    ],
     "fare": [0.0, -0.0, 7.25, 7.25, 7.25, 8.05, 13.0, 26.55, 71.2833, 512.3292, 1e-7, 0.1 + 0.2] * 2 + NOT_FINITE,
     "cabin": [None, None, None, None, None, None, "", "NaN", "C1", " B2  B4 "],
     "embarked": ["S", "S", "C", "C", "C", "C", "Q", "s", " S", "", None],
@@ -35,7 +39,7 @@ VARIED_FIELDS = [
 ]
 ODD_FIELDS = [
     *["", '""', '"1"', "+1", "-0", "007", "1.", ".5", "1e3", "-2.5E-2", "NaN", "nan", "-NaN", "Inf", "1d", "0x1"],
-    *[" 1", "1 ", "one", "1_0", "1e", "+", ".", "٣", "2147483647", "2147483648", "-2147483648"],
+    *[" 1", "1 ", "one", "1_0", "1e", "+", ".", "\u0663", "2147483647", "2147483648", "-2147483648"],
     *["9223372036854775807", "9223372036854775808", "0" * 45 + "1", "9" * 45],
     *['"a ""b"" c"', '""""', '"a"",""b"', '" a "', 'a"b', '"a"b', ' "a"', '"a', "a\\", '"a\\"', "#a", "\ta", "é"],
 ]

@@ -28,7 +28,7 @@ RECORD = "id bigint, a string, b string"
 
 def noisy_records(extra_characters):
     """Text made up for the test, of the characters that trouble CSV readers."""
-    draw, alphabet = random.Random(1), "a\", \\\t#'é\0\r﻿￿ " + extra_characters
+    draw, alphabet = random.Random(1), "a\", \\\t#'é\0\r\ufeff\uffff " + extra_characters
     return [(k, *("".join(draw.choices(alphabet, k=draw.randrange(5))) or None for _ in "ab")) for k in range(4000)]
 
 

@@ -62,10 +62,10 @@ def test_a_column_that_is_exactly_half_missing_is_kept(spark):
 
 @either_size
 def test_indexes_follow_frequency_then_code_points_and_decode_again(spark, inline_limit):
-    values = ["z", "z", "\U0001f600", "～", "b", "", None]
+    values = ["z", "z", "\U0001f600", "\uff5e", "b", "", None]
     index = CategoryIndexer(["x"], inline_limit=inline_limit).fit(frame(spark, "x string", *zip(values)))
     encoded = index.transform(frame(spark, "x string", *zip([*values[1:], "unseen"])))
-    known = [("z", 0), ("", 1), ("b", 2), ("～", 3), ("\U0001f600", 4)]
+    known = [("z", 0), ("", 1), ("b", 2), ("\uff5e", 3), ("\U0001f600", 4)]
     assert_same_rows(encoded.collect(), [*known, (None, 5), ("unseen", 5)])
     assert_same_rows(index.decode(encoded).collect(), [*known, (None, 5), (None, 5)])
 

@@ -1,12 +1,14 @@
 """Streaming jobs end with the batch result, whatever the order of arrival, the batches and the restarts."""
 
+import os
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.brute_force import Problem, coefficients_in
 from tests.job_statements import STREAMING
@@ -44,7 +46,11 @@ class Deliveries:
     def deliver(self, files=1):
         for _ in range(files):
             for name, rows in self._waiting.pop().items():
-                pq.write_table(rows, self.folder / name / f"delivery-{len(self._waiting)}.parquet")
+                file = self.folder / name / f"delivery-{len(self._waiting)}.parquet"
+                pq.write_table(rows, file)
+                # Each delivery was made a month before the one that overtook it.
+                made = datetime(2025, 1 + len(self._waiting), 1).timestamp()
+                os.utime(file, (made, made))
         return str(self.folder)
 
 
@@ -94,6 +100,11 @@ def test_a_job_can_start_before_anything_has_arrived(spark, awkward, tmp_path, j
     assert job(spark, Deliveries(awkward, tmp_path / "in").deliver(0)).isEmpty()
 
 
+def test_a_missing_input_table_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        monitoring.stream_title_age_means(spark, str(tmp_path))
+
+
 def test_salting_a_passenger_with_many_records_loses_no_match(spark, awkward, tmp_path, monkeypatch, as_if_large):
     salted, salt = [], hot_keys.HotKeys.salt
     monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 20)

@@ -64,10 +64,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream, in which each Parquet file that appears is a delivery."""
     table = Location(spark, data_dir) / f"{name}.parquet"
-    if not table.is_folder():
+    if table.is_file():
         # Spark streams from folders and patterns only, so a lone file is named by a pattern.
         table = Location(spark, data_dir) / f"{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark ignores a file whose time stamp is a week older than the newest it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(table.path)

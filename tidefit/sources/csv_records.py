@@ -44,7 +44,7 @@ TYPES = [*_NUMBERS, "string"]
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _EMPTY_FIELD = r'(?:"")?+(?:,|\z)'
 # from_csv takes this character for the end of a line, and then misreads the next line as well.
-_PARSER_LINE_END = "￿"
+_PARSER_LINE_END = "\uffff"
 
 
 @dataclass(frozen=True)

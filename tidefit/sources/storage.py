@@ -30,9 +30,9 @@ class Location:
         files, path = self._resolve()
         return files.exists(path)
 
-    def is_folder(self) -> bool:
+    def is_file(self) -> bool:
         files, path = self._resolve()
-        return files.isDirectory(path)
+        return files.isFile(path)
 
     def names(self) -> list[str]:
         """The folder's entries in name order; none if it doesn't exist."""
