@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, frame
 from tidefit.operators.hot_keys import find_hot_keys, join_salted, left_join_unique, with_group_sizes
+from tidefit.operators.indexing import CategoryIndexer
 from tidefit.operators.ordering import RANGE, in_ranges, number_rows, running_totals
 
 N = 90_000
@@ -51,6 +52,18 @@ def test_a_salted_join_gives_every_pair_once_and_is_even(spark, lopsided, hot_si
     assert largest_task_share(joined) < 0.2
 
 
+@pytest.mark.parametrize("join", [left_join_unique, join_salted])
+def test_keys_of_different_types_are_refused(spark, join):
+    with pytest.raises(TypeError, match="one type on both sides"):
+        join(spark.range(3), frame(spark, "id int", (1,)), "id")
+
+
+def test_a_stored_dictionary_finds_a_hot_value_that_arrives_in_a_narrower_type(spark):
+    index = CategoryIndexer(["id"], inline_limit=0).fit(spark.range(10))
+    encoded = index.transform(spark.range(N).selectExpr("int(if(id % 3 = 0, 7, id % 10)) AS id"))
+    assert encoded.where("id = id_index").count() == N
+
+
 def test_group_sizes_with_hot_groups_are_exact_and_even(lopsided):
     sized = with_group_sizes(lopsided, {"n": ["key"], "n_sub": ["key", "sub"]}, unique_id="id")
     rows = lopsided.collect()

@@ -71,6 +71,7 @@ def left_join_unique(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
         right = right.withColumnRenamed(key, "_table_key")
         return left.join(right, F.equal_null(F.col(key), F.col("_table_key")), "left").drop("_table_key")
 
+    _require_same_type(rows, table, key)
     hot = None if rows.isStreaming or within_broadcast_threshold(table) else find_hot_keys(rows, [key])[0]
     if not hot:
         return join(rows, table)
@@ -85,6 +86,7 @@ def join_salted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     A hot key's rows are dealt out over many tasks, and its partners on the other side go to each.
     """
+    _require_same_type(left, right, key)
     if within_broadcast_threshold(left) or within_broadcast_threshold(right):
         return left.join(right, key)
     ways = _SALTS_PER_TASK * shuffle_width(left.sparkSession)
@@ -122,3 +124,10 @@ def with_group_sizes(rows: DataFrame, groups: Mapping[str, Sequence[str]], uniqu
             .drop("_hot_group", "_hot_size")
         )
     return sized
+
+
+def _require_same_type(left: DataFrame, right: DataFrame, key: str) -> None:
+    """Equal values of different types hash differently, so a hot key would miss its partners."""
+    types = {side.schema[key].dataType.simpleString() for side in (left, right)}
+    if len(types) > 1:
+        raise TypeError(f"{key} must have one type on both sides of the join, not {sorted(types)}")

@@ -59,8 +59,9 @@ class StoredLookup:
     def attach(self, rows: DataFrame, name: str, *, on: Column, key: str, value: str, default: Any) -> DataFrame:
         """Add the ``value`` of the record whose ``key`` equals ``on``, or else the default."""
         entries = self.rows.select(F.col(key).alias("_lookup_key"), F.col(value).alias("_lookup_value"))
+        keyed = rows.withColumn("_lookup_key", on.cast(self.rows.schema[key].dataType))
         return (
-            left_join_unique(rows.withColumn("_lookup_key", on), entries, "_lookup_key")
+            left_join_unique(keyed, entries, "_lookup_key")
             .withColumn(name, F.coalesce("_lookup_value", F.lit(default)))
             .drop("_lookup_key", "_lookup_value")
         )
