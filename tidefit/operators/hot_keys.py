@@ -100,29 +100,37 @@ def join_salted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def with_group_sizes(rows: DataFrame, groups: Mapping[str, Sequence[str]], unique_id: str) -> DataFrame:
-    """Add, under each name in ``groups``, how many rows share the row's values in those columns.
+def with_group_aggregates(
+    rows: DataFrame, hot: HotKeys, unique_id: str, source: DataFrame | None = None, **aggregates: Column
+) -> DataFrame:
+    """Add to each row aggregates over all rows that share its values of ``hot.keys``.
 
-    Ordinary groups are counted by a window. A hot group is counted beforehand by an aggregate,
-    and its rows are scattered over the window's partitions by ``unique_id``.
+    Ordinary groups are aggregated by a window. A hot group is aggregated beforehand, from ``source``
+    if that is a cheaper way to the same rows, and is scattered over the window's partitions by ``unique_id``.
     """
-    ways = _SALTS_PER_TASK * shuffle_width(rows.sparkSession)
+    if not hot:
+        return rows.withColumns({name: value.over(Window.partitionBy(*hot.keys)) for name, value in aggregates.items()})
+    of_hot_groups = (
+        (rows if source is None else source)
+        .where(hot.holds_row())
+        .groupBy(F.struct(*hot.keys).alias("_hot_group"))
+        .agg(F.struct(*(value.alias(name) for name, value in aggregates.items())).alias("_hot"))
+    )
+    scattered = Window.partitionBy(*hot.keys, "_salt")
+    return (
+        rows.withColumn("_salt", hot.salt([unique_id], _SALTS_PER_TASK * shuffle_width(rows.sparkSession)))
+        .withColumns({name: value.over(scattered) for name, value in aggregates.items()})
+        .join(F.broadcast(of_hot_groups), F.struct(*hot.keys) == F.col("_hot_group"), "left")
+        .withColumns({name: F.coalesce(F.col("_hot")[name], name) for name in aggregates})
+        .drop("_salt", "_hot_group", "_hot")
+    )
+
+
+def with_group_sizes(rows: DataFrame, groups: Mapping[str, Sequence[str]], unique_id: str) -> DataFrame:
+    """Add, under each name in ``groups``, how many rows share the row's values in those columns."""
     sized = rows
     for name, hot in zip(groups, find_hot_keys(rows, *groups.values())):
-        if not hot:
-            sized = sized.withColumn(name, F.count("*").over(Window.partitionBy(*hot.keys)))
-            continue
-        hot_sizes = (
-            rows.where(hot.holds_row())
-            .groupBy(F.struct(*hot.keys).alias("_hot_group"))
-            .agg(F.count("*").alias("_hot_size"))
-        )
-        scattered = Window.partitionBy(*hot.keys, hot.salt([unique_id], ways))
-        sized = (
-            sized.join(F.broadcast(hot_sizes), F.struct(*hot.keys) == F.col("_hot_group"), "left")
-            .withColumn(name, F.coalesce("_hot_size", F.count("*").over(scattered)))
-            .drop("_hot_group", "_hot_size")
-        )
+        sized = with_group_aggregates(sized, hot, unique_id, source=rows, **{name: F.count("*")})
     return sized
 
 

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import json
-import tempfile
+import re
 import uuid
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
+from functools import partial
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once, and returns them as a table that outlives any executor.
+Store = Callable[[DataFrame], DataFrame]
+
 
 class Location:
     """A file or folder, reached through Hadoop's file system client as Spark's own readers do."""
@@ -57,21 +63,29 @@ class Location:
         if not files.rename(draft, path):
             raise OSError(f"could not create {self.path}")
 
+    def rename(self, name: str) -> None:
+        """Give the file another name in the same folder."""
+        files, path = self._resolve()
+        if not files.rename(path, path.getParent().suffix(f"/{name}")):
+            raise OSError(f"could not rename {self.path} to {name}")
+
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder that every executor can reach. Only a local session may go without naming one."""
+    """The folder that every executor can reach, which a cluster must name.
+
+    A session that runs in one process may go without. It then works in Spark's own folder for that
+    session, which Spark removes when the session ends.
+    """
     context = spark.sparkContext
-    path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not path:
-        if not context.master.startswith("local"):
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidefit-"))
-        path = context.getCheckpointDir()
-    return Location(spark, path)
+    if path := spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir():
+        return Location(spark, path)
+    if not re.fullmatch(r"local(\[.*])?", context.master):
+        raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return Location(spark, f"file://{SparkFiles.getRootDirectory()}")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
@@ -82,8 +96,30 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
 
 
 def materialized(rows: DataFrame) -> DataFrame:
-    """Compute the rows once, into a Parquet table in the shared folder that outlives any executor."""
-    spark = rows.sparkSession
-    path = (shared_folder(spark) / f"tidefit-scratch-{uuid.uuid4().hex}").path
+    """Compute the rows once, into a Parquet table in the shared folder that outlives any executor.
+
+    The table stays, since a lazy result may read it at any time. Prefer ``scratch_tables`` for steps on the way.
+    """
+    return _stored_in(shared_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give the block a ``Store`` with a new folder of its own, and remove that folder when the block ends."""
+    folder = _unused_name_in(shared_folder(spark))
+    files, path = folder._resolve()
+    files.mkdirs(path)
+    try:
+        yield partial(_stored_in, folder)
+    finally:
+        files.delete(path, True)
+
+
+def _unused_name_in(folder: Location) -> Location:
+    return folder / f"tidefit-scratch-{uuid.uuid4().hex}"
+
+
+def _stored_in(folder: Location, rows: DataFrame) -> DataFrame:
+    path = _unused_name_in(folder).path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
