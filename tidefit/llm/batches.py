@@ -47,6 +47,31 @@ def map_column(rows: DataFrame, column: str, compute: Callable[[pa.Array], Seque
     return rows.mapInArrow(on_batches, schema)
 
 
+def map_rows(rows: DataFrame, large: str, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through a function of tuples, holding only a slice of the ``large`` column at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for part in slices(batches, large) for row in zip(*part.to_pydict().values()))
+        for some in in_runs_of(transform(given), SLICE_BYTES):
+            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
+
+    return rows.mapInArrow(on_batches, schema)
+
+
+def in_runs_of(rows: Iterable[tuple], size: int) -> Iterator[list[tuple]]:
+    """The rows in order, in runs that end as soon as their strings and bytes have reached that size."""
+    run, filled = [], 0
+    for row in rows:
+        run.append(row)
+        filled += len(row) + sum(len(value) for value in row if isinstance(value, (str, bytes)))
+        if filled >= size:
+            yield run
+            run, filled = [], 0
+    if run:
+        yield run
+
+
 def as_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the offsets between which each lies. Null is empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")

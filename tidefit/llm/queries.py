@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from tidefit.functions.values import flag
 from tidefit.llm.byte_pairs import BytePairCodec
 from tidefit.llm.decontamination import find_contamination
+from tidefit.llm.jaccard import similarity_components
 from tidefit.llm.language_model import ClassLanguageModel
 from tidefit.llm.license_templates import COMMON_NAMES
 from tidefit.llm.licenses import scan_licenses
+from tidefit.llm.parity_sketch import Similarity
 from tidefit.llm.quality import judge_quality
 from tidefit.llm.sharding import assign_shards, shard_of
 from tidefit.llm.tables import read_table
 from tidefit.llm.text import whole_text
 from tidefit.llm.tokenization import encode_documents, load_codec
 from tidefit.llm.toxicity import TOXIC_FROM, ToxicityModel
-from tidefit.sources.storage import materialized
+from tidefit.llm.warc import read_archives, write_archives
+from tidefit.sources.storage import materialized, output_folder
 
 SHARDS = 16
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -101,6 +104,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by sharing 85% or more of their four-word shingles."""
+    groups = similarity_components(read_table(spark, data_dir, "documents"), Similarity(words=4, percent=85))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its shard of sixteen and its slot, and the shard it would have after one is appended."""
     content = whole_text().cast("binary")
@@ -120,6 +129,29 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages as WARC files into ``archives``, and describe each page by what is read back from them.
+
+    A revisit is described by the payload of the response that it refers to. Any damage is an error here.
+    """
+    folder = write_archives(read_table(spark, data_dir, "pages"), output_folder(spark, output_dir) / "archives")
+    damage = "raise_error(format_string('%s in %s at byte %d', problem, file, offset))"
+    records = materialized(
+        read_archives(spark, folder.path).selectExpr(
+            "bigint(fields['page-id']) AS page_id",
+            f"if(problem IS NULL, fields['warc-type'], {damage}) AS record_type",
+            "coalesce(fields['warc-refers-to'], fields['warc-record-id']) AS response_id",
+            "bigint(length(payload)) AS payload_bytes",
+            "sha2(payload, 256) AS payload_digest",
+        )
+    )
+    responses = records.where("record_type = 'response'")
+    targets = materialized(responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct())
+    revisits = records.where("record_type = 'revisit'").select("page_id", "record_type", "response_id")
+    resolved = responses.unionByName(revisits.join(targets, "response_id", "left"), allowMissingColumns=True)
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """Learn from these documents and the data folder's labels, but for the fifth that is held out."""
     return ToxicityModel.fit(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_is_toxicity_test()))
