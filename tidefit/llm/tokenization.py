@@ -14,9 +14,10 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from tidefit.llm.batches import map_column
 from tidefit.llm.byte_pairs import LETTER, NUMBER, OTHER, SPACE, TOKEN_ID, BytePairCodec, pair_keys
@@ -107,9 +108,10 @@ def _byte_stand_ins() -> str:
 
 @cache
 def _character_kinds() -> np.ndarray:
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(everything), OTHER, np.uint8)
-    for kind, pattern in {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\p{White_Space}+"}.items():
-        for run in regex.finditer(pattern, everything):
-            kinds[run.start() : run.end()] = kind
+    """The kind of each code point by the ``tokenizers`` library's edition of Unicode, which needn't be Python's."""
+    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    for kind, others in {LETTER: r"\P{L}++", NUMBER: r"\P{N}++", SPACE: r"\S++"}.items():
+        of_kind = Replace(Regex(others), "").normalize_str(everything)
+        kinds[np.frombuffer(of_kind.encode("utf-32-le"), "<u4")] = kind
     return kinds
