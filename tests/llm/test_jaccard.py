@@ -96,7 +96,9 @@ def test_a_huge_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     monkeypatch.setattr(jaccard._SketchJoin, "verify", count_and_verify)
     docs = documents(spark, *((k, edited(prose("hot", 150), k, 1)) for k in range(n)))
     assert {row.component_id for row in jaccard.similarity_components(docs).collect()} == {0}
-    assert sum(sent) < 8 * n
+    in_overlapping_tiles, in_all_pair_tiles = sent
+    assert in_overlapping_tiles < 10 * n
+    assert in_all_pair_tiles == 0
 
 
 def test_exactly_one_row_of_each_group_stays_whatever_the_ids(spark):

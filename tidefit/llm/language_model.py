@@ -35,7 +35,7 @@ class ClassSettings:
     """
 
     classes: int = 64
-    sweeps: int = 3
+    sweeps: int = 4
     clustered_words: int = 30_000
     min_count: int = 10
     head_words: int = 250_000

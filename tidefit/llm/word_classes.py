@@ -6,10 +6,14 @@ closing word. That word thus also precedes every text, and any run of texts can
 Each sweep is one Spark job. Tasks count the classes next to every word, those counts are summed by blocks
 of words, and each block moves its words, one at a time, to the class that raises the likelihood most.
 Within a sweep, neighbours keep the classes they had before it.
+
+Blocks don't see each other's moves, and words that move blindly together can all crowd into one class. So
+the words that weigh most share the first block, and that block has the first sweep to itself.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +24,7 @@ from tidefit.llm.batches import as_bytes, slices
 
 WORD_NUMBER = np.dtype("<u2")
 # Fixed, so that the classes don't depend on the size of the cluster.
-_BLOCKS = 64
+_BLOCK_WORDS = 512
 
 
 def cluster_words(corpus: DataFrame, n_words: int, n_classes: int, sweeps: int) -> np.ndarray:
@@ -29,9 +33,10 @@ def cluster_words(corpus: DataFrame, n_words: int, n_classes: int, sweeps: int)
     Numbers from 1 must be in falling frequency. The first get a class each to start from, and the rest share class 0.
     """
     classes = np.where(np.arange(n_words) < n_classes, np.arange(n_words), 0)
-    for _ in range(sweeps if n_words > n_classes else 0):
-        before, classes = classes, _sweep(corpus, classes, n_classes)
-        if np.array_equal(before, classes):
+    blocks = math.ceil(n_words / _BLOCK_WORDS)
+    for sweep in range(sweeps if n_words > n_classes else 0):
+        before, classes = classes, _sweep(corpus, classes, n_classes, blocks if sweep else 1)
+        if sweep and np.array_equal(before, classes):
             break
     return classes
 
@@ -71,8 +76,9 @@ def exchange(neighbours: np.ndarray, classes: np.ndarray, class_neighbours: np.n
     return classes
 
 
-def _sweep(corpus: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    width, blocks = 2 * n_classes, min(_BLOCKS, len(classes))
+def _sweep(corpus: DataFrame, classes: np.ndarray, n_classes: int, blocks: int) -> np.ndarray:
+    """The classes after the words of the first few blocks have each had a turn."""
+    width = 2 * n_classes
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(len(classes) * width, np.int64)
@@ -82,7 +88,7 @@ def _sweep(corpus: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray
         of_words = cells.reshape(-1, width)
         of_classes = [of_words[classes == number].sum(axis=0) for number in range(n_classes)]
         for block in range(blocks):
-            counts = np.vstack([of_classes, of_words[block::blocks]])
+            counts = np.vstack([of_classes, of_words[block * _BLOCK_WORDS :][:_BLOCK_WORDS]])
             yield pa.record_batch({"block": [block], "counts": [counts.tobytes()]})
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +97,7 @@ def _sweep(corpus: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray
             for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
                 totals[block] = totals.get(block, 0) + np.frombuffer(counts.as_buffer(), np.int64).reshape(-1, width)
         for block, counts in totals.items():
-            words = np.arange(block, len(classes), blocks)
+            words = block * _BLOCK_WORDS + np.arange(len(counts) - n_classes)
             chosen = exchange(counts[n_classes:], classes[words], counts[:n_classes])
             yield pa.record_batch({"word": words, "chosen": chosen})
 
