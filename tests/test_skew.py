@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, frame
-from tidefit.operators.hot_keys import find_hot_keys, join_salted, left_join_unique, with_group_sizes
+from tidefit.operators.hot_keys import find_hot_keys, left_join_unique, with_group_sizes
 from tidefit.operators.indexing import CategoryIndexer
 from tidefit.operators.ordering import RANGE, in_ranges, number_rows, running_totals
 
@@ -42,20 +42,9 @@ def test_a_join_on_hot_keys_is_whole_and_even(spark, lopsided):
     assert largest_task_share(joined) < 0.15
 
 
-@pytest.mark.parametrize("hot_side", ["left", "right"])
-def test_a_salted_join_gives_every_pair_once_and_is_even(spark, lopsided, hot_side):
-    keys = ["hot", None, *map(str, range(5000))]
-    partners = frame(spark, "key string, copy int", *[(key, copy) for key in keys for copy in (1, 2)])
-    joined = join_salted(lopsided, partners, "key") if hot_side == "left" else join_salted(partners, lopsided, "key")
-    expected = [(k, copy) for k in range(N) if k % 3 != 1 for copy in (1, 2)]
-    assert sorted(joined.select("id", "copy").collect()) == expected
-    assert largest_task_share(joined) < 0.2
-
-
-@pytest.mark.parametrize("join", [left_join_unique, join_salted])
-def test_keys_of_different_types_are_refused(spark, join):
+def test_keys_of_different_types_are_refused(spark):
     with pytest.raises(TypeError, match="one type on both sides"):
-        join(spark.range(3), frame(spark, "id int", (1,)), "id")
+        left_join_unique(spark.range(3), frame(spark, "id int", (1,)), "id")
 
 
 def test_a_stored_dictionary_finds_a_hot_value_that_arrives_in_a_narrower_type(spark):

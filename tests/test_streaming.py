@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,13 +14,12 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from tests.brute_force import Problem, coefficients_in
 from tests.job_statements import STREAMING
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, query, stop_at_commit, write_tables
-from tidefit.operators import hot_keys
 from tidefit.passengers import sql
 from tidefit.passengers.preparation import fit_learned_recipe
 from tidefit.passengers.tables import manifest_format, read_table, stream_table
 from tidefit.plans import ingest_sql
 from tidefit.sources.storage import Location
-from tidefit.sources.versions import committed_versions
+from tidefit.sources.versions import committed_versions, read_published
 from tidefit.streaming import learning, manifests, monitoring, predictions, results_sql
 from tidefit.streaming.runner import StreamJob
 
@@ -84,9 +84,8 @@ def test_result_survives_disorder_and_a_stop(spark, awkward, tmp_path, job):
         unplaceable = "SELECT * FROM passenger_feed WHERE passenger_id IS NULL OR recorded_at IS NULL"
         assert_matches_sql(side_table("unplaceable_records"), awkward, unplaceable)
     if job is monitoring.stream_missing_profile:
-        late = f"""SELECT *, received_at::DATE AS received_day FROM {sql.MESSAGES}
-                   WHERE (received_at <= recorded_at + INTERVAL 24 HOUR) IS NOT TRUE"""
-        assert_matches_sql(side_table("late_records/*"), awkward, late)
+        late = f"SELECT * FROM {sql.MESSAGES} WHERE (received_at <= recorded_at + INTERVAL 24 HOUR) IS NOT TRUE"
+        assert_matches_sql(side_table("late_records"), awkward, late)
 
 
 def test_a_run_without_new_files_changes_nothing(spark, small, tmp_path):
@@ -105,27 +104,35 @@ def test_a_missing_input_table_is_an_error(spark, tmp_path):
         monitoring.stream_title_age_means(spark, str(tmp_path))
 
 
-def test_salting_a_passenger_with_many_records_loses_no_match(spark, awkward, tmp_path, monkeypatch, as_if_large):
-    salted, salt = [], hot_keys.HotKeys.salt
-    monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 20)
-    monkeypatch.setattr(hot_keys.HotKeys, "salt", lambda *arguments: salted.append(1) or salt(*arguments))
-    matches = run_with_a_stop(spark, predictions.stream_outcome_match, awkward, tmp_path)
-    assert salted
-    assert_matches_sql(matches, awkward, results_sql.OUTCOME_MATCHES)
-
-
-@pytest.mark.parametrize(
-    ("job", "commits"),
-    [
-        (predictions.stream_outcome_match, 4),
-        (predictions.stream_outcome_match, 5),
-        (monitoring.stream_title_age_means, 3),
-    ],
-)
-def test_a_stop_between_the_tables_of_one_batch_loses_nothing(spark, awkward, tmp_path, monkeypatch, job, commits):
+def test_a_passenger_who_is_hot_on_both_sides_is_copied_a_few_times_and_meets_only_nearby_weeks(spark):
+    n, time = 7000, "TIMESTAMP_NTZ '1969-07-01' + make_interval(0, 0, 0, 0, int(id))"
+    records = spark.range(n).selectExpr("id AS record_id", f"{time} AS recorded_at")
+    left, right = predictions.with_match_keys(records, spark.range(n).selectExpr(f"{time} AS confirmed_at"))
+    assert left.count() + right.count() <= 6 * n
+
+    tested = left.join(right, ["week", "salt"])
+    matches = tested.where("confirmed_at BETWEEN recorded_at AND recorded_at + INTERVAL 168 HOURS").count()
+    assert matches == sum(min(169, n - k) for k in range(n))
+    assert tested.count() < 2.1 * matches
+    assert max(size for *_, size in left.groupBy("week", "salt").count().collect()) < n / 50
+
+
+def test_an_upsert_writes_only_the_passengers_of_its_batch_and_leaves_the_session_alone(spark, small, tmp_path):
+    deliveries, output, settings = Deliveries(small, tmp_path / "in"), tmp_path / "out", spark.conf.getAll
+    for _ in range(2):
+        predictions.stream_prediction_upsert(spark, deliveries.deliver(), str(output))
+    last = pq.read_table(deliveries.folder / "passenger_feed.parquet/delivery-1.parquet")
+    placeable = last.select(["passenger_id", "recorded_at"]).drop_null()["passenger_id"].to_pylist()
+    changes = read_published(Location(spark, output) / "prediction_changes")
+    assert sorted(row.passenger_id for row in changes.collect()) == sorted(set(placeable))
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("job", [predictions.stream_prediction_upsert, monitoring.stream_title_age_means])
+def test_a_stop_between_the_state_and_the_table_of_one_batch_loses_nothing(spark, awkward, tmp_path, monkeypatch, job):
     folder, output = Deliveries(awkward, tmp_path / "in").deliver(3), str(tmp_path / "out")
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        stop_at_commit(patch, after=commits)
+        stop_at_commit(patch, after=1)
         job(spark, folder, output, files_per_batch=1)
     assert_matches_sql(job(spark, folder, output, files_per_batch=1), awkward, STREAMING[job])
 
@@ -158,15 +165,28 @@ def test_learning_by_batches_is_nearly_as_good_as_one_fit_even_on_a_sorted_table
     assert problem.log_loss(coefficients_in(row)) < problem.log_loss(problem.minimiser()) + 1 / row.n
 
 
+@pytest.mark.parametrize("order", ["survived", "sex", "pclass", "fare"])
+def test_sorted_deliveries_over_separate_runs_give_a_good_model_and_no_row_is_kept(spark, typical, tmp_path, order):
+    rows = arrow_table(typical, "passengers").sort_by([(order, "ascending"), ("survived", "ascending")])
+    folder, output = Deliveries(typical, tmp_path / "in").deliver(0), tmp_path / "out"
+    for number, (start, stop) in enumerate(pairwise(round(share * len(rows)) for share in (0, 0.3, 0.6, 0.7, 1))):
+        pq.write_table(rows[start:stop], f"{folder}/passengers.parquet/{number}.parquet")
+        models = learning.stream_model_updates(spark, folder, str(output), steps=1).collect()
+    problem = examples_by_the_saved_model(typical)
+    assert models[0].n == len(problem.y)
+    assert problem.log_loss(coefficients_in(models[0])) < problem.log_loss(problem.minimiser()) + 0.003
+    assert not list(output.rglob("*.parquet"))
+
+
 def test_the_model_is_saved_after_each_batch_and_learns_none_twice(spark, small, tmp_path):
     deliveries, output = Deliveries(small, tmp_path / "in", files=2), str(tmp_path / "out")
-    first = learning.stream_model_updates(spark, deliveries.deliver(), output, batches=2).collect()
+    first = learning.stream_model_updates(spark, deliveries.deliver(), output, steps=2).collect()
     stop_before_last_commit(output)
-    assert learning.stream_model_updates(spark, deliveries.deliver(0), output, batches=2).collect() == first
+    assert learning.stream_model_updates(spark, deliveries.deliver(0), output, steps=2).collect() == first
 
-    (last,) = learning.stream_model_updates(spark, deliveries.deliver(), output, batches=2).collect()
+    (last,) = learning.stream_model_updates(spark, deliveries.deliver(), output, steps=2).collect()
     saved = committed_versions(Location(spark, output) / "online_model")
-    assert [version.notes["batch"] for version in saved] == [3, 2, 1, 0]
+    assert [version.notes["batch"] for version in saved] == [1, 0]
     assert last.n == len(examples_by_the_saved_model(small).y)
 
 

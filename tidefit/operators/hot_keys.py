@@ -41,10 +41,6 @@ class HotKeys:
         """Deals a hot key's rows out ``ways`` ways by the columns that tell them apart; 0 for other rows."""
         return F.when(self.holds_row(), F.pmod(F.hash(*row_id), F.lit(ways))).otherwise(0)
 
-    def every_salt(self, ways: int) -> Column:
-        """Repeats a row once for each salt that its key can have."""
-        return F.explode(F.sequence(F.lit(0), F.when(self.holds_row(), ways - 1).otherwise(0)))
-
 
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     """For each set of key columns, the values that alone would fill half a shuffle partition.
@@ -81,25 +77,6 @@ def left_join_unique(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     )
 
 
-def join_salted(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """An inner join of two tables of distinct rows, in either of which a key may be hot.
-
-    A hot key's rows are dealt out over many tasks, and its partners on the other side go to each.
-    """
-    _require_same_type(left, right, key)
-    if within_broadcast_threshold(left) or within_broadcast_threshold(right):
-        return left.join(right, key)
-    ways = _SALTS_PER_TASK * shuffle_width(left.sparkSession)
-    (hot_left,), (hot_right,) = find_hot_keys(left, [key]), find_hot_keys(right, [key])
-    left = left.withColumn("_left_salt", hot_left.salt(left.columns, ways))
-    right = right.withColumn("_right_salt", hot_right.salt(right.columns, ways))
-    return (
-        left.withColumn("_right_salt", hot_right.every_salt(ways))
-        .join(right.withColumn("_left_salt", hot_left.every_salt(ways)), [key, "_left_salt", "_right_salt"])
-        .drop("_left_salt", "_right_salt")
-    )
-
-
 def with_group_aggregates(
     rows: DataFrame, hot: HotKeys, unique_id: str, source: DataFrame | None = None, **aggregates: Column
 ) -> DataFrame:

@@ -1,20 +1,21 @@
-"""Logistic regression that learns batch by batch and keeps none of the rows.
+"""Logistic regression that learns batch by batch, in any order, and keeps none of the rows.
 
-What earlier batches had to say is kept as a quadratic: their loss, gradient and Hessian at the
-current coefficients. Each new batch is fitted together with that quadratic ("renewable
-estimation", Luo and Song, 2020). On batches drawn alike, the result is as good as one fit on all
-rows, and there is no learning rate to choose. Batches that come before both labels have been seen
-are counted, but have next to no weight in later models.
+Of earlier rows, only the count, mean and scatter of a few groups are kept: one per label and stratum. Their
+loss is taken to be that of a normal distribution with those moments. This holds up for any coefficients, so
+a batch of one label, or of one kind of row, weighs as much in the end as any other. Each batch also leaves
+the difference between its true gradient and that of its normal stand-in, which removes the stand-in's bias.
+On batches drawn alike, the result is then as good as one fit on all rows. There is no learning rate to choose.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache, reduce
 from typing import Any
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from tidefit.operators import newton
 from tidefit.operators.logistic import LogisticModel
@@ -27,64 +28,103 @@ from tidefit.operators.training_set import TrainingSet
 _RIDGE_POWER = -1.5
 _MAX_ITER = 25
 _TOL = 1e-5
+# A stratum is a combination of the values 0, 1, 2 and "more" of some features.
+_STRATUM_VALUES = 4
+_NODES, _NODE_WEIGHTS = np.polynomial.hermite_e.hermegauss(24)
 
 
 @dataclass(frozen=True)
 class OnlineLogistic:
-    """The learner's whole state, whose size depends only on the number of features."""
+    """The learner's whole state, whose size depends only on the features."""
 
     model: LogisticModel
-    moments: Moments
-    past: LossTerms
+    strata: list[str]
+    groups: dict[int, Moments]
+    correction: np.ndarray
 
     @classmethod
-    def at_zero(cls, features: Sequence[str]) -> OnlineLogistic:
-        size = len(features) + 1
+    def at_zero(cls, features: Sequence[str], strata: Sequence[str] = ()) -> OnlineLogistic:
+        """``strata`` are up to a handful of features with small whole values, such as category indexes."""
         model = LogisticModel(list(features), 0.0, [0.0] * len(features))
-        no_loss = LossTerms(0.0, np.zeros(size), np.zeros((size, size)))
-        return cls(model, newton.moments_of(np.empty((size, 0))), no_loss)
-
-    def learn(self, batch: DataFrame, label: str) -> OnlineLogistic:
-        """The state after one more batch of examples."""
-        with TrainingSet(batch, self.model.features, label) as examples:
-            if not examples.moments([0]).n:
-                return self
-            moments = newton.merge_moments(self.moments, examples.moments([0]))
-            evaluated: dict[tuple[float, ...], LossTerms] = {}
-
-            def terms_at(coefficients: Sequence[float]) -> LossTerms:
-                point = tuple(coefficients)
-                if point not in evaluated:
-                    (fresh,) = evaluate_probes(examples, [Probe((0,), point, tuple(moments.mean))])
-                    evaluated[point] = LossTerms(*newton.add_sums(fresh, self._past_at(point, moments.mean)))
-                return evaluated[point]
-
-            settings = Settings(moments.n**_RIDGE_POWER, 0.0, _MAX_ITER, _TOL)
-            start = self.model.coefficients if self.moments.both_labels else None
-            coefficients = newton.complete(newton.search(moments, settings, start=start), terms_at).coefficients
-            model = LogisticModel(self.model.features, coefficients[0], coefficients[1:])
-            return OnlineLogistic(model, moments, terms_at(coefficients))
+        return cls(model, list(strata), {}, np.zeros(len(features) + 1))
+
+    @property
+    def moments(self) -> Moments:
+        """Those of all rows so far."""
+        return reduce(newton.merge_moments, self.groups.values(), newton.moments_of(np.empty((len(self.correction), 0))))
+
+    def learn(self, batch: DataFrame, label: str, step: Column | int = 0) -> OnlineLogistic:
+        """The state after one more batch of examples, with one update for each ``step`` number among them."""
+        grouping = [0, *(self.model.features.index(name) + 1 for name in self.strata)]
+
+        def summarise(part: int, block: np.ndarray) -> Iterator[tuple[tuple[int, int], Moments]]:
+            values = np.clip(block[grouping], 0, _STRATUM_VALUES - 1).astype(int)
+            groups = _STRATUM_VALUES ** np.arange(len(grouping)) @ values
+            return (((part, int(group)), newton.moments_of(block[:, groups == group])) for group in np.unique(groups))
+
+        learner = self
+        with TrainingSet(batch, self.model.features, label, step) as examples:
+            summaries = sorted(examples.aggregate(summarise, newton.merge_moments).items())
+            for part in sorted({part for (part, _), _ in summaries}):
+                arrived = {group: Moments(*moments) for (of_part, group), moments in summaries if of_part == part}
+                learner = learner._update(examples, part, arrived)
+        return learner
 
     def to_json(self) -> dict[str, Any]:
         return {
             "features": self.model.features,
             "coefficients": self.model.coefficients,
-            "moments": [np.asarray(item).tolist() for item in self.moments],
-            "past": [np.asarray(item).tolist() for item in self.past],
+            "strata": self.strata,
+            "groups": [[key, *(np.asarray(item).tolist() for item in group)] for key, group in self.groups.items()],
+            "correction": self.correction.tolist(),
         }
 
     @classmethod
     def from_json(cls, state: dict[str, Any]) -> OnlineLogistic:
-        (intercept, *weights), (n, *moments), (loss, *slopes) = state["coefficients"], state["moments"], state["past"]
-        model = LogisticModel(state["features"], intercept, weights)
-        return cls(model, Moments(n, *map(np.array, moments)), LossTerms(loss, *map(np.array, slopes)))
-
-    def _past_at(self, coefficients: Sequence[float], mean: np.ndarray) -> LossTerms:
-        """The quadratic's terms at other coefficients, for features centred on another mean."""
-        recentre = np.eye(len(mean))
-        recentre[1:, 0] = (self.moments.mean - mean)[1:]
-        gradient, hessian = recentre @ self.past.gradient, recentre @ self.past.hessian @ recentre.T
-        move = np.subtract(coefficients, self.model.coefficients)
-        move[0] += move[1:] @ mean[1:]
-        loss = self.past.loss + gradient @ move + move @ hessian @ move / 2
-        return LossTerms(loss, gradient + hessian @ move, hessian)
+        model = LogisticModel(state["features"], state["coefficients"][0], state["coefficients"][1:])
+        groups = {key: Moments(n, *map(np.array, rest)) for key, n, *rest in state["groups"]}
+        return cls(model, state["strata"], groups, np.array(state["correction"]))
+
+    def _update(self, examples: TrainingSet, part: int, arrived: dict[int, Moments]) -> OnlineLogistic:
+        """Fit the new rows as they are, together with the stand-in for the earlier ones."""
+        moments = reduce(newton.merge_moments, arrived.values(), self.moments)
+        centre = np.append(0, moments.mean[1:])
+
+        @cache
+        def of_new_rows(point: tuple[float, ...]) -> LossTerms:
+            return evaluate_probes(examples, [Probe((part,), point, tuple(moments.mean))])[0]
+
+        def of_all_rows(point: np.ndarray) -> LossTerms:
+            earlier = _normal_terms(self.groups.values(), point, centre)
+            correction = (self.correction @ point, self.correction - centre * self.correction[0], 0)
+            return LossTerms(*reduce(newton.add_sums, [of_new_rows(tuple(point)), earlier, correction]))
+
+        settings = Settings(moments.n**_RIDGE_POWER, 0.0, _MAX_ITER, _TOL)
+        start = self.model.coefficients if moments.both_labels else None
+        best = newton.complete(newton.search(moments, settings, start=start), of_all_rows).coefficients
+        bias = of_new_rows(tuple(best)).gradient - _normal_terms(arrived.values(), np.array(best), centre).gradient
+
+        merged = {key: newton.merge_moments(self.groups[key], arrived[key]) for key in arrived.keys() & self.groups}
+        model = LogisticModel(self.model.features, best[0], best[1:])
+        return OnlineLogistic(model, self.strata, self.groups | arrived | merged, self.correction + bias + centre * bias[0])
+
+
+def _normal_terms(groups: Iterable[Moments], coefficients: np.ndarray, centre: np.ndarray) -> LossTerms:
+    """The expected terms of groups of one label each, were their features normally distributed.
+
+    The loss depends on a row only through its margin, so Gauss-Hermite quadrature in that one direction will do.
+    """
+    size = len(coefficients)
+    loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size))
+    for group in groups:
+        label, mean, covariance = group.mean[0], np.append(1, group.mean[1:]), group.scatter / group.n
+        variance = coefficients @ covariance @ coefficients
+        along = covariance @ coefficients / np.sqrt(variance) if variance > 1e-12 else np.zeros(size)
+        rows, weights = mean + np.outer(_NODES, along), group.n * _NODE_WEIGHTS / _NODE_WEIGHTS.sum()
+        margins, centred = rows @ coefficients, rows - centre
+        probabilities = 0.5 + 0.5 * np.tanh(0.5 * margins)
+        curvatures = weights * probabilities * (1 - probabilities)
+        loss += weights @ (np.logaddexp(0, margins) - label * margins)
+        gradient += (weights * (probabilities - label)) @ centred
+        hessian += (centred.T * curvatures) @ centred + curvatures.sum() * (covariance - np.outer(along, along))
+    return LossTerms(loss, gradient, hessian)

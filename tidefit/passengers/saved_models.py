@@ -6,7 +6,7 @@ Python, for batches and streams alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import Any
 
@@ -61,6 +61,12 @@ def features(model: Column) -> list[Column]:
     return [*numbers.values(), relatives, alone(relatives), *(category_index(model, c) for c in CATEGORIES)]
 
 
+def encode(people: DataFrame, model: SavedModel, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``keep`` columns, and the ten features as the model sees them."""
+    values = (value.cast("double").alias(name) for name, value in zip(FEATURES, features(as_column(model))))
+    return ready_to_score(people).select(*keep, *values)
+
+
 def margin(model: Column) -> Column:
     """The model's log-odds for a row that is ``ready_to_score``."""
     weights = model["weights"]

@@ -24,6 +24,14 @@ def build_session(name: str = "tidefit", settings: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session of its own on the same cluster, with the given session's settings but for those named."""
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -5,6 +5,6 @@ Run again with the same ``output_dir``, it goes on from its checkpoint without l
 row, whether the last run ended or was killed.
 
 The feed puts no limit on how late a record or a repeat can come, so no job sets a watermark, which
-would drop such rows. Spark's state store holds only small aggregates. What grows with the feed is
-kept in an ``ArrivalLog``, of which a batch reads just the days that concern it.
+would drop such rows. Spark therefore remembers a key for every message. That state lies in RocksDB,
+on the executors' disks, and a batch touches only its own keys.
 """

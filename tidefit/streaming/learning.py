@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidefit.functions.scores import is_label
@@ -12,72 +10,64 @@ from tidefit.operators.logistic import coefficient_schema
 from tidefit.operators.online import OnlineLogistic
 from tidefit.passengers import saved_models
 from tidefit.passengers.preparation import FEATURES
-from tidefit.passengers.tables import KEY, LABEL, read_table, stream_table
-from tidefit.session import estimated_bytes, shuffle_width
+from tidefit.passengers.tables import KEY, LABEL, stream_table
 from tidefit.sources.local import local_table
-from tidefit.sources.storage import Location, output_folder
-from tidefit.sources.stream_tables import holds_batch
+from tidefit.sources.storage import output_folder
 from tidefit.sources.versions import current_version, new_version
 from tidefit.streaming.runner import StreamJob
 
 __all__ = ["stream_model_updates"]
 
-BATCHES_PER_RUN = 3
-_MIN_FILE_BYTES = 2**21
+STEPS_PER_BATCH = 3
+# The features with few values that set passengers' chances furthest apart.
+STRATA = ["pclass", "alone", "sex_index"]
 
 
-def learn_from_stream(examples: DataFrame, features: Sequence[str], label: str, output: Location) -> OnlineLogistic:
+def learn_from_stream(
+    job: StreamJob, examples: DataFrame, label: str, start: OnlineLogistic, step: Column | int = 0
+) -> OnlineLogistic:
     """Update the learner in ``online_model`` with every batch that has arrived, and return it.
 
     Each batch is committed as a new version together with its number, so a batch that comes again
     after a stop is recognised and not learned twice.
     """
-    versions = output / "online_model"
+    versions = job.output / "online_model"
 
-    def last_saved() -> OnlineLogistic:
+    def last_saved() -> tuple[int, OnlineLogistic]:
         saved = current_version(versions)
-        return OnlineLogistic.from_json(saved.notes["learner"]) if saved else OnlineLogistic.at_zero(features)
+        return (saved.notes["batch"], OnlineLogistic.from_json(saved.notes["learner"])) if saved else (-1, start)
 
     def learn(batch: DataFrame, number: int) -> None:
-        if not holds_batch(current_version(versions), number):
+        last_number, learner = last_saved()
+        if last_number > number:
+            raise ValueError(f"{versions} is ahead of the stream's checkpoint; start over in a new output folder")
+        if last_number < number:
             with new_version(versions) as version:
-                version.notes.update(batch=number, learner=last_saved().learn(batch, label).to_json())
+                version.notes.update(batch=number, learner=learner.learn(batch, label, step).to_json())
 
-    job = StreamJob(output)
     job.for_each_batch("online_model", examples, learn)
     job.catch_up()
-    return last_saved()
-
-
-def in_mixed_batches(rows: DataFrame, key: str, batches: int, files_per_batch: int, output: Location) -> DataFrame:
-    """What has arrived on a stream, dealt out by ``key`` into that many batches, each a fair sample of it.
-
-    Deliveries are often sorted, and a learner that meets one kind of row after another ends up
-    biased. The rows pass through the table ``mixed_rows``, so a resumed job sees the same batches.
-    """
-    job = StreamJob(output)
-    job.append("mixed_rows", rows.repartition(batches * files_per_batch, key))
-    job.catch_up()
-    reader = output.spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet((output / "mixed_rows").path)
+    return last_saved()[1]
 
 
 def stream_model_updates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = BATCHES_PER_RUN
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    steps: int = STEPS_PER_BATCH,
 ) -> DataFrame:
-    """Learn a model from zero, batch by batch, without ever reading an earlier batch again.
+    """Learn a model from zero as labelled passengers arrive, in whatever order, without storing any of them.
 
-    The labelled passengers who have arrived since the last run are encoded with the fills and labels
-    of the newest saved model. The learner is saved in ``online_model`` after every batch.
+    They are encoded with the fills and labels of the newest saved model. Each batch of files is learned in a
+    few ``steps``, by a hash of the id, and the learner is then saved in ``online_model``.
     """
-    output = output_folder(spark, output_dir)
-    labelled = stream_table(spark, data_dir, "passengers").where(is_label(F.col(LABEL)))
-    features = saved_models.features(saved_models.as_column(saved_models.newest_model(spark, data_dir)))
-    arrived = saved_models.ready_to_score(labelled).select(KEY, LABEL, *features).toDF(KEY, LABEL, *FEATURES)
-    files = 1 + estimated_bytes(read_table(spark, data_dir, "passengers")) // (batches * _MIN_FILE_BYTES)
-    examples = in_mixed_batches(arrived, KEY, batches, min(files, shuffle_width(spark)), output)
+    job = StreamJob(output_folder(spark, output_dir))
+    labelled = stream_table(job.spark, data_dir, "passengers", files_per_batch).where(is_label(F.col(LABEL)))
+    examples = saved_models.encode(labelled, saved_models.newest_model(spark, data_dir), keep=[KEY, LABEL])
+    step = F.pmod(F.hash(KEY), F.lit(steps))
 
-    learner = learn_from_stream(examples, FEATURES, LABEL, output)
+    learner = learn_from_stream(job, examples, LABEL, OnlineLogistic.at_zero(FEATURES, STRATA), step)
     seen = learner.moments
     records = [{"n": seen.n, "n_survived": seen.positives, **learner.model.as_record()}] if seen.both_labels else []
     return local_table(spark, records, f"n bigint, n_survived bigint, {coefficient_schema(FEATURES)}")

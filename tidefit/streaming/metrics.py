@@ -25,9 +25,9 @@ def stream_daily_metrics(
     A late row corrects the day on which it was scored.
     """
     by = ["scorer", "scored_day"]
-    pairs = usable_scores(stream_table(spark, data_dir, "score_log", files_per_batch))
+    job = StreamJob(output_folder(spark, output_dir), small_state=True)
+    pairs = usable_scores(stream_table(job.spark, data_dir, "score_log", files_per_batch))
     counts = confusion_counts(pairs.withColumn("scored_day", F.to_date("scored_at")), by)
-    job = StreamJob(output_folder(spark, output_dir))
     read_metrics = job.keep_current("daily_metrics", class_metrics_of(counts, by))
     job.catch_up()
     return read_metrics()
@@ -37,8 +37,8 @@ def stream_roc_curve(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each model's ROC curve current at 129 fixed thresholds, through the table ``score_histogram``."""
-    pairs = usable_scores(stream_table(spark, data_dir, "score_log", files_per_batch))
-    job = StreamJob(output_folder(spark, output_dir))
+    job = StreamJob(output_folder(spark, output_dir), small_state=True)
+    pairs = usable_scores(stream_table(job.spark, data_dir, "score_log", files_per_batch))
     read_histogram = job.keep_current("score_histogram", score_histogram(pairs, ["scorer"], ROC_STEPS))
     job.catch_up()
     return histogram_roc(read_histogram(), ["scorer"], ROC_STEPS)

@@ -1,12 +1,10 @@
 """Watching the quality of the passenger feed: missing values, age fills and unknown categories.
 
-Each job counts a message once, and keeps the few columns that it counted in ``counted_messages``.
+Each job counts a message once. Messages are cut down to what is counted before their copies are removed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +14,14 @@ from tidefit.operators.profile import as_named_values, group_means, missing_coun
 from tidefit.operators.rows import where_derived
 from tidefit.passengers import saved_models
 from tidefit.passengers.preparation import CATEGORIES, title
-from tidefit.passengers.records import received_day
 from tidefit.passengers.tables import ATTRIBUTES, stream_table
 from tidefit.sources.storage import output_folder
-from tidefit.sources.stream_tables import MergedTable
-from tidefit.streaming.runner import Reader, StreamJob
+from tidefit.streaming.runner import StreamJob
 
 __all__ = ["stream_missing_profile", "stream_title_age_means", "stream_unseen_categories"]
 
 LATE_AFTER_HOURS = 24
 
-Step = Callable[[DataFrame], DataFrame]
-
 
 def stream_missing_profile(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
@@ -37,26 +31,16 @@ def stream_missing_profile(
     Keeps ``missing_by_day`` current. Records that are undated, or arrive over a day after they were
     made, go to ``late_records`` instead. That is read off the record, so batching has no say in it.
     """
-    feed = stream_table(spark, data_dir, "passenger_feed", files_per_batch).select("*", received_day())
+    job = StreamJob(output_folder(spark, output_dir))
+    feed = stream_table(job.spark, data_dir, "passenger_feed", files_per_batch)
     is_late = F.expr(f"recorded_at IS NULL OR received_at > recorded_at + INTERVAL {LATE_AFTER_HOURS} HOURS")
-    # Only whether a value is there has to be kept, not the value.
     presence = [F.when(~is_missing(feed.schema[name]), True).alias(name) for name in ATTRIBUTES]
-    recorded_day = F.to_date("recorded_at").alias("recorded_day")
-    timely = feed.where(~is_late).select("record_id", "received_day", recorded_day, *presence)
-
-    def tally(messages: DataFrame) -> DataFrame:
-        return missing_counts(messages.select("recorded_day", *ATTRIBUTES), by=["recorded_day"])
+    timely = _once(feed.where(~is_late).select("record_id", F.to_date("recorded_at").alias("recorded_day"), *presence))
+    profile = missing_counts(timely.drop("record_id"), by=["recorded_day"])
+    is_sparse = F.col("n_missing") > MAX_MISSING_SHARE * F.col("n_rows")
 
-    def merge(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy("recorded_day", "column_name").agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.sum("n_missing").alias("n_missing"),
-            (F.sum("n_missing") > MAX_MISSING_SHARE * F.sum("n_rows")).alias("sparse"),
-        )
-
-    job = StreamJob(output_folder(spark, output_dir))
-    job.append_once("late_records", feed.where(is_late), ["record_id"], "received_day")
-    read_profile = _keep_totals(job, "missing_by_day", timely, tally, merge)
+    job.append("late_records", _once(feed.where(is_late)))
+    read_profile = job.keep_current("missing_by_day", profile.withColumn("sparse", is_sparse))
     job.catch_up()
     return read_profile()
 
@@ -65,20 +49,13 @@ def stream_title_age_means(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the mean age of each title, and the fill that follows from it, current in ``age_fills``."""
-    feed = stream_table(spark, data_dir, "passenger_feed", files_per_batch)
-    ages = feed.select("record_id", received_day(), title().alias("title"), "age")
-
-    def tally(messages: DataFrame) -> DataFrame:
-        return group_means(messages, ["title"], "age").withColumnRenamed("n_finite", "n_aged")
-
-    def merge(tallies: DataFrame) -> DataFrame:
-        sums = tallies.groupBy("title").agg(*(F.sum(name).alias(name) for name in ("n", "n_aged", "total")))
-        return sums.selectExpr("*", "try_divide(total, n_aged) AS mean_age", "round(mean_age) AS age_fill")
-
     job = StreamJob(output_folder(spark, output_dir))
-    read_fills = _keep_totals(job, "age_fills", ages, tally, merge)
+    feed = stream_table(job.spark, data_dir, "passenger_feed", files_per_batch)
+    means = group_means(_once(feed.select("record_id", title().alias("title"), "age")), ["title"], "age")
+    fills = means.selectExpr("title", "n", "n_finite AS n_aged", "mean AS mean_age", "round(mean) AS age_fill")
+    read_fills = job.keep_current("age_fills", fills)
     job.catch_up()
-    return read_fills().drop("total")
+    return read_fills()
 
 
 def stream_unseen_categories(
@@ -86,35 +63,23 @@ def stream_unseen_categories(
 ) -> DataFrame:
     """Report the feed's values that the newest model doesn't know, as a sign that it needs retraining.
 
-    Keeps ``unseen_values`` current. Only messages with such a value are shuffled or kept.
+    Keeps ``unseen_values`` current. Only messages with such a value are shuffled or remembered.
     """
+    job = StreamJob(output_folder(spark, output_dir))
     model = saved_models.as_column(saved_models.newest_model(spark, data_dir))
-    feed = saved_models.ready_to_score(stream_table(spark, data_dir, "passenger_feed", files_per_batch))
+    feed = saved_models.ready_to_score(stream_table(job.spark, data_dir, "passenger_feed", files_per_batch))
     unseen = [F.when(~F.array_contains(model[f"{c}_labels"], F.col(c)), F.col(c)).alias(c) for c in CATEGORIES]
-    checked = feed.select("record_id", "received_at", received_day(), *unseen)
-    sightings = where_derived(checked, F.isnotnull(F.coalesce(*CATEGORIES)))
-
-    def tally(messages: DataFrame) -> DataFrame:
-        values = as_named_values(messages, CATEGORIES, keep=["received_at"]).where(F.isnotnull("value"))
-        return values.selectExpr("*", "1 AS n", "received_at AS first_seen", "received_at AS last_seen")
-
-    def merge(tallies: DataFrame) -> DataFrame:
-        return tallies.groupBy("column_name", "value").agg(
-            F.sum("n").alias("n"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-        )
-
-    job = StreamJob(output_folder(spark, output_dir))
-    read_report = _keep_totals(job, "unseen_values", sightings, tally, merge)
+    sightings = where_derived(feed.select("record_id", "received_at", *unseen), F.isnotnull(F.coalesce(*CATEGORIES)))
+    report = (
+        as_named_values(_once(sightings), CATEGORIES, keep=["received_at"])
+        .where(F.isnotnull("value"))
+        .groupBy("column_name", "value")
+        .agg(F.count("*").alias("n"), F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
+    )
+    read_report = job.keep_current("unseen_values", report)
     job.catch_up()
     return read_report()
 
 
-def _keep_totals(job: StreamJob, name: str, messages: DataFrame, tally: Step, merge: Step) -> Reader:
-    """``tally`` the new messages of each batch, and ``merge`` that into the table of totals."""
-    totals = MergedTable(job.output / name, merge(tally(messages)).schema, merge)
-
-    def add(new: DataFrame, number: int) -> None:
-        totals.merge_in(merge(tally(new)), number)
-
-    job.append_once("counted_messages", messages, ["record_id"], "received_day", then=add)
-    return totals.read
+def _once(messages: DataFrame) -> DataFrame:
+    return messages.dropDuplicates(["record_id"])

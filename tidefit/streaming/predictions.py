@@ -2,39 +2,34 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidefit.functions.scores import is_label
-from tidefit.operators.hot_keys import join_salted
-from tidefit.operators.rows import latest_per_key
 from tidefit.passengers import saved_models
-from tidefit.passengers.records import RECORD_ORDER, before_any_record, is_placeable, received_day
-from tidefit.passengers.tables import KEY, LABEL, read_table, stream_table
-from tidefit.session import side_by_side
+from tidefit.passengers.records import RECORD_ORDER, before_any_record, is_placeable
+from tidefit.passengers.tables import KEY, LABEL, stream_table
 from tidefit.sources.storage import output_folder
-from tidefit.sources.stream_tables import AppendTable, ArrivalLog, MergedTable
 from tidefit.streaming.runner import StreamJob
 
 __all__ = ["stream_scoring", "stream_prediction_upsert", "stream_outcome_match"]
 
 MATCH_DAYS = 7
-_BEFORE_FIRST_BATCH = -1
+MATCH_SALTS = 4
 
 
 def stream_scoring(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Score each message of the feed exactly once, however often it is delivered. Appends to ``scores``."""
-    feed = stream_table(spark, data_dir, "passenger_feed", files_per_batch)
-    scored = saved_models.score(feed, saved_models.newest_model(spark, data_dir))
-    scores = scored.select("record_id", KEY, "probability", "prediction", received_day())
     job = StreamJob(output_folder(spark, output_dir))
-    read_scores = job.append_once("scores", scores, ["record_id"], "received_day")
+    feed = stream_table(job.spark, data_dir, "passenger_feed", files_per_batch)
+    scored = saved_models.score(feed, saved_models.newest_model(spark, data_dir))
+    # Copies of a message score alike, so they are removed afterwards, when the rows are narrow.
+    scores = scored.select("record_id", KEY, "probability", "prediction").dropDuplicates(["record_id"])
+    read_scores = job.append("scores", scores)
     job.catch_up()
-    return read_scores().drop("received_day")
+    return read_scores()
 
 
 def stream_prediction_upsert(
@@ -42,26 +37,22 @@ def stream_prediction_upsert(
 ) -> DataFrame:
     """Keep one current prediction per passenger while new, corrected and late records arrive.
 
-    The table ``predictions`` starts with the scores of ``new_passengers``. It remembers the record
-    behind each row, so repeats and older records lose without the stream keeping any state.
-    Records without an id or a time go to ``unplaceable_records``.
+    The table starts with the scores of ``new_passengers``, and remembers the record behind each row, so
+    repeats and older records lose. It is stored as the stream's state, and each batch publishes the rows
+    that it upserted as a version of ``prediction_changes``. Records without an id or a time go to
+    ``unplaceable_records``.
     """
-    job, model = StreamJob(output_folder(spark, output_dir)), saved_models.newest_model(spark, data_dir)
-
-    def predictions(people: DataFrame) -> DataFrame:
-        return saved_models.score(people, model).select(KEY, *RECORD_ORDER, "probability", "prediction")
-
-    first = predictions(before_any_record(read_table(spark, data_dir, "new_passengers")))
-    latest = partial(latest_per_key, keys=[KEY], order=RECORD_ORDER)
-    table = MergedTable(job.output / "predictions", first.schema, latest)
-    if not table.exists():
-        table.merge_in(first, _BEFORE_FIRST_BATCH)
+    job = StreamJob(output_folder(spark, output_dir))
+    feed = stream_table(job.spark, data_dir, "passenger_feed", files_per_batch)
+    first = before_any_record(stream_table(job.spark, data_dir, "new_passengers"))
+    records = first.unionByName(feed.where(is_placeable()).drop("received_at"))
+    scored = saved_models.score(records, saved_models.newest_model(spark, data_dir))
+    latest = F.max(F.struct(*RECORD_ORDER, "probability", "prediction"))
 
-    feed = stream_table(spark, data_dir, "passenger_feed", files_per_batch)
-    job.for_each_batch("predictions", predictions(feed.where(is_placeable())), table.merge_in)
+    read_predictions = job.upsert("prediction_changes", scored.groupBy(KEY).agg(latest.alias("latest")))
     job.append("unplaceable_records", feed.where(~is_placeable()))
     job.catch_up()
-    return table.read().drop("recorded_at")
+    return read_predictions().select(KEY, "latest.record_id", "latest.probability", "latest.prediction")
 
 
 def stream_outcome_match(
@@ -69,40 +60,38 @@ def stream_outcome_match(
 ) -> DataFrame:
     """Pair each record's prediction with the outcomes confirmed within a week of it. Appends to ``matches``.
 
-    Either side may come first, and however late. Both streams are kept, as ``predictions`` and
-    ``outcomes``, and a pair is written by the batch that brings the later of its two rows. That
-    batch reads only the days of the other side that lie within a week of its own.
+    Either side may come first, and however late.
     """
-    feed = stream_table(spark, data_dir, "passenger_feed", files_per_batch).where(is_placeable())
-    scored = saved_models.score(feed, saved_models.newest_model(spark, data_dir))
-    predictions = scored.selectExpr("record_id", KEY, "recorded_at", "prediction", "date(recorded_at) AS day")
-    reports = stream_table(spark, data_dir, "outcomes", files_per_batch).where(is_label(F.col(LABEL)))
-    outcomes = reports.selectExpr("*", "date(confirmed_at) AS day")
-
     job = StreamJob(output_folder(spark, output_dir))
-    prediction_log = ArrivalLog(job.output / "predictions", predictions.schema, ["record_id"], "day")
-    outcome_log = ArrivalLog(job.output / "outcomes", outcomes.schema, reports.columns, "day")
-    matches = AppendTable(job.output / "matches", _matches(predictions.join(outcomes, KEY)).schema)
-
-    def match(batch: DataFrame, number: int) -> None:
-        is_outcome = F.isnull("record_id")
-        (new_predictions, recorded), (new_outcomes, confirmed) = side_by_side(
-            spark,
-            partial(prediction_log.admit, batch.where(~is_outcome).select(predictions.columns), number),
-            partial(outcome_log.admit, batch.where(is_outcome).select(outcomes.columns), number),
-        )
-        all_outcomes = outcome_log.read_days(range(recorded.start, recorded.stop + MATCH_DAYS), before=number + 1)
-        old_predictions = prediction_log.read_days(range(confirmed.start - MATCH_DAYS, confirmed.stop), before=number)
-        of_new_predictions = _matches(join_salted(new_predictions, all_outcomes, KEY))
-        of_new_outcomes = _matches(join_salted(old_predictions, new_outcomes, KEY))
-        matches.append(of_new_predictions.union(of_new_outcomes), number)
-
-    job.for_each_batch("matches", predictions.unionByName(outcomes, allowMissingColumns=True), match)
+    feed = stream_table(job.spark, data_dir, "passenger_feed", files_per_batch).where(is_placeable())
+    scored = saved_models.score(feed, saved_models.newest_model(spark, data_dir))
+    predictions = scored.select("record_id", KEY, "recorded_at", "prediction").dropDuplicates(["record_id"])
+    outcomes = stream_table(job.spark, data_dir, "outcomes", files_per_batch).where(is_label(F.col(LABEL))).distinct()
+
+    left, right = with_match_keys(predictions, outcomes)
+    matches = (
+        left.join(right, [KEY, "week", "salt"])
+        .where(f"confirmed_at BETWEEN recorded_at AND recorded_at + INTERVAL {MATCH_DAYS} DAYS")
+        .selectExpr("record_id", "confirmed_at", LABEL, KEY, "prediction", f"prediction = {LABEL} AS correct")
+    )
+    read_matches = job.append("matches", matches)
     job.catch_up()
-    return matches.read()
+    return read_matches()
+
+
+def with_match_keys(predictions: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``week`` and ``salt``, on which a prediction meets each outcome that could match it exactly once.
+
+    A prediction waits in its own week and the next, so it is never tested against a passenger's whole
+    history. A passenger's predictions are dealt out a few ways, and each outcome goes all those ways.
+    """
 
+    def week(time: str) -> Column:
+        return F.floor(F.unix_date(F.to_date(time)) / MATCH_DAYS)
 
-def _matches(same_passenger: DataFrame) -> DataFrame:
-    return same_passenger.where(
-        f"confirmed_at BETWEEN recorded_at AND recorded_at + INTERVAL {MATCH_DAYS} DAYS"
-    ).selectExpr("record_id", "confirmed_at", LABEL, KEY, "prediction", f"prediction = {LABEL} AS correct")
+    dealt = predictions.withColumn("salt", F.pmod(F.hash("record_id"), F.lit(MATCH_SALTS)))
+    copied = outcomes.withColumn("salt", F.explode(F.lit(list(range(MATCH_SALTS)))))
+    return (
+        dealt.withColumn("week", F.explode(F.array(week("recorded_at"), week("recorded_at") + 1))),
+        copied.withColumn("week", week("confirmed_at")),
+    )

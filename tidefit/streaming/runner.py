@@ -5,27 +5,37 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
+from tidefit.session import session_like
 from tidefit.sources.local import local_table
 from tidefit.sources.storage import Location
-from tidefit.sources.stream_tables import ArrivalLog
 from tidefit.sources.versions import current_version, publish
 
 # Reads one of a job's outputs as it stands when called.
 Reader = Callable[[], DataFrame]
-BatchAction = Callable[[DataFrame, int], object]
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_SMALL_STATE_PARTITIONS = 8
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then saves only the keys that it changed.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# Every partition of the state is committed in every batch, which a few counters aren't worth.
+_SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
 
 
 class StreamJob:
-    """The queries of one job. Each writes an output of its name, with a checkpoint in ``checkpoints``."""
+    """The queries of one job. Each writes an output of its name, with a checkpoint in ``checkpoints``.
 
-    def __init__(self, output: Location) -> None:
+    Read their input through ``spark``, the job's own session, so that the caller's settings stay as they are.
+    """
+
+    def __init__(self, output: Location, small_state: bool = False) -> None:
         self.output = output
-        self._with_small_state: set[str] = set()
+        self.spark = session_like(output.spark, _SMALL_STATE_SETTINGS if small_state else _STATE_SETTINGS)
         self._writers: dict[str, DataStreamWriter] = {}
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Reader:
@@ -34,26 +44,9 @@ class StreamJob:
         self._writers[name] = rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", path)
         return lambda: self.output.spark.read.schema(rows.schema).parquet(path)
 
-    def append_once(
-        self, name: str, rows: DataFrame, keys: Sequence[str], day: str, then: BatchAction | None = None
-    ) -> Reader:
-        """Append the first copy of each row to an ``ArrivalLog``, and ``then`` act on each batch's new rows."""
-        log = ArrivalLog(self.output / name, rows.schema, keys, day)
-
-        def admit(batch: DataFrame, number: int) -> None:
-            new, _ = log.admit(batch, number)
-            if then is not None:
-                then(new, number)
-
-        self.for_each_batch(name, rows, admit)
-        return log.read
-
     def keep_current(self, name: str, aggregate: DataFrame) -> Reader:
         """Publish a small aggregate whole after every batch."""
-        output = self.output / name
-        self._with_small_state.add(name)
-        writer = aggregate.writeStream.outputMode("complete")
-        self._writers[name] = writer.foreachBatch(lambda batch, _: publish(batch, output))
+        output = self._publish_batches(name, aggregate, "complete")
 
         def read() -> DataFrame:
             version = current_version(output)
@@ -61,7 +54,22 @@ class StreamJob:
 
         return read
 
-    def for_each_batch(self, name: str, rows: DataFrame, action: BatchAction) -> None:
+    def upsert(self, name: str, extremes: DataFrame) -> Reader:
+        """Keep the ``max`` or ``min`` of any number of keys, and publish only the rows that each batch touched.
+
+        The whole table is the query's state, which the reader scans without a shuffle.
+        """
+        output = self._publish_batches(name, extremes, "update")
+
+        def read() -> DataFrame:
+            if not current_version(output):
+                return local_table(output.spark, [], extremes.schema)
+            state = output.spark.read.format("statestore").load(self._checkpoint(name))
+            return state.select("key.*", "value.*").toDF(*extremes.columns)
+
+        return read
+
+    def for_each_batch(self, name: str, rows: DataFrame, action: Callable[[DataFrame, int], None]) -> None:
         """Call the action with each batch and its number. After a stop, the last batch may come again."""
         self._writers[name] = rows.writeStream.foreachBatch(action)
 
@@ -69,24 +77,19 @@ class StreamJob:
         """Run all queries side by side until they have processed what has arrived."""
         queries = []
         try:
-            for name in self._writers:
-                queries.append(self._start(name))
+            for name, writer in self._writers.items():
+                queries.append(writer.trigger(availableNow=True).start(checkpointLocation=self._checkpoint(name)))
             for query in queries:
                 query.awaitTermination()
         finally:
             for query in queries:
                 query.stop()
 
-    def _start(self, name: str) -> StreamingQuery:
-        checkpoint = self.output / "checkpoints" / name
-        writer = self._writers[name].option("checkpointLocation", checkpoint.path).trigger(availableNow=True)
-        if name not in self._with_small_state:
-            return writer.start()
-        # A query copies this setting when it starts, and then commits that many state stores in every batch.
-        settings = self.output.spark.conf
-        usual = settings.get(_PARTITIONS_SETTING)
-        settings.set(_PARTITIONS_SETTING, min(int(usual), _SMALL_STATE_PARTITIONS))
-        try:
-            return writer.start()
-        finally:
-            settings.set(_PARTITIONS_SETTING, usual)
+    def _publish_batches(self, name: str, aggregate: DataFrame, mode: str) -> Location:
+        output = self.output / name
+        writer = aggregate.writeStream.outputMode(mode)
+        self._writers[name] = writer.foreachBatch(lambda batch, _: publish(batch, output))
+        return output
+
+    def _checkpoint(self, name: str) -> str:
+        return (self.output / "checkpoints" / name).path
