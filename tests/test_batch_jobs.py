@@ -2,6 +2,7 @@
 
 import logging
 import math
+import re
 from datetime import date
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from tests.support import (
     assert_same_rows,
     data_folder,
     frame,
+    plan_of,
     query,
     stop_at_commit,
     write_tables,
@@ -170,6 +172,7 @@ def test_backfill_redoes_only_unfinished_and_changed_days(spark, awkward, tmp_pa
         scoring.daily_scoring_backfill(spark, earlier, output, commits=2)
 
     def note_and_write(table, rows, days):
+        assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at.*LessThan\(received_at", plan_of(rows))
         written.extend(days)
         write_days(table, rows, days)
 
@@ -179,8 +182,10 @@ def test_backfill_redoes_only_unfinished_and_changed_days(spark, awkward, tmp_pa
         written.clear()
         assert_matches_sql(scoring.daily_scoring_backfill(spark, folder, output), folder, scoring_sql.SCORES_BY_DAY)
         assert written == redone
-    folders = Path(output).glob("predictions/*/received_day=*")
+    folders = Path(output).glob("predictions/received_day=*")
     assert {path.name for path in folders} == {f"received_day={day}" for day in all_days}
+    stored = spark.read.parquet(f"{output}/predictions").collect()
+    assert sorted(row.record_id for row in stored) == sorted(set(feed["record_id"].to_pylist()))
 
 
 def test_distinct_estimates_are_close(spark, any_size):

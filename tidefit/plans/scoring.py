@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
+from datetime import date
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,7 +17,7 @@ from tidefit.passengers import saved_models
 from tidefit.passengers.records import RECORD_ORDER, before_any_record, is_placeable, received_day
 from tidefit.passengers.tables import ATTRIBUTES, KEY, LABEL, read_table
 from tidefit.session import side_by_side
-from tidefit.sources.daily_table import DailyTable
+from tidefit.sources.daily_table import DailyTable, falls_on
 from tidefit.sources.storage import output_folder
 from tidefit.sources.versions import current_version, publish, publish_all
 
@@ -117,23 +119,28 @@ def daily_scoring_backfill(
 ) -> DataFrame:
     """Score the feed's whole history into ``predictions``, one folder per day of arrival, and summarise it.
 
-    The days are committed in a few steps, oldest first. More steps lose less to a stop, but each
-    reads the feed. A rerun skips the finished days, unless one has since had more deliveries or
-    there is a newer model.
+    The days are written in a few steps, oldest first, each of which asks the feed for its own days only.
+    A rerun skips the finished days, unless one has since had more deliveries. The table belongs to one
+    model, so a newer model needs a new output folder.
     """
-    feed = read_table(spark, data_dir, "passenger_feed").select("*", received_day())
+    feed = read_table(spark, data_dir, "passenger_feed")
     model, deliveries = side_by_side(
-        spark, lambda: saved_models.newest_model(spark, data_dir), feed.groupBy("received_day").count().collect
+        spark, lambda: saved_models.newest_model(spark, data_dir), feed.groupBy(received_day()).count().collect
     )
-    # Copies of a message score alike, so they are removed afterwards, when the rows are narrow.
-    scores = saved_models.score(feed, model).select("record_id", KEY, "probability", "prediction", "received_day")
-    table = DailyTable(output_folder(spark, output_dir) / "predictions", scores.schema, "received_day")
 
-    wanted = {day: {"deliveries": n, "model_id": model["model_id"]} for day, n in deliveries}
+    def scores(days: Collection[date]) -> DataFrame:
+        scored = saved_models.score(feed.where(falls_on("received_at", days)), model)
+        # Copies of a message score alike, so they are removed afterwards, when the rows are narrow.
+        return scored.select("record_id", KEY, "probability", "prediction", received_day()).distinct()
+
+    table = DailyTable(output_folder(spark, output_dir) / "predictions", scores([]).schema, "received_day", "record_id")
     finished = table.finished_days()
+    if any(note["model_id"] != model["model_id"] for note in finished.values()):
+        raise ValueError(f"{table.output} holds the scores of another model than {model['model_id']}")
+    wanted = {day: {"deliveries": n, "model_id": model["model_id"]} for day, n in deliveries}
     pending = sorted(day for day, note in wanted.items() if finished.get(day) != note)
     for days in batched(pending, math.ceil(len(pending) / commits) or 1):
-        table.write_days(scores.distinct(), {day: wanted[day] for day in days})
+        table.write_days(scores(days), {day: wanted[day] for day in days})
 
     return (
         table.read()

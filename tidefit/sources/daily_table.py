@@ -1,54 +1,74 @@
-"""A Parquet table with one folder per day, which is filled a few days at a time."""
+"""A plain Parquet table with one folder per day, which is filled a few days at a time."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidefit.sources.local import local_table
-from tidefit.sources.storage import Location
+from tidefit.sources.storage import Location, scratch_folder
 from tidefit.sources.versions import committed_versions, new_version
 
+# Readers pass over folders whose names begin with an underscore.
+_MARKS = "_finished_days"
+
+
+def falls_on(time: str, days: Collection[date]) -> Column:
+    """Whether a time without zone lies on one of the days, as ranges that Spark can push into the scan."""
+    one_day = timedelta(days=1)
+    starts = sorted(day for day in days if day - one_day not in days)
+    stops = sorted(day + one_day for day in days if day + one_day not in days)
+    ranges = (f"{time} >= TIMESTAMP_NTZ '{a}' AND {time} < TIMESTAMP_NTZ '{b}'" for a, b in zip(starts, stops))
+    return F.expr(" OR ".join(ranges) or "false")
+
 
 @dataclass(frozen=True)
 class DailyTable:
-    """Each write commits some whole days, and replaces any earlier copy of them.
+    """A table that holds each ``key`` once, and only ever gains rows.
 
-    Every day carries a note on what it was computed from, so that a job can tell a finished day
-    from one whose input has changed since. Days of a write that was stopped are never read.
+    A finished day is marked with a note on what it was computed from, so that a job can tell it from
+    one whose input has grown since. Such a day, or one whose write was stopped, is completed by adding
+    the keys that it lacks.
     """
 
     output: Location
     schema: StructType
     day_column: str
+    key: str
 
     def finished_days(self) -> dict[date, Any]:
-        """The note of every day that has been written."""
+        """The latest note of every day that has been marked."""
         notes: dict[date, Any] = {}
-        for version in committed_versions(self.output):
-            for day, note in version.notes["days"].items():
+        for mark in committed_versions(self.output / _MARKS):
+            for day, note in mark.notes.items():
                 notes.setdefault(date.fromisoformat(day), note)
         return notes
 
     def write_days(self, rows: DataFrame, notes: Mapping[date, Any]) -> None:
-        """Write those rows that belong to the days in ``notes``."""
-        with new_version(self.output) as version:
-            of_days = rows.where(F.col(self.day_column).isin(list(notes)))
-            of_days.write.partitionBy(self.day_column).parquet(version.folder.path)
-            version.notes["days"] = {day.isoformat(): note for day, note in notes.items()}
+        """Complete the days in ``notes`` from all their rows, and mark them as finished."""
+        present = self.read().where(F.col(self.day_column).isin(list(notes)))
+        # Appending in place would also commit whatever files a killed write has left behind.
+        with scratch_folder(self.output / "_incoming") as incoming:
+            lacking = rows.join(present, self.key, "anti")
+            lacking.write.partitionBy(self.day_column).parquet(incoming.path, mode="append")
+            for day in _data_entries(incoming):
+                for file in _data_entries(incoming / day):
+                    (incoming / day / file).move_to(self.output / day / file)
+        with new_version(self.output / _MARKS) as mark:
+            mark.notes.update({day.isoformat(): note for day, note in notes.items()})
 
     def read(self) -> DataFrame:
         spark = self.output.spark
-        table, seen = local_table(spark, [], self.schema), set()
-        for version in committed_versions(self.output):
-            if days := set(map(date.fromisoformat, version.notes["days"])) - seen:
-                rows = spark.read.schema(self.schema).parquet(version.folder.path)
-                table = table.unionByName(rows.where(F.col(self.day_column).isin(sorted(days))))
-                seen |= days
-        return table
+        if not _data_entries(self.output):
+            return local_table(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(self.output.path)
+
+
+def _data_entries(folder: Location) -> list[str]:
+    return [name for name in folder.names() if not name.startswith(("_", "."))]

@@ -69,6 +69,17 @@ class Location:
         if not files.rename(path, path.getParent().suffix(f"/{name}")):
             raise OSError(f"could not rename {self.path} to {name}")
 
+    def move_to(self, target: Location) -> None:
+        """Move the file within its file system, making the target's folder if need be."""
+        (files, path), (_, target_path) = self._resolve(), target._resolve()
+        if not (files.mkdirs(target_path.getParent()) and files.rename(path, target_path)):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def depth(self) -> int:
+        """How many names the absolute path has."""
+        files, path = self._resolve()
+        return files.makeQualified(path).depth()
+
     def _resolve(self) -> tuple[Any, Any]:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -104,17 +115,24 @@ def materialized(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
-    """Give the block a ``Store`` with a new folder of its own, and remove that folder when the block ends."""
-    folder = _unused_name_in(shared_folder(spark))
+def scratch_folder(parent: Location) -> Iterator[Location]:
+    """Make a new folder for the block, and remove it when the block ends. Nothing else is ever removed."""
+    folder = _unused_name_in(parent)
     files, path = folder._resolve()
     files.mkdirs(path)
     try:
-        yield partial(_stored_in, folder)
+        yield folder
     finally:
         files.delete(path, True)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """Give the block a ``Store`` in the shared folder, whose tables last until the block ends."""
+    with scratch_folder(shared_folder(spark)) as folder:
+        yield partial(_stored_in, folder)
+
+
 def _unused_name_in(folder: Location) -> Location:
     return folder / f"tidefit-scratch-{uuid.uuid4().hex}"
 
