@@ -4,22 +4,22 @@ import csv
 import io
 import random
 from datetime import date
-from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkFiles
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import column, frame
-from tidefit.operators.rows import latest_per_key
 from tidefit.operators.vectors import assemble
 from tidefit.sources.csv_files import publish_csv, read_csv, read_lines
 from tidefit.sources.csv_records import RecordFormat
-from tidefit.sources.daily_table import DailyTable
+from tidefit.sources.csv_tables import read_by_header, with_inferred_types, with_schema
+from tidefit.sources.daily_table import DailyTable, falls_on
 from tidefit.sources.local import Preview, collect_if_few
-from tidefit.sources.storage import SHARED_FOLDER_SETTING, Location, materialized, shared_folder
-from tidefit.sources.stream_tables import ArrivalLog, MergedTable
+from tidefit.sources.storage import SHARED_FOLDER_SETTING, Location, materialized, scratch_tables, shared_folder
 from tidefit.sources.versions import current_version, new_version, publish, read_published
 
 LINES = "file_name string, line_no bigint, line string"
@@ -66,9 +66,10 @@ def test_whole_numbers_are_accepted_exactly_within_their_range(spark):
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
-    sizes = {"a": 3000, "b +%20.csv": 2}
+    sizes = {"a": 3000, "b +%20.csv": 2, "day=1/m.csv": 3, "day=2/m.csv": 4}
     files = {name: [f"{name} {k}" if k % 7 else "" for k in range(size)] for name, size in sizes.items()}
     for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("\n".join(lines))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
     try:
@@ -79,6 +80,31 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     assert read == expected
 
 
+def test_a_file_whose_header_is_in_another_order_is_refused(spark):
+    layout = RecordFormat(StructType.fromDDL(RECORD), header=["Id", "A", "B"])
+    sound = [("f", 1, '\ufeff"id", "a", "b"'), ("f", 2, "1,x,y")]
+    assert column(layout.judge(frame(spark, LINES, *sound)), "id") == [1]
+    with pytest.raises(PySparkException, match="the header of g is Id,B,A instead of Id,A,B"):
+        layout.judge(frame(spark, LINES, *sound, ("g", 1, "Id,B,A"), ("g", 2, "2,y,x"))).collect()
+
+
+def test_files_of_different_layouts_load_by_their_header_names(spark, tmp_path):
+    (tmp_path / "sub [1]").mkdir()
+    (tmp_path / "a.csv").write_bytes(b'Id,Full_Name,n.b.,Blank\n1,"two\r\nlines",7,\n2,"",-Infinity,""\n')
+    (tmp_path / "sub [1]/a.csv").write_bytes(b'\xef\xbb\xbf"n.b.",Id,Code\r\n0.5,3000000000,007\r\n')
+    table = with_inferred_types(read_by_header(spark, str(tmp_path)))
+    types = {"Id": "bigint", "Full_Name": "string", "n.b.": "double", "Blank": "string", "Code": "int"}
+    assert dict(table.dtypes) == types | {"_source_file": "string"}
+    assert sorted(table.collect()) == [
+        (1, "two\r\nlines", 7.0, None, "a.csv", None),
+        (2, None, float("-inf"), None, "a.csv", None),
+        (3000000000, None, 0.5, None, "sub [1]/a.csv", 7),
+    ]
+    assert sorted(with_schema(table, StructType.fromDDL("id bigint, fullname string")).collect())[1] == (2, None)
+    with pytest.raises(ValueError, match="no column for"):
+        with_schema(table, StructType.fromDDL("id bigint, age double"))
+
+
 def test_a_stopped_write_leaves_the_earlier_version_and_a_rerun_replaces_it(spark, tmp_path):
     output = Location(spark, tmp_path)
     (tmp_path / "notes.txt").write_text("someone else's file")
@@ -101,54 +127,27 @@ def test_files_that_fail_their_check_are_not_published(spark, tmp_path):
     assert current_version(Location(spark, tmp_path)) is None
 
 
-def test_upserts_keep_the_newest_row_across_compactions(spark, tmp_path):
-    schema, draw, expected = "key int, time int, value int", random.Random(2), {}
-    latest = partial(latest_per_key, keys=["key"], order=["time", "value"])
-    table = MergedTable(Location(spark, tmp_path), StructType.fromDDL(schema), latest, compact_every=3)
-    assert table.read().isEmpty()
-    for batch in range(7):
-        rows = [(key, draw.randrange(4), batch) for key in draw.sample([None, *range(8)], 4)]
-        table.merge_in(frame(spark, schema, *rows), batch)
-        for key, *rest in rows:
-            expected[key] = max(expected.get(key, rest), rest)
-        assert {row.key: [row.time, row.value] for row in table.read().collect()} == expected
-    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) <= 3
-
-
-def test_totals_count_a_repeated_batch_once(spark, tmp_path):
-    def add_up(rows):
-        return rows.agg(F.sum("n").alias("n"))
-
-    table = MergedTable(Location(spark, tmp_path), StructType.fromDDL("n bigint"), add_up, compact_every=2)
-    for batch in (0, 0, 1, 2, 2, 3):
-        table.merge_in(frame(spark, "n bigint", (10**batch,)), batch)
-    assert column(table.read(), "n") == [1111]
-    with pytest.raises(ValueError, match="ahead of the stream's checkpoint"):
-        table.merge_in(frame(spark, "n bigint", (1,)), 0)
-
-
-def test_an_arrival_log_admits_each_key_once_and_opens_only_the_days_it_needs(spark, tmp_path):
-    schema = "id int, day date"
-    log = ArrivalLog(Location(spark, tmp_path), StructType.fromDDL(schema), ["id"], "day")
-    days = {1: date(1969, 12, 30), 2: date(1970, 1, 3), 3: date(1970, 1, 3), 4: date(2025, 3, 1)}
+def test_a_day_that_is_written_again_gains_only_what_it_lacks(spark, tmp_path):
+    schema, first, second = "id int, day date", date(2025, 3, 1), date(2025, 3, 2)
+    table = DailyTable(Location(spark, tmp_path), StructType.fromDDL(schema), "day", "id")
+    table.write_days(frame(spark, schema, (1, first), (2, second)), {first: "old", second: "old"})
+    table.write_days(frame(spark, schema, (2, second), (4, second)), {second: "new"})
+    assert sorted(spark.read.parquet(str(tmp_path)).collect()) == [(1, first), (2, second), (4, second)]
+    assert table.finished_days() == {first: "old", second: "new"}
 
-    def admit(batch, *ids):
-        new, _ = log.admit(frame(spark, schema, *[(k, days[k]) for k in ids]), batch)
-        return sorted(column(new, "id"))
 
-    assert [admit(0, 1, 1), admit(1, 2), admit(2), admit(3, 4), admit(3, 4)] == [[1], [2], [], [4], [4]]
-    assert {file.split("/")[-2] for file in log.read_days(range(2, 3), before=4).inputFiles()} == {"v000002"}
-    assert [admit(4, 2, 3), admit(5, 1), admit(6, 1, 2, 3, 4)] == [[3], [], []]
-    assert sorted(column(log.read(), "id")) == [1, 2, 3, 4]
+def test_days_are_selected_from_their_first_moment_to_their_last(spark):
+    hours = spark.range(24 * 6).selectExpr("id", "TIMESTAMP_NTZ '2025-03-07' + make_dt_interval(0, int(id)) AS time")
+    chosen = hours.where(falls_on("time", [date(2025, 3, day) for day in (8, 9, 11)]))
+    assert column(chosen, "id") == [*range(24, 72), *range(96, 120)]
 
 
-def test_a_rewritten_day_replaces_only_that_day(spark, tmp_path):
-    schema, first, second = "value int, day date", date(2025, 3, 1), date(2025, 3, 2)
-    table = DailyTable(Location(spark, tmp_path), StructType.fromDDL(schema), "day")
-    table.write_days(frame(spark, schema, (1, first), (2, second)), {first: "old", second: "old"})
-    table.write_days(frame(spark, schema, (3, first), (4, second)), {second: "new"})
-    assert sorted(table.read().collect()) == [(1, first), (4, second)]
-    assert table.finished_days() == {first: "old", second: "new"}
+def test_scratch_tables_go_with_their_block_also_after_an_error(spark):
+    before = shared_folder(spark).names()
+    with pytest.raises(InterruptedError), scratch_tables(spark) as store:
+        assert store(spark.range(3)).count() == 3
+        raise InterruptedError
+    assert shared_folder(spark).names() == before
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
@@ -167,11 +166,9 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
-def test_a_local_session_without_a_shared_folder_gets_one():
-    chosen = [None]
-    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
-    session = SimpleNamespace(conf={}, sparkContext=context)
-    assert shared_folder(session).path == shared_folder(session).path == chosen[1]
+def test_a_local_session_without_a_shared_folder_works_in_the_one_that_spark_clears(spark):
+    session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None))
+    assert shared_folder(session).path.endswith(SparkFiles.getRootDirectory())
 
 
 def test_local_results_are_bounded(spark):

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidefit.sources.csv_files import read_csv, read_lines
+from tidefit.sources.csv_files import read_lines
 from tidefit.sources.csv_records import RecordFormat
+from tidefit.sources.csv_tables import read_by_header, with_schema
 from tidefit.sources.storage import Location
+from tidefit.sources.versions import current_version
 
 KEY = "passenger_id"
 LABEL = "survived"
@@ -54,10 +56,17 @@ PREDICTION_HEADER = "PassengerId,Survived".split(",")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. A flat table may also be given as ``<name>.csv``."""
-    parquet, csv = (Location(spark, data_dir) / f"{name}.{suffix}" for suffix in ("parquet", "csv"))
-    if not parquet.exists() and csv.exists():
-        return read_csv(spark, csv.path, SCHEMAS[name])
+    """Read a table with its declared schema.
+
+    It may also be another job's output ``<name>``, or if flat be ``<name>.csv``, whose header names its columns.
+    """
+    folder = Location(spark, data_dir)
+    parquet, csv = folder / f"{name}.parquet", folder / f"{name}.csv"
+    if not parquet.exists():
+        if csv.exists():
+            return with_schema(read_by_header(spark, csv.path), StructType.fromDDL(SCHEMAS[name]))
+        if published := current_version(folder / name):
+            parquet = published.folder
     return spark.read.schema(SCHEMAS[name]).parquet(parquet.path)
 
 
@@ -83,7 +92,7 @@ def read_manifest_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def manifest_format() -> RecordFormat:
     """A manifest's records have the columns of ``passengers``."""
-    return RecordFormat(StructType.fromDDL(SCHEMAS["passengers"]))
+    return RecordFormat(StructType.fromDDL(SCHEMAS["passengers"]), MANIFEST_HEADER)
 
 
 def read_everyone(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from tidefit.passengers.tables import MANIFEST_HEADER, manifest_format, read_manifest_lines, read_table
 from tidefit.sources.csv_files import publish_csv
 from tidefit.sources.csv_records import STATUS, infer_file_schemas
+from tidefit.sources.csv_tables import read_by_header, with_inferred_types
 from tidefit.sources.local import log_preview
 from tidefit.sources.storage import Location, output_folder
 from tidefit.sources.versions import publish
 
-__all__ = ["manifest_csv_load", "manifest_rejects", "manifest_schema_inference", "passenger_csv_export"]
+__all__ = [
+    "csv_ingest_job",
+    "manifest_csv_load",
+    "manifest_rejects",
+    "manifest_schema_inference",
+    "passenger_csv_export",
+]
 
 log = logging.getLogger(__name__)
 
 
+def csv_ingest_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, line_breaks_in_fields: bool = True
+) -> DataFrame:
+    """Load CSV files with any headers into one typed table, matching their columns by name.
+
+    Each column gets the narrowest of int, bigint, double and string that fits its values in all files.
+    Writes ``table``, which also has each record's file as ``_source_file``.
+    """
+    typed = with_inferred_types(read_by_header(spark, data_dir, line_breaks_in_fields))
+    return publish(typed, output_folder(spark, output_dir) / "table")
+
+
 def load_manifests(source: str, output: Location) -> DataFrame:
     """Write all records as ``manifests``, in a folder for each status, and return the accepted ones."""
     records = manifest_format()

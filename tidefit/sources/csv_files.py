@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -59,14 +59,27 @@ def publish_csv(
     return written
 
 
+def decoded_uri(uri: Column) -> Column:
+    """A file's URI as plain text. A plus sign in it is not a space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def path_within(source: Location, uri: Column) -> Column:
+    """A file's path relative to the folder that was read, or its name if the file itself was."""
+    names = F.split(F.regexp_replace(uri, "^[^/]*(//[^/]*)?/", ""), "/")
+    inner = F.slice(names, F.least(F.lit(source.depth() + 1), F.size(names)), F.size(names))
+    return decoded_uri(F.array_join(inner, "/"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """A text file or folder as ``(file_name, line_no, line)``, with lines counted from 1 in each file.
 
-    A large file is read by many tasks. Each split numbers its own lines, and adds the line
-    counts of the splits before it, so no task ever handles a whole file.
+    Files are named by their ``path_within`` the folder. A large file is read by many tasks. Each split
+    numbers its own lines, and adds the line counts of the splits before it, so no task handles a whole file.
     """
     split = ["file_path", "file_block_start"]
-    lines = spark.read.text(path).select(*(f"_metadata.{name}" for name in split), F.col("value").alias("line"))
+    text = spark.read.text(path, recursiveFileLookup=True)
+    lines = text.select(*(f"_metadata.{name}" for name in split), F.col("value").alias("line"))
     up_to_split = Window.partitionBy("file_path").orderBy("file_block_start")
     offsets = (
         lines.groupBy(*split)
@@ -74,8 +87,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .select(*split, (F.sum("count").over(up_to_split) - F.col("count")).alias("lines_before"))
     )
     in_split = F.row_number().over(Window.partitionBy(*split).orderBy("read_order"))
-    # The path is a URI, in which a plus sign is not a space.
-    file_name = F.expr("url_decode(replace(substring_index(file_path, '/', -1), '+', '%2B')) AS file_name")
+    file_name = path_within(Location(spark, path), F.col("file_path")).alias("file_name")
     return (
         lines.withColumn("read_order", F.monotonically_increasing_id())
         .withColumn("in_split", in_split)

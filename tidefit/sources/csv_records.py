@@ -10,6 +10,7 @@ The input is always ``(file_name, line_no, line)``, with the header as line 1 of
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,7 @@ _NUMBERS = {
     "double": r"[+-]?+(?:[0-9]++[.]?+[0-9]*+|[.][0-9]++)(?:[eE][+-]?+[0-9]++)?+|NaN",
 }
 TYPES = [*_NUMBERS, "string"]
+_INFINITY = "[+-]?Inf(?:inity)?"
 _ANY_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _EMPTY_FIELD = r'(?:"")?+(?:,|\z)'
 # from_csv takes this character for the end of a line, and then misreads the next line as well.
@@ -49,9 +51,13 @@ _PARSER_LINE_END = "\uffff"
 
 @dataclass(frozen=True)
 class RecordFormat:
-    """Records whose fields have the schema's types, and whose first field is a required id."""
+    """Records whose fields have the schema's types, and whose first field is a required id.
+
+    Fields are taken by position. So if a ``header`` is given, a file that begins with any other is an error.
+    """
 
     schema: StructType
+    header: Sequence[str] | None = None
 
     def __post_init__(self) -> None:
         if unknown := set(self._types.values()) - set(TYPES):
@@ -74,7 +80,7 @@ class RecordFormat:
             for name, kind in self._types.items()
         ]
         return (
-            _records(lines)
+            self._checked_records(lines)
             .withColumn("sound", line.rlike(self._pattern()))
             .withColumn("record", F.when(sound, _parsed(line, self.schema.toDDL())))
             .select(
@@ -93,6 +99,16 @@ class RecordFormat:
     def rejected(self, judged: DataFrame) -> DataFrame:
         return judged.where(F.col(STATUS) == "rejected").select("file_name", "line_no", "line", "reason")
 
+    def _checked_records(self, lines: DataFrame) -> DataFrame:
+        """The lines but for the headers, in which case, quotes, spaces and a byte order mark don't matter."""
+        if self.header is None:
+            return _records(lines)
+        expected = ",".join(self.header)
+        found, wanted = (F.lower(F.regexp_replace(text, '["\ufeff ]', "")) for text in ("line", F.lit(expected)))
+        complaint = F.format_string("the header of %s is %s instead of %s", "file_name", "line", F.lit(expected))
+        is_record = F.when(F.col("line_no") != 1, F.col("line") != "").when(found != wanted, F.raise_error(complaint))
+        return lines.where(is_record)
+
     @property
     def _types(self) -> dict[str, str]:
         return {field.name: field.dataType.simpleString() for field in self.schema}
@@ -106,6 +122,15 @@ class RecordFormat:
         return rf"\A(?!{_EMPTY_FIELD})" + "".join(f"(?>{field},)" for field in leading) + last + r"\z"
 
 
+def narrowest_type(text: Column, infinities: bool = False) -> Column:
+    """The place in ``TYPES`` of the first that fits a field; null for null. ``infinities`` may count as double."""
+    is_double = _is(text, "double") | text.rlike(rf"\A{_INFINITY}\z") if infinities else _is(text, "double")
+    narrowest = F.when(F.isnull(text), None).when(~is_double, TYPES.index("string"))
+    for kind in ("int", "bigint"):
+        narrowest = narrowest.when(_is(text, kind), TYPES.index(kind))
+    return narrowest.otherwise(TYPES.index("double"))
+
+
 def infer_file_schemas(lines: DataFrame, width: int) -> DataFrame:
     """For each file and each of its ``width`` columns, the narrowest type that fits all values.
 
@@ -122,14 +147,11 @@ def infer_file_schemas(lines: DataFrame, width: int) -> DataFrame:
             "file_name", F.posexplode(F.array(*(f"record.{name}" for name in names))).alias("pos", "text")
         )
 
-    narrowest = F.when(~_is(text, "double"), TYPES.index("string"))
-    for kind in ("int", "bigint"):
-        narrowest = narrowest.when(_is(text, kind), TYPES.index(kind))
     widest = (
         fields(_records(lines).where(_has_fields(line, width)))
         .where(F.isnotnull(text))
         .groupBy("file_name", "pos")
-        .agg(F.max(narrowest.otherwise(TYPES.index("double"))).alias("type"), F.count("*").alias("n"))
+        .agg(F.max(narrowest_type(text)).alias("type"), F.count("*").alias("n"))
     )
     return (
         fields(lines.where("line_no = 1"))
