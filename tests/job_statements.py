@@ -3,6 +3,8 @@
 from tidefit.plans import (
     cleaning,
     cleaning_sql,
+    diagnostics,
+    diagnostics_sql,
     evaluation,
     evaluation_sql,
     features,
@@ -57,6 +59,8 @@ BATCH = {
     scoring.top_scored_passengers: scoring_sql.TOP_SCORED_PASSENGERS,
     scoring.passenger_merge: scoring_sql.MERGED_PASSENGERS,
     scoring.daily_scoring_backfill: scoring_sql.SCORES_BY_DAY,
+    diagnostics.prediction_explanations: diagnostics_sql.FEATURE_CONTRIBUTIONS,
+    diagnostics.distribution_drift: diagnostics_sql.DISTRIBUTION_DISTANCES,
     submissions.sex_baseline_export: submissions_sql.SEX_BASELINE,
     submissions.submission_validation: submissions_sql.SUBMISSION_FAULTS,
     submissions.submission_grading: submissions_sql.SUBMISSION_GRADES,

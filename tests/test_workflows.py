@@ -8,17 +8,20 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import FEATURES, Problem, examples_of, learned_features, pair_wins, weighted_metric
 from tests.support import arrow_table, assert_matches_sql, assert_same_rows, query, write_tables
 from tidefit import cli
 from tidefit.operators.vectors import disassemble
 from tidefit.passengers import sql
+from tidefit.passengers.prediction_file import publish_predictions
+from tidefit.passengers.preparation import AddTitle
 from tidefit.passengers.tables import MANIFEST_HEADER, manifest_format, read_table
 from tidefit.plans import ingest_sql, workflows, workflows_sql
 from tidefit.sources.csv_files import write_csv
 from tidefit.sources.storage import Location
-from tidefit.sources.versions import read_published, require_version
+from tidefit.sources.versions import current_version, read_published, require_version
 
 MANIFEST_EXAMPLES = sql.examples(f"({ingest_sql.ACCEPTED_RECORDS})")
 
@@ -133,9 +136,50 @@ def test_export_job_copes_with_a_column_that_has_no_values(spark, small, tmp_pat
 def test_export_job_runs_on_two_plain_csv_files(spark, small, tmp_path):
     unlabelled_header = [name for name in MANIFEST_HEADER if name != "Survived"]
     for name, header in [("passengers", MANIFEST_HEADER), ("new_passengers", unlabelled_header)]:
-        one_line_each = read_table(spark, small, name).where("name NOT RLIKE '[\\r\\n]'")
-        write_csv(one_line_each.toDF(*header), str(tmp_path / f"{name}.csv"))
-    assert workflows.prediction_export_job(spark, str(tmp_path)).dropna().count() == one_line_each.count()
+        people = read_table(spark, small, name).toDF(*header)
+        write_csv(people.select(*reversed(header)), str(tmp_path / f"{name}.csv"))
+    assert_matches_sql(read_table(spark, str(tmp_path), "passengers"), small, ingest_sql.EXPORTED_PASSENGERS)
+    assert workflows.prediction_export_job(spark, str(tmp_path)).dropna().count() == people.count()
+
+
+def test_a_saved_model_scores_everyone_as_it_scored_its_test_rows(spark, folder, tmp_path):
+    scores = workflows.train_then_score_job(spark, folder, str(tmp_path)).toPandas()
+    assert sorted(scores.passenger_id) == sorted(arrow_table(folder, "new_passengers")["passenger_id"].to_pylist())
+    assert np.isfinite(scores.to_numpy(float)).all()
+    assert (scores.family_size == scores.sibsp + scores.parch).all()
+    assert (scores.survived == (scores.probability > 0.5)).all()
+
+    ((strength, l1_share),) = set(zip(scores.strength, scores.l1_share))
+    examples = Problem(examples_of(folder, MANIFEST_EXAMPLES), strength, l1_share)
+    expected = Problem(scores).probabilities(examples.minimiser())
+    assert np.abs(scores.probability - expected).mean() < 0.01 + 1 / math.sqrt(len(examples.y))
+
+
+def test_training_without_both_labels_leaves_the_earlier_model_in_force(spark, small, empty, tmp_path):
+    output = Location(spark, tmp_path / "out")
+    unlabelled = write_tables(tmp_path / "in", small, manifest_lines=arrow_table(empty, "manifest_lines"))
+    nobody = workflows.train_then_score_job(spark, unlabelled, output.path)
+    first = workflows.train_then_score_job(spark, small, output.path)
+    assert (nobody.collect(), nobody.dtypes) == ([], first.dtypes)
+    assert_same_rows(workflows.train_then_score_job(spark, unlabelled, output.path).collect(), first.collect())
+    assert (output / "model").names() == ["v000001"]
+
+
+def test_a_prediction_file_with_a_blank_class_is_not_published(spark, tmp_path):
+    predictions = spark.range(3).selectExpr("id AS passenger_id", "nullif(int(id), 2) AS survived")
+    with pytest.raises(Exception, match="passenger 2 has no class"):
+        publish_predictions(predictions, predictions, Location(spark, tmp_path))
+    assert current_version(Location(spark, tmp_path)) is None
+
+
+@pytest.mark.parametrize("job", [workflows.feature_table_job, workflows.roc_evaluation_job])
+def test_a_job_derives_the_titles_in_one_scan_only(spark, small, monkeypatch, job):
+    add_title = AddTitle._transform
+    monkeypatch.setattr(AddTitle, "_transform", lambda stage, rows: add_title(stage, rows.where(count_row("line_no"))))
+    rows_seen = spark.sparkContext.accumulator(0)
+    count_row = F.udf(lambda _: rows_seen.add(1) or True, "boolean").asNondeterministic()
+    job(spark, small).collect()
+    assert rows_seen.value == len(query(small, ingest_sql.ACCEPTED_RECORDS))
 
 
 def test_command_line_runs_a_job_on_raw_csv_files(spark, small, tmp_path, capsys, caplog, monkeypatch):

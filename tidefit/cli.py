@@ -5,16 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tidefit.plans import (
     cleaning,
+    diagnostics,
     evaluation,
     features,
     ingest,
     profiling,
+    releases,
     scoring,
     splits,
     steps,
@@ -25,29 +27,35 @@ from tidefit.plans import (
 from tidefit.session import build_session
 from tidefit.sources.local import PREVIEW_ROWS, Preview
 from tidefit.sources.storage import Location
-from tidefit.sources.versions import publish, require_version
+from tidefit.sources.versions import current_version, publish
 from tidefit.streaming import learning, manifests, metrics, monitoring, predictions
 
-_BATCH = [workflows, ingest, profiling, cleaning, features, splits, training, scoring, submissions, evaluation, steps]
+_BATCH = [
+    *(workflows, releases, ingest, profiling, cleaning, features, splits),
+    *(training, scoring, diagnostics, submissions, evaluation, steps),
+]
 _STREAMING = [manifests, predictions, monitoring, metrics, learning]
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in [*_BATCH, *_STREAMING] for name in module.__all__
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
+JOBS: Jobs = {name: getattr(module, name) for module in [*_BATCH, *_STREAMING] for name in module.__all__}
 
 # Options that only some jobs have, by the name of the job's parameter.
 _JOB_OPTIONS = {
     "model_dir": {"required": True, "help": "the model folder that a training job wrote"},
-    "commits": {"type": int, "help": "how many steps to commit the days in; each reads the feed once"},
+    "commits": {"type": int, "help": "how many steps to write the days in"},
     "files_per_batch": {"type": int, "help": "the most input files to take into one batch"},
-    "batches": {"type": int, "help": "how many batches to learn the newly arrived rows in"},
+    "steps": {"type": int, "help": "how many updates to learn each batch in"},
+    "line_breaks_in_fields": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether quoted fields may span lines, which is the default; if not, large files can be split",
+    },
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidefit", description="Run one job, and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -57,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--result",
             action=argparse.BooleanOptionalAction,
-            default=inspect.getmodule(job) in _BATCH,
+            default=inspect.getmodule(job) not in _STREAMING,
             help="also publish a copy of what the job returns; the default for batch jobs",
         )
         for parameter, details in _JOB_OPTIONS.items():
@@ -66,18 +74,20 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    arguments = build_parser(jobs).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tidefit").setLevel(logging.INFO)
 
-    job = JOBS[arguments.job]
+    job = jobs[arguments.job]
     offered = {**vars(arguments), "output_dir": arguments.output}
     options = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
     spark = build_session(f"tidefit {arguments.job}")
     result = job(spark, arguments.input, **options)
+    output = Location(spark, arguments.output)
     if arguments.result:
-        output = Location(spark, arguments.output) / "result"
-        result = publish(result, output)
-        print(f"The result is in {require_version(output).folder}")
+        result = publish(result, output / "result")
     print(Preview(result, arguments.show).text())
+    for name in output.names():
+        if version := current_version(output / name):
+            print(f"The current {name} is in {version.folder}")

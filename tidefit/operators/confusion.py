@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidefit.functions.scores import accuracy, predicted_class, weighted_f1, weighted_precision
@@ -15,6 +15,7 @@ from tidefit.functions.values import bin_number
 
 # The cells of the confusion matrix, by label and prediction.
 CELLS = {(1, 1): "tp", (0, 1): "fp", (1, 0): "fn", (0, 0): "tn"}
+CALIBRATION_BINS = 10
 
 
 def confusion_counts(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -45,9 +46,13 @@ def matrix_cells(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.select(*by, F.expr(f"inline(array({cells}))"))
 
 
-def calibration(pairs: DataFrame, by: Sequence[str], bins: int = 10) -> DataFrame:
-    """``n``, ``mean_score`` and ``label_rate`` in equal ranges of the score. A boundary belongs to the upper."""
-    number = bin_number(F.col("score"), [k / bins for k in range(1, bins)])
-    return pairs.groupBy(*by, number.alias("bin")).agg(
+def calibration_bin(score: Column, bins: int = CALIBRATION_BINS) -> Column:
+    """The number, from 0, of the score's range among equal ones. A boundary belongs to the upper."""
+    return bin_number(score, [k / bins for k in range(1, bins)])
+
+
+def calibration(pairs: DataFrame, by: Sequence[str], bins: int = CALIBRATION_BINS) -> DataFrame:
+    """``n``, ``mean_score`` and ``label_rate`` in each ``calibration_bin``."""
+    return pairs.groupBy(*by, calibration_bin(F.col("score"), bins).alias("bin")).agg(
         F.count("*").alias("n"), F.avg("score").alias("mean_score"), F.avg("label").alias("label_rate")
     )

@@ -54,6 +54,25 @@ class LogisticModel(Stage):
         margin = linear_margin(intercept, weights, map(named, features))
         return with_scores(rows.withColumn("_coefficients", chosen), margin).drop("_coefficients")
 
+    def explain(self, rows: DataFrame, baselines: Sequence[float]) -> DataFrame:
+        """Replace the feature columns by one row per feature, with how far it moves the margin from ``base_margin``.
+
+        That is the margin at the ``baselines``. ``position`` ranks a row's features from 1 by falling absolute
+        ``contribution``, ties in the model's order. Nothing is shuffled.
+        """
+        terms = []
+        for number, (name, weight, baseline) in enumerate(zip(self.features, self.weights, baselines, strict=True)):
+            contribution = weight * (named(name) - baseline)
+            fields = {"feature": name, "value": named(name), "baseline": baseline, "contribution": contribution}
+            shown = F.struct(*(F.lit(value).alias(field) for field, value in fields.items()))
+            terms.append(F.struct((-F.abs(contribution)).alias("rank"), F.lit(number).alias("tie"), shown.alias("shown")))
+        base_margin = self.intercept + sum(weight * baseline for weight, baseline in zip(self.weights, baselines))
+        return (
+            rows.select("*", F.posexplode(F.sort_array(F.array(*terms))).alias("_place", "_term"))
+            .select("*", "_term.shown.*", (F.col("_place") + 1).alias("position"), F.lit(base_margin).alias("base_margin"))
+            .drop("_place", "_term", *self.features)
+        )
+
     def _transform(self, rows: DataFrame) -> DataFrame:
         return with_scores(rows, linear_margin(self.intercept, self.weights, map(named, self.features)))
 

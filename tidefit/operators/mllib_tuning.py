@@ -6,14 +6,17 @@ MLlib's solver needs many more passes than ``tuning.tune``, but each is linear i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-from pyspark.ml.tuning import TrainValidationSplit
+from pyspark.ml.tuning import TrainValidationSplit, TrainValidationSplitModel
+from pyspark.sql import Column, DataFrame
 
 from tidefit.operators.newton import Settings
 from tidefit.operators.splits import SEED, TRAIN_SHARE
 from tidefit.operators.vectors import VECTOR_COLUMN
+from tidefit.session import side_by_side
 
 # MLlib's names for the fields of Settings.
 _PARAMS = {"strength": "regParam", "l1_share": "elasticNetParam", "max_iter": "maxIter", "tol": "tol"}
@@ -34,3 +37,22 @@ def mllib_tuner(label: str, grid: Sequence[Settings], seed: int = SEED, parallel
         parallelism=parallelism,
         seed=seed,
     )
+
+
+def fit_on_fixed_split(tuner: TrainValidationSplit, vectors: DataFrame, is_fit: Column) -> TrainValidationSplitModel:
+    """Run the tuner with its candidates learning from the rows where ``is_fit`` holds.
+
+    Its own random split changes with the partitioning. Here the vectors are also computed only once.
+    """
+    classifier, candidates = tuner.getEstimator(), tuner.getEstimatorParamMaps()
+    cached = vectors.select(VECTOR_COLUMN, classifier.getLabelCol(), is_fit.alias("is_fit")).persist()
+
+    def try_out(candidate: dict) -> float:
+        model = classifier.fit(cached.where("is_fit"), candidate)
+        return tuner.getEvaluator().evaluate(model.transform(cached.where("NOT is_fit")))
+
+    try:
+        scores = side_by_side(vectors.sparkSession, *(partial(try_out, candidate) for candidate in candidates))
+        return TrainValidationSplitModel(classifier.fit(cached, candidates[scores.index(max(scores))]), scores)
+    finally:
+        cached.unpersist()

@@ -8,9 +8,10 @@ takes fewer than ten.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from tidefit.operators import newton
 from tidefit.operators.logistic import LogisticModel
 from tidefit.operators.newton import LossTerms, Moments, Settings, Solution
-from tidefit.operators.stages import Learner
+from tidefit.operators.stages import Chain, Learner, Stage, publish_stage
 from tidefit.operators.training_set import TrainingSet
 from tidefit.sources.storage import Location
 from tidefit.sources.versions import committed_versions, new_version
@@ -35,13 +36,14 @@ class FitRequest(NamedTuple):
 
 @dataclass(frozen=True)
 class Fit:
-    """A fitted model, the rows it learned from, and the objective from iteration 0 on."""
+    """A fitted model, the counts and feature ``means`` of its examples, and the objective from iteration 0 on."""
 
     model: LogisticModel
     n: int
     positives: int
     log_loss: float | None
     history: list[float]
+    means: dict[str, float]
 
     @property
     def both_labels(self) -> bool:
@@ -147,7 +149,9 @@ def fit_together(examples: TrainingSet, requests: Sequence[FitRequest], log: Fit
         (intercept, *weights), log_loss, history = solutions[request]
         moments = examples.moments(request.parts)
         model = LogisticModel(examples.features, intercept, weights)
-        fits.append(Fit(model, moments.n, moments.positives, log_loss, history))
+        means = np.clip(moments.mean, moments.low, moments.high) if moments.n else moments.mean
+        by_feature = dict(zip(examples.features, means[1:].tolist()))
+        fits.append(Fit(model, moments.n, moments.positives, log_loss, history, by_feature))
     return fits
 
 
@@ -157,6 +161,15 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, settings:
         return fit_together(examples, [FitRequest(settings)])[0]
 
 
+def publish_model(encoder: Stage, fit: Fit, output: Location, **notes: Any) -> bool:
+    """Save the model behind its encoder, unless it didn't see both labels. An earlier one then stays in force."""
+    if fit.both_labels:
+        publish_stage(Chain([encoder, fit.model]), output, **notes)
+    else:
+        logging.getLogger(__name__).warning("The %d examples don't hold both labels; %s is unchanged.", fit.n, output)
+    return fit.both_labels
+
+
 def evaluate_probes(examples: TrainingSet, probes: Sequence[Probe]) -> list[LossTerms]:
     """Answer all the probes in one pass. Equal probes are computed once."""
     distinct = {probe: number for number, probe in enumerate(dict.fromkeys(probes))}

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import fmean
@@ -87,8 +86,6 @@ def tune(
     winner = max(candidates, key=lambda candidate: candidate.mean_f1 or 0.0)
     all_parts = tuple(sorted({part for holdout in holdouts for part in (*holdout.learn_from, holdout.judge_on)}))
     (refit,) = fit_together(examples, [FitRequest(winner.settings, all_parts, start=winner.trials[0].fit.model)], log)
-    if not refit.both_labels:
-        logging.getLogger(__name__).warning("The %d examples don't hold both labels; the model is a constant.", refit.n)
     return Tuning(candidates, winner, refit)
 
 

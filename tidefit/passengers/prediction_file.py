@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tidefit.functions.scores import is_label
 from tidefit.operators.splits import require_each_key_once
 from tidefit.passengers.tables import KEY, LABEL, PREDICTION_HEADER
 from tidefit.sources.csv_files import publish_csv
@@ -13,10 +15,11 @@ from tidefit.sources.storage import Location
 def publish_predictions(predictions: DataFrame, people: DataFrame, output: Location) -> DataFrame:
     """Write ``(passenger_id, survived)`` and return it as read back.
 
-    The file replaces the earlier one only if it holds each of the people exactly once.
+    The file replaces the earlier one only if it holds each of the people exactly once, with a class of 0 or 1.
     """
+    no_class = F.raise_error(F.format_string("passenger %d has no class of 0 or 1", KEY))
     return publish_csv(
-        predictions.select(KEY, LABEL),
+        predictions.select(KEY, F.when(is_label(F.col(LABEL)), F.col(LABEL)).otherwise(no_class).alias(LABEL)),
         output,
         PREDICTION_HEADER,
         check=lambda written: require_each_key_once(people, written, KEY),

@@ -7,8 +7,10 @@ which is what scoring needs.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +19,15 @@ from tidefit.functions.missing import is_finite
 from tidefit.functions.scores import is_label
 from tidefit.functions.text import word_before_full_stop
 from tidefit.functions.values import all_hold, fill_by_group, flag, row_sum
-from tidefit.operators.impute import GroupMeanImputer, ModeImputer, NonFiniteToNull
+from tidefit.operators.impute import ConstantFill, GroupMeanImputer, ModeImputer, NonFiniteToNull
 from tidefit.operators.indexing import CategoryIndexer
 from tidefit.operators.rows import failing_rows, where_derived
 from tidefit.operators.stages import Chain, Stage
+from tidefit.operators.training import Fit, publish_model
 from tidefit.operators.tuning import settings_grid
 from tidefit.passengers.tables import LABEL
 from tidefit.session import side_by_side
+from tidefit.sources.storage import Location
 
 NUMBERS = ["pclass", "age", "sibsp", "parch", "fare"]
 CATEGORIES = ["sex", "embarked", "title"]
@@ -49,6 +53,10 @@ TITLE_RECODING = {
 AGE_BY_TITLE = {"Master": 5, "Miss": 22, "Mr": 33, "Mrs": 36, "Other": 46}
 USUAL_PORT = "S"
 
+# The longest dictionary that is still listed within a row of the saved models.
+MAX_LISTED_LABELS = 100_000
+
+_MEASURED = ["age", "fare"]
 _USUAL_TITLES = {word: word for word in ("Mr", "Miss", "Mrs", "Master")}
 
 # The sixteen candidates among which tuning chooses.
@@ -121,22 +129,50 @@ def feature_columns() -> list[Column]:
 
 def soundness(with_label: bool = False) -> dict[str, Column]:
     """For each column of a cleaned row that features are made from, whether its value will do."""
-    checks = {name: is_finite(F.col(name)) for name in ("age", "fare")}
+    checks = {name: is_finite(F.col(name)) for name in _MEASURED}
     checks |= {name: F.isnotnull(name) for name in ("pclass", "sibsp", "parch", "sex", "name")}
     if with_label:
         checks[LABEL] = is_label(F.col(LABEL))
     return checks
 
 
+def with_title_only(people: DataFrame) -> DataFrame:
+    """All that a recipe needs, in narrow rows that are cheap to store: ``title``, and no free text.
+
+    ``name`` is cut down to the title too, so that it still shows whether there was one.
+    """
+    return AddTitle().transform(people).withColumn("name", F.col("title")).drop("ticket", "cabin")
+
+
 class FixedRecipe:
-    """The fixed recipe applied to a table, whose rows all count towards the dictionaries."""
+    """The fixed recipe applied to a table, whose rows all count towards the dictionaries.
 
-    def __init__(self, people: DataFrame) -> None:
+    Pass ``titled`` for rows from ``with_title_only``.
+    """
+
+    def __init__(self, people: DataFrame, titled: bool = False) -> None:
         cleaning = fixed_cleaning()
-        self._cleaned = cleaning.transform(people)
+        self._cleaned = (Chain([FixedFills(), AddFamily()]) if titled else cleaning).transform(people)
         self._index = CategoryIndexer(CATEGORIES).fit(self._cleaned)
         self.encoder = Chain([*cleaning.stages, self._index])
 
+    def filling_encoder(self, means: Mapping[str, float]) -> Chain:
+        """An encoder for scoring, which gives any number that is still missing its mean, rounded if it is a count."""
+        fills = ConstantFill({name: means[name] if name in _MEASURED else round(means[name]) for name in NUMBERS})
+        return Chain([AddTitle(), FixedFills(), NonFiniteToNull(_MEASURED), fills, AddFamily(), self._index])
+
+    def publish(self, fit: Fit, output: Location, **notes: Any) -> bool:
+        """Save a model of the examples, if they held both labels, with all it needs to score any passenger."""
+        return publish_model(self.filling_encoder(fit.means), fit, output, **notes)
+
+    def labels(self, category: str) -> list[str]:
+        """The category's values in the order of their indexes."""
+        dictionary = self._index.dictionaries[category]
+        if dictionary.size > MAX_LISTED_LABELS:
+            raise ValueError(f"{category} has {dictionary.size} values, too many to list in a saved model")
+        entries = dictionary.entries.table(self._cleaned.sparkSession).select("idx", "value")
+        return [value for _, value in sorted(entries.collect())]
+
     def complete_rows(self) -> DataFrame:
         """The encoded rows that have all ten features."""
         return self._index.transform(where_derived(self._cleaned, all_hold(soundness().values())))
@@ -160,7 +196,7 @@ def fit_learned_recipe(people: DataFrame) -> Chain:
     The three learners run at the same time, each on its own columns. The port dictionary needn't
     wait for the fill, which only adds to the port that is first anyway.
     """
-    first = Chain([AddTitle(), NonFiniteToNull(["age", "fare"])])
+    first = Chain([AddTitle(), NonFiniteToNull(_MEASURED)])
     rows = first.transform(people)
     learners = [
         GroupMeanImputer("age", by="title", decimals=0),

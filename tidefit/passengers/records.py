@@ -38,6 +38,17 @@ def confirmed_outcomes(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def as_score_log(scored: DataFrame, scorer: str) -> DataFrame:
+    """Labelled rows that a model has just scored, with the columns of the table ``score_log``."""
+    return scored.select(
+        F.lit(scorer).alias("scorer"),
+        KEY,
+        F.array(1 - F.col("probability"), "probability").alias("probability"),
+        LABEL,
+        F.localtimestamp().alias("scored_at"),
+    )
+
+
 def usable_scores(score_log: DataFrame) -> DataFrame:
     """The log's rows with a ``label`` of 0 or 1 and a ``score``, the probability of class 1, in [0, 1]."""
     return (

@@ -13,9 +13,11 @@ from tidefit.functions.scores import is_label
 from tidefit.operators.binning import QuantileBinner
 from tidefit.operators.impute import ConstantFill, DropColumns, GroupMeanImputer
 from tidefit.operators.indexing import CategoryIndexer
-from tidefit.operators.mllib_tuning import mllib_tuner
+from tidefit.operators.logistic import LogisticModel
+from tidefit.operators.mllib_tuning import fit_on_fixed_split, mllib_tuner
 from tidefit.operators.profile import group_means
-from tidefit.operators.stages import Chain
+from tidefit.operators.splits import KeyedSplit
+from tidefit.operators.stages import Chain, publish_stage
 from tidefit.operators.training import LogisticLearner
 from tidefit.operators.vectors import VECTOR_COLUMN, assemble, disassemble
 from tidefit.passengers import saved_models
@@ -181,12 +183,12 @@ def encoded_new_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble each example's MLlib vector, and show what lies at each of its ten positions."""
-    return disassemble(_vectors(spark, data_dir), FEATURES)
+    return disassemble(_vectors(FixedRecipe(_passengers(spark, data_dir))), FEATURES)
 
 
 def feature_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the feature vectors of the first three examples through pandas, as a notebook would."""
-    sample = Preview(_vectors(spark, data_dir).orderBy(KEY), n=3).pandas()
+    sample = Preview(_vectors(FixedRecipe(_passengers(spark, data_dir))).orderBy(KEY), n=3).pandas()
     records = [{**row, **dict(zip(FEATURES, row[VECTOR_COLUMN]))} for row in sample.to_dict("records")]
     return local_table(spark, records, f"{KEY} bigint, {LABEL} int, " + ", ".join(f"{f} double" for f in FEATURES))
 
@@ -223,11 +225,21 @@ def cross_validation_summary(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
-def mllib_tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tune the grid with MLlib's own solver and tuner, as a second opinion on ``tuning_report``."""
-    f1s = mllib_tuner(LABEL, GRID).fit(_vectors(spark, data_dir).drop(KEY)).validationMetrics
+def mllib_tuning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune the grid with MLlib's solver, as a second opinion on ``tuning_report``.
+
+    The validation rows are chosen by id. The winner is refitted on all examples and saved as ``model``.
+    """
+    recipe = FixedRecipe(_passengers(spark, data_dir))
+    tuned = fit_on_fixed_split(mllib_tuner(LABEL, GRID), _vectors(recipe), KeyedSplit(KEY).is_fit())
+    f1s, best = tuned.validationMetrics, tuned.bestModel
+    winner = f1s.index(max(f1s))
+    means = recipe.examples().agg(*(F.avg(name).alias(name) for name in [LABEL, *NUMBERS])).first().asDict()
+    if 0 < means[LABEL] < 1:
+        model = Chain([recipe.filling_encoder(means), LogisticModel(FEATURES, best.intercept, best.coefficients.toArray().tolist())])
+        publish_stage(model, output_folder(spark, output_dir) / "model", chosen=GRID[winner]._asdict())
     records = [
-        {"candidate": number, **settings._asdict(), "validation_f1": f1, "chosen": number == f1s.index(max(f1s))}
+        {"candidate": number, **settings._asdict(), "validation_f1": f1, "chosen": number == winner}
         for number, (settings, f1) in enumerate(zip(GRID, f1s))
     ]
     return local_table(spark, records, f"candidate int, {SETTINGS_SCHEMA}, validation_f1 double, chosen boolean")
@@ -274,6 +286,5 @@ def _new_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "new_passengers")
 
 
-def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    examples = FixedRecipe(_passengers(spark, data_dir)).examples()
-    return assemble(examples.select(KEY, LABEL, *feature_columns()), FEATURES)
+def _vectors(recipe: FixedRecipe) -> DataFrame:
+    return assemble(recipe.examples().select(KEY, LABEL, *feature_columns()), FEATURES)

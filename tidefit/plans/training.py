@@ -18,15 +18,14 @@ from tidefit.operators.logistic import LogisticModel, coefficient_schema
 from tidefit.operators.newton import Settings
 from tidefit.operators.segments import fit_per_segment
 from tidefit.operators.splits import KeyedSplit
-from tidefit.operators.stages import Chain, publish_stage
 from tidefit.operators.training import FitLog, FitRequest, assess, fit_logistic, fit_together
 from tidefit.operators.training_set import TrainingSet
-from tidefit.operators.tuning import k_folds, settings_grid, tune, tune_on_validation_rows
+from tidefit.operators.tuning import Tuning, k_folds, settings_grid, tune, tune_on_validation_rows
 from tidefit.passengers.preparation import FEATURES, GRID, FixedRecipe
 from tidefit.passengers.records import confirmed_outcomes
 from tidefit.passengers.tables import KEY, LABEL, read_table
 from tidefit.sources.local import local_table
-from tidefit.sources.storage import materialized, output_folder
+from tidefit.sources.storage import Location, output_folder, scratch_tables
 
 __all__ = [
     "logistic_fit",
@@ -54,17 +53,22 @@ def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_report(spark, records, "n bigint, objective double")
 
 
+def tune_and_save(recipe: FixedRecipe, output: Location) -> Tuning:
+    """Tune the grid on the training rows of the keyed split, by way of ``finished_fits``, and save ``model``."""
+    split, log = KeyedSplit(KEY), FitLog(output / "finished_fits")
+    training_rows = recipe.examples().where(split.is_train())
+    tuning = tune_on_validation_rows(training_rows, FEATURES, LABEL, GRID, split.is_fit(), log)
+    recipe.publish(tuning.refit, output / "model", chosen=tuning.winner.as_record())
+    return tuning
+
+
 def tuning_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune the sixteen candidates on a fixed validation set, report them all and refit the winner.
 
     Each fit is recorded in ``finished_fits`` as it ends, so a rerun after a stop fits only the
-    rest. Saves the refitted winner, with its dictionaries, as ``model``.
+    rest. Saves the refitted winner, with its fills and dictionaries, as ``model``.
     """
-    output, recipe, split = output_folder(spark, output_dir), _prepared(spark, data_dir), KeyedSplit(KEY)
-    training_rows = recipe.examples().where(split.is_train())
-    log = FitLog(output / "finished_fits")
-    tuning = tune_on_validation_rows(training_rows, FEATURES, LABEL, GRID, split.is_fit(), log)
-    publish_stage(Chain([recipe.encoder, tuning.refit.model]), output / "model", chosen=tuning.winner.as_record())
+    tuning = tune_and_save(_prepared(spark, data_dir), output_folder(spark, output_dir))
     records = [
         {
             **candidate.as_record(),
@@ -89,7 +93,7 @@ def cross_validation_report(spark: SparkSession, data_dir: str, output_dir: str
     output, recipe, split = output_folder(spark, output_dir), _prepared(spark, data_dir), KeyedSplit(KEY)
     with TrainingSet(recipe.examples().where(split.is_train()), FEATURES, LABEL, split.fold()) as examples:
         tuning = tune(examples, GRID, k_folds(split.folds), FitLog(output / "finished_fits"))
-    publish_stage(Chain([recipe.encoder, tuning.refit.model]), output / "model", chosen=tuning.winner.as_record())
+    recipe.publish(tuning.refit, output / "model", chosen=tuning.winner.as_record())
     records = [
         {
             **candidate.as_record(),
@@ -218,14 +222,13 @@ def retrain_with_outcomes(spark: SparkSession, data_dir: str, output_dir: str |
     confirmed = read_table(spark, data_dir, "new_passengers").join(outcomes, KEY).withColumn("part", F.lit(added))
     labelled = read_table(spark, data_dir, "passengers").withColumn("part", F.lit(old))
     # The dictionaries and the fit each read the rows, so the join is stored rather than run twice.
-    recipe = FixedRecipe(labelled.unionByName(materialized(confirmed)))
-    with TrainingSet(recipe.examples(), FEATURES, LABEL, F.col("part")) as examples:
-        (fit,) = fit_together(examples, [FitRequest(parts=(old, added))])
-        counts = {"n_old": examples.moments([old]).n, "n_added": examples.moments([added]).n}
-    records = []
-    if fit.both_labels:
-        publish_stage(Chain([recipe.encoder, fit.model]), output_folder(spark, output_dir) / "model")
-        records.append({**counts, **fit.as_record()})
+    with scratch_tables(spark) as store:
+        recipe = FixedRecipe(labelled.unionByName(store(confirmed)))
+        with TrainingSet(recipe.examples(), FEATURES, LABEL, F.col("part")) as examples:
+            (fit,) = fit_together(examples, [FitRequest(parts=(old, added))])
+            counts = {"n_old": examples.moments([old]).n, "n_added": examples.moments([added]).n}
+    published = recipe.publish(fit, output_folder(spark, output_dir) / "model")
+    records = [{**counts, **fit.as_record()}] if published else []
     return _model_report(spark, records, "n_old bigint, n_added bigint, objective double")
 
 

@@ -18,26 +18,27 @@ from tidefit.operators.curves import Ranking, from_origin, rates, roc_plot
 from tidefit.operators.impute import ConstantFill
 from tidefit.operators.profile import group_means, missing_counts
 from tidefit.operators.splits import RandomSplit
-from tidefit.operators.stages import Chain, publish_stage, read_published_stage
+from tidefit.operators.stages import Chain, Stage, publish_stage, read_published_stage
+from tidefit.operators.training import publish_model
 from tidefit.operators.tuning import tune_on_validation_rows
-from tidefit.operators.vectors import assemble
+from tidefit.operators.vectors import assemble, disassemble
 from tidefit.passengers.prediction_file import publish_predictions
 from tidefit.passengers.preparation import (
     FEATURES,
     GRID,
     NUMBERS,
-    AddTitle,
     FixedRecipe,
     feature_columns,
     fit_learned_recipe,
+    with_title_only,
 )
 from tidefit.passengers.tables import KEY, LABEL, read_table
 from tidefit.plans.cleaning import port_counts
 from tidefit.plans.ingest import load_manifests
 from tidefit.session import side_by_side
-from tidefit.sources.local import log_preview
-from tidefit.sources.storage import Location, output_folder
-from tidefit.sources.versions import publish, publish_all
+from tidefit.sources.local import local_table, log_preview
+from tidefit.sources.storage import Location, output_folder, scratch_tables
+from tidefit.sources.versions import current_version, publish, publish_all, require_version
 
 __all__ = [
     "feature_table_job",
@@ -45,12 +46,17 @@ __all__ = [
     "roc_evaluation_job",
     "prediction_export_job",
     "model_scoring_job",
+    "train_then_score_job",
 ]
 
 log = logging.getLogger(__name__)
 
 # Ids repeat in the manifests; a record's place doesn't.
 _PLACE = ["file_name", "line_no"]
+_SCORES_SCHEMA = (
+    f"{KEY} bigint, {', '.join(f'{name} double' for name in FEATURES)}, margin double, probability double, "
+    f"{LABEL} int, strength double, l1_share double"
+)
 
 
 class _Training(NamedTuple):
@@ -68,20 +74,20 @@ def feature_table_job(spark: SparkSession, data_dir: str, output_dir: str | None
     """
     output = output_folder(spark, output_dir)
     records = load_manifests(data_dir, output)
-    recipe = FixedRecipe(records)
-    publish_stage(recipe.encoder, output / "encoder")
-    features = recipe.complete_rows().select(KEY, LABEL, *feature_columns())
-    reports = {
-        "missing_values": missing_counts(records.drop(*_PLACE)),
-        "age_by_title": group_means(AddTitle().transform(records), ["title"], "age").drop("total"),
-        "port_counts": port_counts(records),
-    }
-    written = publish_all(
-        output, features=assemble(features, FEATURES), incomplete_rows=recipe.incomplete_rows(), **reports
-    )
+    with scratch_tables(spark) as store:
+        titled = store(with_title_only(records))
+        recipe = FixedRecipe(titled, titled=True)
+        publish_stage(recipe.encoder, output / "encoder")
+        vectors = assemble(recipe.complete_rows().select(KEY, LABEL, *feature_columns()), FEATURES)
+        reports = {
+            "missing_values": missing_counts(records.drop(*_PLACE)),
+            "age_by_title": group_means(titled, ["title"], "age").drop("total"),
+            "port_counts": port_counts(titled),
+        }
+        written = publish_all(output, features=vectors, incomplete_rows=recipe.incomplete_rows().drop("name"), **reports)
     for name in reports:
         log_preview(log, name, written[name])
-    return features
+    return disassemble(written["features"], FEATURES)
 
 
 def model_training_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -89,7 +95,8 @@ def model_training_job(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     Returns every example with its side, the scores of the test rows, and their accuracy and
     weighted precision. Writes ``manifests``, which holds the typed records and the quarantined
-    lines, the quarantine ``unusable_rows``, the stage ``model`` and ``test_scores``.
+    lines; ``titled_records``, their narrow form, which all later steps read; the quarantine
+    ``unusable_rows``; ``test_scores``; and, if the training rows hold both labels, the stage ``model``.
     """
     training = _train_on_manifests(data_dir, output_folder(spark, output_dir))
     train = training.training_rows.select(KEY, LABEL, F.lit("train").alias("side"))
@@ -119,42 +126,60 @@ def prediction_export_job(spark: SparkSession, data_dir: str, output_dir: str |
     encoder = Chain([fit_learned_recipe(passengers), ConstantFill(dict.fromkeys([*NUMBERS, "family_size"], 0))])
     examples = encoder.transform(passengers.where(is_label(F.col(LABEL))))
     tuning = tune_on_validation_rows(examples, FEATURES, LABEL, GRID, RandomSplit([KEY]).is_fit())
-    publish_stage(Chain([encoder, tuning.refit.model]), output / "model", chosen=tuning.winner.as_record())
-
-    chosen = tuning.winner.settings
-    return model_scoring_job(spark, data_dir, (output / "model").path, output.path).withColumns(
-        {"strength": F.lit(chosen.strength), "l1_share": F.lit(chosen.l1_share)}
-    )
+    chosen, model = tuning.winner.as_record(), Chain([encoder, tuning.refit.model])
+    if publish_model(encoder, tuning.refit, output / "model", chosen=chosen):
+        model = read_published_stage(output / "model")
+    return _export(model, chosen, data_dir, output).select(KEY, LABEL, "probability", "strength", "l1_share")
 
 
 def model_scoring_job(spark: SparkSession, data_dir: str, model_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the prediction file for the unlabelled passengers with a model that a training job saved.
+    """Write the prediction file for the unlabelled passengers with a model that any training job saved.
 
-    The file is ``predictions_csv``. Only the model of ``prediction_export_job`` fills every gap;
-    the others leave the class empty for a passenger who lacks a feature.
+    Nothing is learned, and no row affects another. The file, ``predictions_csv``, is published only if it
+    gives each id one class of 0 or 1. ``scores`` has each passenger's features, margin and probability.
     """
-    people = read_table(spark, data_dir, "new_passengers")
-    scored = read_published_stage(Location(spark, model_dir)).transform(people)
-    predictions = scored.select(KEY, F.col("prediction").alias(LABEL), "probability")
-    publish_predictions(predictions, people, output_folder(spark, output_dir) / "predictions_csv")
-    return predictions
+    model = Location(spark, model_dir)
+    chosen = require_version(model).notes.get("chosen", {})
+    return _export(read_published_stage(model), chosen, data_dir, output_folder(spark, output_dir))
+
+
+def train_then_score_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Run ``model_training_job``, and then ``model_scoring_job`` with the model that is in force after it.
+
+    If training has never seen both labels, there is no model and nobody is scored.
+    """
+    output = output_folder(spark, output_dir)
+    model_training_job(spark, data_dir, output.path)
+    if not current_version(output / "model"):
+        return local_table(spark, [], _SCORES_SCHEMA)
+    return model_scoring_job(spark, data_dir, (output / "model").path, output.path)
+
+
+def _export(model: Stage, chosen: dict[str, float], data_dir: str, output: Location) -> DataFrame:
+    people = read_table(output.spark, data_dir, "new_passengers")
+    penalty = [F.lit(chosen.get(name)).cast("double").alias(name) for name in ("strength", "l1_share")]
+    scored = model.transform(people).withColumnRenamed("prediction", LABEL)
+    scores = publish(scored.select(KEY, *feature_columns(), "margin", "probability", LABEL, *penalty), output / "scores")
+    publish_predictions(scores, people, output / "predictions_csv")
+    return scores
 
 
 def _train_on_manifests(source: str, output: Location) -> _Training:
-    recipe, split = FixedRecipe(load_manifests(source, output)), RandomSplit(_PLACE)
+    titled = publish(with_title_only(load_manifests(source, output)), output / "titled_records")
+    recipe, split = FixedRecipe(titled, titled=True), RandomSplit(_PLACE)
     examples, is_train = recipe.examples(), split.is_train()
     training_rows = examples.where(is_train)
     tuning, _ = side_by_side(
         output.spark,
         lambda: tune_on_validation_rows(training_rows, FEATURES, LABEL, GRID, split.is_fit()),
-        lambda: publish(recipe.non_examples(), output / "unusable_rows"),
+        lambda: publish(recipe.non_examples().drop("name"), output / "unusable_rows"),
     )
 
     scored = tuning.refit.model.transform(examples.where(~is_train)).withColumn("side", F.lit("test"))
     scored = publish(scored.select(KEY, LABEL, "side", "probability", "prediction"), output / "test_scores")
     metrics = class_metrics_of(confusion_counts(_as_pairs(scored), by=[]), by=[]).first()
     chosen = tuning.winner.as_record()
-    publish_stage(Chain([recipe.encoder, tuning.refit.model]), output / "model", chosen=chosen, test=metrics.asDict())
+    recipe.publish(tuning.refit, output / "model", chosen=chosen, test=metrics.asDict())
     log.info("Chose %s. On the test rows: %s", chosen, metrics.asDict())
     log_preview(log, "Scored test rows", scored, n=10)
     return _Training(training_rows, scored, metrics)
