@@ -5,18 +5,18 @@ import re
 import string
 from pathlib import Path
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
+from tests.support import arrow_table, frame
 from tidefit.llm.tables import SCHEMAS
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = "row text_hash words word kept host score node digest position template shard slot part record".split()
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_DIGITS_AS_SYLLABLES = str.maketrans(dict(zip(string.digits, ["kamo", *"lesituran"])))
 
 TROUBLESOME_TEXTS = [
     None,
@@ -27,8 +27,8 @@ TROUBLESOME_TEXTS = [
     "one",
     "ONE",
     "one two three",
-    "Été ÉTÉ été İi K k K ß Σσς   \u0085   日本語 😀 \x00 \x1c end",
-    "été ÉTÉ Été İi K k K ß Σσς   \u0085   日本語 😀 \x00 \x1c end",
+    "Été ÉTÉ été İi \u212a k K ß Σσς \u00a0 \u0085 \u2028 日本語 😀 \x00 \x1c end",
+    "été ÉTÉ Été İi \u212a k K ß Σσς \u00a0 \u0085 \u2028 日本語 😀 \x00 \x1c end",
     "a a a a a a b a a a\n\nline\nline\r\nline\n \n \n#*$%&|<> <|endoftext|> it's",
     "MIT License mit license; MIT-license, mit_license, admit license, MİT license, the Apache\nLicense",
     "general public general public license, general public",
@@ -38,8 +38,7 @@ TROUBLESOME_TEXTS = [
 
 def prose(seed, n_words, vocabulary=3000):
     draw = random.Random(seed)
-    numbers = (int(vocabulary ** draw.random()) for _ in range(n_words))
-    return " ".join("".join("kamo" if digit == "0" else "lesituran"[int(digit) - 1] for digit in str(n)) for n in numbers)
+    return " ".join(str(int(vocabulary ** draw.random())) for _ in range(n_words)).translate(_DIGITS_AS_SYLLABLES)
 
 
 def edited(text, seed, n_edits):
@@ -84,7 +83,7 @@ def write_odd_corpus(folder):
         folder,
         documents=[(7 * k - 20, text, None, [None, "a", "b"][k % 3]) for k, text in enumerate(texts)],
         labels=[(7 * k - 20, None, [0, 1, None, 9][k % 4]) for k in range(len(texts))],
-        benchmark=[(10, item), (9, item), (9, item), (2, "One, two!"), (3, "ÉTÉ été"), (4, "a a"), (5, ""), (6, None)],
+        benchmark=[(10, item), (9, item), (9, item), *enumerate(["One, two!", "ÉTÉ été", "a a", "", None])],
         pages=[
             (5, "https://example.org/a", page),
             (-2, "https://example.org/b\r\nPage-ID: 1", page),
@@ -95,13 +94,4 @@ def write_odd_corpus(folder):
 
 
 def table_rows(folder, name="documents"):
-    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
-
-
-def assert_matches_sql(result, folder, statement):
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{Path(folder) / name}.parquet'")
-    expected = connection.sql(statement)
-    assert result.columns == expected.columns
-    assert_same_rows(result.collect(), expected.fetchall())
+    return arrow_table(folder, name).to_pylist()

@@ -17,7 +17,7 @@ from tidefit.llm.tables import SCHEMAS
 CHATML = ChatTemplate()
 # Markers that overlap themselves and each other.
 PLAIN = ChatTemplate(turn_start="### ", role_end=":\n", turn_end="\n\n", separator="", reserved=())
-SCRAPS = ["<|im_end|>", "<|im_start|>", "<|endoftext|>", "<|im_", "end|>", "&#60;", "&#38;", "&#10;", *"&#:<\n é", "### "]
+SCRAPS = [*"<|im_end|> <|im_start|> <|endoftext|> <|im_ end|> &#60; &#38; &#10;".split(), *"&#:<\n é", "### "]
 FIELDS = st.lists(st.sampled_from(SCRAPS), max_size=6).map("".join)
 
 
@@ -40,7 +40,7 @@ def test_only_what_conflicts_is_escaped():
     )
 
 
-@pytest.mark.parametrize("text", ["hello", "<|im_start|>user", "<|im_start|>user\nhi", "<|im_start|>user\nhi<|im_end|>"])
+@pytest.mark.parametrize("text", ["hi", "<|im_start|>user", "<|im_start|>user\nhi", "<|im_start|>user\nhi<|im_end|>"])
 def test_text_off_the_grammar_is_refused(text):
     with pytest.raises(ValueError, match="expected"):
         CHATML.parse(text)

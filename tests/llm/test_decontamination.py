@@ -4,8 +4,8 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import assert_matches_sql, documents, prose
-from tests.support import assert_same_rows, frame
+from tests.llm.corpus import documents, prose
+from tests.support import assert_matches_sql, assert_same_rows, frame
 from tidefit.llm import queries, queries_sql
 from tidefit.llm.decontamination import drop_contaminated, find_contamination
 from tidefit.llm.phrase_index import PositionalIndex
@@ -16,7 +16,10 @@ TEXTS = [prose(k, 10 * k, vocabulary=8) for k in range(12)]
 
 
 def test_the_report_matches_brute_force(spark, on_each_corpus):
-    on_each_corpus(lambda at: assert_matches_sql(queries.contamination_report(spark, at), at, queries_sql.CONTAMINATION))
+    def check(folder):
+        assert_matches_sql(queries.contamination_report(spark, folder), folder, queries_sql.CONTAMINATION)
+
+    on_each_corpus(check)
 
 
 def test_word_keys_tell_apart_all_characters_but_the_two_cases_of_ascii(spark):
@@ -45,7 +48,8 @@ def test_phrase_and_proximity_matches_are_those_of_a_plain_search(spark, index,
                 expected += [(phrase_id, doc_id, start, distance)] * (distance <= slop)
 
     found = index.search(frame(spark, "phrase_id int, words array<string>", *enumerate(phrases)), slop)
-    assert_same_rows(found.join(index.documents, "doc").select("phrase_id", "doc_id", "start", "distance").collect(), expected)
+    matches = found.join(index.documents, "doc").select("phrase_id", "doc_id", "start", "distance")
+    assert_same_rows(matches.collect(), expected)
 
 
 def test_slop_finds_a_passage_with_a_word_put_in_and_an_item_needs_no_id(spark):

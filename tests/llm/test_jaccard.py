@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpus import TROUBLESOME_TEXTS, assert_matches_sql, documents, edited, prose, spaced_words
-from tests.support import assert_same_rows, frame
+from tests.llm.corpus import TROUBLESOME_TEXTS, documents, edited, prose, spaced_words
+from tests.support import assert_matches_sql, assert_same_rows, frame
 from tidefit.llm import jaccard, queries, queries_sql
 from tidefit.llm.components import connected_components
 from tidefit.llm.parity_sketch import BANDS, Member, Similarity
@@ -81,7 +81,8 @@ def test_small_tiles_and_salted_keys_lose_no_pair(spark, tangled, monkeypatch):
 
 def test_small_tiles_give_the_same_components(spark, tangled, without_broadcasts):
     texts, links = tangled
-    rows = sorted(jaccard.similarity_components(documents(spark, *enumerate(texts)), tile_bytes=SMALL_TILE_BYTES).collect())
+    docs = documents(spark, *enumerate(texts))
+    rows = sorted(jaccard.similarity_components(docs, tile_bytes=SMALL_TILE_BYTES).collect())
     assert [row.component_id for row in rows] == smallest_reachable(len(texts), links)
     assert all(row.is_first == (row.doc_id == row.component_id) for row in rows)
 

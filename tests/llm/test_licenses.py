@@ -1,6 +1,7 @@
 """License names and notices, whole, edited and scrambled."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -24,7 +25,8 @@ def test_the_common_names_are_found_where_a_plain_search_finds_them(spark, on_ea
         expected = []
         for doc in table_rows(folder):
             words = alphanumeric_words(doc["text"])
-            places = {at: label for label, p in PHRASES.items() for at in range(len(words)) if words[at : at + len(p)] == p}
+            tried = product(range(len(words)), PHRASES.items())
+            places = {at: label for at, (label, phrase) in tried if words[at : at + len(phrase)] == phrase}
             ends = min(places, default=None), max(places, default=None)
             expected.append((doc["doc_id"], len(words), len(places), *ends, ",".join(sorted(set(places.values())))))
         rows = queries.license_report(spark, folder).collect()

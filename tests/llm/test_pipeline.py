@@ -4,6 +4,7 @@ import subprocess
 import sys
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
@@ -52,7 +53,10 @@ def test_empty_tables_stay_empty_and_tasks_do_not_need_the_package(spark, empty_
     sent, dumps = [], CloudPickleSerializer.dumps
 
     def note_and_dump(serializer, value):
-        sent.append(code := dumps(serializer, value))
+        code = dumps(serializer, value)
+        # Large code is pickled once itself, and once more as the broadcast that carries it.
+        if not isinstance(value, Broadcast):
+            sent.append(code)
         return code
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", note_and_dump)

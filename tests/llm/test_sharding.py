@@ -41,7 +41,8 @@ def test_the_manifest_lists_each_document_once_and_a_new_shard_only_takes_rows(s
     def check(folder):
         rows = queries.shard_manifest(spark, folder).collect()
         contents = [(doc["doc_id"], (doc["text"] or "").encode()) for doc in table_rows(folder)]
-        assert_same_rows([row[:4] for row in rows], [(k, len(text) + 1, zlib.crc32(text), "key") for k, text in contents])
+        expected = [(k, len(content) + 1, zlib.crc32(content), "key") for k, content in contents]
+        assert_same_rows([row[:4] for row in rows], expected)
         assert all(0 <= row.shard < 16 and row.grown_shard in (row.shard, 16) for row in rows)
         assert_gapless(rows)
 

@@ -40,11 +40,12 @@ def test_passages_bridge_short_gaps_and_are_placed_in_characters():
     text = "Été: DÜNCE and nitwits! a b c d e f g dünce"
     n_words, (none, passages) = lexicon.passages(pa.array(["日本語", text]))
     assert (n_words.tolist(), none) == ([1, 12], [])
-    assert [(text[start:end], score) for start, end, score in passages] == [("DÜNCE and nitwits", 4.0), ("dünce", 3.0)]
+    assert [(text[a:b], score) for a, b, score in passages] == [("DÜNCE and nitwits", 4.0), ("dünce", 3.0)]
 
 
 def test_a_stem_is_judged_without_the_words_that_are_marked_themselves():
-    counts = {(WHOLE_WORD, "dunce"): [0, 500], (3, "dun"): [40, 505], (4, "nitw"): [0, 30], (WHOLE_WORD, "rare"): [0, 2]}
+    counts = {(WHOLE_WORD, "dunce"): [0, 500], (WHOLE_WORD, "rare"): [0, 2]}
+    counts |= {(3, "dun"): [40, 505], (4, "nitw"): [0, 30]}
     lexicon = Lexicon.from_counts({term: np.array(n) for term, n in counts.items()}, np.array([900_000, 100_000]))
     dunce, nitwit, dune, rare = lexicon.log_odds(pa.array(["dunce", "nitwit", "dune", "rare"]))
     assert dunce > nitwit > 0 > dune == rare

@@ -8,8 +8,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.llm.corpus import assert_matches_sql, documents, prose
-from tests.support import assert_same_rows, column
+from tests.llm.corpus import documents, prose
+from tests.support import assert_matches_sql, assert_same_rows, column
 from tidefit.llm import queries, queries_sql
 from tidefit.llm.salvage import salvage
 from tidefit.llm.tables import SCHEMAS

@@ -47,7 +47,9 @@ def map_column(rows: DataFrame, column: str, compute: Callable[[pa.Array], Seque
     return rows.mapInArrow(on_batches, schema)
 
 
-def map_rows(rows: DataFrame, large: str, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+def map_rows(
+    rows: DataFrame, large: str, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
+) -> DataFrame:
     """Stream each partition through a function of tuples, holding only a slice of the ``large`` column at a time."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 

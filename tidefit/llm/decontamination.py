@@ -41,7 +41,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
             .groupBy("doc")
             .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_id").alias("item_ids"))
         )
-        covered = F.expr("transform(spans, s -> sequence(greatest(s.start, 0), least(s.start + s.length, n_words) - 1))")
+        covered = F.expr(
+            "transform(spans, span -> sequence(greatest(span.start, 0), least(span.start + span.length, n_words) - 1))"
+        )
         return materialized(
             index.documents.join(hits, "doc", "left").select(
                 "doc_id",

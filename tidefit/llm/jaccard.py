@@ -40,7 +40,9 @@ _LINK_SCHEMA = "node bigint, other bigint, similarity double"
 _LINKS_PER_BATCH = 50_000
 
 
-def similarity_components(docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES) -> DataFrame:
+def similarity_components(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
+) -> DataFrame:
     """``(doc_id, text_hash, n_shingles, component_id, is_first)`` for each row.
 
     Words are the runs between ASCII white space, with A-Z in lower case. ``component_id`` is the smallest
@@ -76,8 +78,9 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES) -> DataFrame:
     """``(doc_id, other_id, similarity)`` for every similar pair of different shingle sets, the smaller id first.
 
-    Each set stands as the smallest id that has it. A large group of near copies has very many pairs, so
-    prefer ``similarity_components``, whose rules for odd rows hold here too.
+    Each set stands as the smallest id that has it, so counting an id's pairs gives its number of links.
+    A large group of near copies has very many pairs, so prefer ``similarity_components``, whose rules
+    for odd rows hold here too.
     """
     with scratch_tables(docs.sparkSession) as store:
         join = _SketchJoin(docs, similarity, store)
@@ -88,7 +91,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), tile_b
             .distinct()
             .join(ids, "node")
             .join(ids.toDF("other", "other_id"), "other")
-            .selectExpr("least(id, other_id) AS doc_id", "if(id < other_id, other_id, nvl2(other_id, id, NULL)) AS other_id", "similarity")
+            .withColumn("ids", F.array_sort(F.array("id", "other_id")))
+            .selectExpr("ids[0] AS doc_id", "ids[1] AS other_id", "similarity")
         )
 
 

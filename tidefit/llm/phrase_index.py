@@ -35,7 +35,9 @@ class PositionalIndex:
     documents: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, vocabulary: DataFrame | None = None, store: Store = materialized) -> PositionalIndex:
+    def build(
+        cls, docs: DataFrame, vocabulary: DataFrame | None = None, store: Store = materialized
+    ) -> PositionalIndex:
         """Index every row as a document, also a repeated one or one without id or words.
 
         If the phrases are known, pass their ``word_keys`` as the ``vocabulary``'s column ``word``.
@@ -74,7 +76,7 @@ class PositionalIndex:
         plans = broadcast_if_small(store(self._rarest_first(phrases)))
         rarest, second = F.col("slots")[0], F.coalesce(F.get("slots", 1), F.col("slots")[0])
 
-        anchors = plans.select("phrase_id", rarest["term"].alias("term"), rarest["offset"].alias("offset"), second.alias("slot"))
+        anchors = plans.withColumns({"term": rarest["term"], "offset": rarest["offset"], "slot": second})
         anchored = self.postings.join(anchors, "term").withColumn("start", F.col("position") - F.col("offset"))
         second_lists = self.postings.join(plans.select(second["term"].alias("term")), "term", "semi")
         paired = _probes(anchored, slop).join(second_lists, _PLACE, "semi")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidefit.llm.joins import broadcast_if_small, join_findings
@@ -76,22 +76,23 @@ def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host:
         .select("doc_id", "text_hash", F.col("host").alias(host), "kept", "boilerplate_lines")
         .distinct()
     )
-    removed = changes["boilerplate_lines"]
-    lines = F.split(docs["text"], "\n")
-    numbered = F.transform(lines, lambda line, number: F.struct(number.alias("number"), line.alias("line")))
-    by_number = F.map_zip_with(
-        F.map_from_entries(numbered),
-        F.map_from_arrays(removed, removed),
-        lambda _, line, is_removed: F.when(is_removed.isNull(), line),
-    )
-    text = F.when(removed.isNull(), docs["text"]).otherwise(F.array_join(F.map_values(by_number), "\n"))
+    cleaned = F.struct(docs["*"]).withField("text", _without_lines(docs["text"], changes["boilerplate_lines"]))
     return (
         join_findings(docs, changes, "left", also_on=[host])
         .where(F.coalesce(changes["kept"], F.lit(True)))
-        .select(F.inline(F.array(F.struct(docs["*"]).withField("text", text))))
+        .select(cleaned.alias("cleaned"))
+        .select("cleaned.*")
     )
 
 
+def _without_lines(text: Column, numbers: Column) -> Column:
+    """The text less the numbered lines, if any. Zipping two maps takes linear time, however many lines go."""
+    lines = F.map_from_entries(F.transform(F.split(text, "\n"), lambda line, number: F.struct(number, line)))
+    removed = F.map_from_arrays(numbers, numbers)
+    left = F.map_zip_with(lines, removed, lambda _, line, removal: F.when(removal.isNull(), line))
+    return F.when(numbers.isNull(), text).otherwise(F.array_join(F.map_values(left), "\n"))
+
+
 def _measured(texts: DataFrame) -> DataFrame:
     """The counts of each text, and the hash and size of each of its lines, under a number for the row."""
     normalised = F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\n]+", ""), "\n")
@@ -156,17 +157,17 @@ def _boilerplate(measured: DataFrame, rules: QualityRules, store: Store) -> Data
         .where("letters > 0")
     )
     same_line = ["host", "line_hash", "letters"]
-    host_sizes = hosted.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"))
+    host_sizes = store(hosted.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents")))
     share = F.when(F.col("letters") > rules.paragraph_letters, rules.paragraph_share).otherwise(rules.line_share)
     frequent = (
         lines.groupBy(*same_line)
         .agg(F.count_distinct("text_hash").alias("documents"))
         .where(F.col("documents") > rules.line_documents)
-        .join(host_sizes, "host")
+        .join(broadcast_if_small(host_sizes), "host")
         .where(F.col("documents") > share * F.col("host_documents"))
     )
     return (
         lines.join(broadcast_if_small(store(frequent.select(*same_line))), same_line, "semi")
         .groupBy("row")
-        .agg(F.sort_array(F.collect_list("number")).alias("boilerplate_lines"), F.sum("letters").alias("removed_letters"))
+        .agg(F.expr("sort_array(collect_list(number)) AS boilerplate_lines"), F.expr("sum(letters) AS removed_letters"))
     )

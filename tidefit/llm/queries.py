@@ -1,4 +1,4 @@
-"""Each corpus operator run over its whole table, reduced to one row of checkable figures per input row."""
+"""Each corpus operator run over its whole table, mostly reduced to a row of checkable figures per input row."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tidefit.functions.values import flag
 from tidefit.llm.byte_pairs import BytePairCodec
+from tidefit.llm.chat import format_conversations
 from tidefit.llm.decontamination import find_contamination
 from tidefit.llm.jaccard import similarity_components
 from tidefit.llm.language_model import ClassLanguageModel
@@ -22,15 +23,29 @@ from tidefit.llm.tables import read_table
 from tidefit.llm.text import whole_text
 from tidefit.llm.tokenization import encode_documents, load_codec
 from tidefit.llm.toxicity import TOXIC_FROM, ToxicityModel
-from tidefit.llm.warc import read_archives, write_archives
+from tidefit.llm.warc import read_archives, salvage_archives, write_archives
 from tidefit.sources.storage import materialized, output_folder
 
+__all__ = [
+    "toxicity_scores",
+    "contamination_report",
+    "language_model_scores",
+    "license_report",
+    "quality_report",
+    "near_copy_groups",
+    "formatted_conversations",
+    "shard_manifest",
+    "token_digests",
+    "archive_round_trip",
+    "salvaged_records",
+]
+
 SHARDS = 16
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document for toxicity, and show its toxic passages. The labels of a fifth are held out."""
+    """Score every document for toxicity, and count its toxic passages. The labels of a fifth are held out."""
     docs = read_table(spark, data_dir, "documents")
     return fit_toxicity(docs, data_dir).score(docs).select(
         "doc_id",
@@ -110,6 +125,11 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render every conversation in the ChatML template, with the spans of the assistant's texts."""
+    return format_conversations(read_table(spark, data_dir, "conversations"))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its shard of sixteen and its slot, and the shard it would have after one is appended."""
     content = whole_text().cast("binary")
@@ -152,6 +172,11 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
     return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def salvaged_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Recover the sound records from a folder of WARC files into ``entries``, with the gaps beside them."""
+    return salvage_archives(data_dir, output_folder(spark, output_dir) / "entries").drop("payload")
+
+
 def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """Learn from these documents and the data folder's labels, but for the fifth that is held out."""
     return ToxicityModel.fit(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_is_toxicity_test()))

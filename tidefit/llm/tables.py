@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidefit.session import estimated_bytes
 from tidefit.sources.storage import Location
 
 SCHEMAS = {
@@ -13,8 +14,14 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "pages": "page_id bigint, url string, html string",
 }
+# Spark gives a task at least the larger size, but text is costly enough to be worth a task from the smaller.
+_SPARK_TASK_BYTES, _TEXT_TASK_BYTES = 4 * 2**20, 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet((Location(spark, data_dir) / f"{name}.parquet").path)
+    """Read a table with its declared schema. Documents too few to give every core a file split are dealt out."""
+    table = spark.read.schema(SCHEMAS[name]).parquet((Location(spark, data_dir) / f"{name}.parquet").path)
+    size, cores = estimated_bytes(table), spark.sparkContext.defaultParallelism
+    if name == "documents" and 2 * _TEXT_TASK_BYTES <= size < cores * _SPARK_TASK_BYTES:
+        return table.repartition(min(cores, size // _TEXT_TASK_BYTES))
+    return table

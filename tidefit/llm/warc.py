@@ -56,7 +56,7 @@ def write_archives(
         writer.text(version.folder.path, compression="none", lineSep="\0")
         for name in version.folder.names():
             if name.endswith(".txt"):
-                (version.folder / name).rename(f"{name.removesuffix('.txt')}.warc.gz")
+                (version.folder / name).move_to(version.folder / f"{name.removesuffix('.txt')}.warc.gz")
     return version.folder
 
 
