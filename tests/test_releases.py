@@ -1,6 +1,5 @@
 """From a trained model to its evaluation, and to its place among the saved models."""
 
-import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -20,13 +19,15 @@ def test_held_out_scores_form_a_log_that_the_evaluation_jobs_read(spark, small,
     releases.holdout_score_log_job(spark, small, str(tmp_path))
     rows = releases.holdout_score_log_job(spark, small, str(tmp_path)).toPandas().sort_values("passenger_id")
     examples, first = examples_of(small).sort_values("passenger_id"), rows.iloc[0]
-    test, best = examples[examples.role == "test"], Problem(examples[examples.role != "test"], first.strength, first.l1_share)
+    test = examples[examples.role == "test"]
+    best = Problem(examples.drop(test.index), first.strength, first.l1_share)
     assert list(rows.passenger_id) == list(test.passenger_id)
     assert rows.p_1.to_numpy() == pytest.approx(Problem(test).probabilities(best.minimiser()), abs=0.02)
     assert (rows.p_0 + rows.p_1).to_numpy() == pytest.approx(1)
-    assert rows.survival_rate.to_numpy() == pytest.approx(rows.groupby(rows.p_1 // 0.1).survived.transform("mean").to_numpy())
+    assert list(rows.survival_rate) == pytest.approx(list(rows.groupby(rows.p_1 // 0.1).survived.transform("mean")))
 
-    assert read_published(Location(spark, tmp_path) / "score_log").dtypes == read_table(spark, small, "score_log").dtypes
+    score_log = read_published(Location(spark, tmp_path) / "score_log")
+    assert score_log.dtypes == read_table(spark, small, "score_log").dtypes
     (area,), (cut,) = (job(spark, str(tmp_path)).collect() for job in (evaluation.roc_auc, evaluation.best_threshold))
     assert area.auc == pytest.approx(first.auc) == pair_wins(rows.survived, rows.p_1).mean()
     assert (cut.threshold, cut.weighted_f1, cut.default_f1) == (first.threshold, first.weighted_f1, first.default_f1)
@@ -71,7 +72,12 @@ def test_there_is_no_contest_without_a_saved_model(spark, small, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [training.tuning_report, training.cross_validation_report, training.retrain_with_outcomes, steps.mllib_tuning_report],
+    [
+        training.tuning_report,
+        training.cross_validation_report,
+        training.retrain_with_outcomes,
+        steps.mllib_tuning_report,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_the_model_of_any_training_job_gives_everyone_a_class(spark, small, awkward, tmp_path, job):

@@ -26,11 +26,10 @@ def distribution_distances(
     read once, equal values are counted before the shuffle, and only each range's largest gaps leave their task.
     """
     numbers = [named(name).cast("double").alias(name) for name in columns]
-    first, second = (
-        rows.unpivot([F.lit(side).alias("side")], numbers, "column_name", "value") for side, rows in zip(_SIDES, (train, new))
-    )
+    first, second = (rows.select(F.lit(side).alias("side"), *numbers) for side, rows in zip(_SIDES, (train, new)))
     counts = (
         first.union(second)
+        .unpivot("side", None, "column_name", "value")
         .where(is_finite(F.col("value")))
         .groupBy("column_name", "value")
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in _SIDES))
@@ -40,9 +39,10 @@ def distribution_distances(
     def if_near_largest(*within: str) -> Column:
         return F.when(F.col("gap") >= F.max("gap").over(Window.partitionBy(*within)) - _GAP_TIE, F.col("gap"))
 
+    train_share, new_share = (F.try_divide(f"running_{side}", f"total_{side}") for side in _SIDES)
     sums = [F.sum(name).alias(name) for name in ("train", "new", "mean_train", "mean_new")]
     report = (
-        totals.withColumn("gap", F.expr("abs(try_divide(running_train, total_train) - try_divide(running_new, total_new))"))
+        totals.withColumn("gap", F.abs(train_share - new_share))
         .withColumns({f"mean_{side}": F.col("value") * F.try_divide(side, f"total_{side}") for side in _SIDES})
         .withColumn("gap", if_near_largest(RANGE, "column_name"))
         .groupBy(RANGE, "column_name", "gap")

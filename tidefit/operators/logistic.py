@@ -65,11 +65,12 @@ class LogisticModel(Stage):
             contribution = weight * (named(name) - baseline)
             fields = {"feature": name, "value": named(name), "baseline": baseline, "contribution": contribution}
             shown = F.struct(*(F.lit(value).alias(field) for field, value in fields.items()))
-            terms.append(F.struct((-F.abs(contribution)).alias("rank"), F.lit(number).alias("tie"), shown.alias("shown")))
+            terms.append(F.struct(-F.abs(contribution), F.lit(number), shown.alias("shown")))
         base_margin = self.intercept + sum(weight * baseline for weight, baseline in zip(self.weights, baselines))
         return (
             rows.select("*", F.posexplode(F.sort_array(F.array(*terms))).alias("_place", "_term"))
-            .select("*", "_term.shown.*", (F.col("_place") + 1).alias("position"), F.lit(base_margin).alias("base_margin"))
+            .select("*", "_term.shown.*", (F.col("_place") + 1).alias("position"))
+            .withColumn("base_margin", F.lit(base_margin))
             .drop("_place", "_term", *self.features)
         )
 

@@ -51,7 +51,8 @@ class OnlineLogistic:
     @property
     def moments(self) -> Moments:
         """Those of all rows so far."""
-        return reduce(newton.merge_moments, self.groups.values(), newton.moments_of(np.empty((len(self.correction), 0))))
+        of_no_rows = newton.moments_of(np.empty((len(self.correction), 0)))
+        return reduce(newton.merge_moments, self.groups.values(), of_no_rows)
 
     def learn(self, batch: DataFrame, label: str, step: Column | int = 0) -> OnlineLogistic:
         """The state after one more batch of examples, with one update for each ``step`` number among them."""
@@ -106,7 +107,9 @@ class OnlineLogistic:
 
         merged = {key: newton.merge_moments(self.groups[key], arrived[key]) for key in arrived.keys() & self.groups}
         model = LogisticModel(self.model.features, best[0], best[1:])
-        return OnlineLogistic(model, self.strata, self.groups | arrived | merged, self.correction + bias + centre * bias[0])
+        # The correction is kept for features that aren't centred, since their mean goes on moving.
+        correction = self.correction + bias + centre * bias[0]
+        return OnlineLogistic(model, self.strata, self.groups | arrived | merged, correction)
 
 
 def _normal_terms(groups: Iterable[Moments], coefficients: np.ndarray, centre: np.ndarray) -> LossTerms:

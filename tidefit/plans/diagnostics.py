@@ -16,7 +16,8 @@ __all__ = ["prediction_explanations", "distribution_drift"]
 
 DRIFTING_INPUTS = ["age", "sibsp", "parch", "fare"]
 _EXPLANATION_SCHEMA = (
-    f"{KEY} bigint, feature string, value double, baseline double, contribution double, position int, base_margin double"
+    f"{KEY} bigint, feature string, value double, baseline double, contribution double, "
+    "position int, base_margin double"
 )
 
 

@@ -42,7 +42,10 @@ def holdout_score_log_job(spark: SparkSession, data_dir: str, output_dir: str |
     pairs = usable_scores(score_log)
     ranking = Ranking(pairs, BY_SCORER)
     reports = publish_all(
-        output, roc_auc=ranking.areas(), best_threshold=ranking.best_thresholds(), calibration=calibration(pairs, BY_SCORER)
+        output,
+        roc_auc=ranking.areas(),
+        best_threshold=ranking.best_thresholds(),
+        calibration=calibration(pairs, BY_SCORER),
     )
     # One row for each of the ten ranges of the score.
     figures = reports["calibration"].join(reports["roc_auc"], BY_SCORER).join(reports["best_threshold"], BY_SCORER)
@@ -84,8 +87,8 @@ def model_promotion_job(spark: SparkSession, data_dir: str, output_dir: str | No
         for role, model in zip(("champion", "challenger"), rivals)
     ]
     winner = max(records, key=lambda record: record.get("weighted_f1", 0.0), default=None)
-    promoted = rivals[1:] if winner and winner["role"] == "challenger" else []
-    publish(models.union(local_table(spark, promoted, models.schema)), output_folder(spark, output_dir) / "saved_models")
+    promoted = local_table(spark, rivals[1:] if winner and winner["role"] == "challenger" else [], models.schema)
+    publish(models.union(promoted), output_folder(spark, output_dir) / "saved_models")
     report = [record | {"in_use": record is winner} for record in records]
     return local_table(spark, report, f"{_PROMOTION_SCHEMA}, {coefficient_schema(FEATURES)}")
 

@@ -236,7 +236,8 @@ def mllib_tuning_report(spark: SparkSession, data_dir: str, output_dir: str | No
     winner = f1s.index(max(f1s))
     means = recipe.examples().agg(*(F.avg(name).alias(name) for name in [LABEL, *NUMBERS])).first().asDict()
     if 0 < means[LABEL] < 1:
-        model = Chain([recipe.filling_encoder(means), LogisticModel(FEATURES, best.intercept, best.coefficients.toArray().tolist())])
+        classifier = LogisticModel(FEATURES, best.intercept, best.coefficients.toArray().tolist())
+        model = Chain([recipe.filling_encoder(means), classifier])
         publish_stage(model, output_folder(spark, output_dir) / "model", chosen=GRID[winner]._asdict())
     records = [
         {"candidate": number, **settings._asdict(), "validation_f1": f1, "chosen": number == winner}

@@ -84,7 +84,8 @@ def feature_table_job(spark: SparkSession, data_dir: str, output_dir: str | None
             "age_by_title": group_means(titled, ["title"], "age").drop("total"),
             "port_counts": port_counts(titled),
         }
-        written = publish_all(output, features=vectors, incomplete_rows=recipe.incomplete_rows().drop("name"), **reports)
+        incomplete = recipe.incomplete_rows().drop("name")
+        written = publish_all(output, features=vectors, incomplete_rows=incomplete, **reports)
     for name in reports:
         log_preview(log, name, written[name])
     return disassemble(written["features"], FEATURES)
@@ -158,8 +159,8 @@ def train_then_score_job(spark: SparkSession, data_dir: str, output_dir: str | N
 def _export(model: Stage, chosen: dict[str, float], data_dir: str, output: Location) -> DataFrame:
     people = read_table(output.spark, data_dir, "new_passengers")
     penalty = [F.lit(chosen.get(name)).cast("double").alias(name) for name in ("strength", "l1_share")]
-    scored = model.transform(people).withColumnRenamed("prediction", LABEL)
-    scores = publish(scored.select(KEY, *feature_columns(), "margin", "probability", LABEL, *penalty), output / "scores")
+    scored = model.transform(people).select(KEY, *feature_columns(), "margin", "probability", "prediction", *penalty)
+    scores = publish(scored.withColumnRenamed("prediction", LABEL), output / "scores")
     publish_predictions(scores, people, output / "predictions_csv")
     return scores
 

@@ -17,7 +17,7 @@ from tidefit.sources.storage import Location
 SOURCE_FILE = "_source_file"
 
 _GLOB_CHARACTERS = r"[\\*?\[\]{}]"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_by_header(spark: SparkSession, path: str, line_breaks_in_fields: bool = True) -> DataFrame:
@@ -49,7 +49,7 @@ def with_inferred_types(texts: DataFrame) -> DataFrame:
 
 
 def with_schema(texts: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns from a table of text. Names match apart from case and underscores, and none may be absent."""
+    """The schema's columns, all required, from a table of text. Names match apart from case and underscores."""
 
     def plain(name: str) -> str:
         return name.replace("_", "").lower()

@@ -63,12 +63,6 @@ class Location:
         if not files.rename(draft, path):
             raise OSError(f"could not create {self.path}")
 
-    def rename(self, name: str) -> None:
-        """Give the file another name in the same folder."""
-        files, path = self._resolve()
-        if not files.rename(path, path.getParent().suffix(f"/{name}")):
-            raise OSError(f"could not rename {self.path} to {name}")
-
     def move_to(self, target: Location) -> None:
         """Move the file within its file system, making the target's folder if need be."""
         (files, path), (_, target_path) = self._resolve(), target._resolve()
