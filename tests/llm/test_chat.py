@@ -58,6 +58,7 @@ def test_the_audit_reads_back_what_went_in_for_any_rows(spark, small):
         (-5, 1, "user", "a tie"),
         (-5, 2, "assistant", "&#60;" + "long " * 500_000),
         (-5, None, "assistant", ""),
+        *((-4, k, ["user", "assistant"][k % 2], f"turn {k} of a huge conversation") for k in range(20_000)),
         *sorted(tuple(row.values()) for row in table_rows(small, "conversations")),
     ]
     expected = []

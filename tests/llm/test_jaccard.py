@@ -75,8 +75,9 @@ def test_small_tiles_and_salted_keys_lose_no_pair(spark, tangled, monkeypatch):
     monkeypatch.setattr(hot_keys, "MIN_HOT_ROWS", 40)
     monkeypatch.setattr(hot_keys, "shuffle_width", lambda spark: 1000)
     docs = documents(spark, *enumerate(texts), (500, texts[1].upper()))
-    pairs = jaccard.similar_pairs(docs, tile_bytes=SMALL_TILE_BYTES).collect()
-    assert_same_rows(pairs, [(*pair, similarity) for pair, similarity in links.items()])
+    pairs, membership = jaccard.similar_pairs(docs, tile_bytes=SMALL_TILE_BYTES)
+    assert_same_rows(pairs.collect(), [(*pair, similarity) for pair, similarity in links.items()])
+    assert sorted(membership.collect()) == [*((k, k) for k in range(len(texts))), (500, 1)]
 
 
 def test_small_tiles_give_the_same_components(spark, tangled, without_broadcasts):

@@ -16,7 +16,8 @@ from tidefit.llm import queries
 from tidefit.llm.batches import as_bytes
 from tidefit.llm.tokenization import decode_documents, encode_documents, load_codec
 
-SCRAPS = [*"'''  \n\t\r\x1c\x85\xa0\u3000aassetmdS0٣²!.=é日😀\u0301\0", "re", "ll", "ve", " the", "<|endoftext|>", "<|"]
+SCRAPS = [*"'''  \n\t\r\x1c\x85\xa0\u3000aassetmdS0٣²!.=é日😀\u0301\0"]
+SCRAPS += ["re", "ll", "ve", " the", "<|endoftext|>", "<|"]
 
 
 def vocabulary_file(name=queries.VOCABULARY_FILE):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidefit.llm.batches import in_runs_of, map_rows
 from tidefit.llm.chat_template import ChatTemplate, Turn
 from tidefit.llm.text import valid_text
+from tidefit.operators.hot_keys import find_hot_keys
 
 TURNS_PER_PART = 4096
 PIECE_CHARACTERS = 2**20
@@ -64,8 +65,10 @@ def audit_formatting(turns: DataFrame, template: ChatTemplate = ChatTemplate())
     """Format the conversations, and describe each by what can be read back from that output alone.
 
     ``turns_sha256`` is over each turn's role, a line feed, its text and a line feed. ``loss_chars`` and
-    ``loss_sha256`` are of the unescaped text under the loss mask. A digest has to be taken in order, so each
-    conversation is streamed through one task, a piece at a time.
+    ``loss_sha256`` are of the unescaped text under the loss mask.
+
+    A digest has to be taken in order. So an ordinary conversation is read back by the task that formats it. One
+    that would overload a task is formatted by many, and its pieces are then streamed through one, never all held.
     """
 
     def read_back(pieces: Iterable[tuple]) -> tuple[int, str, int, str, int]:
@@ -85,5 +88,9 @@ def audit_formatting(turns: DataFrame, template: ChatTemplate = ChatTemplate())
         for conv_id, pieces in groupby(rows, itemgetter(0)):
             yield conv_id, *read_back(pieces)
 
-    formatted = format_conversations(turns, template, turns_per_part=None)
+    (huge,) = find_hot_keys(turns, ["conv_id"])
+    formatted = format_conversations(turns.where(~huge.holds_row()), template, turns_per_part=None)
+    if huge:
+        in_parts = format_conversations(turns.where(huge.holds_row()), template)
+        formatted = formatted.union(in_parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece"))
     return map_rows(formatted.select("conv_id", "text", "loss_spans"), "text", digest, _DIGEST_SCHEMA)

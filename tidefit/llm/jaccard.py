@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from itertools import batched, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +41,17 @@ _LINK_SCHEMA = "node bigint, other bigint, similarity double"
 _LINKS_PER_BATCH = 50_000
 
 
+class SimilarPairs(NamedTuple):
+    """All links of a join, without expanding copies. Each shingle set stands as the smallest id that has it.
+
+    ``pairs`` is ``(doc_id, other_id, similarity)`` between different sets, the smaller id first.
+    ``membership`` is ``(doc_id, set_id)`` for each input row.
+    """
+
+    pairs: DataFrame
+    membership: DataFrame
+
+
 def similarity_components(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
 ) -> DataFrame:
@@ -75,25 +87,25 @@ def similarity_components(
         )
 
 
-def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES) -> DataFrame:
-    """``(doc_id, other_id, similarity)`` for every similar pair of different shingle sets, the smaller id first.
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES) -> SimilarPairs:
+    """Every similar pair of different shingle sets, and which rows have each set.
 
-    Each set stands as the smallest id that has it, so counting an id's pairs gives its number of links.
     A large group of near copies has very many pairs, so prefer ``similarity_components``, whose rules
     for odd rows hold here too.
     """
     with scratch_tables(docs.sparkSession) as store:
         join = _SketchJoin(docs, similarity, store)
         tiles = _tiles_across_components(join.members.withColumn("component", F.col("node")), tile_bytes, store)
-        ids = store(join.rows.groupBy("node").agg(F.min("doc_id").alias("id")))
-        return materialized(
+        ids = store(join.rows.groupBy("node").agg(F.min("doc_id").alias("set_id")))
+        pairs = (
             join.verify(tiles, spanning=False)
             .distinct()
             .join(ids, "node")
             .join(ids.toDF("other", "other_id"), "other")
-            .withColumn("ids", F.array_sort(F.array("id", "other_id")))
+            .withColumn("ids", F.array_sort(F.array("set_id", "other_id")))
             .selectExpr("ids[0] AS doc_id", "ids[1] AS other_id", "similarity")
         )
+        return SimilarPairs(materialized(pairs), materialized(join.rows.join(ids, "node").select("doc_id", "set_id")))
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -205,17 +217,18 @@ def _tiles_across_components(members: DataFrame, tile_bytes: int, store: Store)
     chunks, of which the lower is one of those first few.
     """
 
-    def chunks(size: Column) -> Column:
-        return F.ceil(2 * size / tile_bytes)
+    def chunks(size: Column, n: Column) -> Column:
+        return F.least(F.ceil(2 * size / tile_bytes), n)
 
+    main = F.max(F.struct("bytes", "n", "component"))
     layouts = store(
         members.groupBy("neighbourhood", "component")
-        .agg(F.sum("bytes").alias("bytes"))
+        .agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n"))
         .groupBy("neighbourhood")
         .agg(
-            F.max_by("component", "bytes").alias("main"),
-            chunks(F.max("bytes")).alias("main_chunks"),
-            chunks(F.sum("bytes") - F.max("bytes")).alias("other_chunks"),
+            main["component"].alias("main"),
+            chunks(main["bytes"], main["n"]).alias("main_chunks"),
+            chunks(F.sum("bytes") - main["bytes"], F.sum("n") - main["n"]).alias("other_chunks"),
         )
         .where("other_chunks > 0")
     )
