@@ -61,11 +61,12 @@ def with_schema(texts: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """Each distinct first line with the files that have it, of which only the first split is read."""
+    """Each distinct header line with the files that have it, of which only the first split is read."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
     as_pattern = F.regexp_replace(decoded_uri(F.col("file_path")), _GLOB_CHARACTERS, r"\\$0")
     groups = (
         lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("read_order"))
+        .where(~F.col("value").isin("", "\r"))
         .groupBy("file_path")
         .agg(F.min_by("value", "read_order").alias("header"))
         .groupBy("header")

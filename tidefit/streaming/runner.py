@@ -23,19 +23,25 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# Every partition of the state is committed in every batch, which a few counters aren't worth.
-_SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "8"}
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 8
 
 
 class StreamJob:
     """The queries of one job. Each writes an output of its name, with a checkpoint in ``checkpoints``.
 
     Read their input through ``spark``, the job's own session, so that the caller's settings stay as they are.
+    Every partition of the state is committed in every batch. So there is one per core unless the caller has
+    set the number of shuffle partitions, and only a few for a ``small_state`` of some counters.
     """
 
     def __init__(self, output: Location, small_state: bool = False) -> None:
         self.output = output
-        self.spark = session_like(output.spark, _SMALL_STATE_SETTINGS if small_state else _STATE_SETTINGS)
+        settings = {_PARTITIONS_SETTING: str(_SMALL_STATE_PARTITIONS)}
+        if not small_state:
+            per_core = str(max(output.spark.sparkContext.defaultParallelism, _SMALL_STATE_PARTITIONS))
+            settings = _STATE_SETTINGS | {_PARTITIONS_SETTING: output.spark.conf.get(_PARTITIONS_SETTING, per_core)}
+        self.spark = session_like(output.spark, settings)
         self._writers: dict[str, DataStreamWriter] = {}
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Reader:
