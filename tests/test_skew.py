@@ -35,6 +35,13 @@ def test_only_the_heavy_keys_are_hot(lopsided):
     assert not by_id
 
 
+def test_hot_keys_are_found_in_one_scan(spark, lopsided):
+    rows_seen = spark.sparkContext.accumulator(0)
+    count_row = F.udf(lambda: rows_seen.add(1) or True, "boolean").asNondeterministic()
+    assert find_hot_keys(lopsided.where(count_row()), ["key"])[0]
+    assert rows_seen.value == N
+
+
 def test_a_join_on_hot_keys_is_whole_and_even(spark, lopsided):
     values = {"hot": -1, None: -2, **{str(k): k for k in range(0, 5000, 2)}}
     joined = left_join_unique(lopsided, frame(spark, "key string, value int", *values.items()), "key")

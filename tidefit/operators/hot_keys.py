@@ -22,6 +22,8 @@ MIN_HOT_ROWS = 1000
 # How often a key that is just hot is expected in the sample. Half as often is taken as proof.
 _EXPECTED_SIGHTINGS = 40
 _SALTS_PER_TASK = 8
+# Not the seed of ``sample_columns``, which draws from the thinned rows again.
+_THINNING_SEED = 2**20
 
 
 @dataclass(frozen=True)
@@ -45,10 +47,17 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
     """For each set of key columns, the values that alone would fill half a shuffle partition.
 
-    The sample holds about 80 rows per shuffle partition, whatever the size of the table.
+    The rows are read once. That leaves the hashes of a few percent of them cached on the cluster, which
+    tell the table's size, and of which about 80 per shuffle partition are then fetched.
     """
-    hot_rows = max(rows.count() / (2 * shuffle_width(rows.sparkSession)), MIN_HOT_ROWS)
-    samples = sample_columns(rows, _EXPECTED_SIGHTINGS / hot_rows, *(F.xxhash64(*keys) for keys in key_sets))
+    share = min(_EXPECTED_SIGHTINGS / MIN_HOT_ROWS, 1.0)
+    key_hashes = (F.xxhash64(*keys).alias(f"hash_{number}") for number, keys in enumerate(key_sets))
+    thinned = rows.sample(share, seed=_THINNING_SEED).select(*key_hashes).persist()
+    try:
+        hot_rows = max(thinned.count() / share / (2 * shuffle_width(rows.sparkSession)), MIN_HOT_ROWS)
+        samples = sample_columns(thinned, _EXPECTED_SIGHTINGS / (share * hot_rows), *map(F.col, thinned.columns))
+    finally:
+        thinned.unpersist()
     found = []
     for keys, sample in zip(key_sets, samples):
         hashes, sightings = np.unique(sample, return_counts=True)
