@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Working arrays are some tens of times the size of a slice.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2**20
 
 WHITE_SPACE = b" \t\n\v\f\r"
 NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -25,23 +25,25 @@ GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIX_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows in order, in runs that hold about ``SLICE_BYTES`` of the column. No value is ever cut."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows in order, in runs that hold about ``size`` bytes of the column. No value is ever cut."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1))
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 
 
-def map_column(rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], added: str) -> DataFrame:
+def map_column(
+    rows: DataFrame, column: str, compute: Callable[[pa.Array], Sequence], added: str, size: int = SLICE_BYTES
+) -> DataFrame:
     """Replace a column by those of the schema ``added``, which ``compute`` makes from each slice of it."""
     kept = [field for field in rows.schema if field.name != column]
     schema = StructType([*kept, *StructType.fromDDL(added)]).toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def on_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, column):
+        for part in slices(batches, column, size):
             yield pa.record_batch([*part.drop_columns(column).columns, *compute(part[column])], schema=arrow_schema)
 
     return rows.mapInArrow(on_batches, schema)

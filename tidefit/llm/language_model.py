@@ -23,6 +23,9 @@ from tidefit.llm.batches import WHITE_SPACE, map_column, packed, slices, split_w
 from tidefit.llm.word_classes import WORD_NUMBER, cluster_words, count_transitions
 from tidefit.sources.storage import materialized, scratch_tables
 
+# Each slice builds a hash table of tokens anew, which larger slices than usual pay for less often.
+_SLICE_BYTES = 4 * 2**20
+
 
 @dataclass(frozen=True)
 class ClassSettings:
@@ -121,7 +124,7 @@ class ClassLanguageModel:
         null ids each get their own result, other columns are ignored, and no rows give no rows.
         """
         schema = "n_tokens bigint, log_counts double, log_steps double, unlisted array<string>"
-        partial = map_column(docs.select("doc_id", "text"), "text", self.head.partial_scores, schema)
+        partial = map_column(docs.select("doc_id", "text"), "text", self.head.partial_scores, schema, _SLICE_BYTES)
         with scratch_tables(docs.sparkSession) as store:
             rows = store(
                 partial.withColumns({"row": F.monotonically_increasing_id(), "n_unlisted": F.size("unlisted")})
@@ -159,7 +162,7 @@ def _numbers_in(listed: pa.Array, tokens: pa.Array) -> np.ndarray:
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", _SLICE_BYTES):
         yield pa.record_batch(_tokens(part["text"])[0].value_counts().flatten(), ["token", "n"])
 
 
@@ -171,6 +174,6 @@ def _learn_classes(texts: DataFrame, clustered: pa.Array, settings: ClassSetting
         return [packed(_numbers_in(clustered, tokens).astype(WORD_NUMBER), bounds)]
 
     with scratch_tables(texts.sparkSession) as store:
-        corpus = store(map_column(texts, "text", as_numbers, "words binary"))
+        corpus = store(map_column(texts, "text", as_numbers, "words binary", _SLICE_BYTES))
         classes = cluster_words(corpus, len(clustered) + 1, settings.classes, settings.sweeps)
         return classes, count_transitions(corpus, classes, settings.classes)
