@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import random
 from pathlib import Path
 
@@ -11,9 +12,10 @@ import pytest
 from tests.llm.corpus import documents, prose
 from tests.support import assert_matches_sql, assert_same_rows, column
 from tidefit.llm import queries, queries_sql
-from tidefit.llm.salvage import salvage
+from tidefit.llm.salvage import GAP_PIECE_BYTES, FileBytes, salvage
 from tidefit.llm.tables import SCHEMAS
 from tidefit.llm.warc import read_archives, salvage_archives, write_archives
+from tidefit.session import session_like
 from tidefit.sources.storage import Location
 from tidefit.sources.versions import read_published
 
@@ -79,6 +81,29 @@ def test_records_are_salvaged_within_one_member_and_a_nested_archive_stays_a_pay
     assert [entry.payload for entry in entries] == [b"a", b"junk", record(b"inner")]
 
 
+@pytest.mark.parametrize("pack", [record, member])
+def test_the_next_record_is_found_where_it_straddles_two_reads(pack):
+    for junk in range(2**14 - 12, 2**14 + 14):
+        data = b"x" * junk + pack(b"sound")
+        gap, sound = salvage(FileBytes(io.BytesIO(data), len(data), fetch_bytes=7))
+        assert (gap.length, sound.offset, sound.payload) == (junk, junk, b"sound")
+
+
+def test_a_long_gap_comes_in_pieces_that_hold_all_of_it():
+    *pieces, sound = salvage(bytes(GAP_PIECE_BYTES + 5) + member(b"sound"))
+    assert [(piece.offset, len(piece.payload)) for piece in pieces] == [(0, GAP_PIECE_BYTES), (GAP_PIECE_BYTES, 5)]
+    assert sound.payload == b"sound"
+
+
+def test_a_file_too_large_for_spark_to_hand_over_gives_the_same_rows(spark, tmp_path):
+    (tmp_path / "small.warc").write_bytes(record(b"a"))
+    (tmp_path / "large é 100% #1.warc.gz").write_bytes(member(b"lost")[:30].join(map(member, PAYLOADS)))
+    whole = read_archives(spark, str(tmp_path)).collect()
+    limited = session_like(spark, {"spark.sql.sources.binaryFile.maxLength": "500"})
+    assert_same_rows(read_archives(limited, str(tmp_path), whole_file_bytes=500).collect(), whole)
+    assert sorted(row.payload for row in whole if not row.problem) == sorted([b"a", *PAYLOADS])
+
+
 def test_salvaged_files_are_published_with_their_quarantine(spark, tmp_path):
     (tmp_path / "in/day").mkdir(parents=True)
     (tmp_path / "in/empty.warc").write_bytes(b"")

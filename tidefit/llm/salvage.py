@@ -2,7 +2,8 @@
 
 The file may be plain, or any sequence of gzip members. Each member and record is checked in full. When a
 check fails, the reader searches for the next gzip magic number or version line, tries again from there,
-and reports the bytes that it had to pass over as one gap.
+and reports the bytes that it had to pass over as one gap. It takes short slices of the file at a time, so
+its memory depends on the largest member or record, not on the file.
 """
 
 from __future__ import annotations
@@ -12,19 +13,23 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 MAX_MEMBER_BYTES = 2**30
+GAP_PIECE_BYTES = 2**24
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ANY_START = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _BLANK_LINE = b"\r\n\r\n"
+_HEADER_END = re.compile(_BLANK_LINE)
+_LONGEST_MARK = len(b"WARC/1.1\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _REQUIRED_FIELDS = {"warc-record-id", "warc-date", "warc-type", "content-length"}
 _KNOWN_DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _MAX_HEADER_BYTES = 2**22
 _READ_BYTES = 2**14
+_FETCH_BYTES = 2**23
 
 
 class Entry(NamedTuple):
@@ -40,19 +45,40 @@ class Entry(NamedTuple):
     payload: bytes
 
 
+class FileBytes:
+    """An open file that is sliced like ``bytes``. Only the stretch that was fetched last is held."""
+
+    def __init__(self, file: BinaryIO, size: int, fetch_bytes: int = _FETCH_BYTES) -> None:
+        self._file, self._size, self._fetch_bytes = file, size, fetch_bytes
+        self._start, self._held = 0, b""
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, stop, _ = span.indices(self._size)
+        if start >= stop:
+            return b""
+        if start < self._start or stop > self._start + len(self._held):
+            self._file.seek(start)
+            self._start, self._held = start, self._file.read(max(stop - start, self._fetch_bytes))
+        return self._held[start - self._start : stop - self._start]
+
+
 class _Damage(Exception):
     """A failed check, named by its argument."""
 
 
-def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Entry]:
+def salvage(data: bytes | FileBytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Entry]:
     """The file's records and gaps in order. Together they account for every byte.
 
     A member that inflates beyond ``max_member_bytes`` is a gap; with 0, gzip isn't looked for at all.
+    A plain record is a gap beyond ``MAX_MEMBER_BYTES``. A long gap comes in pieces of ``GAP_PIECE_BYTES``.
     """
     at, gap_start, problem = 0, 0, None
     while at < len(data):
         try:
-            if max_member_bytes and data.startswith(_GZIP_MAGIC, at):
+            if max_member_bytes and _stands_at(data, at, _GZIP_MAGIC):
                 content, stop = _inflate(data, at, max_member_bytes)
                 entries = salvage(content, max_member_bytes=0)
             else:
@@ -60,19 +86,36 @@ def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[E
                 entries, stop = [record], at + record.length
         except _Damage as damage:
             problem = problem or str(damage)
-            restart = (_ANY_START if max_member_bytes else _VERSION_LINE).search(data, at + 1)
-            at = restart.start() if restart else len(data)
+            at = _find(_ANY_START if max_member_bytes else _VERSION_LINE, data, at + 1, len(data))
             continue
         if problem:
-            yield Entry(gap_start, at - gap_start, problem, {}, data[gap_start:at])
+            yield from _gap(data, gap_start, at, problem)
         for entry in entries:
             yield entry._replace(offset=at, length=stop - at)
         at, gap_start, problem = stop, stop, None
     if problem:
-        yield Entry(gap_start, at - gap_start, problem, {}, data[gap_start:])
+        yield from _gap(data, gap_start, at, problem)
+
+
+def _gap(data: bytes | FileBytes, start: int, stop: int, problem: str) -> Iterator[Entry]:
+    for at in range(start, stop, GAP_PIECE_BYTES):
+        piece = data[at : min(at + GAP_PIECE_BYTES, stop)]
+        yield Entry(at, len(piece), problem, {}, piece)
+
+
+def _stands_at(data: bytes | FileBytes, at: int, mark: bytes) -> bool:
+    return data[at : at + len(mark)] == mark
+
+
+def _find(mark: re.Pattern[bytes], data: bytes | FileBytes, start: int, stop: int) -> int:
+    """Where the first mark within the range begins, or else ``stop``."""
+    for at in range(start, stop, _READ_BYTES):
+        if found := mark.search(data[at : min(at + _READ_BYTES + _LONGEST_MARK, stop)]):
+            return at + found.start()
+    return stop
 
 
-def _inflate(data: bytes, at: int, max_bytes: int) -> tuple[bytes, int]:
+def _inflate(data: bytes | FileBytes, at: int, max_bytes: int) -> tuple[bytes, int]:
     """A member's content and where it ends. zlib checks its CRC and length."""
     member, parts, size = zlib.decompressobj(wbits=31), [], 0
     while not member.eof:
@@ -89,19 +132,22 @@ def _inflate(data: bytes, at: int, max_bytes: int) -> tuple[bytes, int]:
     return b"".join(parts), at - len(member.unused_data)
 
 
-def _read_record(data: bytes, at: int) -> Entry:
-    version = _VERSION_LINE.match(data, at)
+def _read_record(data: bytes | FileBytes, at: int) -> Entry:
+    version = _VERSION_LINE.match(data[at : at + _LONGEST_MARK])
     if not version:
         raise _Damage("no_version_line")
-    header_stop = data.find(_BLANK_LINE, version.end(), at + _MAX_HEADER_BYTES)
-    if header_stop < 0:
+    header_start, furthest = at + version.end(), min(at + _MAX_HEADER_BYTES, len(data))
+    header_stop = _find(_HEADER_END, data, header_start, furthest)
+    if header_stop == furthest:
         raise _Damage("bad_header")
-    fields = _read_fields(data[version.end() : header_stop])
+    fields = _read_fields(data[header_start:header_stop])
 
     start = header_stop + len(_BLANK_LINE)
     stop = start + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, stop):
+    if not _stands_at(data, stop, _BLANK_LINE):
         raise _Damage("wrong_length")
+    if stop - start > MAX_MEMBER_BYTES:
+        raise _Damage("oversized_record")
     block = data[start:stop]
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damage("wrong_digest")

@@ -1,7 +1,8 @@
 """Writing web pages as WARC archives, and reading archives that may be damaged.
 
 Files go through Spark's own writer and reader, so they can lie on any storage that it reaches, and a
-task that is run again leaves no second copy.
+task that is run again leaves no second copy. Spark can only hand over a file whole, so one that is too
+large for that is opened by its task and read piece by piece.
 """
 
 from __future__ import annotations
@@ -10,24 +11,29 @@ import logging
 import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidefit.llm.batches import map_column, map_rows
 from tidefit.llm.joins import broadcast_if_small
-from tidefit.llm.salvage import MAX_MEMBER_BYTES, salvage
+from tidefit.llm.salvage import MAX_MEMBER_BYTES, Entry, FileBytes, salvage
 from tidefit.sources.local import log_preview
 from tidefit.sources.storage import Location, Store, scratch_tables
 from tidefit.sources.versions import new_version, publish
 
 MIN_REVISIT_BYTES = 100
 RECORDS_PER_FILE = 5_000
+WHOLE_FILE_BYTES = 2**27
 
 # The standard's name for a revisit whose payload equals that of an earlier record.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ENTRY_SCHEMA = "file string, offset bigint, length bigint, problem string, fields map<string, string>, payload binary"
+# Hadoop's names for the file systems that Arrow can open too, and Arrow's names for them.
+_ARROW_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
 
 log = logging.getLogger(__name__)
 
@@ -60,18 +66,30 @@ def write_archives(
     return version.folder
 
 
-def read_archives(spark: SparkSession, path: str, max_member_bytes: int = MAX_MEMBER_BYTES) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, max_member_bytes: int = MAX_MEMBER_BYTES, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """``(file, offset, length, problem, fields, payload)`` for every record and every gap of the WARC files.
 
     A record has no ``problem``; its ``fields`` have lower-case names, and an HTTP message's ``payload`` is its
     body. A gap has the first check that failed, and the bytes passed over. Damage is never an error, and an
-    empty file or folder gives no rows. A task holds one file at a time, so files must be under 2 GB.
+    empty file or folder gives no rows.
+
+    A file of over ``whole_file_bytes`` gives the same rows, but is read in pieces through Arrow's file systems,
+    with the credentials in the executors' environment. On storage that Arrow doesn't know, every file is
+    taken whole, and must be under 2 GB.
     """
 
     def entries(files: Iterator[tuple]) -> Iterator[tuple]:
-        return ((name, *entry) for name, content in files for entry in salvage(content, max_member_bytes))
+        for name, content in files:
+            in_pieces = content is None
+            found = _salvage_in_pieces(name, max_member_bytes) if in_pieces else salvage(content, max_member_bytes)
+            yield from ((name, *entry) for entry in found)
 
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    if urlsplit(path).scheme in ("", *_ARROW_SCHEMES):
+        large = files.where(F.col("length") > whole_file_bytes).drop("content")
+        files = files.where(F.col("length") <= whole_file_bytes).unionByName(large, allowMissingColumns=True)
     return map_rows(files.select("path", "content"), "content", entries, _ENTRY_SCHEMA)
 
 
@@ -84,6 +102,13 @@ def salvage_archives(path: str, output: Location) -> DataFrame:
     return written.where("status = 'recovered'").drop("status", "problem")
 
 
+def _salvage_in_pieces(name: str, max_member_bytes: int) -> Iterator[Entry]:
+    scheme, _, rest = name.partition(":")
+    files, path = FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+    with files.open_input_file(path) as file:
+        yield from salvage(FileBytes(file, file.size()), max_member_bytes)
+
+
 def _identified(pages: DataFrame) -> DataFrame:
     """Each page's payload with its digest, a URI that is safe in a header, and a UUID derived from them and the id."""
     uri = F.coalesce("url", F.lit("about:blank"))
