@@ -76,6 +76,17 @@ def test_only_toxic_rows_are_dropped_whatever_their_ids(spark, model):
     assert_same_rows(model.drop_toxic(docs).collect(), documents(spark, *kept).collect())
 
 
+def test_filtering_scans_each_text_once_and_keeps_columns_of_any_name(spark, model, without_broadcasts):
+    texts = [(1, prose(3, 300_000)), (2, f"{prose(4, 300_000)} dunce nitwit dunce"), (3, prose(5, 50))]
+    names = ["row", "scan", "n_words", "passages", "score"]
+    docs = frame(spark, "doc_id bigint, text string", *texts).selectExpr("*", *(f"doc_id AS `{n}`" for n in names))
+    kept = model.drop_toxic(docs)
+    plan = plan_of(kept)
+    assert plan.count(") ArrowEvalPython") == 1 and "Exchange" not in plan and "Join" not in plan
+    assert kept.schema == docs.schema
+    assert_same_rows(kept.collect(), docs.where("doc_id != 2").collect())
+
+
 def test_no_more_labels_are_used_than_allowed(spark):
     assert toxicity._sample(spark.range(5000).selectExpr("id AS doc_id", "id % 2 AS toxic"), 100).count() == 100
 

@@ -9,7 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -49,6 +50,23 @@ def map_column(
     return rows.mapInArrow(on_batches, schema)
 
 
+def computed_from(values: Column, compute: Callable[[pa.Array], Sequence], fields: str) -> Column:
+    """A struct with the schema ``fields``, which ``compute`` makes from each slice of the values.
+
+    Unlike with ``map_column``, the rest of the row never passes through Python, so it may be of any size and type.
+    """
+    schema = StructType.fromDDL(fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def on_batch(given: pa.Array) -> pa.Array:
+        parts = slices(pa.table({"value": given}).to_batches(), "value")
+        results = [pa.record_batch(list(compute(part["value"])), schema=arrow_schema) for part in parts]
+        return pa.Table.from_batches(results, arrow_schema).to_struct_array().combine_chunks()
+
+    # Spark would otherwise paste the call into every expression of a later filter that mentions a field.
+    return F.arrow_udf(on_batch, schema).asNondeterministic()(values)
+
+
 def map_rows(
     rows: DataFrame, large: str, transform: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:

@@ -23,12 +23,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidefit.functions.scores import is_label, probability_of
-from tidefit.llm.batches import map_column, slices
-from tidefit.llm.joins import join_findings
+from tidefit.llm.batches import computed_from, map_column, slices
 from tidefit.llm.lexicon import MIN_RATIO, PASSAGE_TYPE, TERM_LENGTHS, Lexicon, lower_case_words
 from tidefit.llm.text import text_hash, valid_text
 from tidefit.operators import newton
-from tidefit.sources.storage import Store, materialized, scratch_tables
+from tidefit.sources.storage import Store, scratch_tables
 
 MAX_EXAMPLES = 50_000
 SIGNIFICANCE = 0.05
@@ -125,14 +124,22 @@ class ToxicityModel:
             "doc_id",
             "text_hash",
             "n_words",
-            probability_of(self.intercept + self.slope * self.law.evidence()).alias("score"),
+            self._probability().alias("score"),
             F.filter(tested, lambda passage: passage["p_value"] <= SIGNIFICANCE).alias("passages"),
         )
 
     def drop_toxic(self, docs: DataFrame, threshold: float = TOXIC_FROM) -> DataFrame:
-        """The rows, unchanged, that score under the threshold."""
-        toxic = self.score(docs).where(F.col("score") >= threshold)
-        return join_findings(docs, materialized(toxic.select("doc_id", "text_hash")), "anti")
+        """The rows, unchanged, that score under the threshold. It takes one scan, and no join or shuffle."""
+        scan = computed_from(valid_text(), self.lexicon.passages, _SCAN_SCHEMA)
+        return (
+            docs.select(F.struct(docs["*"]).alias("row"), scan.alias("scan"))
+            .select("row", "scan.*")
+            .where(self._probability() < threshold)
+            .select("row.*")
+        )
+
+    def _probability(self) -> Column:
+        return probability_of(self.intercept + self.slope * self.law.evidence())
 
 
 def _sample(labels: DataFrame, size: int) -> DataFrame:
