@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -37,10 +38,11 @@ _BATCH = [
 _STREAMING = [manifests, predictions, monitoring, metrics, learning]
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
+Options = Mapping[str, Mapping[str, Any]]
 JOBS: Jobs = {name: getattr(module, name) for module in [*_BATCH, *_STREAMING] for name in module.__all__}
 
 # Options that only some jobs have, by the name of the job's parameter.
-_JOB_OPTIONS = {
+JOB_OPTIONS = {
     "model_dir": {"required": True, "help": "the model folder that a training job wrote"},
     "commits": {"type": int, "help": "how many steps to write the days in"},
     "files_per_batch": {"type": int, "help": "the most input files to take into one batch"},
@@ -52,7 +54,7 @@ _JOB_OPTIONS = {
 }
 
 
-def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
+def build_parser(jobs: Jobs = JOBS, job_options: Options = JOB_OPTIONS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidefit", description="Run one job, and show its result.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs.items():
@@ -68,14 +70,14 @@ def build_parser(jobs: Jobs = JOBS) -> argparse.ArgumentParser:
             default=inspect.getmodule(job) not in _STREAMING,
             help="also publish a copy of what the job returns; the default for batch jobs",
         )
-        for parameter, details in _JOB_OPTIONS.items():
+        for parameter, details in job_options.items():
             if parameter in inspect.signature(job).parameters:
                 command.add_argument(f"--{parameter.replace('_', '-')}", default=argparse.SUPPRESS, **details)
     return parser
 
 
-def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
-    arguments = build_parser(jobs).parse_args(argv)
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS, job_options: Options = JOB_OPTIONS) -> None:
+    arguments = build_parser(jobs, job_options).parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tidefit").setLevel(logging.INFO)
 
