@@ -10,6 +10,8 @@ rows at the third, null ids and other columns are carried along, and an empty ta
 from __future__ import annotations
 
 import argparse
+import logging
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +20,13 @@ from tidefit.llm.decontamination import drop_contaminated
 from tidefit.llm.jaccard import drop_near_copies
 from tidefit.llm.quality import clean_documents
 from tidefit.llm.queries import fit_toxicity, usual_codec
-from tidefit.llm.tables import read_table
+from tidefit.llm.tables import fingerprint, read_table
 from tidefit.llm.tokenization import encode_documents
 from tidefit.session import build_session
-from tidefit.sources.storage import output_folder, scratch_tables
-from tidefit.sources.versions import publish, require_version
+from tidefit.sources.storage import Location, output_folder, scratch_folder, shared_folder
+from tidefit.sources.versions import current_version, new_version, publish, require_version
+
+log = logging.getLogger(__name__)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,13 +63,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, each through a Parquet table, and publish the result as ``tokens``."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each through a Parquet table, and publish the result as ``tokens``.
+
+    With a ``stages_dir``, the documents that each filter kept stay there under its name, and a later run on
+    the same input files goes on after the last filter that finished. Without one, they last only for this run.
+    """
     *filters, (_, last) = STAGES
-    with scratch_tables(spark) as store:
-        docs = read_table(spark, sf_dir, "documents")
-        for _, stage in filters:
-            docs = store(stage(spark, docs, sf_dir))
+    docs = read_table(spark, sf_dir, "documents")
+    source = fingerprint(spark, sf_dir, "documents", "labels", "benchmark")
+    with nullcontext(Location(spark, stages_dir)) if stages_dir else scratch_folder(shared_folder(spark)) as folder:
+        for name, stage in filters:
+            kept = current_version(folder / name)
+            if kept is None or kept.notes.get("source") != source:
+                with new_version(folder / name) as kept:
+                    kept.write_table(stage(spark, docs, sf_dir))
+                    kept.notes.update(source=source, documents=kept.read_table().count())
+            log.info("%s kept %d documents", name, kept.notes["documents"])
+            docs, source = kept.read_table(), f"{source}, then {kept.folder}"
         return publish(last(spark, docs, sf_dir), output_folder(spark, output_dir) / "tokens")
 
 
@@ -73,9 +88,12 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Clean a corpus of documents, and encode it as token ids.")
     parser.add_argument("--input", required=True, help="the folder of the tables documents, labels and benchmark")
     parser.add_argument("--output", required=True, help="the folder to write in")
+    parser.add_argument("--stages-dir", help="a folder to keep each filter's documents in; reuse it to resume")
     arguments = parser.parse_args()
+    logging.basicConfig(format="%(message)s")
+    log.setLevel(logging.INFO)
     spark = build_session("tidefit corpus pipeline")
-    run(spark, arguments.input, arguments.output)
+    run(spark, arguments.input, arguments.output, arguments.stages_dir)
     print(f"The tokens are in {require_version(output_folder(spark, arguments.output) / 'tokens').folder}")
 
 

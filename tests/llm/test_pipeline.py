@@ -9,7 +9,7 @@ from pyspark.serializers import CloudPickleSerializer
 
 import corpus_pipeline
 from tests.llm.corpus import edited, prose, write_corpus
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, stop_at_commit
 from tests.test_lost_executors import losing_executor_data
 from tests.test_task_code import LOAD_WITHOUT_THE_PACKAGE
 from tidefit.llm import queries
@@ -49,6 +49,32 @@ def test_only_the_clean_documents_come_out_even_if_executors_are_lost(spark, pla
     assert_same_rows(decode_documents(tokens, queries.usual_codec()).collect(), expected)
 
 
+def test_a_stopped_run_goes_on_where_it_was_unless_the_input_has_changed(spark, tmp_path, monkeypatch):
+    started = []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            return docs.where(docs.doc_id != doc_id)
+
+        return f"without_{doc_id}", stage
+
+    def run():
+        started.clear()
+        kept = corpus_pipeline.run(spark, str(tmp_path), stages_dir=str(tmp_path / "stages"))
+        return sorted(row.doc_id for row in kept.collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping(doc_id) for doc_id in range(3)])
+    write_corpus(tmp_path, documents=[(k, "text") for k in range(4)])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_at_commit(patch, after=1)
+        run()
+    assert (run(), started) == ([3], [1, 2])
+    assert (run(), started) == ([3], [2])
+    write_corpus(tmp_path, documents=[(k, "text") for k in range(5)])
+    assert (run(), started) == ([3, 4], [0, 1, 2])
+
+
 def test_empty_tables_stay_empty_and_tasks_do_not_need_the_package(spark, empty_corpus, tmp_path, monkeypatch):
     sent, dumps = [], CloudPickleSerializer.dumps
 

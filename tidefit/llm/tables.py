@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidefit.session import estimated_bytes
 from tidefit.sources.storage import Location
@@ -20,8 +21,20 @@ _SPARK_TASK_BYTES, _TEXT_TASK_BYTES = 4 * 2**20, 2**20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. Documents too few to give every core a file split are dealt out."""
-    table = spark.read.schema(SCHEMAS[name]).parquet((Location(spark, data_dir) / f"{name}.parquet").path)
+    table = spark.read.schema(SCHEMAS[name]).parquet(_path_of(spark, data_dir, name))
     size, cores = estimated_bytes(table), spark.sparkContext.defaultParallelism
     if name == "documents" and 2 * _TEXT_TASK_BYTES <= size < cores * _SPARK_TASK_BYTES:
         return table.repartition(min(cores, size // _TEXT_TASK_BYTES))
     return table
+
+
+def fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A mark that changes when a file of these tables is added, removed or rewritten. No file is read for it."""
+    paths = [_path_of(spark, data_dir, name) for name in names]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    count, digest = files.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()
+    return f"{count} files, {digest}"
+
+
+def _path_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    return (Location(spark, data_dir) / f"{name}.parquet").path
