@@ -1,7 +1,10 @@
-"""The command line of the corpus queries: ``python -m tidefit.llm JOB --input FOLDER --output FOLDER``."""
+"""The command line of the corpus jobs: ``python -m tidefit.llm JOB --input FOLDER --output FOLDER``."""
 
-from tidefit.cli import main
-from tidefit.llm import queries
+from tidefit.cli import JOB_OPTIONS, main
+from tidefit.llm import jobs, queries
+
+JOBS = {name: getattr(module, name) for module in (queries, jobs) for name in module.__all__}
+OPTIONS = JOB_OPTIONS | jobs.OPTIONS
 
 if __name__ == "__main__":
-    main(jobs={name: getattr(queries, name) for name in queries.__all__})
+    main(jobs=JOBS, job_options=OPTIONS)

@@ -25,37 +25,50 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     one item; one without an id makes hits but isn't listed. Repeated documents and null ids each get their
     own result, other columns are ignored, no documents give no rows, and no items give no hits.
     """
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
-    distinct_windows = (
-        benchmark.select("item_id", word_keys().alias("words"))
-        .withColumn("start", F.explode(starts))
-        .select("item_id", F.slice("words", "start", window).alias("words"))
-        .distinct()
-    )
     with scratch_tables(docs.sparkSession) as store:
-        windows = store(distinct_windows.withColumn("phrase_id", F.monotonically_increasing_id()))
+        windows = store(_windows(benchmark, window))
         index = PositionalIndex.build(docs, windows.select(F.explode("words").alias("word")), store)
-        hits = (
-            index.search(windows, slop, store)
-            .join(broadcast_if_small(windows).select("phrase_id", "item_id"), "phrase_id")
-            .groupBy("doc")
-            .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_id").alias("item_ids"))
-        )
-        covered = F.expr(
-            "transform(spans, span -> sequence(greatest(span.start, 0), least(span.start + span.length, n_words) - 1))"
-        )
-        return materialized(
-            index.documents.join(hits, "doc", "left").select(
-                "doc_id",
-                "text_hash",
-                "n_words",
-                F.coalesce(F.sort_array(F.array_distinct(F.flatten(covered))), F.array()).alias("hit_words"),
-                F.coalesce(F.sort_array("item_ids"), F.array()).alias("item_ids"),
-            )
-        )
+        return materialized(_findings(index, windows, slop, store))
+
+
+def find_in_index(index: PositionalIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
+    """The result of ``find_contamination`` from an index of all words, so that a new benchmark needs no text read."""
+    with scratch_tables(benchmark.sparkSession) as store:
+        return materialized(_findings(index, store(_windows(benchmark, window)), slop, store))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The rows, unchanged, in which ``find_contamination`` finds nothing."""
     contaminated = find_contamination(docs, benchmark, window, slop).where("size(hit_words) > 0")
     return join_findings(docs, materialized(contaminated.select("doc_id", "text_hash")), "anti")
+
+
+def _windows(benchmark: DataFrame, window: int) -> DataFrame:
+    """``(item_id, words, phrase_id)`` for each distinct window of each item."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
+    return (
+        benchmark.select("item_id", word_keys().alias("words"))
+        .withColumn("start", F.explode(starts))
+        .select("item_id", F.slice("words", "start", window).alias("words"))
+        .distinct()
+        .withColumn("phrase_id", F.monotonically_increasing_id())
+    )
+
+
+def _findings(index: PositionalIndex, windows: DataFrame, slop: int, store: Store) -> DataFrame:
+    hits = (
+        index.search(windows, slop, store)
+        .join(broadcast_if_small(windows).select("phrase_id", "item_id"), "phrase_id")
+        .groupBy("doc")
+        .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("item_id").alias("item_ids"))
+    )
+    covered = F.expr(
+        "transform(spans, span -> sequence(greatest(span.start, 0), least(span.start + span.length, n_words) - 1))"
+    )
+    return index.documents.join(hits, "doc", "left").select(
+        "doc_id",
+        "text_hash",
+        "n_words",
+        F.coalesce(F.sort_array(F.array_distinct(F.flatten(covered))), F.array()).alias("hit_words"),
+        F.coalesce(F.sort_array("item_ids"), F.array()).alias("item_ids"),
+    )

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tidefit.llm.batches import WHITE_SPACE, map_column, packed, slices, split_words
 from tidefit.llm.word_classes import WORD_NUMBER, cluster_words, count_transitions
-from tidefit.sources.storage import materialized, scratch_tables
+from tidefit.sources.storage import Location, Store, materialized, scratch_tables
+from tidefit.sources.versions import new_version, require_version
 
 # Each slice builds a hash table of tokens anew, which larger slices than usual pay for less often.
 _SLICE_BYTES = 4 * 2**20
@@ -84,15 +85,17 @@ class ClassLanguageModel:
     n_distinct: int
 
     @classmethod
-    def fit(cls, docs: DataFrame, settings: ClassSettings = ClassSettings()) -> ClassLanguageModel:
+    def fit(
+        cls, docs: DataFrame, settings: ClassSettings = ClassSettings(), store: Store = materialized
+    ) -> ClassLanguageModel:
         """Learn from every row's text, repeated ones included. With no rows, every text gets probability 1.
 
         Emissions are smoothed by adding one to each count, with one more for the unknown token, and
-        transitions by a Dirichlet prior that follows the sizes of the classes.
+        transitions by a Dirichlet prior that follows the sizes of the classes. The counts are kept in ``store``.
         """
         texts = docs.select("text")
         counts = texts.mapInArrow(_count_tokens, "token string, n bigint")
-        vocabulary = materialized(counts.groupBy("token").agg(F.sum("n").alias("n")))
+        vocabulary = store(counts.groupBy("token").agg(F.sum("n").alias("n")))
 
         # A histogram of at most 256 levels gives the totals, and the count from which the head fits its bound.
         level = F.floor(4 * F.log2("n"))
@@ -116,6 +119,44 @@ class ClassLanguageModel:
         frequent = FrequentTokens(tokens, np.log10(np.append(1, head_counts + 1)), classes, log_steps)
         return cls(frequent, vocabulary.where(~in_head), n_tokens, n_distinct)
 
+    def publish(self, output: Location) -> None:
+        """Save the model, with the tables ``head`` and ``tail``, as the output's newest version.
+
+        One that has seen no text is refused.
+        """
+        if not self.n_tokens:
+            raise ValueError("no text was seen, so this model would give every text the same score")
+        with new_version(output) as version:
+            self.word_classes().write.parquet((version.folder / "head").path)
+            self.tail.write.parquet((version.folder / "tail").path)
+            version.notes.update(
+                n_tokens=self.n_tokens, n_distinct=self.n_distinct, log_steps=self.head.log_steps.tolist()
+            )
+
+    @classmethod
+    def read_published(cls, output: Location) -> ClassLanguageModel:
+        """The model that was last published in the output. Its tail stays on the cluster."""
+        version = require_version(output)
+        listed, tail = (output.spark.read.parquet((version.folder / name).path) for name in ("head", "tail"))
+        head = listed.toArrow().sort_by("rank")
+        frequent = FrequentTokens(
+            tokens=head["token"].combine_chunks()[1:],
+            log_counts=head["log_count"].to_numpy(),
+            classes=head["word_class"].to_numpy(),
+            log_steps=np.array(version.notes["log_steps"]),
+        )
+        return cls(frequent, tail, version.notes["n_tokens"], version.notes["n_distinct"])
+
+    def word_classes(self) -> DataFrame:
+        """``(rank, token, word_class, log_count)`` of the frequent tokens. Rank 0 has no token, and is all others."""
+        columns = {
+            "rank": np.arange(len(self.head.classes)),
+            "token": pa.concat_arrays([pa.nulls(1, self.head.tokens.type), self.head.tokens]),
+            "word_class": self.head.classes,
+            "log_count": self.head.log_counts,
+        }
+        return self.tail.sparkSession.createDataFrame(pa.table(columns))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, n_known, unigram_score, score, perplexity)`` for each row.
 

@@ -1,7 +1,8 @@
 """A positional inverted index, and the search for phrases in it. Only built-in Spark functions are used.
 
 The index is partitioned by document: each task writes the postings of its own texts, sorted by term.
-So building it needs no shuffle of postings, and no term's list ever has to meet in one task.
+So no term's list ever has to meet in one task. Building it shuffles no postings, unless the vocabulary
+is too large to broadcast.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tidefit.llm.joins import broadcast_if_small, probably_among
 from tidefit.llm.text import text_hash, word_keys
-from tidefit.sources.storage import Store, materialized
+from tidefit.sources.storage import Location, Store, materialized, scratch_tables
+from tidefit.sources.versions import new_version, require_version
 
 # Each text is closed by a posting of this term, whose position is the text's length.
 _END_TERM = -1
@@ -24,15 +26,14 @@ _STRETCH_BITS = 5
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """Three tables on shared storage.
+    """Two tables on shared storage.
 
-    ``terms`` is ``(word, term, frequency)``, ``postings`` is ``(term, doc, position)``, and ``documents``
-    is ``(doc, doc_id, text_hash, n_words)``. ``term`` and ``doc`` are the index's own numbers.
+    ``terms`` is ``(word, term, frequency)``, and ``entries`` holds both the ``postings`` and the ``documents``,
+    so that one scan writes them. ``term`` and ``doc`` are the index's own numbers.
     """
 
     terms: DataFrame
-    postings: DataFrame
-    documents: DataFrame
+    entries: DataFrame
 
     @classmethod
     def build(
@@ -43,24 +44,35 @@ class PositionalIndex:
         If the phrases are known, pass their ``word_keys`` as the ``vocabulary``'s column ``word``.
         No other word then needs a list.
         """
-        if vocabulary is None:
-            vocabulary = docs.select(F.explode(word_keys()).alias("word"))
-        numbered = vocabulary.select("word").distinct().withColumn("term", F.monotonically_increasing_id())
-        terms = store(numbered.union(docs.sparkSession.sql(f"SELECT '', {_END_TERM}L")))
-
-        closed = F.array_append(word_keys(), "").alias("words")
-        is_end = F.col("term") == _END_TERM
-        stored = store(
-            docs.select("doc_id", text_hash(), closed, F.monotonically_increasing_id().alias("doc"))
-            .select("*", F.posexplode("words").alias("position", "word"))
-            .join(broadcast_if_small(terms), "word")
-            .select(*_PLACE, F.when(is_end, F.struct("doc_id", "text_hash")).alias("identity"))
-            .sortWithinPartitions("term")
-        )
-        postings = stored.where(~is_end).select(*_PLACE)
-        frequencies = postings.groupBy("term").agg(F.count("*").alias("frequency"))
-        documents = stored.where(is_end).select("doc", "identity.*", F.col("position").cast("bigint").alias("n_words"))
-        return cls(terms.join(frequencies, "term"), postings, documents)
+        terms = store(_numbered(_all_words(docs) if vocabulary is None else vocabulary))
+        entries = store(_entries(docs, terms))
+        return cls(_with_frequencies(terms, entries), entries)
+
+    @classmethod
+    def build_and_publish(cls, docs: DataFrame, output: Location) -> PositionalIndex:
+        """Index all words straight into the output's newest version, for phrases that aren't known yet."""
+        with scratch_tables(output.spark) as store, new_version(output) as version:
+            terms, entries = store(_numbered(_all_words(docs))), (version.folder / "entries").path
+            _entries(docs, terms).write.parquet(entries)
+            _with_frequencies(terms, output.spark.read.parquet(entries)).write.parquet((version.folder / "terms").path)
+        return cls.read_published(output)
+
+    @classmethod
+    def read_published(cls, output: Location) -> PositionalIndex:
+        """The index that was last published in the output."""
+        folder = require_version(output).folder
+        return cls(*(output.spark.read.parquet((folder / name).path) for name in ("terms", "entries")))
+
+    @property
+    def postings(self) -> DataFrame:
+        """``(doc, position, term)`` for each indexed word."""
+        return self.entries.where(F.col("term") != _END_TERM).select(*_PLACE)
+
+    @property
+    def documents(self) -> DataFrame:
+        """``(doc, doc_id, text_hash, n_words)`` for each indexed row."""
+        ends = self.entries.where(F.col("term") == _END_TERM)
+        return ends.select("doc", "identity.*", F.col("position").cast("bigint").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0, store: Store = materialized) -> DataFrame:
         """All occurrences of the phrases ``(phrase_id, words)``, as ``(phrase_id, doc, start, length, distance)``.
@@ -107,6 +119,32 @@ class PositionalIndex:
         )
 
 
+def _all_words(docs: DataFrame) -> DataFrame:
+    return docs.select(F.explode(word_keys()).alias("word"))
+
+
+def _numbered(vocabulary: DataFrame) -> DataFrame:
+    """``(word, term)`` for each distinct word, and for the empty word that closes a text."""
+    numbered = vocabulary.select("word").distinct().withColumn("term", F.monotonically_increasing_id())
+    return numbered.union(vocabulary.sparkSession.sql(f"SELECT '', {_END_TERM}L"))
+
+
+def _entries(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    closed = F.array_append(word_keys(), "").alias("words")
+    return (
+        docs.select("doc_id", text_hash(), closed, F.monotonically_increasing_id().alias("doc"))
+        .select("*", F.posexplode("words").alias("position", "word"))
+        .join(broadcast_if_small(terms), "word")
+        .select(*_PLACE, F.when(F.col("term") == _END_TERM, F.struct("doc_id", "text_hash")).alias("identity"))
+        .sortWithinPartitions("term")
+    )
+
+
+def _with_frequencies(terms: DataFrame, entries: DataFrame) -> DataFrame:
+    postings = entries.where(F.col("term") != _END_TERM)
+    return terms.join(postings.groupBy("term").agg(F.count("*").alias("frequency")), "term")
+
+
 def _probes(candidates: DataFrame, slop: int, *more: Column) -> DataFrame:
     """The postings that would each confirm a candidate's ``slot``."""
     shift = F.explode(F.sequence(F.lit(-slop), F.lit(slop))) if slop else F.lit(0)

@@ -49,7 +49,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     return fit_toxicity(docs, data_dir).score(docs).select(
         "doc_id",
-        _is_toxicity_test().alias("held_out"),
+        is_toxicity_test().alias("held_out"),
         "score",
         flag(F.col("score") >= TOXIC_FROM).alias("predicted"),
         F.size("passages").alias("n_passages"),
@@ -179,7 +179,7 @@ def salvaged_records(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def fit_toxicity(docs: DataFrame, data_dir: str) -> ToxicityModel:
     """Learn from these documents and the data folder's labels, but for the fifth that is held out."""
-    return ToxicityModel.fit(docs, read_table(docs.sparkSession, data_dir, "labels").where(~_is_toxicity_test()))
+    return ToxicityModel.fit(docs, read_table(docs.sparkSession, data_dir, "labels").where(~is_toxicity_test()))
 
 
 def usual_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
@@ -187,7 +187,8 @@ def usual_codec(tokenizer_dir: str | None = None) -> BytePairCodec:
     return load_codec(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
-def _is_toxicity_test() -> Column:
+def is_toxicity_test() -> Column:
+    """Whether the row's label is held out from learning toxicity."""
     return _in_fold(0, of=5)
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,8 @@ from tidefit.llm.batches import computed_from, map_column, slices
 from tidefit.llm.lexicon import MIN_RATIO, PASSAGE_TYPE, TERM_LENGTHS, Lexicon, lower_case_words
 from tidefit.llm.text import text_hash, valid_text
 from tidefit.operators import newton
-from tidefit.sources.storage import Store, scratch_tables
+from tidefit.sources.storage import Location, Store, scratch_tables
+from tidefit.sources.versions import new_version, require_version
 
 MAX_EXAMPLES = 50_000
 SIGNIFICANCE = 0.05
@@ -41,6 +42,7 @@ _CELLS = [f"{label}_{fold}" for fold in range(_FOLDS) for label in ("clean", "to
 _SCAN_SCHEMA = f"n_words bigint, passages array<{PASSAGE_TYPE}>"
 # Made-up (label, evidence) pairs, which give the logistic curve a rising shape however few the examples are.
 _PRIOR_EXAMPLES = [(0, 0.0), (1, math.log(50))]
+_MODEL_FILE = "model.json"
 
 log = logging.getLogger(__name__)
 
@@ -110,6 +112,21 @@ class ToxicityModel:
             points = scanned.select("toxic", law.evidence()).toArrow()
         return cls(lexicon, law, *_logistic_curve(np.array([column.to_numpy() for column in points.columns])))
 
+    def publish(self, output: Location) -> None:
+        """Save the model as the output's newest version. One that knows no toxic term is refused."""
+        if not any(self.lexicon.marked.values()):
+            raise ValueError("no toxic term was learned, so this model would pass every text")
+        with new_version(output) as version:
+            (version.folder / _MODEL_FILE).write_json(asdict(self))
+
+    @classmethod
+    def read_published(cls, output: Location) -> ToxicityModel:
+        """The model that was last published in the output."""
+        saved = (require_version(output).folder / _MODEL_FILE).read_json()
+        marked = {int(length): terms for length, terms in saved["lexicon"]["marked"].items()}
+        lexicon = Lexicon(marked, saved["lexicon"]["unmarked"])
+        return cls(lexicon, ExtremeValueLaw(**saved["law"]), saved["intercept"], saved["slope"])
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, text_hash, n_words, score, passages)`` for each row, from its text alone and without a shuffle.
 
