@@ -15,7 +15,7 @@ from tests.brute_force import (
 )
 from tests.support import arrow_table, assert_same_rows, query, write_tables
 from tidefit.operators import training as training_operators
-from tidefit.operators.mllib_tuning import mllib_tuner
+from tidefit.operators.mllib_tuning import fit_on_fixed_split, mllib_tuner
 from tidefit.operators.stages import read_published_stage
 from tidefit.operators.tuning import settings_grid
 from tidefit.operators.vectors import assemble
@@ -272,6 +272,19 @@ def test_mllib_tuning_refits_the_first_best_candidate_on_all_rows(spark, awkward
     assert reached == pytest.approx(problem.objective(problem.minimiser()), rel=1e-3)
 
 
+def test_candidates_that_share_a_fit_score_as_if_each_had_its_own(spark, small):
+    vectors = assemble(steps.assembled_features(spark, small), FEATURES)
+    tuner = mllib_tuner("survived", settings_grid(strength=(0.001,), l1_share=(0.5,), max_iter=(1, 8), tol=(1e-9, 0.3)))
+    tuner.getEvaluator().setMetricName("logLoss")
+    is_fit = vectors.passenger_id % 5 > 0
+    models = tuner.getEstimator().fit(vectors.where(is_fit), tuner.getEstimatorParamMaps())
+    alone = [tuner.getEvaluator().evaluate(model.transform(vectors.where(~is_fit))) for model in models]
+    assert len(set(alone)) == 3
+    tuned = fit_on_fixed_split(tuner, vectors, is_fit)
+    assert tuned.validationMetrics == pytest.approx(alone)
+    assert tuned.bestModel.getMaxIter() == models[np.argmin(alone)].getMaxIter()
+
+
 def test_a_fresh_model_scores_every_unlabelled_passenger(spark, folder):
     labelled, new = learned_features(folder)
     scores = steps.fresh_model_scores(spark, folder).toPandas().set_index("passenger_id").loc[new.passenger_id]

@@ -5,6 +5,7 @@ MLlib's solver needs many more passes than ``tuning.tune``, but each is linear i
 
 from __future__ import annotations
 
+from collections import ChainMap, defaultdict
 from collections.abc import Sequence
 from functools import partial
 
@@ -42,17 +43,31 @@ def mllib_tuner(label: str, grid: Sequence[Settings], seed: int = SEED, parallel
 def fit_on_fixed_split(tuner: TrainValidationSplit, vectors: DataFrame, is_fit: Column) -> TrainValidationSplitModel:
     """Run the tuner with its candidates learning from the rows where ``is_fit`` holds.
 
-    Its own random split changes with the partitioning. Here the vectors are also computed only once.
+    Its own random split changes with the partitioning. Here the vectors are also computed only once, and
+    candidates that differ only in tolerance share a fit that ran out of iterations, as a stricter one would too.
     """
     classifier, candidates = tuner.getEstimator(), tuner.getEstimatorParamMaps()
+    settings = [classifier.extractParamMap(candidate) for candidate in candidates]
     cached = vectors.select(VECTOR_COLUMN, classifier.getLabelCol(), is_fit.alias("is_fit")).persist()
 
-    def try_out(candidate: dict) -> float:
-        model = classifier.fit(cached.where("is_fit"), candidate)
-        return tuner.getEvaluator().evaluate(model.transform(cached.where("NOT is_fit")))
+    families = defaultdict(list)
+    for number in sorted(range(len(settings)), key=lambda number: -settings[number][classifier.tol]):
+        but_tolerance = {param.name: value for param, value in settings[number].items() if param != classifier.tol}
+        families[repr(but_tolerance)].append(number)
+
+    def try_out(loosest_first: list[int]) -> dict[int, float]:
+        scores = {}
+        for number in loosest_first:
+            model = classifier.fit(cached.where("is_fit"), candidates[number])
+            scores[number] = tuner.getEvaluator().evaluate(model.transform(cached.where("NOT is_fit")))
+            if model.summary.totalIterations >= settings[number][classifier.maxIter]:
+                return dict.fromkeys(loosest_first, scores[number]) | scores
+        return scores
 
     try:
-        scores = side_by_side(vectors.sparkSession, *(partial(try_out, candidate) for candidate in candidates))
-        return TrainValidationSplitModel(classifier.fit(cached, candidates[scores.index(max(scores))]), scores)
+        tried = ChainMap(*side_by_side(vectors.sparkSession, *(partial(try_out, one) for one in families.values())))
+        scores = [tried[number] for number in range(len(candidates))]
+        best = max(scores) if tuner.getEvaluator().isLargerBetter() else min(scores)
+        return TrainValidationSplitModel(classifier.fit(cached, candidates[scores.index(best)]), scores)
     finally:
         cached.unpersist()
