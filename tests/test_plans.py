@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, plan_of
 from tidefit.passengers import saved_models
+from tidefit.passengers.preparation import fit_learned_recipe
 from tidefit.passengers.tables import read_table
 from tidefit.plans import cleaning, evaluation, features, profiling, scoring, splits, submissions, training
 
@@ -56,6 +57,18 @@ def test_only_needed_columns_are_read_and_filters_reach_the_scan(spark, small):
     assert "In(survived, [0,1])" in plan
 
 
+def test_all_fills_and_dictionaries_are_learned_in_one_scan(spark, small):
+    passengers, rows_read = read_table(spark, small, "passengers"), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    fit_learned_recipe(passengers.mapInArrow(counting, passengers.schema))
+    assert rows_read.value == passengers.count()
+
+
 def test_top_scores_are_limited_before_the_shuffle(spark, small):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(scoring.top_scored_passengers(spark, small)))
 

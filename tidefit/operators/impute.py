@@ -54,13 +54,16 @@ class ModeImputer(Learner):
     columns: Sequence[str]
 
     def _fit(self, rows: DataFrame) -> ConstantFill:
+        return self.fit_weighted(rows, F.lit(1))
+
+    def fit_weighted(self, rows: DataFrame, weight: Column) -> ConstantFill:
+        """Learn from rows that each stand for ``weight`` rows, such as counts that are already at hand."""
         slots = {f"value_{position}": name for position, name in enumerate(self.columns)}
-        present = rows.select(
-            *(F.when(~is_missing(rows.schema[name]), named(name)).alias(slot) for slot, name in slots.items())
-        )
+        present = [F.when(~is_missing(rows.schema[name]), named(name)).alias(slot) for slot, name in slots.items()]
         modes = (
-            present.groupingSets([[slot] for slot in slots], *slots)
-            .agg(F.count("*").alias("n"))
+            rows.select(*present, weight.alias("weight"))
+            .groupingSets([[slot] for slot in slots], *slots)
+            .agg(F.sum("weight").alias("n"))
             .selectExpr(*(f"min_by({s}, struct(-n, {s})) FILTER (WHERE {s} IS NOT NULL)" for s in slots))
             .first()
         )
@@ -99,12 +102,15 @@ class GroupMeanImputer(Learner):
     inline_limit: int = INLINE_LIMIT
 
     def _fit(self, rows: DataFrame) -> GroupMeanFill:
-        means = group_means(rows, [named(self.by).alias("key")], self.column)
+        return self.fit_means(group_means(rows, [named(self.by).alias("key")], self.column))
+
+    def fit_means(self, means: DataFrame) -> GroupMeanFill:
+        """Learn from ``group_means`` that are already at hand, with the group as ``key``."""
         fills = learn_lookup(
             means.withColumn("fill", self._rounded(F.col("mean"))), F.desc("n"), self.inline_limit
         )
         overall = self._rounded(F.try_divide(F.sum("total"), F.sum("n_finite")))
-        return GroupMeanFill(self.column, self.by, fills, fills.table(rows.sparkSession).agg(overall).first()[0])
+        return GroupMeanFill(self.column, self.by, fills, fills.table(means.sparkSession).agg(overall).first()[0])
 
     def _rounded(self, mean: Column) -> Column:
         return mean if self.decimals is None else F.round(mean, self.decimals)

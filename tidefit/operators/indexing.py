@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -32,17 +32,18 @@ class Dictionary:
 
 
 def learn_dictionaries(
-    rows: DataFrame, columns: Sequence[str], inline_limit: int = INLINE_LIMIT
+    rows: DataFrame, columns: Sequence[str], inline_limit: int = INLINE_LIMIT, weight: Column | int = 1
 ) -> dict[str, Dictionary]:
     """Rank the values of columns of one type from 0: most frequent first, ties in ascending order.
 
     One scan serves all columns if their values are few. Otherwise each is ranked by its own sort.
+    Each row stands for ``weight`` rows.
     """
     order = [F.desc("n"), F.col("value")]
     counts = (
-        rows.unpivot([], [named(name) for name in columns], "column_name", "value")
+        rows.unpivot([F.lit(weight).alias("weight")], [named(name) for name in columns], "column_name", "value")
         .groupBy("column_name", "value")
-        .agg(F.count("value").alias("n"))
+        .agg(F.expr("sum(weight) FILTER (WHERE value IS NOT NULL) AS n"))
         .where("n > 0")
     )
     records = inline_records(counts.orderBy(*order), inline_limit)
@@ -54,7 +55,7 @@ def learn_dictionaries(
             entries.append({**record, "idx": len(entries)})
         return {name: Dictionary(InlineLookup(entries, schema), len(entries)) for name, entries in listed.items()}
     if len(columns) > 1:
-        return {name: learn_dictionaries(rows, [name], inline_limit)[name] for name in columns}
+        return {name: learn_dictionaries(rows, [name], inline_limit, weight)[name] for name in columns}
     ranked, size = number_rows(counts.drop("column_name"), order, "idx")
     return {columns[0]: Dictionary(StoredLookup(ranked), size)}
 
@@ -105,3 +106,7 @@ class CategoryIndexer(Learner):
 
     def _fit(self, rows: DataFrame) -> CategoryIndex:
         return CategoryIndex(learn_dictionaries(rows, self.columns, self.inline_limit), self.unknown)
+
+    def fit_weighted(self, rows: DataFrame, weight: Column) -> CategoryIndex:
+        """Learn from rows that each stand for ``weight`` rows, such as counts that are already at hand."""
+        return CategoryIndex(learn_dictionaries(rows, self.columns, self.inline_limit, weight), self.unknown)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +56,7 @@ USUAL_PORT = "S"
 MAX_LISTED_LABELS = 100_000
 
 _MEASURED = ["age", "fare"]
+_COUNTED = ["pclass", "sibsp", "parch"]
 _USUAL_TITLES = {word: word for word in ("Mr", "Miss", "Mrs", "Master")}
 
 # The sixteen candidates among which tuning chooses.
@@ -193,15 +193,27 @@ class FixedRecipe:
 def fit_learned_recipe(people: DataFrame) -> Chain:
     """Learn all fills and dictionaries. The result encodes any row, and never looks at labels.
 
-    The three learners run at the same time, each on its own columns. The port dictionary needn't
-    wait for the fill, which only adds to the port that is first anyway.
+    One scan counts the fares, and the few combinations of the other columns with their ages. All three learners
+    work from those counts. The port dictionary needn't wait for the fill, which only adds to the port that is
+    first anyway.
     """
-    first = Chain([AddTitle(), NonFiniteToNull(_MEASURED)])
-    rows = first.transform(people)
-    learners = [
-        GroupMeanImputer("age", by="title", decimals=0),
-        ModeImputer(["pclass", "sibsp", "parch", "fare", "embarked"]),
-        CategoryIndexer(CATEGORIES),
-    ]
-    learned = side_by_side(people.sparkSession, *(partial(learner.fit, rows) for learner in learners))
+    first, discrete = Chain([AddTitle(), NonFiniteToNull(_MEASURED)]), [*_COUNTED, *CATEGORIES]
+    sums = ["grouping(title) = 0 AS by_title", "count(*) AS n", "count(age) AS n_finite", "sum(age) AS total"]
+    counts = first.transform(people).groupingSets([discrete, ["fare"]], *discrete, "fare").agg(*map(F.expr, sums))
+    ages = (
+        counts.where("by_title")
+        .groupBy(F.col("title").alias("key"))
+        .agg(*(F.sum(name).alias(name) for name in ("n", "n_finite", "total")))
+        .withColumn("mean", F.try_divide("total", "n_finite"))
+    )
+    try:
+        counts.persist().count()
+        learned = side_by_side(
+            people.sparkSession,
+            lambda: GroupMeanImputer("age", by="title", decimals=0).fit_means(ages),
+            lambda: ModeImputer([*_COUNTED, "fare", "embarked"]).fit_weighted(counts, F.col("n")),
+            lambda: CategoryIndexer(CATEGORIES).fit_weighted(counts, F.col("n")),
+        )
+    finally:
+        counts.unpersist()
     return Chain([*first.stages, *learned, AddFamily()])
