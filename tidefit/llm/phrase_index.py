@@ -82,15 +82,15 @@ class PositionalIndex:
         word occurs within ``slop`` positions of its own place. ``distance`` is the furthest that any had
         to be looked for, so it is 0 for an exact occurrence. A phrase without words matches nothing.
 
-        Only the lists of each phrase's two rarest words are intersected in full. The other lists are
-        consulted just around the few places that are left.
+        Only the lists of each phrase's two rarest words are intersected in full, and they are picked out
+        before any shuffle. The other lists are consulted just around the few places that are left.
         """
         plans = broadcast_if_small(store(self._rarest_first(phrases)))
         rarest, second = F.col("slots")[0], F.coalesce(F.get("slots", 1), F.col("slots")[0])
 
         anchors = plans.withColumns({"term": rarest["term"], "offset": rarest["offset"], "slot": second})
-        anchored = self.postings.join(anchors, "term").withColumn("start", F.col("position") - F.col("offset"))
-        second_lists = self.postings.join(plans.select(second["term"].alias("term")), "term", "semi")
+        anchored = self._lists_of(anchors, "inner").withColumn("start", F.col("position") - F.col("offset"))
+        second_lists = self._lists_of(plans.select(second["term"].alias("term")), "semi")
         paired = _probes(anchored, slop).join(second_lists, _PLACE, "semi")
         candidates = store(paired.select("phrase_id", "doc", "start"))
 
@@ -107,6 +107,10 @@ class PositionalIndex:
             .drop("n_found")
         )
 
+    def _lists_of(self, wanted: DataFrame, how: str) -> DataFrame:
+        """Join the postings by ``term``. If that takes a shuffle, the long lists of other terms stay out of it."""
+        return probably_among(self.postings, wanted, "term").join(wanted, "term", how)
+
     def _rarest_first(self, phrases: DataFrame) -> DataFrame:
         """The ``slots`` (frequency, offset, term) of each phrase whose words all occur, in rising frequency."""
         slot = F.struct(F.zeroifnull("frequency").alias("frequency"), "offset", "term")
