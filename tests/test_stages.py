@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, column, data_folder, frame, plan_of
 from tidefit.operators.binning import QuantileBinner
+from tidefit.operators.curves import Ranking
 from tidefit.operators.impute import GroupMeanImputer, ModeImputer, SparseColumnDropper
 from tidefit.operators.indexing import CategoryIndexer
 from tidefit.operators.lookup import INLINE_LIMIT, InlineLookup, StoredLookup
@@ -145,6 +146,13 @@ def test_stages_mix_with_mllib_stages_in_a_saved_pipeline(spark, small, tmp_path
     assert column(reloaded.transform(passengers), "probability") == column(model.transform(passengers), "probability")
 
 
+def test_mllib_models_still_score_after_a_ranking_in_the_same_session(spark):
+    pairs = spark.range(10).selectExpr("id / 10 AS score", "int(id >= 5) AS label")
+    Ranking(pairs).areas().collect()
+    vectors = VectorAssembler(inputCols=["score"], outputCol="features").transform(pairs)
+    assert column(LogisticRegression(maxIter=3).fit(vectors).transform(vectors), "prediction") == column(pairs, "label")
+
+
 def test_the_example_in_the_readme_runs(spark, capsys):
     readme = (Path(__file__).parents[1] / "README.md").read_text()
     (example,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "customers" in code)

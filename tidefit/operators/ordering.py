@@ -12,7 +12,7 @@ from itertools import accumulate
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidefit.functions.literals import literal
@@ -44,9 +44,9 @@ def in_ranges(rows: DataFrame, column: str, rows_per_range: int = ROWS_PER_RANGE
     The number rises with the value. Boundaries come from a sample, so ranges are about equal
     however the values are spread. They only balance the work: any others give the same results.
     """
-    written = Observation()
-    stored = materialized(rows.observe(written, F.count("*").alias("n")))
-    n = written.get["n"]
+    stored = materialized(rows)
+    # This reads only file footers. In Spark 4.1, an Observation would make every later MLlib model unserializable.
+    n = stored.count()
     ranges = min(n // rows_per_range, _MAX_RANGES)
     boundaries = []
     if ranges > 1:
