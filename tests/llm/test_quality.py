@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from tests.llm.corpus import documents, prose, table_rows
+from tests.llm.corpus import documents, edited, prose, table_rows
 from tests.support import assert_same_rows
 from tidefit.llm import queries
 from tidefit.llm.quality import QualityRules, clean_documents, judge_quality
@@ -52,3 +52,21 @@ def test_a_line_must_exceed_both_limits_and_a_paragraph_a_higher_one(spark):
     rules = QualityRules(line_documents=1, line_share=0.2, paragraph_share=0.5)
     verdicts = sorted(judge_quality(documents(spark, *rows, schema=HOSTED), rules).collect())
     assert [row.boilerplate_lines for row in verdicts] == [[1, 3]] * 3 + [[3]] * 3 + [[]] * 5
+
+
+def test_lines_of_many_unrelated_documents_go_on_a_large_host_but_near_copies_stay(spark, without_broadcasts):
+    passage, footer, rarer = prose("passage", 60), prose("footer", 5), prose("rarer", 60)
+    article = [prose(f"article {k}", 60) for k in range(4)]
+    near_copies = ["\n".join(edited(line, k, at == k % 4) for at, line in enumerate(article)) for k in range(1000)]
+    cases = [
+        *((f"{prose(k, 90)}\n{passage}", [1], True) for k in range(299)),
+        (f"{passage}\n{prose('little', 10)}", [0], False),
+        *((f"{prose(k, 90)}\n{footer}", [1], True) for k in range(300, 351)),
+        *((f"{prose(k, 90)}\n{rarer}", [], True) for k in range(400, 450)),
+        *((text, [], True) for text in near_copies),
+    ]
+    cases += [(prose(k, 8), [], False) for k in range(len(cases), 30_000)]
+    docs = documents(spark, *((k, case[0], "large") for k, case in enumerate(cases)), schema=HOSTED)
+    verdicts = judge_quality(docs).select("doc_id", "boilerplate_lines", "kept").collect()
+    assert len(verdicts) == len(cases)
+    assert not [row.doc_id for row in verdicts if row[1:] != cases[row.doc_id][1:]]

@@ -1,7 +1,7 @@
 """Removing the lines that a host repeats across its documents, and rejecting what is left too thin.
 
-One scan reduces each text to a few counts and a hash per line. Everything after that, up to the
-verdict, works on those narrow rows. Only built-in Spark functions are used.
+One scan reduces each text to a few counts, a hash per line and a short signature. Everything after that,
+up to the verdict, works on those narrow rows. Only built-in Spark functions are used.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from tidefit.llm.joins import broadcast_if_small, join_findings
 from tidefit.llm.text import text_hash, whole_text
 from tidefit.sources.storage import Store, materialized, scratch_tables
 
+# A text's signature is the lowest hashes of its three-word windows, so near copies have nearly the same one.
+_SIGNATURE_WINDOWS = 64
+_SAME_LINE = ["host", "line_hash", "letters"]
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -25,6 +29,10 @@ class QualityRules:
     letters, must reach ``paragraph_share`` instead: it is more often the content of some near copies,
     of which one should survive, than part of the site's frame.
 
+    However large the host, a line of any length is also boilerplate if it is in more than
+    ``unrelated_documents`` documents that aren't near copies. A document counts for that if over
+    ``own_share`` of its signature is in no earlier one with the line, so a group of near copies counts about once.
+
     A document fails the base rules with under ``min_words`` words, or over ``max_repeat_percent`` of
     its words in repeated three-word windows. It is depleted if over ``max_removed_share`` of its
     letters are in boilerplate.
@@ -37,6 +45,8 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_removed_share: float = 0.5
+    unrelated_documents: int = 50
+    own_share: float = 0.2
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -65,7 +75,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules(), host: s
             )
             .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted"))
         )
-        return materialized(verdicts.drop("row", "lines", "letters", "removed_letters"))
+        return materialized(verdicts.drop("row", "lines", "signature", "letters", "removed_letters"))
 
 
 def clean_documents(docs: DataFrame, rules: QualityRules = QualityRules(), host: str = "source") -> DataFrame:
@@ -94,7 +104,7 @@ def _without_lines(text: Column, numbers: Column) -> Column:
 
 
 def _measured(texts: DataFrame) -> DataFrame:
-    """The counts of each text, and the hash and size of each of its lines, under a number for the row."""
+    """The counts and signature of each text, and the hash and size of each of its lines, under a number for the row."""
     normalised = F.split(F.regexp_replace(F.lower("text"), r"[^\p{L}\p{M}\n]+", ""), "\n")
     split = texts.select(
         "*",
@@ -112,6 +122,7 @@ def _measured(texts: DataFrame) -> DataFrame:
         "n_repeat_words": F.expr("size(array_distinct(flatten(transform(repeats, at -> array(at, at + 1, at + 2)))))"),
         "letters": F.expr("aggregate(lines, 0L, (sum, line) -> sum + line.letters)"),
     }
+    lowest = F.transform(F.slice("hashed", 1, _SIGNATURE_WINDOWS), lambda key: F.shiftright(key, 32).cast("int"))
     return _with_repeated_windows(split).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
@@ -119,6 +130,7 @@ def _measured(texts: DataFrame) -> DataFrame:
         "host",
         *(count.cast("bigint").alias(name) for name, count in counts.items()),
         "lines",
+        F.array_distinct(lowest).alias("signature"),
     )
 
 
@@ -150,24 +162,49 @@ def _boilerplate(measured: DataFrame, rules: QualityRules, store: Store) -> Data
 
     Distinct counts are first spread by document, so neither a hot host nor a hot line meets in one task.
     """
-    hosted = measured.select("row", "text_hash", F.xxhash64("host").alias("host"), "lines")
+    hosted = measured.select("row", "text_hash", F.xxhash64("host").alias("host"), "lines", "signature")
     lines = (
         hosted.select("*", F.posexplode("lines").alias("number", "line"))
-        .select("row", "text_hash", "host", "number", "line.*")
+        .select("row", "text_hash", "host", "signature", "number", "line.*")
         .where("letters > 0")
     )
-    same_line = ["host", "line_hash", "letters"]
     host_sizes = store(hosted.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents")))
     share = F.when(F.col("letters") > rules.paragraph_letters, rules.paragraph_share).otherwise(rules.line_share)
-    frequent = (
-        lines.groupBy(*same_line)
+    documents = F.col("documents")
+    repeated = store(
+        lines.groupBy(*_SAME_LINE)
         .agg(F.count_distinct("text_hash").alias("documents"))
-        .where(F.col("documents") > rules.line_documents)
+        .where(documents > min(rules.line_documents, rules.unrelated_documents))
         .join(broadcast_if_small(host_sizes), "host")
-        .where(F.col("documents") > share * F.col("host_documents"))
+        .withColumn("by_share", (documents > rules.line_documents) & (documents > share * F.col("host_documents")))
+        .where(F.col("by_share") | (documents > rules.unrelated_documents))
+        .select(*_SAME_LINE, "by_share")
     )
+    in_doubt = lines.join(broadcast_if_small(repeated.where("NOT by_share")), _SAME_LINE, "semi")
+    frequent = store(repeated.where("by_share").select(*_SAME_LINE).union(_in_unrelated_documents(in_doubt, rules)))
     return (
-        lines.join(broadcast_if_small(store(frequent.select(*same_line))), same_line, "semi")
+        lines.join(broadcast_if_small(frequent), _SAME_LINE, "semi")
         .groupBy("row")
         .agg(F.expr("sort_array(collect_list(number)) AS boilerplate_lines"), F.expr("sum(letters) AS removed_letters"))
     )
+
+
+def _in_unrelated_documents(lines: DataFrame, rules: QualityRules) -> DataFrame:
+    """Those of the lines that more than ``unrelated_documents`` documents with enough text of their own hold.
+
+    Among a line's holders, each hash belongs to the first, by ``text_hash``, that has it in its signature.
+    That takes aggregates only, so no two documents are ever paired.
+    """
+    holder = F.struct("text_hash", F.size("signature").alias("windows"))
+    return (
+        lines.select(*_SAME_LINE, holder.alias("holder"), F.explode("signature").alias("window"))
+        .groupBy(*_SAME_LINE, "window")
+        .agg(F.min("holder").alias("holder"))
+        .groupBy(*_SAME_LINE, "holder")
+        .agg(F.count("*").alias("own"))
+        .where(F.col("own") > rules.own_share * F.col("holder.windows"))
+        .groupBy(*_SAME_LINE)
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > rules.unrelated_documents)
+        .select(*_SAME_LINE)
+    )
