@@ -16,16 +16,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidefit.functions.literals import literal
 from tidefit.llm.batches import WHITE_SPACE, map_column, packed, slices, split_words
-from tidefit.llm.word_classes import WORD_NUMBER, cluster_words, count_transitions
+from tidefit.llm.joins import probably_among
+from tidefit.llm.word_classes import WORD_NUMBER, cluster_words, count_transitions, place_tokens
 from tidefit.sources.storage import Location, Store, materialized, scratch_tables
 from tidefit.sources.versions import new_version, require_version
 
 # Each slice builds a hash table of tokens anew, which larger slices than usual pay for less often.
 _SLICE_BYTES = 4 * 2**20
+_UNLISTED_FIELDS = ["token", "place", "before", "after"]
+_PARTIAL_SCHEMA = (
+    "n_tokens bigint, log_counts double, log_steps double, "
+    "unlisted array<struct<token: string, place: int, before: int, after: int>>"
+)
 
 
 @dataclass(frozen=True)
@@ -33,7 +40,8 @@ class ClassSettings:
     """The size of the model.
 
     Exchange clustering makes up to ``sweeps`` passes to put the ``clustered_words`` most frequent tokens into
-    ``classes`` classes. Tokens beyond those, or seen under ``min_count`` times, have too few neighbours to be
+    ``classes`` classes. One more pass gives every further token, however many there are, the class that
+    suits its neighbours best. Only tokens seen under ``min_count`` times have too few neighbours to be
     placed singly; they and all unknown tokens move as one word, but each keeps its own emission probability.
     Tasks are sent at most ``head_words`` tokens, which changes no score unless it is under ``clustered_words``.
     """
@@ -63,21 +71,33 @@ class FrequentTokens:
     log_steps: np.ndarray
 
     def partial_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-        """Each text's number of tokens, its sums of ``log_counts`` and ``log_steps``, and its unlisted tokens."""
+        """Each text's number of tokens, its sums of ``log_counts`` and ``log_steps``, and its unlisted tokens.
+
+        Each of those comes with its ``place`` in the text and the classes ``before`` and ``after`` it.
+        """
         tokens, bounds = _tokens(texts)
         numbers = _numbers_in(self.tokens, tokens)
         classes, unlisted = self.classes[numbers], np.flatnonzero(numbers == 0)
+        offsets, before, after = np.searchsorted(unlisted, bounds), np.roll(classes, 1), np.roll(classes, -1)
+        after[bounds[1:] - 1] = classes[bounds[:-1]]
+        around = unlisted - np.repeat(bounds[:-1], np.diff(offsets)), before[unlisted], after[unlisted]
+        fields = [tokens.take(unlisted), *(pa.array(field, pa.int32()) for field in around)]
         return (
             np.diff(bounds),
             np.add.reduceat(self.log_counts[numbers], bounds[:-1]),
-            np.add.reduceat(self.log_steps[np.roll(classes, 1), classes], bounds[:-1]),
-            pa.ListArray.from_arrays(np.searchsorted(unlisted, bounds), tokens.take(unlisted)),
+            np.add.reduceat(self.log_steps[before, classes], bounds[:-1]),
+            pa.ListArray.from_arrays(offsets, pc.make_struct(*fields, field_names=_UNLISTED_FIELDS)),
         )
 
+    def scan(self, docs: DataFrame) -> DataFrame:
+        """The rows with ``partial_scores`` in place of their text, each under a number."""
+        partial = map_column(docs, "text", self.partial_scores, _PARTIAL_SCHEMA, _SLICE_BYTES)
+        return partial.withColumns({"row": F.monotonically_increasing_id(), "n_unlisted": F.size("unlisted")})
+
 
 @dataclass(frozen=True)
 class ClassLanguageModel:
-    """The frequent tokens, the counts ``(token, n)`` of all others, and how many tokens were seen, and distinct."""
+    """The frequent tokens, ``(token, n, word_class)`` of all others, and how many tokens were seen, and distinct."""
 
     head: FrequentTokens
     tail: DataFrame
@@ -108,16 +128,29 @@ class ClassLanguageModel:
 
         n_clustered = min(settings.clustered_words, np.count_nonzero(head_counts >= settings.min_count))
         classes, transitions = _learn_classes(texts, tokens.take(np.arange(n_clustered)), settings)
-        classes = np.append(classes, np.full(len(tokens) - n_clustered, classes[0]))
-
-        weights = np.append(0, head_counts + 1)
-        weights[0] = n_tokens + n_distinct + 1 - weights.sum()
-        class_weights = np.bincount(classes, weights, settings.classes)
+        clustered = _classes_only(tokens.take(np.arange(n_clustered)), classes, settings.classes)
+        shared_class = int(classes[0])
+        classes = np.append(classes, np.full(len(tokens) - n_clustered, shared_class))
+        tail = vocabulary.where(~in_head).withColumn("word_class", F.lit(shared_class))
+
+        placeable = vocabulary.where(F.col("n") >= settings.min_count)
+        if placeable.count() > n_clustered:
+            occurrences = probably_among(clustered.scan(texts).select(F.inline("unlisted")), placeable, "token")
+            placed = place_tokens(occurrences, transitions, settings.min_count)
+            vocabulary = store(vocabulary.join(placed, "token", "left"))
+            listed = vocabulary.where(in_head & F.isnotnull("word_class")).toArrow()
+            classes[_numbers_in(tokens, listed["token"].combine_chunks())] = listed["word_class"].to_numpy()
+            tail = vocabulary.where(~in_head).fillna({"word_class": shared_class})
+            transitions = _all_transitions(texts, _classes_only(tokens, classes, settings.classes), tail)
+
+        class_weights = np.bincount(classes, np.append(1, head_counts + 1), settings.classes)
+        for word_class, weight in tail.groupBy("word_class").agg(F.sum(F.col("n") + 1)).collect():
+            class_weights[word_class] += weight
         smoothed = transitions + settings.classes * class_weights / class_weights.sum()
         steps = smoothed / smoothed.sum(axis=1, keepdims=True) / np.maximum(class_weights, 1)
         log_steps = np.log10(steps, out=np.zeros_like(steps), where=steps > 0)
         frequent = FrequentTokens(tokens, np.log10(np.append(1, head_counts + 1)), classes, log_steps)
-        return cls(frequent, vocabulary.where(~in_head), n_tokens, n_distinct)
+        return cls(frequent, tail, n_tokens, n_distinct)
 
     def publish(self, output: Location) -> None:
         """Save the model, with the tables ``head`` and ``tail``, as the output's newest version.
@@ -145,6 +178,8 @@ class ClassLanguageModel:
             classes=head["word_class"].to_numpy(),
             log_steps=np.array(version.notes["log_steps"]),
         )
+        if "word_class" not in tail.columns:
+            tail = tail.withColumn("word_class", F.lit(int(frequent.classes[0])))
         return cls(frequent, tail, version.notes["n_tokens"], version.notes["n_distinct"])
 
     def word_classes(self) -> DataFrame:
@@ -164,18 +199,19 @@ class ClassLanguageModel:
         ``n_known`` counts the tokens seen in training. A null or empty text is just its end. Repeated rows and
         null ids each get their own result, other columns are ignored, and no rows give no rows.
         """
-        schema = "n_tokens bigint, log_counts double, log_steps double, unlisted array<string>"
-        partial = map_column(docs.select("doc_id", "text"), "text", self.head.partial_scores, schema, _SLICE_BYTES)
         with scratch_tables(docs.sparkSession) as store:
-            rows = store(
-                partial.withColumns({"row": F.monotonically_increasing_id(), "n_unlisted": F.size("unlisted")})
-            )
+            rows = store(self.head.scan(docs.select("doc_id", "text")))
             from_tail = (
-                rows.select("row", F.explode("unlisted").alias("token"))
+                rows.select("row", F.explode("unlisted.token").alias("token"))
                 .join(self.tail, "token")
                 .groupBy("row")
                 .agg(F.count("*").alias("n_in_tail"), F.sum(F.log10(F.col("n") + 1)).alias("tail_log_counts"))
             )
+            if not (moved := _moved(self.tail, self.head)).isEmpty():
+                log_steps = literal(self.head.log_steps.ravel().tolist(), "array<double>")
+                change = F.sum(F.get(log_steps, "actual") - F.get(log_steps, "assumed")).alias("change")
+                rows = rows.join(_changed_steps(rows, moved, self.head).groupBy("row").agg(change), "row", "left")
+                rows = rows.withColumn("log_steps", F.col("log_steps") + F.zeroifnull("change"))
             n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.zeroifnull("tail_log_counts")
             score = log_counts + F.col("log_steps")
             return materialized(
@@ -218,3 +254,59 @@ def _learn_classes(texts: DataFrame, clustered: pa.Array, settings: ClassSetting
         corpus = store(map_column(texts, "text", as_numbers, "words binary", _SLICE_BYTES))
         classes = cluster_words(corpus, len(clustered) + 1, settings.classes, settings.sweeps)
         return classes, count_transitions(corpus, classes, settings.classes)
+
+
+def _classes_only(tokens: pa.Array, classes: np.ndarray, n_classes: int) -> FrequentTokens:
+    return FrequentTokens(tokens, np.zeros(len(classes)), classes, np.zeros((n_classes, n_classes)))
+
+
+def _moved(tail: DataFrame, head: FrequentTokens) -> DataFrame:
+    """The tail's tokens that aren't in the class that tasks assume for unlisted ones."""
+    return tail.where(F.col("word_class") != int(head.classes[0])).select("token", "word_class")
+
+
+def _changed_steps(rows: DataFrame, moved: DataFrame, head: FrequentTokens) -> DataFrame:
+    """``(row, assumed, actual)`` for each step to or from a moved token, as cells of the table of transitions.
+
+    A step is known by the place that it leads to, so one between two moved tokens gets both their classes.
+    """
+
+    def step(place: Column, *classes: Column) -> Column:
+        names = ["source", "target", "new_source", "new_target"]
+        return F.struct(place.cast("int").alias("place"), *(one.alias(name) for one, name in zip(classes, names)))
+
+    shared, own, unchanged = F.lit(int(head.classes[0])), F.col("word_class"), F.lit(None).cast("int")
+    into = step(F.col("place"), F.col("before"), shared, unchanged, own)
+    out_of = step((F.col("place") + 1) % F.col("n_tokens"), shared, F.col("after"), own, unchanged)
+    n_classes = len(head.log_steps)
+    actual = F.coalesce(F.max("new_source"), "source") * n_classes + F.coalesce(F.max("new_target"), "target")
+    return (
+        rows.select("row", "n_tokens", F.inline("unlisted"))
+        .join(moved, "token")
+        .select("row", F.inline(F.array(into, out_of)))
+        .groupBy("row", "place", "source", "target")
+        .agg(actual.alias("actual"))
+        .select("row", (F.col("source") * n_classes + F.col("target")).alias("assumed"), "actual")
+    )
+
+
+def _all_transitions(texts: DataFrame, head: FrequentTokens, tail: DataFrame) -> np.ndarray:
+    """The transitions between classes, with every token of the head and the tail in its own."""
+    n_classes = len(head.log_steps)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "text", _SLICE_BYTES):
+            classes = head.classes[_numbers_in(head.tokens, _tokens(part["text"])[0])]
+            counts = np.bincount(np.roll(classes, 1) * n_classes + classes)
+            yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    transitions = np.zeros(n_classes**2, np.int64)
+    for cell, n in texts.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").sum("n").collect():
+        transitions[cell] = n
+    if not (moved := _moved(tail, head)).isEmpty():
+        with scratch_tables(texts.sparkSession) as store:
+            changes = _changed_steps(store(head.scan(texts)), moved, head)
+            by_cell = changes.selectExpr("stack(2, assumed, -1, actual, 1) AS (cell, n)").groupBy("cell").sum("n")
+            for cell, n in by_cell.collect():
+                transitions[cell] += n
+    return transitions.reshape(n_classes, n_classes)

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidefit.llm.batches import as_bytes, slices
 
@@ -56,6 +57,34 @@ def count_transitions(corpus: DataFrame, classes: np.ndarray, n_classes: int) ->
     return transitions.reshape(n_classes, n_classes)
 
 
+def place_tokens(occurrences: DataFrame, transitions: np.ndarray, min_count: int) -> DataFrame:
+    """``(token, word_class)`` for each token with at least ``min_count`` of the rows ``(token, before, after)``.
+
+    It gets the class whose transitions, each counted once more, make the classes around it likeliest.
+    """
+    n_classes = len(transitions)
+    smoothed = np.hstack([transitions, transitions.T]) + 1
+    log_shares = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, counts = (field.to_numpy() for field in batch["cells"].flatten().flatten())
+            neighbours = np.zeros((len(batch), 2 * n_classes))
+            neighbours[batch["cells"].value_parent_indices().to_numpy(), cells] = counts
+            chosen = np.einsum("tn,cn->tc", neighbours, log_shares).argmax(axis=1)
+            yield pa.record_batch({"token": batch["token"], "word_class": chosen.astype(np.int32)})
+
+    return (
+        occurrences.select("token", F.explode(F.array("after", F.col("before") + n_classes)).alias("cell"))
+        .groupBy("token", "cell")
+        .agg(F.count("*").alias("n"))
+        .groupBy("token")
+        .agg(F.collect_list(F.struct("cell", "n")).alias("cells"), F.sum("n").alias("neighbours"))
+        .where(F.col("neighbours") >= 2 * min_count)
+        .mapInArrow(choose, "token string, word_class int")
+    )
+
+
 def exchange(neighbours: np.ndarray, classes: np.ndarray, class_neighbours: np.ndarray) -> np.ndarray:
     """Take each word out of its class in turn, and put it where its neighbours become likeliest.
 
