@@ -81,6 +81,19 @@ def test_records_are_salvaged_within_one_member_and_a_nested_archive_stays_a_pay
     assert [entry.payload for entry in entries] == [b"a", b"junk", record(b"inner")]
 
 
+@pytest.mark.parametrize("payload_bytes", [500, 500_000])
+def test_the_size_limit_holds_for_each_record_of_a_single_stream(payload_bytes, monkeypatch):
+    monkeypatch.setattr("tidefit.llm.salvage._MAX_RESTARTS", 2)
+    payloads = [random.Random(k).randbytes(payload_bytes) for k in range(60)]
+    too_long = record(bytes(payload_bytes + 1))
+    stream = gzip.compress(b"".join([*map(record, payloads[:40]), too_long, *map(record, payloads[40:])]), 1)
+    data = member(b"first") + stream + member(b"last")
+    for source in (data, FileBytes(io.BytesIO(data), len(data))):
+        entries = list(salvage(source, max_member_bytes=payload_bytes))
+        assert [entry.problem for entry in entries] == [None] * 41 + ["oversized_member"] + [None] * 21
+        assert [entry.payload for entry in entries] == [b"first", *payloads[:40], too_long, *payloads[40:], b"last"]
+
+
 @pytest.mark.parametrize("pack", [record, member])
 def test_the_next_record_is_found_where_it_straddles_two_reads(pack):
     for junk in range(2**14 - 12, 2**14 + 14):

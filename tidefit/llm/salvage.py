@@ -3,7 +3,7 @@
 The file may be plain, or any sequence of gzip members. Each member and record is checked in full. When a
 check fails, the reader searches for the next gzip magic number or version line, tries again from there,
 and reports the bytes that it had to pass over as one gap. It takes short slices of the file at a time, so
-its memory depends on the largest member or record, not on the file.
+its memory depends on the largest record, not on the file or its members.
 """
 
 from __future__ import annotations
@@ -12,7 +12,9 @@ import base64
 import hashlib
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
+from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 
 MAX_MEMBER_BYTES = 2**30
@@ -30,6 +32,8 @@ _KNOWN_DIGESTS = {"md5", "sha1", "sha256", "sha512"}
 _MAX_HEADER_BYTES = 2**22
 _READ_BYTES = 2**14
 _FETCH_BYTES = 2**23
+# A saved state of zlib takes about 40 KB. Beyond this many, they are spaced further apart.
+_MAX_RESTARTS = 2**11
 
 
 class Entry(NamedTuple):
@@ -65,6 +69,30 @@ class FileBytes:
         return self._held[start - self._start : stop - self._start]
 
 
+class _MemberFile:
+    """A checked member's content as a file, which is inflated again from the nearest restart for each read.
+
+    A restart is a position in the content, that in the compressed data, and zlib's state there.
+    """
+
+    def __init__(self, data: bytes | FileBytes, restarts: list[tuple]) -> None:
+        self._data, self._restarts, self._position = data, restarts, 0
+
+    def seek(self, position: int) -> None:
+        self._position = position
+
+    def read(self, size: int) -> bytes:
+        start, stop = self._position, self._position + size
+        position, at, state = self._restarts[bisect_right(self._restarts, start, key=itemgetter(0)) - 1]
+        member, parts = state.copy(), []
+        while position < stop and at < len(self._data) and not member.eof:
+            part = member.decompress(self._data[at : at + _READ_BYTES])
+            parts.append(part[max(start - position, 0) : stop - position])
+            position, at = position + len(part), at + _READ_BYTES
+        self._position = min(position, stop)
+        return b"".join(parts)
+
+
 class _Damage(Exception):
     """A failed check, named by its argument."""
 
@@ -72,17 +100,22 @@ class _Damage(Exception):
 def salvage(data: bytes | FileBytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Entry]:
     """The file's records and gaps in order. Together they account for every byte.
 
-    A member that inflates beyond ``max_member_bytes`` is a gap; with 0, gzip isn't looked for at all.
+    A member may be of any size. ``max_member_bytes`` bounds each single record in it: a longer one is an
+    ``oversized_member`` gap, and the member's other records are still read. With 0, gzip isn't looked for at all.
     A plain record is a gap beyond ``MAX_MEMBER_BYTES``. A long gap comes in pieces of ``GAP_PIECE_BYTES``.
     """
+    return _entries(data, max_member_bytes, MAX_MEMBER_BYTES, "oversized_record")
+
+
+def _entries(data: bytes | FileBytes, max_member_bytes: int, max_record_bytes: int, oversized: str) -> Iterator[Entry]:
     at, gap_start, problem = 0, 0, None
     while at < len(data):
         try:
             if max_member_bytes and _stands_at(data, at, _GZIP_MAGIC):
-                content, stop = _inflate(data, at, max_member_bytes)
-                entries = salvage(content, max_member_bytes=0)
+                content, stop = _inflate(data, at)
+                entries = _entries(content, 0, max_member_bytes, "oversized_member")
             else:
-                record = _read_record(data, at)
+                record = _read_record(data, at, max_record_bytes, oversized)
                 entries, stop = [record], at + record.length
         except _Damage as damage:
             problem = problem or str(damage)
@@ -115,9 +148,10 @@ def _find(mark: re.Pattern[bytes], data: bytes | FileBytes, start: int, stop: in
     return stop
 
 
-def _inflate(data: bytes | FileBytes, at: int, max_bytes: int) -> tuple[bytes, int]:
-    """A member's content and where it ends. zlib checks its CRC and length."""
+def _inflate(data: bytes | FileBytes, at: int) -> tuple[bytes | FileBytes, int]:
+    """A member's content and where it ends. zlib checks its CRC and length. Long content isn't held."""
     member, parts, size = zlib.decompressobj(wbits=31), [], 0
+    start, restarts, spacing = at, [], _FETCH_BYTES
     while not member.eof:
         if at == len(data):
             raise _Damage("truncated_member")
@@ -127,12 +161,19 @@ def _inflate(data: bytes | FileBytes, at: int, max_bytes: int) -> tuple[bytes, i
         except zlib.error:
             raise _Damage("corrupt_member") from None
         at, size = at + len(some), size + len(parts[-1])
-        if size > max_bytes:
-            raise _Damage("oversized_member")
-    return b"".join(parts), at - len(member.unused_data)
-
-
-def _read_record(data: bytes | FileBytes, at: int) -> Entry:
+        if size > _FETCH_BYTES:
+            parts.clear()
+        if size >= (len(restarts) + 1) * spacing and not member.eof:
+            restarts.append((size, at, member.copy()))
+            if len(restarts) == _MAX_RESTARTS:
+                restarts, spacing = restarts[1::2], 2 * spacing
+    stop = at - len(member.unused_data)
+    if size <= _FETCH_BYTES:
+        return b"".join(parts), stop
+    return FileBytes(_MemberFile(data, [(0, start, zlib.decompressobj(wbits=31)), *restarts]), size), stop
+
+
+def _read_record(data: bytes | FileBytes, at: int, max_bytes: int, oversized: str) -> Entry:
     version = _VERSION_LINE.match(data[at : at + _LONGEST_MARK])
     if not version:
         raise _Damage("no_version_line")
@@ -146,8 +187,8 @@ def _read_record(data: bytes | FileBytes, at: int) -> Entry:
     stop = start + int(fields["content-length"])
     if not _stands_at(data, stop, _BLANK_LINE):
         raise _Damage("wrong_length")
-    if stop - start > MAX_MEMBER_BYTES:
-        raise _Damage("oversized_record")
+    if stop - start > max_bytes:
+        raise _Damage(oversized)
     block = data[start:stop]
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damage("wrong_digest")
