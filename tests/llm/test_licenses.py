@@ -68,3 +68,17 @@ def test_each_row_is_scanned_by_itself_with_one_shuffle_and_no_python(spark):
 def test_templates_without_words_are_refused(spark, templates):
     with pytest.raises(ValueError, match="words"):
         scan_licenses(documents(spark), templates)
+
+
+def test_a_disclaimer_alone_gets_its_label_and_a_whole_notice_is_covered_to_its_end(spark):
+    disclaimer = """This software is provided by the regents and contributors "as is" and any express or implied
+        warranties, including, but not limited to, the implied warranties of merchantability and fitness for a
+        particular purpose are disclaimed."""
+    labels = sorted({notice.label for notice in NOTICES})
+    wholes = [" ".join(notice.text for notice in NOTICES if notice.label == label) for label in labels]
+    alone, *found = notices_in(spark, disclaimer, *wholes)
+    assert [match[0] for match in alone] == ["bsd"]
+    for label, text, matches in zip(labels, wholes, found, strict=True):
+        assert {match[0] for match in matches} == {label}
+        covered = {at for _, first, last, _ in matches for at in range(first, last + 1)}
+        assert covered == set(range(len(alphanumeric_words(text))))

@@ -11,6 +11,7 @@ Only seeds are shuffled, once, and only built-in Spark functions are used.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +30,10 @@ MAX_TEMPLATE_WORDS = 1_000_000
 _MIN_VOTES = 2
 
 _DOCUMENT = ["doc_id", "n_words", "row"]
-_RULE_TYPE = "struct<name: string, label: string, min_coverage: double, words: int, gram_words: int, max_shift: int>"
+_RULE_TYPE = (
+    "struct<name: string, label: string, family: string, min_coverage: double, "
+    "words: int, gram_words: int, max_shift: int>"
+)
 
 
 def scan_licenses(
@@ -39,8 +43,8 @@ def scan_licenses(
 
     A match has its ``first_word`` and ``last_word`` (from 0), the ``template``'s name, its ``label``, and
     the share of the template's words that it holds in order, ``coverage``. Matches are in that order of
-    fields, and those of different templates may overlap. One edit may add or remove up to ``max_shift``
-    words. Punctuation and the case of A-Z are ignored.
+    fields, and those of different templates may overlap unless they are of one family. One edit may add or
+    remove up to ``max_shift`` words. Punctuation and the case of A-Z are ignored.
 
     A null or empty text has no words and no matches. Repeated rows and null ids each get their own result,
     other columns are ignored, and no rows give no rows.
@@ -75,8 +79,27 @@ def scan_licenses(
         rule["label"].alias("label"),
         coverage.alias("coverage"),
     )
-    matches = F.sort_array(F.collect_list(F.when(coverage >= rule["min_coverage"], match)))
-    return spans.groupBy(*_DOCUMENT).agg(matches.alias("matches")).drop("row")
+    closeness = F.struct(F.col("span.covered").alias("covered"), coverage.alias("coverage"))
+    candidate = F.struct(rule["family"].alias("family"), match.alias("match"), closeness.alias("closeness"))
+    found = F.sort_array(F.collect_list(F.when(coverage >= rule["min_coverage"], candidate)))
+    rivals = max(Counter(template.family for template in templates if template.family).values(), default=1) - 1
+    matches = _closest_of_families(F.col("found"), rivals)
+    return spans.groupBy(*_DOCUMENT).agg(found.alias("found")).select("doc_id", "n_words", matches.alias("matches"))
+
+
+def _closest_of_families(found: Column, rivals: int) -> Column:
+    """The matches that no closer one of their family overlaps. Sorting has put those of one passage side by side."""
+
+    def is_closest(own: Column, at: Column) -> Column:
+        def beats(other: Column) -> Column:
+            first = F.greatest(own["match"]["first_word"], other["match"]["first_word"])
+            last = F.least(own["match"]["last_word"], other["match"]["last_word"])
+            return other["family"].eqNullSafe(own["family"]) & (first <= last) & (other["closeness"] > own["closeness"])
+
+        nearby = F.slice(found, F.greatest(at + 1 - rivals, F.lit(1)), 2 * rivals + 1)
+        return own["family"].isNull() | ~F.exists(nearby, beats)
+
+    return F.sort_array(F.filter(found, is_closest)["match"])
 
 
 def _rule(template: Template, gram_words: int, max_shift: int) -> dict:
@@ -86,6 +109,7 @@ def _rule(template: Template, gram_words: int, max_shift: int) -> dict:
     return {
         "name": template.name,
         "label": template.label,
+        "family": template.family,
         "min_coverage": template.min_coverage,
         "words": words,
         "gram_words": min(gram_words, words),
