@@ -7,6 +7,7 @@ from operator import itemgetter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tests.llm.corpus import documents, table_rows
 from tests.support import assert_same_rows
@@ -80,3 +81,17 @@ def test_a_huge_conversation_is_formatted_in_bounded_pieces_by_several_tasks(spa
     assert [piece.text[a:b] for piece in pieces for a, b in piece.loss_spans] == [turn.text for turn in turns[1::2]]
     assert max(len(piece.text) for piece in pieces) < 3000
     assert len({piece.task for piece in pieces}) > 4
+
+
+def test_no_task_parses_all_of_a_huge_conversation(spark, as_if_large, tmp_path):
+    class Watched(ChatTemplate):
+        def parse(self, text):
+            parsed = ChatTemplate.parse(self, text)
+            with open(tmp_path / str(TaskContext.get().taskAttemptId()), "a") as seen:
+                seen.writelines(f"{turn.text}\n" for turn in parsed.turns)
+            return parsed
+
+    n = 40_000
+    turns = spark.range(n).selectExpr("1L AS conv_id", "id AS turn", "'assistant' AS role", "string(id) AS text")
+    assert [row.n_turns for row in audit_formatting(turns, Watched()).collect()] == [n]
+    assert max(len(set(seen.read_text().split())) for seen in tmp_path.iterdir()) < n

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,6 +20,10 @@ PIECE_CHARACTERS = 2**20
 LOSS_ROLE = "assistant"
 
 _PIECE_SCHEMA = "conv_id bigint, part bigint, piece int, text string, loss_spans array<struct<start: int, end: int>>"
+_READ_BACK_SCHEMA = (
+    "conv_id bigint, part bigint, piece int, n_turns bigint, loss_chars bigint, formatted_chars bigint, "
+    "spelled binary, masked binary"
+)
 _DIGEST_SCHEMA = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 )
@@ -68,29 +72,36 @@ def audit_formatting(turns: DataFrame, template: ChatTemplate = ChatTemplate())
     ``loss_sha256`` are of the unescaped text under the loss mask.
 
     A digest has to be taken in order. So an ordinary conversation is read back by the task that formats it. One
-    that would overload a task is formatted by many, and its pieces are then streamed through one, never all held.
+    that would overload a task is formatted and read back by many, and only hashed by one, which never holds it all.
     """
 
-    def read_back(pieces: Iterable[tuple]) -> tuple[int, str, int, str, int]:
-        all_turns, under_loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        for _, text, loss_spans in pieces:
+    def read_back(pieces: Iterator[tuple]) -> Iterator[tuple]:
+        for *key, text, loss_spans in pieces:
             recovered = template.parse(text).turns
+            spelled = "".join(f"{turn.role}\n{turn.text}\n" for turn in recovered)
             masked = "".join(template.unescape(text[span["start"] : span["end"]]) for span in loss_spans)
-            all_turns.update("".join(f"{turn.role}\n{turn.text}\n" for turn in recovered).encode())
-            under_loss.update(masked.encode())
-            n_turns += len(recovered)
-            loss_chars += len(masked)
-            formatted_chars += len(text)
-        return n_turns, all_turns.hexdigest(), loss_chars, under_loss.hexdigest(), formatted_chars
+            yield *key, len(recovered), len(masked), len(text), spelled.encode(), masked.encode()
 
     def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
         for conv_id, pieces in groupby(rows, itemgetter(0)):
-            yield conv_id, *read_back(pieces)
+            all_turns, under_loss = hashlib.sha256(), hashlib.sha256()
+            n_turns = loss_chars = formatted_chars = 0
+            for *_, own_turns, own_loss_chars, own_chars, spelled, masked in pieces:
+                all_turns.update(spelled)
+                under_loss.update(masked)
+                n_turns += own_turns
+                loss_chars += own_loss_chars
+                formatted_chars += own_chars
+            yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, under_loss.hexdigest(), formatted_chars
 
     (huge,) = find_hot_keys(turns, ["conv_id"])
-    formatted = format_conversations(turns.where(~huge.holds_row()), template, turns_per_part=None)
-    if huge:
-        in_parts = format_conversations(turns.where(huge.holds_row()), template)
-        formatted = formatted.union(in_parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece"))
-    return map_rows(formatted.select("conv_id", "text", "loss_spans"), "text", digest, _DIGEST_SCHEMA)
+    ordinary = format_conversations(turns.where(~huge.holds_row()), template, turns_per_part=None)
+    digests = map_rows(ordinary, "text", lambda pieces: digest(read_back(pieces)), _DIGEST_SCHEMA)
+    if not huge:
+        return digests
+    in_order = (
+        map_rows(format_conversations(turns.where(huge.holds_row()), template), "text", read_back, _READ_BACK_SCHEMA)
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part", "piece")
+    )
+    return digests.union(map_rows(in_order, "spelled", digest, _DIGEST_SCHEMA))
