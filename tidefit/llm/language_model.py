@@ -22,17 +22,23 @@ from pyspark.sql import functions as F
 from tidefit.functions.literals import literal
 from tidefit.llm.batches import WHITE_SPACE, map_column, packed, slices, split_words
 from tidefit.llm.joins import probably_among
-from tidefit.llm.word_classes import WORD_NUMBER, cluster_words, count_transitions, place_tokens
+from tidefit.llm.word_classes import (
+    OTHER_NUMBER,
+    WORD_NUMBER,
+    cluster_words,
+    count_transitions,
+    place_tokens,
+    place_words,
+    word_numbers,
+)
 from tidefit.sources.storage import Location, Store, materialized, scratch_tables
 from tidefit.sources.versions import new_version, require_version
 
 # Each slice builds a hash table of tokens anew, which larger slices than usual pay for less often.
 _SLICE_BYTES = 4 * 2**20
-_UNLISTED_FIELDS = ["token", "place", "before", "after"]
-_PARTIAL_SCHEMA = (
-    "n_tokens bigint, log_counts double, log_steps double, "
-    "unlisted array<struct<token: string, place: int, before: int, after: int>>"
-)
+_UNLISTED_FIELDS = ["token", "previous", "before", "after"]
+_UNLISTED_SCHEMA = "struct<token: string, previous: string, before: int, after: int>"
+_PARTIAL_SCHEMA = f"n_tokens bigint, log_counts double, log_steps double, unlisted array<{_UNLISTED_SCHEMA}>"
 
 
 @dataclass(frozen=True)
@@ -71,22 +77,16 @@ class FrequentTokens:
     log_steps: np.ndarray
 
     def partial_scores(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-        """Each text's number of tokens, its sums of ``log_counts`` and ``log_steps``, and its unlisted tokens.
-
-        Each of those comes with its ``place`` in the text and the classes ``before`` and ``after`` it.
-        """
+        """Each text's number of tokens, its sums of ``log_counts`` and ``log_steps``, and its unlisted tokens."""
         tokens, bounds = _tokens(texts)
         numbers = _numbers_in(self.tokens, tokens)
         classes, unlisted = self.classes[numbers], np.flatnonzero(numbers == 0)
-        offsets, before, after = np.searchsorted(unlisted, bounds), np.roll(classes, 1), np.roll(classes, -1)
-        after[bounds[1:] - 1] = classes[bounds[:-1]]
-        around = unlisted - np.repeat(bounds[:-1], np.diff(offsets)), before[unlisted], after[unlisted]
-        fields = [tokens.take(unlisted), *(pa.array(field, pa.int32()) for field in around)]
+        occurrences = _with_neighbours(tokens.take(unlisted), numbers, bounds, self.classes)
         return (
             np.diff(bounds),
             np.add.reduceat(self.log_counts[numbers], bounds[:-1]),
-            np.add.reduceat(self.log_steps[before, classes], bounds[:-1]),
-            pa.ListArray.from_arrays(offsets, pc.make_struct(*fields, field_names=_UNLISTED_FIELDS)),
+            np.add.reduceat(self.log_steps[np.roll(classes, 1), classes], bounds[:-1]),
+            pa.ListArray.from_arrays(np.searchsorted(unlisted, bounds), occurrences),
         )
 
     def scan(self, docs: DataFrame) -> DataFrame:
@@ -126,23 +126,7 @@ class ClassLanguageModel:
         head = vocabulary.where(in_head).toArrow().sort_by([("n", "descending"), ("token", "ascending")])
         tokens, head_counts = head["token"].combine_chunks(), head["n"].to_numpy()
 
-        n_clustered = min(settings.clustered_words, np.count_nonzero(head_counts >= settings.min_count))
-        classes, transitions = _learn_classes(texts, tokens.take(np.arange(n_clustered)), settings)
-        clustered = _classes_only(tokens.take(np.arange(n_clustered)), classes, settings.classes)
-        shared_class = int(classes[0])
-        classes = np.append(classes, np.full(len(tokens) - n_clustered, shared_class))
-        tail = vocabulary.where(~in_head).withColumn("word_class", F.lit(shared_class))
-
-        placeable = vocabulary.where(F.col("n") >= settings.min_count)
-        if placeable.count() > n_clustered:
-            occurrences = probably_among(clustered.scan(texts).select(F.inline("unlisted")), placeable, "token")
-            placed = place_tokens(occurrences, transitions, settings.min_count)
-            vocabulary = store(vocabulary.join(placed, "token", "left"))
-            listed = vocabulary.where(in_head & F.isnotnull("word_class")).toArrow()
-            classes[_numbers_in(tokens, listed["token"].combine_chunks())] = listed["word_class"].to_numpy()
-            tail = vocabulary.where(~in_head).fillna({"word_class": shared_class})
-            transitions = _all_transitions(texts, _classes_only(tokens, classes, settings.classes), tail)
-
+        classes, tail, transitions = _learn_classes(texts, head, vocabulary.where(~in_head), settings, store)
         class_weights = np.bincount(classes, np.append(1, head_counts + 1), settings.classes)
         for word_class, weight in tail.groupBy("word_class").agg(F.sum(F.col("n") + 1)).collect():
             class_weights[word_class] += weight
@@ -201,19 +185,20 @@ class ClassLanguageModel:
         """
         with scratch_tables(docs.sparkSession) as store:
             rows = store(self.head.scan(docs.select("doc_id", "text")))
+            log_steps = literal(self.head.log_steps.ravel().tolist(), "array<double>")
+            shared_class, n_classes = int(self.head.classes[0]), len(self.head.log_steps)
+            change = sum(sign * F.get(log_steps, cell) for cell, sign in _changed_steps(shared_class, n_classes))
             from_tail = (
-                rows.select("row", F.explode("unlisted.token").alias("token"))
-                .join(self.tail, "token")
+                _looked_up(rows.select("row", F.inline("unlisted")), self.tail, shared_class)
                 .groupBy("row")
-                .agg(F.count("*").alias("n_in_tail"), F.sum(F.log10(F.col("n") + 1)).alias("tail_log_counts"))
+                .agg(
+                    F.count("*").alias("n_in_tail"),
+                    F.sum(F.log10(F.col("n") + 1)).alias("tail_log_counts"),
+                    F.sum(change).alias("change"),
+                )
             )
-            if not (moved := _moved(self.tail, self.head)).isEmpty():
-                log_steps = literal(self.head.log_steps.ravel().tolist(), "array<double>")
-                change = F.sum(F.get(log_steps, "actual") - F.get(log_steps, "assumed")).alias("change")
-                rows = rows.join(_changed_steps(rows, moved, self.head).groupBy("row").agg(change), "row", "left")
-                rows = rows.withColumn("log_steps", F.col("log_steps") + F.zeroifnull("change"))
             n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.zeroifnull("tail_log_counts")
-            score = log_counts + F.col("log_steps")
+            score = log_counts + (F.col("log_steps") + F.zeroifnull("change"))
             return materialized(
                 rows.join(from_tail, "row", "left").select(
                     "doc_id",
@@ -243,70 +228,110 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(_tokens(part["text"])[0].value_counts().flatten(), ["token", "n"])
 
 
-def _learn_classes(texts: DataFrame, clustered: pa.Array, settings: ClassSettings) -> tuple[np.ndarray, np.ndarray]:
-    """The classes of the unlisted and then of the clustered tokens, and the transitions between classes."""
+def _numbered(texts: DataFrame, listed: pa.Array, n_clustered: int) -> DataFrame:
+    """The texts as ``words`` and ``others``, with the tokens that are 0 in both spelled out in ``unlisted``."""
 
     def as_numbers(some: pa.Array) -> list[pa.Array]:
         tokens, bounds = _tokens(some)
-        return [packed(_numbers_in(clustered, tokens).astype(WORD_NUMBER), bounds)]
+        numbers = _numbers_in(listed, tokens)
+        words = np.where(numbers <= n_clustered, numbers, 0)
+        others, unlisted = np.flatnonzero(words == 0), np.flatnonzero(numbers == 0)
+        return [
+            packed(words.astype(WORD_NUMBER), bounds),
+            packed(numbers[others].astype(OTHER_NUMBER), np.searchsorted(others, bounds)),
+            pa.ListArray.from_arrays(np.searchsorted(unlisted, bounds), tokens.take(unlisted)),
+        ]
 
-    with scratch_tables(texts.sparkSession) as store:
-        corpus = store(map_column(texts, "text", as_numbers, "words binary", _SLICE_BYTES))
-        classes = cluster_words(corpus, len(clustered) + 1, settings.classes, settings.sweeps)
-        return classes, count_transitions(corpus, classes, settings.classes)
+    return map_column(texts, "text", as_numbers, "words binary, others binary, unlisted array<string>", _SLICE_BYTES)
 
 
-def _classes_only(tokens: pa.Array, classes: np.ndarray, n_classes: int) -> FrequentTokens:
-    return FrequentTokens(tokens, np.zeros(len(classes)), classes, np.zeros((n_classes, n_classes)))
+def _learn_classes(
+    texts: DataFrame, head: pa.Table, tail: DataFrame, settings: ClassSettings, store: Store
+) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+    """The classes of the unlisted and then of the head's tokens, the tail with its classes, and the transitions.
 
+    The texts are read once, and all passes work on their numbers. Every token is placed by the classes that its
+    neighbours had after clustering, so it makes no difference whether it is in the head or the tail.
+    """
+    n_placeable = np.count_nonzero(head["n"].to_numpy() >= settings.min_count)
+    n_clustered = min(settings.clustered_words, n_placeable)
+    with scratch_tables(texts.sparkSession) as scratch:
+        corpus = scratch(_numbered(texts, head["token"].combine_chunks(), n_clustered))
+        words, head_words = corpus.select("words"), corpus.select("words", "others")
+        clustered = cluster_words(words, n_clustered + 1, settings.classes, settings.sweeps)
+        shared_class = int(clustered[0])
+        classes = first_classes = np.append(clustered, np.full(len(head) - n_clustered, shared_class))
+        transitions = first_transitions = count_transitions(words, clustered, settings.classes)
+
+        if further := range(n_clustered + 1, n_placeable + 1):
+            classes = place_words(head_words, first_classes, further, first_transitions)
+            transitions = count_transitions(head_words, classes, settings.classes)
+
+        tail, is_placeable = tail.withColumn("word_class", F.lit(shared_class)), F.col("n") >= settings.min_count
+        if not (placeable := tail.where(is_placeable)).isEmpty():
+            occurrences = probably_among(_unlisted_in(corpus, first_classes), placeable, "token")
+            placed = store(place_tokens(occurrences, first_transitions, settings.min_count))
+            tail = tail.where(~is_placeable).unionByName(placed)
+            occurrences = scratch(probably_among(_unlisted_in(corpus, classes), placed, "token"))
+            transitions = _corrected(transitions, _looked_up(occurrences, placed, shared_class), shared_class)
+    return classes, tail, transitions
+
+
+def _with_neighbours(unlisted: pa.Array, numbers: np.ndarray, bounds: np.ndarray, classes: np.ndarray) -> pa.Array:
+    """The tokens of number 0, each with the classes ``before`` and ``after`` it in its ring between two bounds.
+
+    ``previous`` is the token before it if that is unlisted too, and may thus have another class, and else null.
+    """
+    at, following = np.flatnonzero(numbers == 0), np.roll(numbers, -1)
+    following[bounds[1:] - 1] = numbers[bounds[:-1]]
+    previous = unlisted.take(pa.array(np.roll(np.arange(len(at)), 1), mask=numbers[at - 1] != 0))
+    around = (pa.array(classes[neighbours], pa.int32()) for neighbours in (numbers[at - 1], following[at]))
+    return pc.make_struct(unlisted, previous, *around, field_names=_UNLISTED_FIELDS)
 
-def _moved(tail: DataFrame, head: FrequentTokens) -> DataFrame:
-    """The tail's tokens that aren't in the class that tasks assume for unlisted ones."""
-    return tail.where(F.col("word_class") != int(head.classes[0])).select("token", "word_class")
 
+def _unlisted_in(corpus: DataFrame, classes: np.ndarray) -> DataFrame:
+    """A row for each unlisted token of the numbered texts, with its neighbours."""
 
-def _changed_steps(rows: DataFrame, moved: DataFrame, head: FrequentTokens) -> DataFrame:
-    """``(row, assumed, actual)`` for each step to or from a moved token, as cells of the table of transitions.
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, "words"):
+            numbers = word_numbers(part)
+            found = _with_neighbours(part["unlisted"].flatten(), numbers, np.array([0, len(numbers)]), classes)
+            yield pa.RecordBatch.from_struct_array(found)
 
-    A step is known by the place that it leads to, so one between two moved tokens gets both their classes.
-    """
+    return corpus.mapInArrow(find, _UNLISTED_SCHEMA)
 
-    def step(place: Column, *classes: Column) -> Column:
-        names = ["source", "target", "new_source", "new_target"]
-        return F.struct(place.cast("int").alias("place"), *(one.alias(name) for one, name in zip(classes, names)))
-
-    shared, own, unchanged = F.lit(int(head.classes[0])), F.col("word_class"), F.lit(None).cast("int")
-    into = step(F.col("place"), F.col("before"), shared, unchanged, own)
-    out_of = step((F.col("place") + 1) % F.col("n_tokens"), shared, F.col("after"), own, unchanged)
-    n_classes = len(head.log_steps)
-    actual = F.coalesce(F.max("new_source"), "source") * n_classes + F.coalesce(F.max("new_target"), "target")
-    return (
-        rows.select("row", "n_tokens", F.inline("unlisted"))
-        .join(moved, "token")
-        .select("row", F.inline(F.array(into, out_of)))
-        .groupBy("row", "place", "source", "target")
-        .agg(actual.alias("actual"))
-        .select("row", (F.col("source") * n_classes + F.col("target")).alias("assumed"), "actual")
+
+def _looked_up(occurrences: DataFrame, tail: DataFrame, shared_class: int) -> DataFrame:
+    """The occurrences of the tail's tokens, with their ``n`` and ``word_class``, and the actual class ``before``."""
+    moved = tail.where(F.col("word_class") != shared_class).selectExpr("token AS previous", "word_class AS actual")
+    after_unlisted = (
+        occurrences.where(F.isnotnull("previous"))
+        .join(moved, "previous", "left")
+        .withColumn("before", F.coalesce("actual", "before"))
+        .drop("actual")
     )
+    return occurrences.where(F.isnull("previous")).unionByName(after_unlisted).drop("previous").join(tail, "token")
+
 
+def _changed_steps(shared_class: int, n_classes: int) -> list[tuple[Column, int]]:
+    """The cells of the transitions that gain (1) or lose (-1) a step as a looked-up token leaves the shared class.
 
-def _all_transitions(texts: DataFrame, head: FrequentTokens, tail: DataFrame) -> np.ndarray:
-    """The transitions between classes, with every token of the head and the tail in its own."""
-    n_classes = len(head.log_steps)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text", _SLICE_BYTES):
-            classes = head.classes[_numbers_in(head.tokens, _tokens(part["text"])[0])]
-            counts = np.bincount(np.roll(classes, 1) * n_classes + classes)
-            yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    transitions = np.zeros(n_classes**2, np.int64)
-    for cell, n in texts.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").sum("n").collect():
-        transitions[cell] = n
-    if not (moved := _moved(tail, head)).isEmpty():
-        with scratch_tables(texts.sparkSession) as store:
-            changes = _changed_steps(store(head.scan(texts)), moved, head)
-            by_cell = changes.selectExpr("stack(2, assumed, -1, actual, 1) AS (cell, n)").groupBy("cell").sum("n")
-            for cell, n in by_cell.collect():
-                transitions[cell] += n
-    return transitions.reshape(n_classes, n_classes)
+    A step between two such tokens changes twice: the first gives it its source, and the second then its target.
+    """
+    before, own, after = F.col("before"), F.col("word_class"), F.col("after")
+    return [
+        (before * n_classes + own, 1),
+        (before * n_classes + shared_class, -1),
+        (own * n_classes + after, 1),
+        (shared_class * n_classes + after, -1),
+    ]
+
+
+def _corrected(transitions: np.ndarray, looked_up: DataFrame, shared_class: int) -> np.ndarray:
+    """The transitions once these occurrences, which were counted in the shared class, are in their own."""
+    steps = _changed_steps(shared_class, len(transitions))
+    changes = F.array(*(F.struct(cell.alias("cell"), F.lit(sign).alias("n")) for cell, sign in steps))
+    corrected = transitions.copy()
+    for cell, n in looked_up.select(F.inline(changes)).groupBy("cell").sum("n").collect():
+        corrected.flat[cell] += n
+    return corrected

@@ -2,6 +2,8 @@
 
 The corpus comes as a binary column ``words`` of 16-bit word numbers, in which each text ends with the same
 closing word. That word thus also precedes every text, and any run of texts can be read as a ring.
+Number 0 stands for all words that aren't clustered. A column ``others``, where it is given, tells them
+apart by a 32-bit number for each 0.
 
 Each sweep is one Spark job. Tasks count the classes next to every word, those counts are summed by blocks
 of words, and each block moves its words, one at a time, to the class that raises the likelihood most.
@@ -15,15 +17,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidefit.llm.batches import as_bytes, slices
+from tidefit.llm.batches import as_bytes, map_rows, packed, slices
 
 WORD_NUMBER = np.dtype("<u2")
+OTHER_NUMBER = np.dtype("<u4")
 # Fixed, so that the classes don't depend on the size of the cluster.
 _BLOCK_WORDS = 512
 
@@ -57,34 +61,85 @@ def count_transitions(corpus: DataFrame, classes: np.ndarray, n_classes: int) ->
     return transitions.reshape(n_classes, n_classes)
 
 
+def place_words(corpus: DataFrame, classes: np.ndarray, placed: range, transitions: np.ndarray) -> np.ndarray:
+    """The classes after each of the ``placed`` word numbers has got the one that suits its neighbours best.
+
+    Few of a word's counts are filled, so only those are shuffled, packed by blocks of words. The words are
+    dealt to the blocks in turn, which gives all blocks about the same load.
+    """
+    n_classes, width = len(transitions), 2 * len(transitions)
+    blocks, block_cells = math.ceil(len(placed) / _BLOCK_WORDS), _BLOCK_WORDS * width
+    cell_type = np.min_scalar_type(block_cells - 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _rings(batches):
+            at = np.flatnonzero((words >= placed.start) & (words < placed.stop))
+            turn, block = np.divmod(words[at] - placed.start, blocks)
+            around = np.stack([classes[words[(at + 1) % len(words)]], n_classes + classes[words[at - 1]]])
+            cells, counts = np.unique(block * block_cells + turn * width + around, return_counts=True)
+            starts = np.flatnonzero(np.diff(cells // block_cells, prepend=-1))
+            bounds = np.append(starts, len(cells))
+            yield pa.record_batch(
+                {
+                    "block": cells[starts] // block_cells,
+                    "cells": packed((cells % block_cells).astype(cell_type), bounds),
+                    "counts": packed(counts.astype(np.uint32), bounds),
+                }
+            )
+
+    def choose(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for block, parts in groupby(rows, lambda row: row[0]):
+            neighbours = np.zeros(block_cells)
+            for _, cells, counts in parts:
+                neighbours[np.frombuffer(cells, cell_type)] += np.frombuffer(counts, np.uint32)
+            yield from zip(placed[block::blocks], _likeliest(neighbours.reshape(-1, width), transitions).tolist())
+
+    counted = corpus.mapInArrow(count, "block bigint, cells binary, counts binary")
+    by_block = counted.repartition("block").sortWithinPartitions("block")
+    moves = map_rows(by_block, "cells", choose, "word int, chosen int").toArrow()
+    moved = classes.copy()
+    moved[moves["word"].to_numpy()] = moves["chosen"].to_numpy()
+    return moved
+
+
 def place_tokens(occurrences: DataFrame, transitions: np.ndarray, min_count: int) -> DataFrame:
-    """``(token, word_class)`` for each token with at least ``min_count`` of the rows ``(token, before, after)``.
+    """``(token, n, word_class)`` for each token with at least ``min_count`` of the rows ``(token, before, after)``.
 
-    It gets the class whose transitions, each counted once more, make the classes around it likeliest.
+    This is ``place_words`` for tokens too rare to have a number. They seldom repeat within a task, so their
+    rows are shuffled as they are, once, and counted afterwards.
     """
     n_classes = len(transitions)
-    smoothed = np.hstack([transitions, transitions.T]) + 1
-    log_shares = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cells, counts = (field.to_numpy() for field in batch["cells"].flatten().flatten())
             neighbours = np.zeros((len(batch), 2 * n_classes))
             neighbours[batch["cells"].value_parent_indices().to_numpy(), cells] = counts
-            chosen = np.einsum("tn,cn->tc", neighbours, log_shares).argmax(axis=1)
-            yield pa.record_batch({"token": batch["token"], "word_class": chosen.astype(np.int32)})
+            chosen = _likeliest(neighbours, transitions)
+            yield pa.record_batch({"token": batch["token"], "n": batch["n"], "word_class": chosen.astype(np.int32)})
 
     return (
-        occurrences.select("token", F.explode(F.array("after", F.col("before") + n_classes)).alias("cell"))
+        occurrences.select("token", "before", "after")
+        .repartition("token")
+        .select("token", F.explode(F.array("after", F.col("before") + n_classes)).alias("cell"))
         .groupBy("token", "cell")
         .agg(F.count("*").alias("n"))
         .groupBy("token")
         .agg(F.collect_list(F.struct("cell", "n")).alias("cells"), F.sum("n").alias("neighbours"))
         .where(F.col("neighbours") >= 2 * min_count)
-        .mapInArrow(choose, "token string, word_class int")
+        .selectExpr("token", "cells", "neighbours div 2 AS n")
+        .mapInArrow(choose, "token string, n bigint, word_class int")
     )
 
 
+def word_numbers(part: pa.RecordBatch) -> np.ndarray:
+    """The words of some texts of the corpus, end to end."""
+    words = as_bytes(part["words"])[0].view(WORD_NUMBER).astype(np.int64)
+    if "others" in part.column_names:
+        words[words == 0] = as_bytes(part["others"])[0].view(OTHER_NUMBER)
+    return words
+
+
 def exchange(neighbours: np.ndarray, classes: np.ndarray, class_neighbours: np.ndarray) -> np.ndarray:
     """Take each word out of its class in turn, and put it where its neighbours become likeliest.
 
@@ -144,8 +199,14 @@ def _sweep(corpus: DataFrame, classes: np.ndarray, n_classes: int, blocks: int)
 
 
 def _rings(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for part in slices(batches, "words"):
-        yield as_bytes(part["words"])[0].view(WORD_NUMBER).astype(np.int64)
+    return map(word_numbers, slices(batches, "words"))
+
+
+def _likeliest(neighbours: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """For each word, the class whose transitions, each counted once more, make the classes around it likeliest."""
+    smoothed = np.hstack([transitions, transitions.T]) + 1
+    log_shares = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+    return np.einsum("tn,cn->tc", neighbours, log_shares).argmax(axis=1)
 
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
