@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import column, frame
 from tidefit.operators.vectors import assemble
+from tidefit.session import build_session, session_like
 from tidefit.sources.csv_files import publish_csv, read_csv, read_lines
 from tidefit.sources.csv_records import RecordFormat
 from tidefit.sources.csv_tables import read_by_header, with_inferred_types, with_schema
@@ -156,6 +157,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).path.removeprefix("file:") in file for file in files)
 
 
+def test_a_derived_session_keeps_a_shared_folder_that_was_named_after_the_start(spark, tmp_path):
+    first_folder = shared_folder(spark).path
+    try:
+        reused = build_session(settings={SHARED_FOLDER_SETTING: str(tmp_path)})
+        assert shared_folder(session_like(reused, {})).path == str(tmp_path)
+    finally:
+        build_session(spark.sparkContext.appName, {SHARED_FOLDER_SETTING: first_folder})
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster_session(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

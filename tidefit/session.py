@@ -27,7 +27,10 @@ def build_session(name: str = "tidefit", settings: Mapping[str, str] | None = No
 def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session of its own on the same cluster, with the given session's settings but for those named."""
     session = spark.newSession()
-    for key, value in (spark.conf.getAll | dict(settings)).items() - session.conf.getAll.items():
+    # A builder can give a running session core settings, such as the shared folder, which ``conf.set`` refuses.
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session._jconf.setConfString(key, value)
+    for key, value in settings.items() - session.conf.getAll.items():
         session.conf.set(key, value)
     return session
 
