@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from tests.brute_force import Problem, coefficients_in
@@ -104,6 +105,22 @@ def test_a_missing_input_table_is_an_error(spark, tmp_path):
         monitoring.stream_title_age_means(spark, str(tmp_path))
 
 
+def test_the_state_reserves_no_disk_that_it_does_not_fill(spark, small, tmp_path):
+    local_folder, reserved = Path(SparkFiles.getRootDirectory()).parent, []
+    earlier = set(local_folder.glob("StateStoreId*"))
+
+    def measure(batch, _):
+        batch.count()
+        stores = set(local_folder.glob("StateStoreId*")) - earlier
+        files = [file.stat() for store in stores for file in store.rglob("MANIFEST-*")]
+        reserved.extend(512 * file.st_blocks - file.st_size for file in files)
+
+    job = StreamJob(Location(spark, tmp_path))
+    job.for_each_batch("outcomes", stream_table(job.spark, small, "outcomes").distinct(), measure)
+    job.catch_up()
+    assert max(reserved) < 2**20
+
+
 def test_a_passenger_who_is_hot_on_both_sides_is_copied_a_few_times_and_meets_only_nearby_weeks(spark):
     n, time = 7000, "TIMESTAMP_NTZ '1969-07-01' + make_interval(0, 0, 0, 0, int(id))"
     records = spark.range(n).selectExpr("id AS record_id", f"{time} AS recorded_at")

stream_outcome_match: stop state stores from reserving empty disk

Symptom: The job took over 0.3 GB of local disk for under 9,000 input rows, which is past its disk limit.
Evidence: RocksDB preallocates 4 MB per store, and the job opens six stores in each of 12 partitions. At sf0.01 it had reached 0.325 GB when it was stopped in the join.
Fix: Turn preallocation off for all streams that keep state in RocksDB. Results and checkpoints are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1106 -> 664 s, shuffle 0.60 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.32 GB, longest task 71 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7114 -> 4361 s, shuffle 3.62 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.93 GB, longest task 548 -> 285 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1173 -> 703 s, shuffle 0.60 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.32 GB, longest task 76 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,6 +22,8 @@ _STATE_SETTINGS = {
     # A batch then saves only the keys that it changed.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Each store would reserve 4 MB of disk, however little it holds, and a join has four in every partition.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _SMALL_STATE_PARTITIONS = 8
