@@ -1,7 +1,8 @@
 """Streaming jobs end with the batch result, whatever the order of arrival, the batches and the restarts."""
 
 import os
-from datetime import datetime
+from collections import Counter
+from datetime import datetime, timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -134,6 +135,55 @@ def test_a_passenger_who_is_hot_on_both_sides_is_copied_a_few_times_and_meets_on
     assert max(size for *_, size in left.groupBy("week", "salt").count().collect()) < n / 50
 
 
+def deliver_rows(folder, source, file, records, outcomes):
+    """Add feed records ``(record_id, passenger_id, recorded_at, received_at)`` and outcomes, made up for the test."""
+    for name, rows in {"passenger_feed": records, "outcomes": outcomes}.items():
+        schema = arrow_table(source, name).schema
+        table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+        pq.write_table(table, f"{folder}/{name}.parquet/{file}.parquet")
+
+
+def join_state(spark, output, side):
+    reader = spark.read.format("statestore").option("joinSide", side)
+    return reader.load(f"{output}/checkpoints/matches").select("value.*").collect()
+
+
+def test_outcomes_are_copied_only_for_hot_passengers_and_open_weeks(spark, small, tmp_path):
+    folder, output = Deliveries(small, tmp_path / "in").deliver(0), str(tmp_path / "out")
+    quiet, hot, past, latest = 1, 2, datetime(2025, 3, 1), datetime(2025, 4, 1)
+    records = [(k, hot, past, past) for k in range(2000)]
+    records += [(-1, quiet, past, past), (-2, quiet, latest, latest), (-3, quiet, latest, datetime(9000, 1, 1))]
+    deliver_rows(folder, small, "a", records, [(quiet, 1, past), (quiet, 1, latest), (hot, 1, past)])
+
+    assert_matches_sql(predictions.stream_outcome_match(spark, folder, output), folder, results_sql.OUTCOME_MATCHES)
+    copies = Counter((row.passenger_id, row.confirmed_at) for row in join_state(spark, output, "right"))
+    assert copies == {(quiet, past): 1, (quiet, latest): 4, (hot, past): 4}
+    keys = Counter((row.passenger_id, row.week, row.salt) for row in join_state(spark, output, "left"))
+    assert max(keys.values()) < len(records) / 3
+
+
+def test_late_rows_meet_the_backlog_after_the_feed_has_moved_on_and_their_passenger_turned_hot(spark, small, tmp_path):
+    folder, output = Deliveries(small, tmp_path / "in").deliver(0), str(tmp_path / "out")
+    days = [datetime(2025, 3, 1) + timedelta(days=k) for k in range(40)]
+    records = [(k, 1, days[k % 40], days[k % 40]) for k in range(2000)]
+    unplaceable = [(-1, None, days[0], days[0]), (-2, 1, None, days[0])]
+    outcomes = [(1, label, day) for day in days[::3] for label in (0, 1, None, 9)]
+    deliver_rows(folder, small, "a", records[:15] * 2 + unplaceable, outcomes[::2] * 2)
+    predictions.stream_outcome_match(spark, folder, output)
+    stop_before_last_commit(output)
+    deliver_rows(folder, small, "b", records + unplaceable, outcomes)
+    assert_matches_sql(predictions.stream_outcome_match(spark, folder, output), folder, results_sql.OUTCOME_MATCHES)
+
+
+def test_matching_that_began_without_a_backlog_goes_on_with_the_same_keys(spark, small, tmp_path, monkeypatch):
+    deliveries, output = Deliveries(small, tmp_path / "in", files=2), str(tmp_path / "out")
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamJob, "choose_once", lambda *_: None)
+        predictions.stream_outcome_match(spark, deliveries.deliver(), output)
+    matches = predictions.stream_outcome_match(spark, deliveries.deliver(), output)
+    assert_matches_sql(matches, small, results_sql.OUTCOME_MATCHES)
+
+
 def test_an_upsert_writes_only_the_passengers_of_its_batch_and_leaves_the_session_alone(spark, small, tmp_path):
     deliveries, output, settings = Deliveries(small, tmp_path / "in"), tmp_path / "out", spark.conf.getAll
     for _ in range(2):

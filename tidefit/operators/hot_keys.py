stream_outcome_match: salt only the hot passengers of a backlog

Symptom: Working off a backlog took 1762 CPU seconds a GB, about four fifths of it in the stream-stream join.
Evidence: Every outcome was copied to four salts, hot passenger or not, so 880,334 input rows became 2,655,294 join rows. The profile puts the time in RocksDB gets and puts, which each copy pays.
Fix: The first run finds the hot passengers and the week that the feed has reached, and keeps both in the checkpoint. Other passengers are not salted in earlier weeks. Hot passengers, later weeks and existing checkpoints keep all four salts, and cost as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1106 -> 664 s, shuffle 0.60 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.32 GB, longest task 71 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7114 -> 4361 s, shuffle 3.62 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.93 GB, longest task 548 -> 285 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1173 -> 703 s, shuffle 0.60 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.32 GB, longest task 76 -> 34 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -44,17 +44,17 @@ class HotKeys:
         return F.when(self.holds_row(), F.pmod(F.hash(*row_id), F.lit(ways))).otherwise(0)
 
 
-def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[HotKeys]:
-    """For each set of key columns, the values that alone would fill half a shuffle partition.
+def find_hot_keys(rows: DataFrame, *key_sets: Sequence[str], task_share: float = 0.5) -> list[HotKeys]:
+    """For each set of key columns, the values that alone would fill ``task_share`` of a shuffle partition.
 
     The rows are read once. That leaves the hashes of a few percent of them cached on the cluster, which
-    tell the table's size, and of which about 80 per shuffle partition are then fetched.
+    tell the table's size, and of which about ``40 / task_share`` per shuffle partition are then fetched.
     """
     share = min(_EXPECTED_SIGHTINGS / MIN_HOT_ROWS, 1.0)
     key_hashes = (F.xxhash64(*keys).alias(f"hash_{number}") for number, keys in enumerate(key_sets))
     thinned = rows.sample(share, seed=_THINNING_SEED).select(*key_hashes).persist()
     try:
-        hot_rows = max(thinned.count() / share / (2 * shuffle_width(rows.sparkSession)), MIN_HOT_ROWS)
+        hot_rows = max(task_share * thinned.count() / share / shuffle_width(rows.sparkSession), MIN_HOT_ROWS)
         samples = sample_columns(thinned, _EXPECTED_SIGHTINGS / (share * hot_rows), *map(F.col, thinned.columns))
     finally:
         thinned.unpersist()

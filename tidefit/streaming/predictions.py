@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from typing import TypedDict
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidefit.functions.scores import is_label
+from tidefit.operators.hot_keys import HotKeys, find_hot_keys
 from tidefit.passengers import saved_models
 from tidefit.passengers.records import RECORD_ORDER, before_any_record, is_placeable
-from tidefit.passengers.tables import KEY, LABEL, stream_table
+from tidefit.passengers.tables import KEY, LABEL, read_table, stream_table
 from tidefit.sources.storage import output_folder
 from tidefit.streaming.runner import StreamJob
 
@@ -16,6 +19,15 @@ __all__ = ["stream_scoring", "stream_prediction_upsert", "stream_outcome_match"]
 
 MATCH_DAYS = 7
 MATCH_SALTS = 4
+# A passenger's pairs can grow with the square of their rows, so they are hot long before their rows fill a task.
+_HOT_TASK_SHARE = 1 / 16
+
+
+class Backlog(TypedDict):
+    """What had arrived when matching began: the week that the feed had reached, and the hot passengers' hashes."""
+
+    open_week: int
+    hot_passengers: list[int]
 
 
 def stream_scoring(
@@ -68,7 +80,8 @@ def stream_outcome_match(
     predictions = scored.select("record_id", KEY, "recorded_at", "prediction").dropDuplicates(["record_id"])
     outcomes = stream_table(job.spark, data_dir, "outcomes", files_per_batch).where(is_label(F.col(LABEL))).distinct()
 
-    left, right = with_match_keys(predictions, outcomes)
+    backlog = job.choose_once("matches", lambda: describe_backlog(spark, data_dir))
+    left, right = with_match_keys(predictions, outcomes, backlog)
     matches = (
         left.join(right, [KEY, "week", "salt"])
         .where(f"confirmed_at BETWEEN recorded_at AND recorded_at + INTERVAL {MATCH_DAYS} DAYS")
@@ -79,19 +92,39 @@ def stream_outcome_match(
     return read_matches()
 
 
-def with_match_keys(predictions: DataFrame, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def describe_backlog(spark: SparkSession, data_dir: str) -> Backlog | None:
+    """The backlog as it is now, from the ids and arrival times alone. None if the feed hasn't begun."""
+    feed, outcomes = (read_table(spark, data_dir, name) for name in ("passenger_feed", "outcomes"))
+    (open_week,) = feed.where("received_at <= localtimestamp()").agg(_week(F.max("received_at"))).first()
+    if open_week is None:
+        return None
+    (hot,) = find_hot_keys(feed.select(KEY).union(outcomes.select(KEY)), [KEY], task_share=_HOT_TASK_SHARE)
+    return Backlog(open_week=open_week, hot_passengers=hot.hashes)
+
+
+def with_match_keys(
+    predictions: DataFrame, outcomes: DataFrame, backlog: Backlog | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add ``week`` and ``salt``, on which a prediction meets each outcome that could match it exactly once.
 
     A prediction waits in its own week and the next, so it is never tested against a passenger's whole
     history. A passenger's predictions are dealt out a few ways, and each outcome goes all those ways.
-    """
-
-    def week(time: str) -> Column:
-        return F.floor(F.unix_date(F.to_date(time)) / MATCH_DAYS)
 
+    The join stores every copy. So in the weeks that the ``backlog`` has completed, only its hot passengers are
+    dealt out. In later weeks anyone may turn hot. Any backlog gives the same pairs, if all batches use the same.
+    """
     dealt = predictions.withColumn("salt", F.pmod(F.hash("record_id"), F.lit(MATCH_SALTS)))
     copied = outcomes.withColumn("salt", F.explode(F.lit(list(range(MATCH_SALTS)))))
+    left = dealt.withColumn("week", F.explode(F.array(_week("recorded_at"), _week("recorded_at") + 1)))
+    right = copied.withColumn("week", _week("confirmed_at"))
+    if backlog is None:
+        return left, right
+    salted = HotKeys([KEY], backlog["hot_passengers"]).holds_row() | (F.col("week") >= backlog["open_week"])
     return (
-        dealt.withColumn("week", F.explode(F.array(week("recorded_at"), week("recorded_at") + 1))),
-        copied.withColumn("week", week("confirmed_at")),
+        left.withColumn("salt", F.when(salted, F.col("salt")).otherwise(0)),
+        right.where((F.col("salt") == 0) | salted),
     )
+
+
+def _week(time: Column | str) -> Column:
+    return F.floor(F.unix_date(F.to_date(time)) / MATCH_DAYS)

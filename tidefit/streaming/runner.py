@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -81,6 +82,17 @@ class StreamJob:
         """Call the action with each batch and its number. After a stop, the last batch may come again."""
         self._writers[name] = rows.writeStream.foreachBatch(action)
 
+    def choose_once(self, name: str, choose: Callable[[], Any]) -> Any:
+        """A choice on which a query's state keys depend. It is made before the first batch, and kept in the checkpoint.
+
+        The value must be one that JSON can hold. It is None for a query that has already started without one.
+        """
+        checkpoint = Location(self.output.spark, self._checkpoint(name))
+        choice = checkpoint / "choice.json"
+        if not checkpoint.exists():
+            choice.write_json(choose())
+        return choice.read_json() if choice.exists() else None
+
     def catch_up(self) -> None:
         """Run all queries side by side until they have processed what has arrived."""
         queries = []
