@@ -1,8 +1,10 @@
 """CSV files, versioned outputs and the tables built on them."""
 
 import csv
+import gzip
 import io
 import random
+from collections import Counter
 from datetime import date
 from types import SimpleNamespace
 
@@ -106,6 +108,49 @@ def test_files_of_different_layouts_load_by_their_header_names(spark, tmp_path):
         with_schema(table, StructType.fromDDL("id bigint, age double"))
 
 
+def test_finding_the_headers_leaves_the_records_of_large_files_unread(spark, tmp_path):
+    def bytes_read():
+        file_systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+        return sum(counters.getBytesRead() for counters in file_systems.getAllStatistics())
+
+    records = "1,2\n" * 500_000
+    for number in range(12):
+        (tmp_path / f"{number}.csv").write_text(("A,B\n" if number % 2 else "B,C\n") + records)
+    (tmp_path / "small.csv").write_text("D\n1\n")
+    (tmp_path / "empty.csv").touch()
+    before, settings = bytes_read(), spark.conf.getAll
+    table = read_by_header(spark, str(tmp_path))
+    assert bytes_read() - before < len(records)
+    assert table.columns == ["B", "C", "_source_file", "A", "D"]
+    assert len(table.inputFiles()) == 13
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize("pinned_settings", [False, True])
+def test_odd_files_load_alike_whether_small_or_large(spark, tmp_path, monkeypatch, pinned_settings):
+    if pinned_settings:
+        packing = {"minPartitionNum": "1", "maxPartitionBytes": "1m", "openCostInBytes": "0"}
+        spark = session_like(spark, {f"spark.sql.files.{name}": value for name, value in packing.items()})
+        monkeypatch.setattr(type(spark.conf), "set", lambda *_: None)
+    # Files made up for the test, with blank lines, repeated records, empty fields and awkward names.
+    files, expected = {"empty.csv": "", "header.csv": "Unused\n"}, []
+    for size in (1, 400_000, 700_000):
+        text = random.Random(size).randbytes(size).hex()
+        with_records = {
+            f"{size} +%20[x].csv": f"Id,Text\n1,{text}\n\n1,\n1,\n",
+            f"{size}-windows.csv": f'\ufeffText,Id\r\n{text},1\r\n,1\r\n"",1',
+            f"{size}.csv.gz": f"\n\nId,Text\n1,{text}\n1,\n1,\n",
+        }
+        files |= with_records | {f"{size}-blank.csv": "\n" * size}
+        expected += [(name, "1", value, None) for name in with_records for value in (text, None, None)]
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(gzip.compress(content.encode()) if name.endswith(".gz") else content.encode())
+    table = read_by_header(spark, str(tmp_path)).select("_source_file", "Id", "Text", "Unused")
+    assert Counter(map(tuple, table.collect())) == Counter(expected)
+    with pytest.raises(FileNotFoundError, match="no CSV file with a header"):
+        read_by_header(spark, str(tmp_path / "400000-blank.csv"))
+
+
 def test_a_stopped_write_leaves_the_earlier_version_and_a_rerun_replaces_it(spark, tmp_path):
     output = Location(spark, tmp_path)
     (tmp_path / "notes.txt").write_text("someone else's file")

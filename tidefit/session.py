@@ -35,6 +35,24 @@ def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return session
 
 
+def task_per_file(spark: SparkSession) -> SparkSession:
+    """A session like the given one, whose scans give each file a task of its own."""
+    settings = {"maxPartitionBytes": "1t", "openCostInBytes": "1t", "maxPartitionNum": str(2**31 - 1)}
+    return session_like(spark, {f"spark.sql.files.{name}": value for name, value in settings.items()})
+
+
+def packs_files(spark: SparkSession) -> bool:
+    """Whether the session's split sizes let a task take several files, as they may where settings are pinned."""
+    return spark._jconf.filesOpenCostInBytes() < spark._jconf.filesMaxPartitionBytes()
+
+
+def first_row_per_task(rows: DataFrame) -> DataFrame:
+    """Each task's first row, at which it stops reading. This is ``limit(1)`` without its last step across tasks."""
+    spark, local_limit = rows.sparkSession, rows.limit(1)._jdf.queryExecution().analyzed().child()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, local_limit), spark)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over."""
     partitions = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import csv
+from collections import defaultdict
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tidefit.functions.literals import named
+from tidefit.session import first_row_per_task, packs_files, task_per_file
 from tidefit.sources.csv_files import DIALECT, decoded_uri, path_within
 from tidefit.sources.csv_records import TYPES, narrowest_type
 from tidefit.sources.storage import Location
@@ -18,6 +20,8 @@ SOURCE_FILE = "_source_file"
 
 _GLOB_CHARACTERS = r"[\\*?\[\]{}]"
 _BYTE_ORDER_MARK = "\ufeff"
+# Reading a file of this size to its end costs about as much as giving it a task of its own.
+_SMALL_FILE_BYTES = 2**18
 
 
 def read_by_header(spark: SparkSession, path: str, line_breaks_in_fields: bool = True) -> DataFrame:
@@ -61,15 +65,38 @@ def with_schema(texts: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _files_by_header(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """Each distinct header line with the files that have it, of which only the first split is read."""
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where("_metadata.file_block_start = 0")
-    as_pattern = F.regexp_replace(decoded_uri(F.col("file_path")), _GLOB_CHARACTERS, r"\\$0")
-    groups = (
-        lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("read_order"))
-        .where(~F.col("value").isin("", "\r"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "read_order").alias("header"))
-        .groupBy("header")
-        .agg(F.sort_array(F.collect_list(as_pattern)).alias("files"))
+    """Each distinct header line with the files that have it.
+
+    A large file gets a task that stops at the header. Small files share tasks, and are read through.
+    """
+    session = task_per_file(spark)
+    has_own_task = F.lit(False) if packs_files(session) else F.col("file_size") > _SMALL_FILE_BYTES
+    lines = _opening_lines(session, path)
+    groups = _grouped_by_line(first_row_per_task(lines.where(has_own_task)))
+    if sum(len(group.files) for group in groups) < len(lines.inputFiles()):
+        groups += _grouped_by_line(
+            _opening_lines(spark, path)
+            .where(~has_own_task)
+            .withColumn("read_order", F.monotonically_increasing_id())
+            .groupBy("file_path")
+            .agg(F.min_by("line", "read_order").alias("line"))
+        )
+    files = defaultdict(list)
+    for file, header in sorted((file, group.line) for group in groups for file in group.files):
+        files[header].append(file)
+    return list(files.items())
+
+
+def _opening_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of each file's first split that aren't blank."""
+    return (
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+        .where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
+        .select("_metadata.file_path", "_metadata.file_size", F.col("value").alias("line"))
     )
-    return sorted(groups.collect(), key=lambda group: group.files)
+
+
+def _grouped_by_line(headers: DataFrame) -> list[Row]:
+    """Each ``line`` with its ``files``, as the patterns by which a reader finds them."""
+    as_pattern = F.regexp_replace(decoded_uri(F.col("file_path")), _GLOB_CHARACTERS, r"\\$0")
+    return headers.groupBy("line").agg(F.collect_list(as_pattern).alias("files")).collect()
