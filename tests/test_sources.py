@@ -18,7 +18,7 @@ from tests.support import column, frame
 from tidefit.operators.vectors import assemble
 from tidefit.session import build_session, session_like
 from tidefit.sources.csv_files import publish_csv, read_csv, read_lines
-from tidefit.sources.csv_records import RecordFormat
+from tidefit.sources.csv_records import TYPES, RecordFormat, narrowest_type
 from tidefit.sources.csv_tables import read_by_header, with_inferred_types, with_schema
 from tidefit.sources.daily_table import DailyTable, falls_on
 from tidefit.sources.local import Preview, collect_if_few
@@ -68,6 +68,31 @@ def test_whole_numbers_are_accepted_exactly_within_their_range(spark):
         assert accepted == [number for number in numbers if -(2**bits) <= number < 2**bits]
 
 
+def types_of(spark, texts, infinities=False):
+    rows = frame(spark, "text string", *zip(texts)).select("text", narrowest_type(F.col("text"), infinities))
+    return {text: None if number is None else TYPES[number] for text, number in rows.collect()}
+
+
+@pytest.mark.parametrize("infinities", [False, True])
+def test_odd_fields_get_their_narrowest_type(spark, infinities):
+    fields = {
+        None: [None],
+        "int": ["0", "9", "-0", "+7", "007", "-2147483648"],
+        "bigint": ["2147483648", "-9223372036854775808"],
+        "double": ["9223372036854775808", "1.", ".5", "-1.5E3", "1e3", "NaN"],
+        "string": ["", ".", "-", ":", " 1", "1\n", "1.2.3", "1d", "0x1", "A 7", "nan", "-NaN", "Infant", "é", "٣"],
+    }
+    fields["double" if infinities else "string"] += ["Inf", "Infinity", "-Inf", "+Infinity"]
+    expected = {text: kind for kind, texts in fields.items() for text in texts}
+    assert types_of(spark, expected, infinities) == expected
+
+
+def test_words_and_single_digits_are_typed_without_a_pattern(spark, monkeypatch):
+    monkeypatch.setattr(type(F.col("text")), "rlike", lambda text, _: F.raise_error(text).cast("boolean"))
+    expected = {"female": "string", "No. 7": "string", "0": "int", "9": "int"}
+    assert types_of(spark, expected, infinities=True) == expected
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     sizes = {"a": 3000, "b +%20.csv": 2, "day=1/m.csv": 3, "day=2/m.csv": 4}
     files = {name: [f"{name} {k}" if k % 7 else "" for k in range(size)] for name, size in sizes.items()}

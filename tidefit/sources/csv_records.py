@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from string import digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -125,7 +126,14 @@ class RecordFormat:
 def narrowest_type(text: Column, infinities: bool = False) -> Column:
     """The place in ``TYPES`` of the first that fits a field; null for null. ``infinities`` may count as double."""
     is_double = _is(text, "double") | text.rlike(rf"\A{_INFINITY}\z") if infinities else _is(text, "double")
-    narrowest = F.when(F.isnull(text), None).when(~is_double, TYPES.index("string"))
+    # Plain comparisons spare most fields the patterns. Only these three numbers sort among the letters.
+    is_word = (text >= "A") & ~text.isin("NaN", "Inf", "Infinity")
+    narrowest = (
+        F.when(F.isnull(text), None)
+        .when(text.isin(*digits), TYPES.index("int"))
+        .when(is_word | ~is_double, TYPES.index("string"))
+        .when(text.contains("."), TYPES.index("double"))
+    )
     for kind in ("int", "bigint"):
         narrowest = narrowest.when(_is(text, kind), TYPES.index(kind))
     return narrowest.otherwise(TYPES.index("double"))
